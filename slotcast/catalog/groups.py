@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.catalog.model import calls_of, groups_of, listed_memberships, users_of
+from slotcast.catalog.model import calls_of, groups_of, memberships, users_of
 from slotcast.functions.arrays import id_set
 from slotcast.operators.joins import fan_out, lookup
 from slotcast.operators.ordering import first_per_group
@@ -46,7 +46,7 @@ def replay_memberships(calls: DataFrame, principals: DataFrame, created: DataFra
 
     changes = lookup(_member_changes(calls, created, syncs, groups), users_of(principals).select("user_id"), "user_id", "semi")
     pairs = (
-        changes.unionByName(listed_memberships(principals), allowMissingColumns=True)
+        changes.unionByName(memberships(principals), allowMissingColumns=True)
         .groupBy("group_id", "user_id")
         .agg(
             F.bool_or(F.col("call_id").isNull()).alias("was_member"),

@@ -17,9 +17,10 @@ from slotcast.catalog import (
     updates,
 )
 from slotcast.catalog.model import scan_catalog
+from slotcast.catalog.replay.outcome import replay_log
 from slotcast.settings import TIME_ZONE
-from slotcast.sources.storage import materialize, output_folder, write_tables
-from slotcast.sources.tables import read_table, read_tables
+from slotcast.sources.storage import materialize, output_folder
+from slotcast.sources.tables import read_table, read_tables, save_tables
 
 
 def booking_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,6 +192,18 @@ def cascade_delete(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return removed
 
 
+def catalog_replay(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, time_zone: str = TIME_ZONE
+) -> DataFrame:
+    """Replay the whole call log in order; write the catalog after it and return each call's fate.
+
+    Each call sees the creations, moves, bookings and deletions of all calls before it.
+    """
+    calls = read_table(spark, data_dir, "service_calls")
+    statuses, tables = replay_log(calls, scan_catalog(spark, data_dir), time_zone)
+    return _write(spark, out_dir, call_statuses=statuses, **tables)["call_statuses"]
+
+
 def catalog_broken_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every id in the catalog that points to a missing folder, recorder, user or group."""
     return integrity.find_broken_references(scan_catalog(spark, data_dir))
@@ -237,4 +250,4 @@ def session_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _write(spark: SparkSession, out_dir: str | None, **tables: DataFrame) -> dict[str, DataFrame]:
-    return write_tables(tables, output_folder(spark, out_dir, "catalog"))
+    return save_tables(tables, output_folder(spark, out_dir, "catalog"))

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotcast.functions import ColumnOrName
 from slotcast.functions.arrays import id_set
 from slotcast.functions.times import add_seconds
 from slotcast.operators.joins import lookup
@@ -34,6 +35,11 @@ def calls_of(calls: DataFrame, *ops: str) -> DataFrame:
     return calls.where(F.col("op").isin(*ops))
 
 
+def call_block(call_id: ColumnOrName) -> Column:
+    """A stretch of the log with at most 65,536 calls, for scanning a hot key's calls in parallel."""
+    return F.shiftright(call_id, 16)
+
+
 def users_of(principals: DataFrame) -> DataFrame:
     """The principals that are users, with their id as ``user_id``."""
     return principals.where("kind = 'user'").withColumnRenamed("principal_id", "user_id")

@@ -115,25 +115,25 @@ def new_folders(calls: DataFrame, folders: DataFrame) -> DataFrame:
     return added.join(folders, "folder_id", "anti")
 
 
+def requested_users(calls: DataFrame) -> DataFrame:
+    """The user that each complete ``create_user`` call asks for."""
+    asked = calls_of(calls, "create_user").where("target_id IS NOT NULL AND text IS NOT NULL")
+    return asked.selectExpr(
+        "target_id AS principal_id",
+        "'user' AS kind",
+        "text AS user_key",
+        "role AS system_role",
+        "call_id",
+    ).distinct()
+
+
 def new_users(calls: DataFrame, principals: DataFrame) -> DataFrame:
     """The users that ``create_user`` calls create without repeating an id or a user key.
 
     A call that is refused for its id leaves its key free for a later one, and the other way round.
     That is the admission of requests which each need two resources at the same time.
     """
-    asked = (
-        calls_of(calls, "create_user")
-        .where("target_id IS NOT NULL AND text IS NOT NULL")
-        .selectExpr(
-            "target_id AS principal_id",
-            "'user' AS kind",
-            "text AS user_key",
-            "role AS system_role",
-            "call_id",
-            "lower(text) AS key",
-        )
-        .distinct()
-    )
+    asked = requested_users(calls).withColumn("key", F.lower("user_key"))
     free = lookup(asked, principals.select("principal_id"), "principal_id", "anti")
     free = lookup(free, principals.selectExpr("lower(user_key) AS key").distinct(), "key", "anti")
     same_time = timestamp_literal(datetime(2000, 1, 1))

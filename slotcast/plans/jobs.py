@@ -24,7 +24,7 @@ from slotcast.sources import events_csv, recorder_pages
 from slotcast.sources.feed import latest_events, with_utc_times
 from slotcast.sources.schemas import EVENT_KEY
 from slotcast.sources.storage import in_parallel, materialize, output_folder, write_table
-from slotcast.sources.tables import read_table, read_tables
+from slotcast.sources.tables import read_table, read_tables, save_tables
 from slotcast.timetable.events import teaching_events
 from slotcast.timetable.model import scan_timetable
 
@@ -151,7 +151,7 @@ def lecturer_folder_upsert(
     events = recordable(feed, recorders, settings.match_rooms_by)
     resolved = materialize(resolve_folders(events, folders, settings.public_folders))
     merged = add_top_level_folders(folders, new_folders(resolved))
-    write_table(merged, f"{output_folder(spark, out_dir, 'catalog')}/folders")
+    save_tables({"folders": merged}, output_folder(spark, out_dir, "catalog"))
     return resolved
 
 
@@ -168,7 +168,7 @@ def lecturer_user_upsert(
     lecturers = people.split_lecturers(recordable(feed, recorders, settings.match_rooms_by))
     resolved = materialize(people.resolve_users(lecturers, principals, settings.identity_domain))
     merged = people.add_users(principals, people.new_users(resolved))
-    write_table(merged, f"{output_folder(spark, out_dir, 'catalog')}/access_principals")
+    save_tables({"access_principals": merged}, output_folder(spark, out_dir, "catalog"))
     existing_only = resolved.withColumn("user_id", F.expr("IF(status = 'existing', user_id, NULL)"))
     return existing_only.withColumnRenamed("user_id", "existing_id")
 

@@ -1,9 +1,12 @@
 """The source tables: ``<data_dir>/<name>.parquet``, each a file or a folder of files."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from slotcast.sources.schemas import TABLES
+from slotcast.sources.storage import write_tables
 
 
 class SchemaMismatch(ValueError):
@@ -20,6 +23,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def save_tables(tables: Mapping[str, DataFrame], data_dir: str) -> dict[str, DataFrame]:
+    """Write tables so that their folder can be another job's source, and read them back."""
+    written = write_tables({f"{name}.parquet": rows for name, rows in tables.items()}, data_dir)
+    return dict(zip(tables, written.values(), strict=True))
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.catalog.access import access_commands
-from slotcast.catalog.model import GRANT
+from slotcast.catalog.model import GRANT, call_block
 from slotcast.functions.times import week_start
 from slotcast.operators.ordering import on_off_periods
 from slotcast.sources.recorder_pages import parse_pages, union_pages, unreadable_pages
@@ -12,9 +12,6 @@ from slotcast.sources.schemas import OUT_OF_ORDER
 from slotcast.sources.storage import materialize, write_table
 from slotcast.streaming.base import HistoryJob
 
-# The calls on one grant are scanned in blocks of at most 2**20 call ids.
-_CALL_BLOCK_BITS = 20
-
 
 class RecorderOutages(HistoryJob):
     """Each run of polls in which a recorder was out of order, from its landed pages.
@@ -69,8 +66,7 @@ class AccessPeriods(HistoryJob):
         signals = facts.selectExpr(
             *GRANT, "is_grant AS is_on", "struct(call_id, called_utc, caller_id) AS signal"
         )
-        block = F.shiftright("signal.call_id", _CALL_BLOCK_BITS)
-        return on_off_periods(signals, GRANT, block).selectExpr(
+        return on_off_periods(signals, GRANT, call_block("signal.call_id")).selectExpr(
             *GRANT,
             "first_on.call_id AS grant_call_id",
             "first_on.called_utc AS granted_utc",

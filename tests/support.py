@@ -13,11 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from slotcast.session import build_session
 from slotcast.sources.schemas import TABLES
 
 Record = dict[str, Any]
 
 
+def start_session() -> SparkSession:
+    """A local session. Small memory pages and a small nursery suit thousands of tiny tasks."""
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "FATAL",
+        "spark.buffer.pageSize": "2m",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m -XX:ReservedCodeCacheSize=512m",
+    }
+    return build_session("local[*]", settings)
+
+
 def at(text: str) -> datetime:
     """A time in 2024, written ``MM-DD HH:MM``."""
     return datetime.fromisoformat(f"2024-{text}")
