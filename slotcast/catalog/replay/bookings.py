@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from slotcast.catalog.bookings import expand_recurring, recording_requests, recurrence_rules
 from slotcast.catalog.model import calls_of, session_end
-from slotcast.catalog.replay.order import ALWAYS, fixed_point, with_greatest_before, with_until
+from slotcast.catalog.replay.order import ALWAYS, NEVER, fixed_point, with_greatest_before, with_until
 from slotcast.functions.arrays import id_set
 from slotcast.operators.intervals import UTC_SPAN, by_day
 from slotcast.operators.joins import lookup
@@ -39,7 +39,8 @@ def decide_bookings(
         "call_id", "target_id AS session_id", *UTC_SPAN, "true AS is_move"
     )
     moves = lookup(moves, known.select("session_id", "recorder_ids", "died"), "session_id")
-    rules = lookup(recurrence_rules(calls).join(calls.select("call_id", "folder_id"), "call_id"), homes, "folder_id")
+    rules = recurrence_rules(calls).join(calls.select("call_id", "folder_id"), "call_id")
+    rules = lookup(rules, homes, "folder_id").withColumn("died", F.coalesce("died", F.lit(NEVER)))
     templates = known.where("size(recorder_ids) > 0").selectExpr(
         "session_id AS target_id", "recorder_ids", "struct(call_id, start_utc, end_utc) AS stored"
     )

@@ -35,7 +35,8 @@ def usage_profiles(events: DataFrame) -> DataFrame:
 def cluster_rooms(profiles: DataFrame, n_clusters: int = 4) -> DataFrame:
     """Add each room's ``cluster``, from 0."""
     profiles = materialize(profiles)
-    if profiles.isEmpty():
+    # Spark's k-means fails unless there are at least two different points.
+    if profiles.agg(F.min("profile") < F.max("profile")).first()[0] is not True:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
     starts = [

@@ -146,4 +146,4 @@ def _descending(links: DataFrame) -> DataFrame:
 def _relabel(rows: DataFrame, column: str, merged: DataFrame) -> DataFrame:
     renames = merged.select(F.col("node").alias(column), F.col("component").alias("_merged"))
     renamed = lookup(rows, renames, column).withColumn(column, F.coalesce("_merged", column))
-    return renamed.drop("_merged")
+    return renamed.select(*rows.columns)
