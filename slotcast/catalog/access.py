@@ -1,6 +1,6 @@
 """Who may do what with which folders and sessions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.catalog.model import (
@@ -19,7 +19,9 @@ from slotcast.sources.storage import materialize
 ACCESS_OPS = ("grant_folder", "revoke_folder", "grant_session", "revoke_session")
 
 
-def access_by_principal(principals: DataFrame, folders: DataFrame, sessions: DataFrame) -> DataFrame:
+def access_by_principal(
+    principals: DataFrame, folders: DataFrame, sessions: DataFrame
+) -> DataFrame:
     """Each grant that a user or group holds, whether directly and through which groups."""
     grants = stored_grants(folders, sessions)
     direct = lookup(grants, principals.select("principal_id"), "principal_id", "semi")
@@ -54,7 +56,7 @@ def access_by_resource(folders: DataFrame, sessions: DataFrame, principals: Data
         "session_id AS resource_id", "folder_id", "is_public", "inherit_viewer_access AS inherits"
     ).join(_access_lists(session_grants(sessions), principals), "resource_id", "left")
 
-    def with_inherited(name: str):
+    def with_inherited(name: str) -> Column:
         inherited = F.when(F.col("inherits"), F.col(f"folder.{name}"))
         return F.sort_array(F.array_union(or_empty(name), or_empty(inherited)))
 

@@ -13,13 +13,11 @@ _PASSAGE_S = 300
 
 
 def with_offsets(items: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Fill in ``offset_s`` from an item's ``start_utc``, and add whether it ``has_session``."""
-    starts = sessions.selectExpr("session_id", "struct(start_utc) AS session")
+    """Fill in ``offset_s`` from an item's ``start_utc``, and add its ``session`` if known."""
+    times = sessions.selectExpr("session_id", "struct(start_utc, duration_s) AS session")
     elapsed = seconds_between("session.start_utc", "start_utc").cast("double")
-    timed = lookup(items, starts, "session_id").withColumns(
-        {"offset_s": F.coalesce("offset_s", elapsed), "has_session": F.col("session").isNotNull()}
-    )
-    return timed.drop("session", "start_utc")
+    placed = lookup(items, times, "session_id")
+    return placed.withColumn("offset_s", F.coalesce("offset_s", elapsed)).drop("start_utc")
 
 
 def align(calls: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -27,17 +25,16 @@ def align(calls: DataFrame, sessions: DataFrame) -> DataFrame:
     created = calls_of(calls, "create_note", "create_caption").selectExpr(
         "call_id", "session_id", "replace(op, 'create_') AS kind", "text", "offset_s", "start_utc"
     )
-    lengths = sessions.select("session_id", "duration_s")
-    items = lookup(with_offsets(created.distinct(), sessions), lengths, "session_id").selectExpr(
+    items = with_offsets(created.distinct(), sessions).selectExpr(
         "call_id",
         "session_id",
         "kind",
         "text",
         "offset_s",
-        """CASE WHEN NOT has_session THEN 'unknown_session'
+        """CASE WHEN session IS NULL THEN 'unknown_session'
                 WHEN offset_s IS NULL THEN 'no_time'
                 WHEN offset_s < 0 THEN 'before_start'
-                WHEN offset_s > duration_s THEN 'after_end'
+                WHEN offset_s > session.duration_s THEN 'after_end'
                 ELSE 'ok' END AS status""",
     )
     numbered = number_rows(items, ["session_id"], [F.asc_nulls_last("offset_s"), "call_id"])
@@ -50,10 +47,11 @@ def replay_notes(calls: DataFrame, sessions: DataFrame) -> DataFrame:
     on_notes = calls.withColumnRenamed("target_id", "note_id").where("note_id IS NOT NULL")
     created = first_per_group(calls_of(on_notes, "create_note"), ["note_id"], ["call_id"])
 
-    changes = calls_of(on_notes, "edit_note", "delete_note").select("note_id", "call_id", "op", "text")
+    changes = calls_of(on_notes, "edit_note", "delete_note")
+    changes = changes.select("note_id", "call_id", "op", "text").distinct()
     births = created.selectExpr("note_id", "call_id AS created_at")
     fates = (
-        lookup(changes.distinct(), births, "note_id", "inner")
+        lookup(changes, births, "note_id", "inner")
         .where("call_id > created_at")
         .groupBy("note_id")
         .agg(
@@ -71,7 +69,8 @@ def replay_notes(calls: DataFrame, sessions: DataFrame) -> DataFrame:
         "note_id", "session_id", "caller_id", "channel", "text", "offset_s", "start_utc"
     )
     notes = notes.join(fates, "note_id", "left").where("is_deleted IS NOT TRUE")
-    return with_offsets(lookup(notes, visibility, ["session_id", "caller_id"]), sessions).selectExpr(
+    notes = lookup(notes, visibility, ["session_id", "caller_id"])
+    return with_offsets(notes, sessions).selectExpr(
         "note_id",
         "session_id",
         "caller_id AS creator_id",
@@ -87,7 +86,8 @@ def timed_captions(calls: DataFrame, sessions: DataFrame) -> DataFrame:
     """The captions that have a text, a known session and an ``offset_s`` into it."""
     created = calls_of(calls, "create_caption").where("text IS NOT NULL")
     captions = created.select("call_id", "session_id", "text", "offset_s", "start_utc").distinct()
-    return with_offsets(captions, sessions).where("has_session AND offset_s IS NOT NULL")
+    timed = with_offsets(captions, sessions)
+    return timed.where("session IS NOT NULL AND offset_s IS NOT NULL").drop("session")
 
 
 def assemble_transcripts(captions: DataFrame, tie_break: str = "call_id") -> DataFrame:

@@ -16,6 +16,7 @@ from slotcast.sources.schemas import WEEKDAYS
 from slotcast.sources.storage import materialize
 
 _SESSION_SPAN = ("session_start", "session_end")
+_DEFAULT_FLAGS = {"is_broadcast": False, "is_public": False, "inherit_viewer_access": True}
 
 
 def recording_requests(calls: DataFrame) -> DataFrame:
@@ -40,10 +41,12 @@ def recording_requests(calls: DataFrame) -> DataFrame:
 
 def validate_requests(requests: DataFrame, recorders: DataFrame) -> DataFrame:
     """Add ``is_valid``: the request has a length and names recorders, all of which exist."""
-    unknown = lookup(_claims(requests, "call_id"), recorders.select("recorder_id"), "recorder_id", "anti")
+    known = recorders.select("recorder_id")
+    unknown = lookup(_claims(requests, "call_id"), known, "recorder_id", "anti")
     flawed = unknown.select("call_id", F.lit(True).alias("names_unknown")).distinct()
     is_valid = F.expr("(has_recorders AND names_unknown IS NULL AND end_utc > start_utc) IS TRUE")
-    return requests.join(flawed, "call_id", "left").select(*requests.columns, is_valid.alias("is_valid"))
+    checked = requests.join(flawed, "call_id", "left")
+    return checked.select(*requests.columns, is_valid.alias("is_valid"))
 
 
 def find_conflicts(requests: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -52,7 +55,9 @@ def find_conflicts(requests: DataFrame, sessions: DataFrame) -> DataFrame:
     held = occupancy(sessions, "name").toDF(
         "session_id", "recorder_id", *_SESSION_SPAN, "session_name"
     )
-    shared = seconds_between(F.greatest("start_utc", "session_start"), F.least("end_utc", "session_end"))
+    shared = seconds_between(
+        F.greatest("start_utc", "session_start"), F.least("end_utc", "session_end")
+    )
     return overlap_join(claims, held, ["recorder_id"], UTC_SPAN, _SESSION_SPAN).select(
         "call_id",
         "recorder_id",
@@ -123,15 +128,10 @@ def book_recordings(
 
 def as_booked_sessions(bookings: DataFrame, like: DataFrame) -> DataFrame:
     """Admitted requests as rows of the session table, with defaults for what they leave open."""
-    defaults = {"is_public": False, "inherit_viewer_access": True}
-    rows = bookings.withColumns(
-        {
-            **{name: F.lit(flag) for name, flag in defaults.items() if name not in bookings.columns},
-            "duration_s": seconds_between(*UTC_SPAN).cast("double"),
-            "state": F.lit("Scheduled"),
-        }
-    )
-    return like.limit(0).unionByName(rows, allowMissingColumns=True).select(*like.columns)
+    length = seconds_between(*UTC_SPAN).cast("double")
+    rows = bookings.withColumns({"duration_s": length, "state": F.lit("Scheduled")})
+    sessions = like.limit(0).unionByName(rows, allowMissingColumns=True).select(*like.columns)
+    return sessions.fillna(_DEFAULT_FLAGS)
 
 
 def recurrence_rules(calls: DataFrame) -> DataFrame:
@@ -192,7 +192,7 @@ def book_recurring(
 
 
 def move_sessions(calls: DataFrame, sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The result of each session's last ``update_recording_time`` call, and the session table after.
+    """The result of each session's last ``update_recording_time`` call, and the sessions after.
 
     A session that moves still holds its old time against the other moves of the batch, so that the
     accepted moves can be carried out in any order.
@@ -235,7 +235,7 @@ def move_sessions(calls: DataFrame, sessions: DataFrame) -> tuple[DataFrame, Dat
 
 
 def retime_sessions(sessions: DataFrame, moves: DataFrame) -> DataFrame:
-    """The session table with the ``start_utc`` and ``duration_s`` of ``moves``, one to a session."""
+    """The sessions with the ``start_utc`` and ``duration_s`` of ``moves``, one to a session."""
     times = moves.select("session_id", F.struct("start_utc", "duration_s").alias("moved"))
     retimed = {name: F.coalesce(f"moved.{name}", name) for name in ("start_utc", "duration_s")}
     return sessions.join(times, "session_id", "left").withColumns(retimed).drop("moved")

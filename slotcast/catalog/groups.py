@@ -10,7 +10,7 @@ from slotcast.operators.ordering import first_per_group
 
 
 def new_groups(calls: DataFrame, principals: DataFrame) -> DataFrame:
-    """The groups that ``create_group`` calls add, as principals with ``call_id`` and member ``ids``."""
+    """The groups that calls create, as principals with their ``call_id`` and member ``ids``."""
     creations = calls_of(calls, "create_group").where("target_id IS NOT NULL")
     groups = first_per_group(creations, ["target_id"], ["call_id"]).selectExpr(
         "target_id AS principal_id",
@@ -38,13 +38,13 @@ def replay_memberships(calls: DataFrame, principals: DataFrame, created: DataFra
         created: The :func:`new_groups`, which take no call from before their creation.
     """
     described = ["group_id", "group_type", "external_id"]
-    groups = groups_of(principals).select(*described).unionByName(
-        groups_of(created).selectExpr(*described, "call_id AS created_at"), allowMissingColumns=True
-    )
+    added = groups_of(created).selectExpr(*described, "call_id AS created_at")
+    groups = groups_of(principals).select(*described).unionByName(added, allowMissingColumns=True)
     syncs = first_per_group(calls_of(calls, "sync_user"), ["target_id"], [F.desc("call_id")])
     syncs = syncs.withColumnRenamed("target_id", "user_id")
 
-    changes = lookup(_member_changes(calls, created, syncs, groups), users_of(principals).select("user_id"), "user_id", "semi")
+    users = users_of(principals).select("user_id")
+    changes = lookup(_member_changes(calls, created, syncs, groups), users, "user_id", "semi")
     pairs = (
         changes.unionByName(memberships(principals), allowMissingColumns=True)
         .groupBy("group_id", "user_id")
@@ -74,11 +74,15 @@ def _member_changes(
     founders = groups_of(created).select("group_id", member, "call_id", joins)
 
     edits = calls_of(calls, "add_members", "remove_members").select(
-        F.col("target_id").alias("group_id"), member, "call_id", F.expr("op = 'add_members' AS joins")
+        F.col("target_id").alias("group_id"),
+        member,
+        "call_id",
+        F.expr("op = 'add_members' AS joins"),
     )
     edits = lookup(edits, groups.where("group_type = 'Internal'"), "group_id", "inner")
 
-    wanted = syncs.select("user_id", F.explode(id_set("ids")).alias("external_id"), "call_id", joins)
+    external_id = F.explode(id_set("ids")).alias("external_id")
+    wanted = syncs.select("user_id", external_id, "call_id", joins)
     synced = fan_out(wanted, groups.where("group_type = 'External'"), "external_id")
 
     in_time = edits.unionByName(synced).where("created_at IS NULL OR created_at < call_id")

@@ -18,9 +18,9 @@ from slotcast.catalog import (
 )
 from slotcast.catalog.model import scan_catalog
 from slotcast.catalog.replay.outcome import replay_log
-from slotcast.settings import TIME_ZONE
-from slotcast.sources.storage import materialize, output_folder
-from slotcast.sources.tables import read_table, read_tables, save_tables
+from slotcast.settings import PAGE_SIZE, TIME_ZONE
+from slotcast.sources.storage import materialize
+from slotcast.sources.tables import read_table, read_tables, save_snapshot
 
 
 def booking_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def booking_results(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Admit booking requests in order, on all their recorders or none; write the new sessions."""
     tables = read_tables(spark, data_dir, "service_calls", "recorders", "sessions")
     results, booked = bookings.book_recordings(*tables)
-    _write(spark, out_dir, new_sessions=booked)
+    save_snapshot(spark, data_dir, out_dir, new_sessions=booked)
     return results
 
 
@@ -43,7 +43,7 @@ def recurring_bookings(
     """Repeat sessions on chosen weekdays at the same local time; write those that do not clash."""
     calls, sessions = read_tables(spark, data_dir, "service_calls", "sessions")
     results, booked = bookings.book_recurring(calls, sessions, time_zone)
-    _write(spark, out_dir, new_sessions=booked)
+    save_snapshot(spark, data_dir, out_dir, new_sessions=booked)
     return results
 
 
@@ -53,32 +53,39 @@ def reschedule_sessions(
     """Move sessions to new times unless they would clash; write the session table after."""
     calls, sessions = read_tables(spark, data_dir, "service_calls", "sessions")
     results, moved = bookings.move_sessions(calls, sessions)
-    _write(spark, out_dir, sessions=moved)
+    save_snapshot(spark, data_dir, out_dir, sessions=moved)
     return results
 
 
-def list_recorders(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_recorders(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """All pages of the recorder list, by name and by state."""
-    return listings.recorder_listings(read_table(spark, data_dir, "recorders"))
+    return listings.recorder_listings(read_table(spark, data_dir, "recorders"), page_size)
 
 
 def list_folders(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, search_text: str = "archive"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    search_text: str = "archive",
+    page_size: int = PAGE_SIZE,
 ) -> DataFrame:
     """All pages of each parent's folders by name, size and relevance; write what each holds."""
     tables = read_tables(spark, data_dir, "folders", "sessions")
-    _write(spark, out_dir, folder_contents=listings.folder_contents(*tables))
-    return listings.folder_listings(*tables, search_text)
+    save_snapshot(spark, data_dir, out_dir, folder_contents=listings.folder_contents(*tables))
+    return listings.folder_listings(*tables, search_text, page_size)
 
 
-def list_users(spark: SparkSession, data_dir: str, search_text: str = "an") -> DataFrame:
+def list_users(
+    spark: SparkSession, data_dir: str, search_text: str = "an", page_size: int = PAGE_SIZE
+) -> DataFrame:
     """All pages of a search for users, by key, email, full name and role."""
-    return listings.user_listings(read_table(spark, data_dir, "access_principals"), search_text)
+    principals = read_table(spark, data_dir, "access_principals")
+    return listings.user_listings(principals, search_text, page_size)
 
 
-def list_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_groups(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """All pages of the group list, with each group's type and number of members."""
-    return listings.group_listing(read_table(spark, data_dir, "access_principals"))
+    return listings.group_listing(read_table(spark, data_dir, "access_principals"), page_size)
 
 
 def list_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +123,7 @@ def apply_access_changes(
     """Replay grants and revokes over the stored access lists; write the grants now in force."""
     names = ("service_calls", "folders", "sessions", "access_principals")
     grants = access.grants_in_force(*read_tables(spark, data_dir, *names))
-    return _write(spark, out_dir, grants=grants)["grants"]
+    return save_snapshot(spark, data_dir, out_dir, grants=grants)["grants"]
 
 
 def sync_memberships(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -125,8 +132,9 @@ def sync_memberships(spark: SparkSession, data_dir: str, out_dir: str | None = N
     created = materialize(groups.new_groups(calls, principals))
     pairs = materialize(groups.replay_memberships(calls, principals, created))
     pair = ["group_id", "user_id", "group_type"]
-    written = _write(
+    written = save_snapshot(
         spark,
+        data_dir,
         out_dir,
         new_groups=created.drop("ids"),
         memberships=pairs.where("is_member").selectExpr(*pair, "NOT was_member AS is_new"),
@@ -143,7 +151,8 @@ def apply_session_updates(
     created = updates.new_sessions(calls, stored)
     merged = updates.apply_entity_updates(stored, updates.SESSION, calls, created)
     shown = [*updates.SESSION.text_fields, "state", *updates.SESSION.flag_fields, "last_call_id"]
-    return _write(spark, out_dir, sessions=merged)["sessions"].select("session_id", *shown)
+    written = save_snapshot(spark, data_dir, out_dir, sessions=merged)["sessions"]
+    return written.select("session_id", *shown)
 
 
 def apply_folder_updates(
@@ -153,7 +162,7 @@ def apply_folder_updates(
     calls, stored = read_tables(spark, data_dir, "service_calls", "folders")
     created = updates.new_folders(calls, stored)
     merged = updates.apply_entity_updates(stored, updates.FOLDER, calls, created)
-    written = _write(spark, out_dir, folders=merged)["folders"]
+    written = save_snapshot(spark, data_dir, out_dir, folders=merged)["folders"]
     return written.select("folder_id", *updates.FOLDER.fields, "last_call_id")
 
 
@@ -164,7 +173,7 @@ def apply_principal_updates(
     calls, stored = read_tables(spark, data_dir, "service_calls", "access_principals")
     created = updates.new_users(calls, stored)
     merged = updates.apply_entity_updates(stored, updates.PRINCIPAL, calls, created)
-    written = _write(spark, out_dir, access_principals=merged)["access_principals"]
+    written = save_snapshot(spark, data_dir, out_dir, access_principals=merged)["access_principals"]
     shown = ["kind", "user_key", *updates.PRINCIPAL.fields, "last_call_id"]
     return written.select("principal_id", *shown)
 
@@ -175,7 +184,7 @@ def apply_recorder_updates(
     """Merge new external ids into the recorder table and show which are no longer unique."""
     calls, stored = read_tables(spark, data_dir, "service_calls", "recorders")
     merged = updates.apply_entity_updates(stored, updates.RECORDER, calls)
-    written = _write(spark, out_dir, recorders=merged)["recorders"]
+    written = save_snapshot(spark, data_dir, out_dir, recorders=merged)["recorders"]
     return updates.count_shared_external_ids(
         written.select("recorder_id", "external_id", "last_call_id")
     )
@@ -188,7 +197,7 @@ def cascade_delete(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     names = ("service_calls", "folders", "sessions", "access_principals")
     removed, remaining = integrity.delete_with_dependents(*read_tables(spark, data_dir, *names))
-    _write(spark, out_dir, **remaining)
+    save_snapshot(spark, data_dir, out_dir, **remaining)
     return removed
 
 
@@ -201,7 +210,8 @@ def catalog_replay(
     """
     calls = read_table(spark, data_dir, "service_calls")
     statuses, tables = replay_log(calls, scan_catalog(spark, data_dir), time_zone)
-    return _write(spark, out_dir, call_statuses=statuses, **tables)["call_statuses"]
+    written = save_snapshot(spark, data_dir, out_dir, call_statuses=statuses, **tables)
+    return written["call_statuses"]
 
 
 def catalog_broken_references(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +223,7 @@ def provision_courses(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Get or create a folder for each external course; write the folders and the course links."""
     calls, stored = read_tables(spark, data_dir, "service_calls", "folders")
     courses = materialize(folders.resolve_courses(calls, stored))
-    _write(spark, out_dir, **folders.course_tables(courses, stored))
+    save_snapshot(spark, data_dir, out_dir, **folders.course_tables(courses, stored))
     return courses
 
 
@@ -240,14 +250,10 @@ def align_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_notes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the table of notes as they now stand."""
     notes = annotations.replay_notes(*read_tables(spark, data_dir, "service_calls", "sessions"))
-    return _write(spark, out_dir, notes=notes)["notes"]
+    return save_snapshot(spark, data_dir, out_dir, notes=notes)["notes"]
 
 
 def session_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each session's captions as one transcript, with the longest stretch between captions."""
     calls, sessions = read_tables(spark, data_dir, "service_calls", "sessions")
     return annotations.assemble_transcripts(annotations.timed_captions(calls, sessions))
-
-
-def _write(spark: SparkSession, out_dir: str | None, **tables: DataFrame) -> dict[str, DataFrame]:
-    return save_tables(tables, output_folder(spark, out_dir, "catalog"))

@@ -1,28 +1,25 @@
 """Whole listings of recorders, folders, users and groups, sorted and cut into pages."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.catalog.model import groups_with_sizes, sessions_per_folder, users_of
 from slotcast.functions.text import ordinal
 from slotcast.operators.paging import page_count, paginate
+from slotcast.settings import PAGE_SIZE
 from slotcast.sources.schemas import RECORDER_STATES, SYSTEM_ROLES
 
 
-def relevance(name: str, text: Column) -> Column:
-    """A sort key that puts names which start with lower-case ``text`` first, then short ones."""
-    is_elsewhere = F.coalesce(~F.lower(name).startswith(text), F.lit(False))
-    return F.shiftleft(is_elsewhere.cast("long"), 32) + F.length(name)
-
-
-def recorder_listings(recorders: DataFrame) -> DataFrame:
+def recorder_listings(recorders: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """All recorders by ``Name`` and by ``State``."""
     listed = _in_orders(
         recorders.select("recorder_id", "name", "state"),
         _order("Name", text=F.lower("name")),
         _order("State", number=ordinal("state", RECORDER_STATES)),
     )
-    return _pages(listed, "recorder_id").select(
+    return _pages(listed, "recorder_id", page_size).select(
         "sort_by",
         "recorder_id",
         "name",
@@ -34,9 +31,15 @@ def recorder_listings(recorders: DataFrame) -> DataFrame:
     )
 
 
-def folder_listings(folders: DataFrame, sessions: DataFrame, search_text: str) -> DataFrame:
-    """Under each parent: all folders by ``Name``, the public ones by their number of ``Sessions``,
-    and those whose name contains the search text by ``Relevance``."""
+def folder_listings(
+    folders: DataFrame, sessions: DataFrame, search_text: str, page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """Three listings under each parent.
+
+    They hold all folders by ``Name``, the public ones by their number of ``Sessions``, and those
+    whose name contains the search text by ``Relevance``: first those that start with it, then the
+    shorter ones.
+    """
     children = folders.groupBy(F.col("parent_id").alias("folder_id")).agg(
         F.count("*").alias("n_children")
     )
@@ -46,13 +49,15 @@ def folder_listings(folders: DataFrame, sessions: DataFrame, search_text: str) -
         .fillna(0, ["n_children", "n_sessions"])
     )
     text = F.lower(F.lit(search_text))
+    relevance = F.when(F.lower("name").startswith(text), 0).otherwise(2**32) + F.length("name")
     listed = _in_orders(
         counted.select("folder_id", "parent_id", "name", "is_public", "n_children", "n_sessions"),
         _order("Name", text=F.lower("name")),
         F.when(F.col("is_public"), _order("Sessions", number=-F.col("n_sessions"))),
-        F.when(F.lower("name").contains(text), _order("Relevance", number=relevance("name", text))),
+        F.when(F.lower("name").contains(text), _order("Relevance", number=relevance)),
     )
-    return _pages(listed.drop("name", "is_public"), "folder_id", "parent_id").selectExpr(
+    pages = _pages(listed.drop("name", "is_public"), "folder_id", page_size, within=["parent_id"])
+    return pages.selectExpr(
         "sort_by AS listing",
         "folder_id",
         "parent_id",
@@ -72,7 +77,7 @@ def folder_contents(folders: DataFrame, sessions: DataFrame) -> DataFrame:
     return children.union(sessions.selectExpr("folder_id", "'session'", "session_id"))
 
 
-def user_listings(principals: DataFrame, search_text: str) -> DataFrame:
+def user_listings(principals: DataFrame, search_text: str, page_size: int = PAGE_SIZE) -> DataFrame:
     """The users whose key, email or name contains the search text, in each of four orders."""
     has_name = F.coalesce("first_name", "last_name").isNotNull()
     full_name = F.when(has_name, F.concat_ws(" ", "first_name", "last_name"))
@@ -90,15 +95,15 @@ def user_listings(principals: DataFrame, search_text: str) -> DataFrame:
         _order("FullName", text=F.lower("full_name")),
         _order("Role", number=ordinal("system_role", SYSTEM_ROLES)),
     ).select("user_id", "full_name", "sort_by", "sort_text", "sort_number")
-    pages = _pages(listed, "user_id")
+    pages = _pages(listed, "user_id", page_size)
     return pages.select("sort_by", "user_id", "full_name", "position", "page_number", "total")
 
 
-def group_listing(principals: DataFrame) -> DataFrame:
+def group_listing(principals: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """All groups by name, with their number of members."""
     columns = ["group_id", "group_name", "group_type", "provider", "is_public", "n_members"]
     order = [F.lower("group_name").asc_nulls_last(), "group_id"]
-    pages = paginate(groups_with_sizes(principals).select(*columns), [], order)
+    pages = paginate(groups_with_sizes(principals).select(*columns), [], order, page_size)
     return pages.select(*columns, "position", "page_number", "total")
 
 
@@ -116,6 +121,6 @@ def _in_orders(rows: DataFrame, *orders: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(*orders))).where("sort_by IS NOT NULL")
 
 
-def _pages(listed: DataFrame, item: str, *scope: str) -> DataFrame:
+def _pages(listed: DataFrame, item: str, page_size: int, within: Sequence[str] = ()) -> DataFrame:
     order = [F.asc_nulls_last("sort_text"), F.asc_nulls_last("sort_number"), item]
-    return paginate(listed, ["sort_by", *scope], order)
+    return paginate(listed, ["sort_by", *within], order, page_size)

@@ -36,7 +36,7 @@ def calls_of(calls: DataFrame, *ops: str) -> DataFrame:
 
 
 def call_block(call_id: ColumnOrName) -> Column:
-    """A stretch of the log with at most 65,536 calls, for scanning a hot key's calls in parallel."""
+    """A stretch of at most 65,536 calls, for scanning a hot key's calls in parallel."""
     return F.shiftright(call_id, 16)
 
 

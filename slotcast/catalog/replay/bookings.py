@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from slotcast.catalog.bookings import expand_recurring, recording_requests, recurrence_rules
 from slotcast.catalog.model import calls_of, session_end
-from slotcast.catalog.replay.order import ALWAYS, NEVER, fixed_point, with_greatest_before, with_until
+from slotcast.catalog.replay.order import (
+    ALWAYS,
+    NEVER,
+    fixed_point,
+    with_greatest_before,
+    with_until,
+)
 from slotcast.functions.arrays import id_set
 from slotcast.operators.intervals import UTC_SPAN, by_day
 from slotcast.operators.joins import lookup
@@ -27,7 +33,9 @@ def decide_bookings(
     ``calls`` are those that find all they need. A ``schedule_recurring`` call must carry as its
     ``folder_id`` the folder that its session is in at that point.
     """
-    stored = sessions.select("session_id", "recorder_ids", "start_utc", session_end().alias("end_utc"))
+    stored = sessions.select(
+        "session_id", "recorder_ids", "start_utc", session_end().alias("end_utc")
+    )
     known = (
         session_lives.selectExpr("id AS session_id", "died")
         .join(stored, "session_id", "left")

@@ -57,8 +57,8 @@ def folder_lives(calls: DataFrame, folders: DataFrame) -> DataFrame:
     A folder that no call creates, moves or deletes shares the fate of the nearest one above it that
     some call does. Only those take part in the iteration, however deep the stored tree is.
     """
-    stored = folders.selectExpr("folder_id AS id", f"{_STORED} AS call_id", "parent_id AS home_id")
-    firsts = stored.union(_first_claims(calls, stored, "add_folder").select("id", "call_id", "folder_id"))
+    stored = folders.selectExpr("folder_id AS id", "parent_id AS home_id")
+    firsts = _first_homes(calls, stored, "add_folder")
     moves = _moves(calls, "update_folder", "parent_id")
     own = _with_deletion(firsts.selectExpr("id", "call_id AS born"), calls, "delete_folders")
     moved = moves.select("id", F.lit(True).alias("is_moved")).distinct()
@@ -81,7 +81,7 @@ def folder_lives(calls: DataFrame, folders: DataFrame) -> DataFrame:
         placed = _with_home_lives(stays, lives)
         # A death lists the folders it came through, so that a loop cannot keep a false one going.
         strikes = _outlasts_home() & ~F.array_contains("home.through", F.col("id"))
-        inherited = F.struct("home.died", F.array_append("home.through", F.col("id")).alias("through"))
+        inherited = F.expr("struct(home.died, array_append(home.through, id) AS through)")
         direct = F.struct("died", F.array("id").alias("through"))
         deaths = _effective(placed).groupBy("id", "born").agg(
             F.min(F.least(direct, F.when(strikes, inherited))).alias("death"),
@@ -100,7 +100,7 @@ def _with_home_lives(rows: DataFrame, leader_lives: DataFrame) -> DataFrame:
     home = F.expr(f"""
         CASE WHEN home_id = leader_id THEN leader
              WHEN home_exists THEN struct(
-                 {_STORED} AS born, coalesce(leader.died, {NEVER}) AS died, leader.through AS through)
+                 {_STORED} AS born, coalesce(leader.died, {NEVER}) AS died, leader.through)
         END""")
     return lookup(rows, leaders, "leader_id").withColumn("home", home).drop("leader")
 
@@ -112,8 +112,8 @@ def session_lives(
 
     ``folders`` are the :func:`folder_lives`.
     """
-    stored = sessions.selectExpr("session_id AS id", f"{_STORED} AS call_id", "folder_id AS home_id")
-    firsts = stored.union(_first_claims(calls, stored, "add_session").select("id", "call_id", "folder_id"))
+    stored = sessions.selectExpr("session_id AS id", "folder_id AS home_id")
+    firsts = _first_homes(calls, stored, "add_session")
     own = _with_deletion(firsts.selectExpr("id", "call_id AS born"), calls, "delete_sessions")
     stays = lookup(firsts.union(_moves(calls, "update_session", "folder_id")), own, "id", "inner")
     placed = lookup(stays.where("call_id >= born"), life_as(folders, "home_id", "home"), "home_id")
@@ -123,7 +123,8 @@ def session_lives(
         F.min("call_id").alias("first_stay"),
     )
     lives, stays = materialize_all(
-        lives.where("first_stay = born").drop("first_stay"), stays.select("id", "call_id", "home_id")
+        lives.where("first_stay = born").drop("first_stay"),
+        stays.select("id", "call_id", "home_id"),
     )
     return lives, stays
 
@@ -146,6 +147,12 @@ def _first_claims(calls: DataFrame, stored: DataFrame, *ops: str) -> DataFrame:
     return first_per_group(claims, ["id"], ["call_id"]).join(stored, "id", "anti")
 
 
+def _first_homes(calls: DataFrame, stored: DataFrame, op: str) -> DataFrame:
+    """Each stored or claimed ``id``, the ``call_id`` that brings it, and its folder ``home_id``."""
+    claimed = _first_claims(calls, stored, op).selectExpr("id", "call_id", "folder_id AS home_id")
+    return claimed.unionByName(stored.withColumn("call_id", F.lit(ALWAYS)))
+
+
 def _with_deletion(things: DataFrame, calls: DataFrame, op: str) -> DataFrame:
     """Add ``died``: the first call after a thing is ``born`` that names it for deletion."""
     named = calls_of(calls, op).select(F.explode("ids").alias("id"), "call_id")

@@ -25,9 +25,9 @@ def replay_log(
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Each call's ``status``, and the catalog's tables afterwards.
 
-    The status is the first that applies of ``read_only``, ``invalid`` (unknown operation or unusable
-    arguments), ``not_found``, ``duplicate`` (the new id or user key is taken), ``conflict`` (none of
-    the times asked for is free) and ``applied``.
+    The status is the first that applies of ``read_only``, ``invalid`` (unknown operation or
+    unusable arguments), ``not_found``, ``duplicate`` (the new id or user key is taken),
+    ``conflict`` (none of the times asked for is free) and ``applied``.
     """
     well_formed = _by_op({op: rule.well_formed for op, rule in RULES.items()}).eqNullSafe(True)
     flaw = F.when(F.col("op").isin(*READ_OPS), "read_only").when(~well_formed, "invalid")
@@ -87,7 +87,9 @@ def _check_against(calls: DataFrame, lives: DataFrame) -> DataFrame:
             F.collect_list(F.when(found & F.col("is_listed"), F.col("id"))).alias("found_ids"),
         )
     )
-    births = lives.where(F.col("born") > ALWAYS).selectExpr("born AS call_id", "true AS gives_birth")
+    births = lives.where(F.col("born") > ALWAYS).selectExpr(
+        "born AS call_id", "true AS gives_birth"
+    )
     op = F.col("op")
     deletes_nothing = op.isin(*DELETE_OPS) & (F.size(id_set("found_ids")) == 0)
     creates = op.isin(*(name for name, rule in RULES.items() if rule.creates))
@@ -122,7 +124,7 @@ def _by_op(expressions: Mapping[str, str]) -> Column:
 
 
 def _with_folders_of_series(calls: DataFrame, stays: DataFrame) -> DataFrame:
-    """Give ``schedule_recurring`` calls the ``folder_id`` that their session is in at that point."""
+    """Give ``schedule_recurring`` calls the ``folder_id`` that their session is then in."""
     homes = stays.selectExpr("id AS target_id", "call_id", "struct(call_id, home_id) AS stay")
     series = with_greatest_before(calls_of(calls, "schedule_recurring"), homes, "target_id", "stay")
     placed = materialize(series.withColumn("folder_id", F.col("stay.home_id")).drop("stay"))

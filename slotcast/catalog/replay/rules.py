@@ -39,7 +39,9 @@ def _sets_field_of(entity: updates.Entity) -> str:
 
 
 _FOLDER_ACCESS = Rule(
-    "target_id IS NOT NULL AND role IN ('Creator', 'Viewer')", [("folder", "target_id")], "principal"
+    "target_id IS NOT NULL AND role IN ('Creator', 'Viewer')",
+    [("folder", "target_id")],
+    "principal",
 )
 _SESSION_ACCESS = Rule(needs=[("session", "target_id")], lists="principal")
 _MEMBERS = Rule(needs=[("Internal", "target_id")], lists="user")

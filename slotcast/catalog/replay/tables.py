@@ -41,19 +41,15 @@ def final_tables(
     def updated(table: DataFrame, entity: updates.Entity, new: DataFrame | None) -> DataFrame:
         return updates.apply_entity_updates(table, entity, calls, new).drop("last_call_id")
 
+    new_folders = updates.new_folders(calls, catalog.folders)
+    new_sessions = updates.new_sessions(calls, catalog.sessions)
     groups = new_groups(calls, catalog.principals)
     users = updates.requested_users(calls)
     joiners = users.unionByName(groups.drop("ids"), allowMissingColumns=True)
     everyone = catalog.principals.unionByName(users, allowMissingColumns=True)
     folders, sessions, principals, members = materialize_all(
-        surviving(
-            updated(catalog.folders, updates.FOLDER, updates.new_folders(calls, catalog.folders)),
-            "folder",
-        ),
-        surviving(
-            updated(catalog.sessions, updates.SESSION, updates.new_sessions(calls, catalog.sessions)),
-            "session",
-        ),
+        surviving(updated(catalog.folders, updates.FOLDER, new_folders), "folder"),
+        surviving(updated(catalog.sessions, updates.SESSION, new_sessions), "session"),
         surviving(updated(catalog.principals, updates.PRINCIPAL, joiners), "principal"),
         replay_memberships(calls, everyone, groups).where("is_member"),
     )
@@ -75,9 +71,11 @@ def final_tables(
         "recorders": updated(catalog.recorders, updates.RECORDER, None),
         "folders": add_top_level_folders(folders, _course_folders(calls, catalog.folders, lives)),
         "sessions": _with_bookings(sessions, calls, slots),
-        "access_principals": _with_list(principals, "group_ids", members.select("user_id", "group_id")),
+        "access_principals": _with_list(
+            principals, "group_ids", members.select("user_id", "group_id")
+        ),
         "notes": surviving(replay_notes(annotating, catalog.sessions), "note"),
-        "captions": timed_captions(annotating, kept_sessions).drop("has_session"),
+        "captions": timed_captions(annotating, kept_sessions),
         "course_links": _course_links(calls, folders),
     }
 
@@ -85,7 +83,8 @@ def final_tables(
 def _with_list(table: DataFrame, column: str, entries: DataFrame) -> DataFrame:
     """Replace a list column by ``entries``, which pairs the table's ids with the listed ids."""
     id_column = table.columns[0]
-    lists = entries.toDF(id_column, "entry").groupBy(id_column).agg(sorted_set("entry").alias("list"))
+    pairs = entries.toDF(id_column, "entry")
+    lists = pairs.groupBy(id_column).agg(sorted_set("entry").alias("list"))
     return table.join(lists, id_column, "left").withColumn(column, or_empty("list")).drop("list")
 
 
@@ -109,11 +108,13 @@ def _with_bookings(sessions: DataFrame, calls: DataFrame, slots: DataFrame) -> D
 
 
 def _with_offsets_from_moves(calls: DataFrame, moves: DataFrame) -> DataFrame:
-    """The calls on notes and captions. A clock time counts from the session's start at that call."""
+    """The calls on notes and captions, with clock times set against the session as then timed."""
     ops = ("create_note", "create_caption", "edit_note", "delete_note", "set_notes_public")
     by_clock = F.expr("offset_s IS NULL AND start_utc IS NOT NULL")
     starts = moves.selectExpr("session_id", "call_id", "struct(call_id, start_utc) AS moved")
-    timed = with_greatest_before(calls_of(calls, *ops).where(by_clock), starts, "session_id", "moved")
+    timed = with_greatest_before(
+        calls_of(calls, *ops).where(by_clock), starts, "session_id", "moved"
+    )
     offset = seconds_between("moved.start_utc", "start_utc").cast("double")
     others = calls_of(calls, *ops).where(~by_clock)
     return others.unionByName(timed.withColumn("offset_s", offset).drop("moved"))

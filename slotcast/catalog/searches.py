@@ -1,16 +1,17 @@
 """Answering many search and lookup calls at once."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.catalog.listings import relevance
 from slotcast.catalog.model import Catalog, calls_of
+from slotcast.functions import ColumnOrName
 from slotcast.functions.arrays import id_set
 from slotcast.functions.text import ordinal
 from slotcast.functions.times import week_start
 from slotcast.operators.joins import fan_out, lookup
+from slotcast.operators.ordering import sort_into_ranges
 from slotcast.operators.paging import PageRequests
 from slotcast.operators.search import containing
 from slotcast.sources.schemas import SESSION_STATES
@@ -18,6 +19,9 @@ from slotcast.sources.storage import materialize
 
 SESSION_ORDERS = ("Name", "Date", "Duration", "State", "Relevance")
 
+_LISTING = ["scope", "sort_by", "increasing"]
+_BEYOND_ALL_PLACES = 2**62
+
 
 def search_sessions(calls: DataFrame, sessions: DataFrame) -> DataFrame:
     """The page of sessions that each ``list_sessions`` call asks for.
@@ -38,64 +42,84 @@ def search_sessions(calls: DataFrame, sessions: DataFrame) -> DataFrame:
             F.expr("listing.increasing IS NOT FALSE").alias("increasing"),
         ],
     )
-    matches = _candidate_sessions(requests.searches, sessions).where("""
+    probes, index = _index_sessions(requests.searches, sessions)
+    return requests.answer(probes, partial(_match_sessions, index), "session_id")
+
+
+def _match_sessions(index: DataFrame, probes: DataFrame) -> DataFrame:
+    matches = fan_out(index, probes, [*_LISTING, "week"]).where("""
         (in_folder IS NULL OR folder_id = in_folder)
-        AND (on_recorder IS NULL OR array_contains(recorder_ids, on_recorder))
         AND (not_before IS NULL OR start_utc >= not_before)
         AND (not_after IS NULL OR start_utc <= not_after)
         AND (in_states IS NULL OR array_contains(in_states, state))
         AND (term IS NULL OR contains(text, term))
     """)
-    return requests.answer(matches, "session_id", [*_session_order(), "session_id"])
+    # By relevance, the names that start with the term form one list and the others a second.
+    starts_with_term = F.expr("term IS NULL OR startswith(text, term)")
+    in_second_list = F.expr("sort_by = 'Relevance'") & (starts_with_term != F.col("increasing"))
+    offset = F.when(in_second_list, _BEYOND_ALL_PLACES).otherwise(0)
+    return matches.withColumn("place", F.col("place") + offset)
 
 
-def _candidate_sessions(searches: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Each search with a superset of its matches, each session at most once."""
-
-    def scope(kind: str, value: Column | str) -> Column:
-        return F.concat(F.lit(f"{kind}:"), value)
+def _index_sessions(searches: DataFrame, sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each search with the scopes and weeks that it must visit, and the sessions filed under those.
 
+    Sessions are filed once for each order that is asked for, with their ``place`` in it.
+    """
     sessions = sessions.select(
         "session_id", "name", "folder_id", "recorder_ids", "start_utc", "duration_s", "state"
     ).withColumn("text", F.lower("name"))
+    searches, sessions = _with_scopes(searches, sessions)
+
+    # As a struct, the week of a session without a start is a value that joins.
+    weekly = sessions.withColumn("week", F.struct(week_start("start_utc").alias("monday")))
+    index = sort_into_ranges(
+        lookup(weekly, searches.select(*_LISTING).distinct(), "scope", "inner"),
+        ["sort_by", "increasing", *_session_order(), "session_id", "scope"],
+    )
+    weeks = index.select("scope", "week").distinct()
+    visits = lookup(searches, weeks, "scope", "inner").where(
+        (F.col("not_before").isNull() | (F.col("week.monday") >= week_start("not_before")))
+        & (F.col("not_after").isNull() | (F.col("week.monday") <= week_start("not_after")))
+    )
+    return materialize(visits), index
+
+
+def _with_scopes(searches: DataFrame, sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Searches and sessions, each once for every ``scope`` under which they can meet."""
+
+    def scope(kind: str, value: ColumnOrName) -> Column:
+        return F.concat(F.lit(f"{kind}:"), value)
+
     of_session = [scope("folder", "folder_id"), scope("state", "state"), F.lit("all")]
     of_search = (
         F.when(F.col("on_recorder").isNotNull(), F.array(scope("recorder", "on_recorder")))
         .when(F.col("in_folder").isNotNull(), F.array(scope("folder", "in_folder")))
-        .when(F.col("in_states").isNotNull(), F.transform("in_states", lambda s: scope("state", s)))
+        .when(F.col("in_states").isNotNull(), F.transform("in_states", partial(scope, "state")))
         .otherwise(F.array(F.lit("all")))
     )
-    by_text_only = F.expr("(on_recorder IS NULL AND in_folder IS NULL AND term <> '') IS TRUE")
-    scoped = searches.where(~by_text_only).withColumn("scope", F.explode(of_search))
-    if not searches.where(by_text_only).isEmpty():
-        terms = searches.where(by_text_only).select("term").distinct()
-        names = containing(terms, materialize(sessions.select("text").distinct()))
-        named = fan_out(searches.where(by_text_only), names, "term")
-        scoped = scoped.unionByName(named.withColumn("scope", scope("name", "text")).drop("text"))
+    goes_by_text = F.expr("(on_recorder IS NULL AND in_folder IS NULL AND term <> '') IS TRUE")
+    scoped = searches.where(~goes_by_text).withColumn("scope", F.explode(of_search))
+    by_text = searches.where(goes_by_text)
+    if not by_text.isEmpty():
+        names = materialize(sessions.select("text").distinct())
+        named = fan_out(by_text, containing(by_text.select("term").distinct(), names), "term")
+        named = named.withColumn("scope", scope("name", "text")).drop("text")
+        scoped = materialize(scoped.unionByName(named))
         of_session.append(scope("name", "text"))
 
-    of_recorders = F.transform(id_set("recorder_ids"), lambda recorder: scope("recorder", recorder))
-    index = sessions.select(
-        "*",
-        F.explode(F.concat(F.array(*of_session), of_recorders)).alias("scope"),
-        # As a struct, the week of a session without a start is a value that joins.
-        F.struct(week_start("start_utc").alias("monday")).alias("week"),
-    )
-    index = materialize(lookup(index, scoped.select("scope").distinct(), "scope", "semi"))
-    visits = lookup(scoped, index.select("scope", "week").distinct(), "scope", "inner").where(
-        (F.col("not_before").isNull() | (F.col("week.monday") >= week_start("not_before")))
-        & (F.col("not_after").isNull() | (F.col("week.monday") <= week_start("not_after")))
-    )
-    return fan_out(index, materialize(visits), ["scope", "week"])
+    of_recorders = F.transform(id_set("recorder_ids"), partial(scope, "recorder"))
+    scopes = F.explode(F.concat(F.array(*of_session), of_recorders))
+    return scoped, sessions.withColumn("scope", scopes).drop("recorder_ids")
 
 
 def _session_order() -> list[Column]:
-    """Every search's own order as one: the keys that a search does not sort by are null for it."""
+    """All orders as one: the keys that an order does not use are null in its rows."""
     sort_by = F.col("sort_by")
     number = (
         F.when(sort_by == "Duration", F.col("duration_s"))
         .when(sort_by == "State", ordinal("state", SESSION_STATES))
-        .when(sort_by == "Relevance", relevance("name", F.col("term")))
+        .when(sort_by == "Relevance", F.length("name"))
     )
     text = F.when(sort_by == "Name", F.col("text"))
     time = F.when(sort_by == "Date", F.col("start_utc"))
@@ -123,14 +147,23 @@ def search_notes(calls: DataFrame, notes: DataFrame) -> DataFrame:
     )
     searched = requests.searches.select("session_id").distinct()
     notes = lookup(notes, searched, "session_id", "semi").selectExpr(
-        "note_id", "session_id", "creator_id", "offset_s", "lower(channel) channel", "lower(text) text"
+        "note_id",
+        "session_id",
+        "creator_id",
+        "offset_s",
+        "lower(channel) AS channel",
+        "lower(text) AS text",
     )
-    matches = fan_out(materialize(notes), requests.searches, "session_id").where("""
-        (by_creator IS NULL OR creator_id = by_creator)
-        AND (in_channel IS NULL OR channel = in_channel)
-        AND (term IS NULL OR contains(text, term))
-    """)
-    return requests.answer(matches, "note_id", [F.asc_nulls_last("offset_s"), "note_id"])
+    in_time = sort_into_ranges(notes, ["session_id", F.asc_nulls_last("offset_s"), "note_id"])
+
+    def match(searches: DataFrame) -> DataFrame:
+        return fan_out(in_time, searches, "session_id").where("""
+            (by_creator IS NULL OR creator_id = by_creator)
+            AND (in_channel IS NULL OR channel = in_channel)
+            AND (term IS NULL OR contains(text, term))
+        """)
+
+    return requests.answer(requests.searches, match, "note_id")
 
 
 def fetch_entities(calls: DataFrame, catalog: Catalog) -> DataFrame:

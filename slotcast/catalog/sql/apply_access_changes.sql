@@ -2,7 +2,8 @@
 WITH deciding AS (
     SELECT * FROM access_commands
     WHERE role IN ('Creator', 'Viewer')
-    QUALIFY call_id = max(call_id) OVER (PARTITION BY resource_type, resource_id, principal_id, role)
+    QUALIFY call_id = max(call_id) OVER (PARTITION BY resource_type, resource_id, principal_id,
+        role)
 )
 SELECT resource_type, resource_id, principal_id, role, call_id AS last_call_id
 FROM stored_grants FULL JOIN deciding USING (resource_type, resource_id, principal_id, role)

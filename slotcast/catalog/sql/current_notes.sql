@@ -6,7 +6,8 @@ WITH created AS (
 ), edited AS (
     SELECT *, coalesce((
         SELECT list(e.text ORDER BY e.call_id) FROM calls e
-        WHERE e.op = 'edit_note' AND e.target_id = n.target_id AND e.call_id > n.call_id), []) AS edits
+        WHERE e.op = 'edit_note' AND e.target_id = n.target_id AND e.call_id > n.call_id), [])
+            AS edits
     FROM created n
 )
 SELECT target_id AS note_id, session_id, caller_id AS creator_id, channel,

@@ -1,7 +1,8 @@
 WITH signed AS (
     SELECT folder_id, coalesce(creator_ids, []) AS creators,
            array_to_string(list_sort(list_distinct(
-               [nullif(lower(trim(item, $blank)), '') FOR item IN split(name, ',')])), ', ') AS signature,
+               [nullif(lower(trim(item, $blank)), '') FOR item IN split(name, ',')])), ', ')
+                   AS signature,
            (SELECT count(*) FROM sessions s WHERE s.folder_id = f.folder_id) AS n_sessions
     FROM folders f
     WHERE parent_id IS NULL

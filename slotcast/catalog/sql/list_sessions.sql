@@ -8,7 +8,8 @@ WITH matches AS (
                WHEN 'State' THEN list_position(
                    ['Created', 'Scheduled', 'Recording', 'Broadcasting', 'Processing', 'Complete'],
                    state)
-               WHEN 'Relevance' THEN length(name) + if(starts_with(lower(name), lower(text)), 0, 1e10)
+               WHEN 'Relevance' THEN length(name)
+                   + if(starts_with(lower(name), lower(text)), 0, 1e10)
            END AS by_number
     FROM calls c, sessions s
     WHERE op = 'list_sessions'

@@ -11,7 +11,8 @@ WITH courses AS (
     WHERE id IN (SELECT folder_id FROM folders)
     GROUP BY call_id
 )
-SELECT external_id, if(folder_id IS NULL, 'created', 'existing') AS status, folder_id AS existing_id,
+SELECT external_id, if(folder_id IS NULL, 'created', 'existing') AS status,
+       folder_id AS existing_id,
        if(folder_id IS NULL, first_name, name) AS name,
        if(linking_call IS NULL, NULL, coalesce(ids, [])) AS linked_folders,
        if(folder_id IS NULL,

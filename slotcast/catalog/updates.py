@@ -7,7 +7,7 @@ before it meets the table.
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.catalog.model import calls_of
@@ -69,7 +69,7 @@ def apply_entity_updates(
     if created is not None:
         rows = rows.unionByName(created, allowMissingColumns=True)
 
-    def last_update(field: str):
+    def last_update(field: str) -> Column:
         value = F.col("text" if field in entity.text_fields else "flag").alias("value")
         update = F.when(F.col("field") == field, F.struct("call_id", value))
         return F.max(update).alias(f"new_{field}")

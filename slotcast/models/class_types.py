@@ -22,7 +22,7 @@ _N_HASHED_FEATURES = 1 << 12
 
 def describe_slots(entries: DataFrame, classifications: DataFrame) -> DataFrame:
     """Each slot that has a first entry, with its ``traits`` and its ``label`` if it has a class."""
-    classes = filter_slot_type(classifications).selectExpr("set_key", "class_key", "class_key label")
+    classes = filter_slot_type(classifications).withColumn("label", F.col("class_key"))
     traits = {
         "minutes": F.col("duration"),
         # Only the kind of teaching group tells something, not its number.

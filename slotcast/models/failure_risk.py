@@ -49,7 +49,9 @@ def describe_sessions(sessions: DataFrame, recorders: DataFrame) -> DataFrame:
         .withColumn("has_odd_length", F.col("hours").isNull())
     )
     features = F.array(*(F.zeroifnull(F.col(name).cast("double")) for name in FEATURES))
-    return described.select("session_id", "state", "start_utc", "failed", features.alias("features"))
+    return described.select(
+        "session_id", "state", "start_utc", "failed", features.alias("features")
+    )
 
 
 def train(described: DataFrame) -> LogisticRegressionModel:

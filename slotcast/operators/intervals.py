@@ -7,7 +7,7 @@ after it starts. ``span`` names the start and end columns.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.functions.times import midnight, seconds_between
@@ -118,7 +118,7 @@ def _sweep(weighted: DataFrame, key: Sequence[str], span: Span) -> DataFrame:
     in_time = Window.partitionBy(*key, "day").orderBy("instant", "enters", *span)
     so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
-    def total(condition: str):
+    def total(condition: str) -> Column:
         return F.sum(F.expr(f"IF({condition}, weight, 0)")).over(so_far)
 
     totals = _edges(weighted, span).withColumns(

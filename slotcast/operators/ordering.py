@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from slotcast.functions import ColumnOrName
@@ -32,18 +32,26 @@ def first_per_group(
     return top_per_group(rows, group, order, 1).drop("rank")
 
 
+def sort_into_ranges(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Add a ``place`` that rises along ``order``, which must leave no ties between distinct rows.
+
+    Places are consecutive within each ``_range`` of the sorted table. The result is stored, because
+    the bounds of the ranges differ from one computation to the next.
+    """
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = {"_range": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    return materialize(ranges.withColumns(places))
+
+
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Add each row's ``position`` in its group, from 1, and the group's ``total``.
 
-    ``order`` must leave no ties. With an empty ``group`` the whole table is numbered. The table is
-    sorted into ranges and each range numbers its own rows; only the sizes of the ranges meet.
+    ``order`` must leave no ties. With an empty ``group`` the whole table is numbered. Each range of
+    the sorted table numbers its own rows; only the sizes of the ranges meet.
     """
-    ranges = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
-    run = F.struct(F.spark_partition_id().alias("_range"), *group)
-    laid_out = materialize(
-        ranges.withColumns({"_run": run, "_row": F.monotonically_increasing_id()})
-    )
-    runs = laid_out.groupBy("_run").agg(F.min("_row").alias("_first"), F.count("*").alias("_size"))
+    laid_out = sort_into_ranges(rows, [*group, *order])
+    laid_out = laid_out.withColumn("_run", F.struct("_range", *group))
+    runs = laid_out.groupBy("_run").agg(F.min("place").alias("_first"), F.count("*").alias("_size"))
     whole = Window.partitionBy(F.col("_run").withField("_range", F.lit(0)))
     so_far = F.sum("_size").over(whole.orderBy("_first"))
     offsets = runs.select(
@@ -51,7 +59,7 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrN
         (so_far - F.col("_size") - F.col("_first") + 1).alias("_offset"),
         F.sum("_size").over(whole).alias("total"),
     )
-    position = F.expr("_row + _offset").alias("position")
+    position = F.expr("place + _offset").alias("position")
     return laid_out.join(offsets, "_run").select(*rows.columns, position, "total")
 
 
@@ -74,13 +82,15 @@ def with_preceding(
     cell = F.struct(block.alias("_block"), *group)
     rows = rows.withColumns({"_cell": cell, **sums, **maxima})
 
-    def before(window: Window) -> Window:
+    def before(window: WindowSpec) -> WindowSpec:
         return window.rowsBetween(Window.unboundedPreceding, -1)
 
     whole = Window.partitionBy(F.col("_cell").withField("_block", F.lit(0)))
     earlier_blocks = before(whole.orderBy("_cell._block"))
     subtotals = rows.groupBy("_cell").agg(*(f(name).alias(name) for name, f in aggregates.items()))
-    carried = F.struct(*(f(name).over(earlier_blocks).alias(name) for name, f in aggregates.items()))
+    carried = F.struct(
+        *(f(name).over(earlier_blocks).alias(name) for name, f in aggregates.items())
+    )
     joined = rows.join(subtotals.select("_cell", carried.alias("_carried")), "_cell")
 
     earlier_rows = before(Window.partitionBy("_cell").orderBy(*order))

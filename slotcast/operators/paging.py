@@ -1,15 +1,18 @@
 """Cutting sorted lists into pages."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.functions import ColumnOrName, as_column
 from slotcast.operators.joins import lookup
-from slotcast.operators.ordering import MAX_PUSHED_LIMIT, number_rows, top_per_group
+from slotcast.operators.ordering import number_rows
 from slotcast.settings import PAGE_SIZE
-from slotcast.sources.storage import materialize, materialize_all
+from slotcast.sources.storage import materialize
+
+# Matches are counted in blocks of 4,096 neighbouring items.
+_BLOCK_BITS = 12
 
 
 def page_count(total: ColumnOrName, page_size: int = PAGE_SIZE) -> Column:
@@ -51,27 +54,46 @@ class PageRequests:
                 F.min("call_id").alias("search_id"), F.max("last").alias("depth")
             )
         )
-        self.searches = self._searches.select("search_id", "depth", "criteria.*")
+        self.searches = self._searches.select("search_id", "criteria.*")
+
+    def answer(
+        self, probes: DataFrame, match: Callable[[DataFrame], DataFrame], item: str
+    ) -> DataFrame:
+        """The pages: ``call_id``, ``item``, its ``position`` among the matches and their ``total``.
 
-    def answer(self, matches: DataFrame, item: str, order: Sequence[ColumnOrName]) -> DataFrame:
-        """The pages: ``call_id``, ``item``, its ``position`` among the matches, and their ``total``.
+        The matches are never sorted or shuffled as a whole. They are first counted by blocks of
+        neighbouring items, and then only the blocks that the pages reach are numbered.
 
-        ``matches`` has a row for each search and item, with the ``search_id`` and ``depth`` of
-        :attr:`searches`. Only the head of each list is shuffled, unless a call pages far into it.
+        Args:
+            probes: One or more rows for each of the :attr:`searches`.
+            match: Joins probes with their matching items, keeping the probes' columns. The items
+                have a ``place`` from :func:`~slotcast.operators.ordering.sort_into_ranges`.
+            item: The column that identifies an item.
         """
-        depth = self._searches.agg(F.max("depth")).first()[0] or 1
-        is_shallow = F.col("depth") <= MAX_PUSHED_LIMIT
-        ranked = top_per_group(
-            matches.where(is_shallow), ["search_id"], order, min(depth, MAX_PUSHED_LIMIT)
-        ).select("search_id", item, F.col("rank").cast("long").alias("position"))
-        if depth > MAX_PUSHED_LIMIT:
-            deep = number_rows(matches.where(~is_shallow), ["search_id"], order)
-            ranked = ranked.unionByName(deep.where("position <= depth").select(*ranked.columns))
-        totals = matches.groupBy("search_id").agg(F.count("*").alias("total"))
-        ranked, totals = materialize_all(ranked, self._searches.join(totals, "search_id"))
+        block = F.shiftright("place", _BLOCK_BITS).alias("block")
+        of_search = Window.partitionBy("search_id")
+        counts = match(probes).groupBy("search_id", block).count()
+        counted = counts.select(
+            "search_id",
+            "block",
+            (F.sum("count").over(of_search.orderBy("block")) - F.col("count")).alias("skipped"),
+            F.sum("count").over(of_search).alias("total"),
+        )
+        reached = materialize(counted.join(self._searches, "search_id").where("skipped < depth"))
+
+        limits = reached.groupBy("search_id").agg(F.max("block").alias("last_block"))
+        limited = materialize(lookup(probes, limits, "search_id", "inner"))
+        heads = match(limited).where(block <= F.col("last_block"))
+        in_block = F.row_number().over(Window.partitionBy("search_id", "block").orderBy("place"))
+        ranked = (
+            heads.select("search_id", block, "place", item)
+            .join(reached, ["search_id", "block"])
+            .select("search_id", item, (F.col("skipped") + in_block).alias("position"))
+        )
 
+        totals = reached.where("skipped = 0").select("criteria", "search_id", "total")
         calls = lookup(self._calls.distinct(), totals, "criteria", "inner").where("first <= total")
         positions = F.explode(F.sequence("first", F.least("last", "total"))).alias("position")
         wanted = calls.select("call_id", "search_id", "total", positions)
-        pages = lookup(wanted, ranked, ["search_id", "position"], "inner")
+        pages = wanted.join(ranked, ["search_id", "position"])
         return pages.select("call_id", item, "position", "total")

@@ -22,9 +22,9 @@ from slotcast.plans.store import ACTION_TABLES, ImportStore
 from slotcast.settings import DEFAULT_SETTINGS, TIME_ZONE, ImportSettings
 from slotcast.sources import events_csv, recorder_pages
 from slotcast.sources.feed import latest_events, with_utc_times
-from slotcast.sources.schemas import EVENT_KEY
+from slotcast.sources.schemas import BY_EVENT, EVENT_KEY
 from slotcast.sources.storage import in_parallel, materialize, output_folder, write_table
-from slotcast.sources.tables import read_table, read_tables, save_tables
+from slotcast.sources.tables import read_table, read_tables, save_snapshot
 from slotcast.timetable.events import teaching_events
 from slotcast.timetable.model import scan_timetable
 
@@ -113,12 +113,11 @@ def landed_files_import(
     files, *others = read_tables(
         spark, data_dir, "landed_files", "folders", "sessions", "access_principals"
     )
-    (lines, _), recorders = in_parallel(
-        spark,
-        [partial(kind.ingest, files, f"{store.path}/landed") for kind in (events_csv, recorder_pages)],
-    )
+    landed = f"{store.path}/landed"
+    loads = [partial(kind.ingest, files, landed) for kind in (events_csv, recorder_pages)]
+    (lines, _), recorders = in_parallel(spark, loads)
     last_sent = [F.desc("fetched_utc"), F.desc("file_id"), F.desc("line_no")]
-    events = with_utc_times(first_per_group(lines, EVENT_KEY, last_sent), settings.time_zone)
+    events = with_utc_times(first_per_group(lines, BY_EVENT, last_sent), settings.time_zone)
     run = ImportRun(store, Catalog(recorder_pages.latest_polls(recorders), *others), settings)
     run.import_events(events)
     return run.read("outcomes").select(*_OUTCOME, "session_id")
@@ -151,7 +150,7 @@ def lecturer_folder_upsert(
     events = recordable(feed, recorders, settings.match_rooms_by)
     resolved = materialize(resolve_folders(events, folders, settings.public_folders))
     merged = add_top_level_folders(folders, new_folders(resolved))
-    save_tables({"folders": merged}, output_folder(spark, out_dir, "catalog"))
+    save_snapshot(spark, data_dir, out_dir, folders=merged)
     return resolved
 
 
@@ -168,7 +167,7 @@ def lecturer_user_upsert(
     lecturers = people.split_lecturers(recordable(feed, recorders, settings.match_rooms_by))
     resolved = materialize(people.resolve_users(lecturers, principals, settings.identity_domain))
     merged = people.add_users(principals, people.new_users(resolved))
-    save_tables({"access_principals": merged}, output_folder(spark, out_dir, "catalog"))
+    save_snapshot(spark, data_dir, out_dir, access_principals=merged)
     existing_only = resolved.withColumn("user_id", F.expr("IF(status = 'existing', user_id, NULL)"))
     return existing_only.withColumnRenamed("user_id", "existing_id")
 
@@ -202,7 +201,8 @@ def booking_requests(
     """The service's booking request for every feed event that has a recorder and a length."""
     feed, recorders = read_tables(spark, data_dir, "event_feed", "recorders")
     events = recordable(latest_events(feed), recorders, settings.match_rooms_by)
-    timed = with_recording_end(with_utc_times(events, settings.time_zone), settings.recovery_minutes)
+    events = with_utc_times(events, settings.time_zone)
+    timed = with_recording_end(events, settings.recovery_minutes)
     return build_requests(timed.where("end_utc > start_utc")).selectExpr(
         *EVENT_KEY,
         "name",
@@ -236,7 +236,7 @@ def stale_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
 def portable_recorder_plan(
     spark: SparkSession, data_dir: str, time_zone: str = TIME_ZONE
 ) -> DataFrame:
-    """Cover the teaching in rooms without a recorder with each department's fewest portable ones."""
+    """Cover teaching in rooms without a recorder with each department's fewest portable ones."""
     events = teaching_events(scan_timetable(spark, data_dir), time_zone, with_lists=False)
     recorders = read_table(spark, data_dir, "recorders")
     return portable.assign_units(portable.unequipped_bookings(events, recorders))
@@ -246,9 +246,8 @@ def room_move_plan(
     spark: SparkSession, data_dir: str, settings: ImportSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Propose free rooms with recorders for the slots whose coming events cannot be recorded."""
-    events = teaching_events(scan_timetable(spark, data_dir), settings.time_zone)
     recorders, sessions = read_tables(spark, data_dir, "recorders", "sessions")
-    return room_moves.plan_moves(events, recorders, sessions, settings)
+    return room_moves.plan_moves(scan_timetable(spark, data_dir), recorders, sessions, settings)
 
 
 def _open_store(spark: SparkSession, out_dir: str | None) -> ImportStore:

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotcast.functions.arrays import id_set
 from slotcast.functions.text import name_key
 from slotcast.operators.joins import lookup
 from slotcast.operators.ordering import first_per_group
@@ -29,7 +30,7 @@ def recorders_by_room(recorders: DataFrame, ways: Sequence[str] = ("name",)) ->
         raise ValueError(f"Rooms can be matched by {', '.join(ALL_WAYS)}; got {list(ways)}")
     claims = [
         recorders.select(
-            F.explode(F.array_distinct(F.transform(F.expr(_ROOMS_BY[way]), name_key))).alias("room"),
+            F.explode(id_set(F.transform(F.expr(_ROOMS_BY[way]), name_key))).alias("room"),
             F.lit(place).alias("place"),
             F.lit(way).alias("matched_by"),
             "recorder_id",
@@ -38,7 +39,6 @@ def recorders_by_room(recorders: DataFrame, ways: Sequence[str] = ("name",)) ->
     ]
     rooms = (
         reduce(DataFrame.unionByName, claims)
-        .where("room IS NOT NULL")
         .groupBy("room", "place", "matched_by")
         .agg(
             F.count("*").alias("n_candidates"),

@@ -14,26 +14,28 @@ from math import ceil
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.catalog.model import occupancy
 from slotcast.functions.arrays import or_empty
 from slotcast.functions.naming import recording_name
 from slotcast.functions.text import filled_name_key, strip
-from slotcast.functions.times import floor_to_minutes, timestamp_literal
+from slotcast.functions.times import seconds_between, timestamp_literal
 from slotcast.operators.admission import admit_in_start_order
 from slotcast.operators.intervals import UTC_SPAN, count_overlaps
 from slotcast.operators.joins import lookup
 from slotcast.operators.ordering import MAX_PUSHED_LIMIT, top_per_group
 from slotcast.plans.recorders import match_recorder, recorders_by_room
 from slotcast.plans.requests import with_recording_end
-from slotcast.session import ship_package
 from slotcast.settings import ImportSettings
+from slotcast.shipping import ship_package
 from slotcast.sources.feed import filter_lookahead
-from slotcast.sources.schemas import EVENT_KEY, SLOT_KEY
+from slotcast.sources.schemas import BY_EVENT, BY_SLOT, EVENT_KEY, SLOT_KEY
 from slotcast.sources.storage import materialize, materialize_all
 from slotcast.sources.tables import empty_table
+from slotcast.timetable.events import teaching_events
+from slotcast.timetable.model import Timetable
 
 ROOMS_PER_POOL = 100
 
@@ -44,7 +46,7 @@ _SEAT_SCHEMA = "set_id string, slot_id bigint, room string"
 
 
 def plan_moves(
-    events: DataFrame,
+    timetable: Timetable,
     recorders: DataFrame,
     sessions: DataFrame,
     settings: ImportSettings,
@@ -56,6 +58,7 @@ def plan_moves(
     ``move``, with ``to_room`` and its ``recorder_id``; or ``no_room_found``; or ``overlaps_itself``
     if no single room could record all of the slot's events.
     """
+    events = teaching_events(timetable, settings.time_zone)
     coming = filter_lookahead(events, timestamp_literal(settings.as_of), hours=None)
     coming = with_recording_end(coming, settings.recovery_minutes).where("end_utc > start_utc")
     coming, rooms = materialize_all(
@@ -70,7 +73,7 @@ def plan_moves(
             "n_candidates",
             "recorder_id",
         ),
-        _equipped_rooms(events, recorders, settings),
+        _equipped_rooms(timetable.entries, recorders, settings),
     )
     slots, diaries = materialize_all(
         _slots_losing_teaching(coming, sessions), _diaries(rooms, coming, sessions)
@@ -91,9 +94,11 @@ def plan_moves(
     )
 
 
-def _equipped_rooms(events: DataFrame, recorders: DataFrame, settings: ImportSettings) -> DataFrame:
+def _equipped_rooms(
+    entries: DataFrame, recorders: DataFrame, settings: ImportSettings
+) -> DataFrame:
     """The rooms that are taught in and have exactly one recorder."""
-    taught_in = events.groupBy(filled_name_key("room_id").alias("room")).agg(
+    taught_in = entries.groupBy(filled_name_key("room_id").alias("room")).agg(
         F.min(strip("room_id")).alias("to_room")
     )
     equipped = recorders_by_room(recorders, settings.match_rooms_by).where("n_candidates = 1")
@@ -110,7 +115,7 @@ def _slots_losing_teaching(events: DataFrame, sessions: DataFrame) -> DataFrame:
     named = events.withColumn("name", recording_name("module_ids", "room_id", "start_time"))
     booked = sessions.select("name", F.lit(True).alias("is_booked")).distinct()
     judged = lookup(named, booked, "name").join(
-        bookable.withColumn("is_bookable", F.lit(True)), EVENT_KEY, "left"
+        bookable.withColumn("is_bookable", F.lit(True)), BY_EVENT, "left"
     )
     reason = F.expr("""CASE WHEN is_booked OR is_bookable THEN NULL
                             WHEN room IS NULL OR room = '' THEN 'no_room'
@@ -120,11 +125,11 @@ def _slots_losing_teaching(events: DataFrame, sessions: DataFrame) -> DataFrame:
     is_lost = F.col("reason").isNotNull()
     slots = (
         judged.withColumn("reason", reason)
-        .groupBy(*SLOT_KEY)
+        .groupBy(*BY_SLOT)
         .agg(
             F.min(F.when(is_lost, F.struct("start_time", "reason", "room_id"))).alias("first_lost"),
             F.sum(F.when(is_lost, F.col("duration"))).alias("lost_minutes"),
-            F.sort_array(F.collect_list(F.struct("start_utc", "finish_utc"))).alias("times"),
+            F.sort_array(F.collect_list(_in_minutes("start_utc", "finish_utc"))).alias("times"),
         )
     )
     return slots.where("first_lost IS NOT NULL").selectExpr(
@@ -132,10 +137,10 @@ def _slots_losing_teaching(events: DataFrame, sessions: DataFrame) -> DataFrame:
         "first_lost.reason",
         "first_lost.room_id AS from_room",
         "lost_minutes",
-        "times.start_utc AS starts",
-        "times.finish_utc AS ends",
-        """array_contains(transform(times, (time, i) -> get(times, i + 1).start_utc < time.finish_utc),
-                          true) IS TRUE AS overlaps_itself""",
+        "times.starts",
+        "times.ends",
+        """array_max(transform(times, (span, i) -> get(times, i + 1).starts < span.ends)) IS TRUE
+           AS overlaps_itself""",
     )
 
 
@@ -148,15 +153,23 @@ def _diaries(rooms: DataFrame, events: DataFrame, sessions: DataFrame) -> DataFr
     recording = lookup(occupancy(sessions), rooms, "recorder_id", "inner").select(*teaching.columns)
     entries = (
         teaching.unionByName(recording)
-        .groupBy("room", floor_to_minutes("start_utc", 1).alias("start_utc"))
-        .agg(F.max("end_utc").alias("end_utc"))
+        .withColumn("span", _in_minutes(*UTC_SPAN))
+        .groupBy("room", "span.starts")
+        .agg(F.max("span.ends").alias("ends"))
     )
-    diaries = entries.groupBy("room").agg(F.collect_list(F.struct(*UTC_SPAN)).alias("times"))
+    diaries = entries.groupBy("room").agg(F.collect_list(F.struct("starts", "ends")).alias("times"))
     return rooms.join(diaries, "room", "left").select(
-        "room", or_empty("times.start_utc").alias("starts"), or_empty("times.end_utc").alias("ends")
+        "room", or_empty("times.starts").alias("starts"), or_empty("times.ends").alias("ends")
     )
 
 
+def _in_minutes(start: str, end: str) -> Column:
+    """The whole minutes that an interval touches, as plain numbers for the seating tasks."""
+    origin = F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    first, last = (seconds_between(origin, edge).cast("double") / 60 for edge in (start, end))
+    return F.struct(F.floor(first).alias("starts"), F.ceil(last).alias("ends"))
+
+
 def _seat(slots: DataFrame, diaries: DataFrame, n_pools: int) -> DataFrame:
     """The ``room`` of each slot for which one is found."""
     spark = slots.sparkSession
@@ -187,20 +200,19 @@ def _seat_in_pool(slots: pd.DataFrame, diaries: pd.DataFrame) -> pd.DataFrame:
     instants = np.unique(np.concatenate([*slots["starts"], *slots["ends"]]))
 
     def stretches(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        steps = np.zeros(len(instants) + 2, dtype=np.int64)
-        np.add.at(steps, np.searchsorted(instants, starts.astype(instants.dtype), "right"), 1)
-        np.add.at(steps, np.searchsorted(instants, ends.astype(instants.dtype), "left") + 1, -1)
-        return steps.cumsum() > 0
+        firsts = np.searchsorted(instants, starts, "right")
+        counts = np.searchsorted(instants, ends, "left") + 1 - firsts
+        return np.repeat(firsts + counts - counts.cumsum(), counts) + np.arange(counts.sum())
 
     rooms, room_of_row = np.unique(diaries["room"].to_numpy(), return_inverse=True)
-    taken = np.zeros((len(instants) + 2, len(rooms)), dtype=bool)
+    taken = np.zeros((len(instants) + 1, len(rooms)), dtype=bool)
     for room, starts, ends in zip(room_of_row, diaries["starts"], diaries["ends"], strict=True):
-        taken[:, room] |= stretches(starts, ends)
+        taken[stretches(starts, ends), room] = True
 
     fullness = taken.sum(axis=0)
     seats = []
     for slot in slots.sort_values("rank").itertuples():
-        needed = np.flatnonzero(stretches(slot.starts, slot.ends))
+        needed = stretches(slot.starts, slot.ends)
         free = np.flatnonzero(~taken[needed].any(axis=0))
         if free.size:
             room = free[fullness[free].argmax()]

@@ -33,7 +33,8 @@ WITH RECURSIVE resolved AS (
 )
 SELECT e.* EXCLUDE (refusal, n_recorders),
        coalesce(e.refusal, if(b.turn IS NULL, 'conflict', 'scheduled')) AS status,
-       CASE WHEN status = 'conflict' THEN if(e.refusal IS NULL, 'event', 'session') END AS blocked_by,
+       CASE WHEN status = 'conflict' THEN if(e.refusal IS NULL, 'event', 'session') END
+           AS blocked_by,
        CASE WHEN status = 'scheduled' THEN
            md5(to_json(['session', set_id, slot_id::text, start_time::text]))::uuid::text
        END AS session_id

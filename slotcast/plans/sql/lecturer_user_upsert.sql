@@ -14,6 +14,7 @@ WITH wanted AS (
 )
 SELECT * FROM existing
 UNION ALL
-SELECT login, 'created', NULL, 'example.edu//' || spelling, spelling || '@example.edu', 'Foo', 'Bar',
+SELECT login, 'created', NULL, 'example.edu//' || spelling, spelling || '@example.edu', 'Foo',
+       'Bar',
        false, 'None', ''
 FROM wanted ANTI JOIN existing USING (login)

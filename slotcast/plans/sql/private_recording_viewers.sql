@@ -1,7 +1,8 @@
 -- uses: latest_feed_events, named_recorders, members
 WITH taught AS (
     SELECT DISTINCT set_id, slot_id, start_time, lower(trim(item, $blank)) AS module
-    FROM latest_feed_events JOIN named_recorders USING (room), unnest(split(module_ids, ',')) i(item)
+    FROM latest_feed_events JOIN named_recorders USING (room),
+        unnest(split(module_ids, ',')) i(item)
     WHERE n_recorders = 1 AND module NOT IN ('', 'module tbc')
 )
 SELECT set_id, slot_id, start_time, principal_id AS group_id,

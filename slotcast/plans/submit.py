@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from slotcast.functions.naming import stable_id
 from slotcast.operators.joins import lookup
 from slotcast.plans.store import ImportStore
-from slotcast.session import ship_package
+from slotcast.shipping import ship_package
 from slotcast.sources.keyed_table import KeyedTable
 
 _RECEIPT = ["action", "action_id", "status", "attempts", "service_id", "error"]

@@ -107,11 +107,11 @@ def session_audiences(sessions: DataFrame, folders: DataFrame, principals: DataF
         merged(only_named, "own", "session_id"), "session_id", "left"
     )
     by_folder = merged(through_folder, "shared", "folder_id", "inherits")
+    all_users = "coalesce(hll_union(own.users, shared.users), own.users, shared.users)"
     return lookup(with_own, by_folder, ["folder_id", "inherits"]).selectExpr(
         "session_id",
         "zeroifnull(own.n) + zeroifnull(shared.n) AS n_grantees",
-        """zeroifnull(hll_sketch_estimate(
-               coalesce(hll_union(own.users, shared.users), own.users, shared.users))) AS audience""",
+        f"zeroifnull(hll_sketch_estimate({all_users})) AS audience",
     )
 
 

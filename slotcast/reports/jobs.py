@@ -44,8 +44,9 @@ def lecturer_workload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def teaching_hours_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Teaching time, and how much could be recorded, by set, department and class with subtotals."""
-    return teaching.hours_summary(_events(spark, data_dir), read_table(spark, data_dir, "recorders"))
+    """Teaching time and its recordable part by set, department and class, with subtotals."""
+    recorders = read_table(spark, data_dir, "recorders")
+    return teaching.hours_summary(_events(spark, data_dir), recorders)
 
 
 def teaching_teams(spark: SparkSession, data_dir: str) -> DataFrame:

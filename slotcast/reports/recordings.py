@@ -13,6 +13,7 @@ from slotcast.operators.intervals import UTC_SPAN, by_day, count_mutual_overlaps
 from slotcast.operators.joins import lookup
 from slotcast.plans.recorders import match_recorder
 from slotcast.sources.schemas import OUT_OF_ORDER
+from slotcast.sources.storage import materialize
 
 
 def coverage(
@@ -37,7 +38,7 @@ def coverage(
         return shared + shared >= F.col("finish_utc") - F.col("start_utc")
 
     return (
-        lookup(located, _captures_by_day(recorders, sessions), ["room", "day"])
+        lookup(located, materialize(_captures_by_day(recorders, sessions)), ["room", "day"])
         .groupBy(
             code_or_empty("dept_id").alias("dept_id"), week_start("start_time").alias("week_start")
         )

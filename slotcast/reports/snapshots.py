@@ -1,6 +1,6 @@
 """How events change from one snapshot of the feed to the next."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.functions.times import add_hours, to_utc, week_start
@@ -8,7 +8,7 @@ from slotcast.operators.joins import lookup
 from slotcast.operators.ordering import with_preceding
 from slotcast.settings import TIME_ZONE
 from slotcast.sources.feed import identified, sightings
-from slotcast.sources.schemas import EVENT_KEY
+from slotcast.sources.schemas import BY_EVENT, EVENT_KEY
 from slotcast.sources.storage import materialize
 
 # A snapshot holds the events that start from this many hours before it to this many after.
@@ -37,13 +37,13 @@ def differences(feed: DataFrame, time_zone: str = TIME_ZONE) -> DataFrame:
         add_hours("later", -HOURS_BEFORE), add_hours("earlier", HOURS_AFTER)
     )
 
-    def side(snapshot: str):
+    def side(snapshot: str) -> Column:
         return F.max(F.when(F.col("as_of_utc") == F.col(snapshot), F.struct("feed_id", *TRACKED)))
 
     compared = (
         lookup(identified(feed), materialize(roles), "as_of_utc", "inner")
         .where(in_both)
-        .groupBy("later", *EVENT_KEY)
+        .groupBy(*BY_EVENT, "later")
         .agg(side("earlier").alias("old"), side("later").alias("new"))
     )
     change = F.expr("IF(old IS NULL, 'added', IF(new IS NULL, 'cancelled', 'changed'))")
@@ -66,7 +66,7 @@ def versions(feed: DataFrame) -> DataFrame:
 
     An event has one sighting for each snapshot at most, which bounds its window.
     """
-    in_time = Window.partitionBy(*EVENT_KEY).orderBy("as_of_utc")
+    in_time = Window.partitionBy(*BY_EVENT).orderBy("as_of_utc")
     ever = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     values = F.struct(*TRACKED)
     firsts = sightings(feed).withColumns(

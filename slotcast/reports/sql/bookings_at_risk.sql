@@ -9,7 +9,8 @@ WITH crowded AS (
         [state IS NULL,
          (state IN ('Faulted', 'Disconnected', 'Blocked')) IS TRUE,
          state IS NOT NULL
-             AND list_bool_or([d.device_type = 'Audio' AND d.is_capturing FOR d IN devices]) IS NOT TRUE,
+             AND list_bool_or([d.device_type = 'Audio' AND d.is_capturing FOR d IN devices])
+                 IS NOT TRUE,
          is_crowded IS TRUE]) AS problems
     FROM (SELECT session_id, start_utc, unnest(list_distinct(recorder_ids)) AS recorder_id
           FROM sessions WHERE state = 'Scheduled')

@@ -11,7 +11,8 @@ WITH marked AS (
 )
 SELECT set_id, slot_id, start_time, version, room_id, duration, module_ids, lecturer_ids,
        min(as_of_utc) AS valid_from,
-       lead(min(as_of_utc)) OVER (PARTITION BY set_id, slot_id, start_time ORDER BY version) AS valid_to,
+       lead(min(as_of_utc)) OVER (PARTITION BY set_id, slot_id, start_time ORDER BY version)
+           AS valid_to,
        count(*) AS n_snapshots
 FROM numbered
 GROUP BY set_id, slot_id, start_time, version, room_id, duration, module_ids, lecturer_ids

@@ -3,7 +3,8 @@
 WITH grantees AS (
     SELECT session_id, principal_id, kind
     FROM (SELECT session_id, unnest(list_concat(
-              s.viewer_ids, f.creator_ids, if(inherit_viewer_access, f.viewer_ids, []))) AS principal_id
+              s.viewer_ids, f.creator_ids, if(inherit_viewer_access, f.viewer_ids, [])))
+                  AS principal_id
           FROM sessions s LEFT JOIN folders f USING (folder_id))
     JOIN access_principals USING (principal_id)
 )

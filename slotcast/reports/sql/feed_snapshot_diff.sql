@@ -7,7 +7,8 @@ WITH pairs AS (
            if(o.feed_id IS NULL, 'added', if(n.feed_id IS NULL, 'cancelled', 'changed')) AS change,
            if(change <> 'changed', [], list_where(
                ['duration', 'lecturer_ids', 'module_ids', 'room_id'],
-               [o.duration IS DISTINCT FROM n.duration, o.lecturer_ids IS DISTINCT FROM n.lecturer_ids,
+               [o.duration IS DISTINCT FROM n.duration,
+                   o.lecturer_ids IS DISTINCT FROM n.lecturer_ids,
                 o.module_ids IS DISTINCT FROM n.module_ids, o.room_id IS DISTINCT FROM n.room_id]))
                AS changed_columns,
            o.room_id AS old_room_id, n.room_id AS new_room_id

@@ -12,6 +12,7 @@ WITH clashes AS (
     FROM clashes
 )
 SELECT set_id, slot_id, start_time, room, count(*) AS n_clashes,
-       sum(greatest(date_diff('minute', greatest(begins, reached), ends), 0))::bigint AS clash_minutes
+       sum(greatest(date_diff('minute', greatest(begins, reached), ends), 0))::bigint
+           AS clash_minutes
 FROM swept
 GROUP BY ALL

@@ -12,9 +12,11 @@ WITH rooms AS (
         FOR n IN range(length(room) + 1)])
 ), listed AS (
     SELECT *,
-           coalesce((SELECT list(recorder_id ORDER BY recorder_id) FROM named WHERE text = room), [])
+           coalesce((SELECT list(recorder_id ORDER BY recorder_id) FROM named WHERE text = room),
+               [])
                AS recorder_ids,
-           coalesce((SELECT list(recorder_id ORDER BY recorder_id) FROM slips s WHERE s.room = r.room),
+           coalesce((SELECT list(recorder_id ORDER BY recorder_id) FROM slips s
+               WHERE s.room = r.room),
                     []) AS suggestions
     FROM rooms r
 )

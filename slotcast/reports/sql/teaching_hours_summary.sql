@@ -1,5 +1,6 @@
 -- uses: lessons, named_recorders
-SELECT (3 - bit_count(grouping(set_id, dept_id, class_id)))::int AS level, set_id, dept_id, class_id,
+SELECT (3 - bit_count(grouping(set_id, dept_id, class_id)))::int AS level, set_id, dept_id,
+       class_id,
        count(*) AS n_events, sum(duration)::bigint AS minutes, count(DISTINCT l.room) AS n_rooms,
        sum(if(n_recorders = 1, duration, 0))::bigint AS recordable_minutes
 FROM (SELECT * REPLACE (upper(rtrim(class_id, ' ')) AS class_id) FROM lessons) l

@@ -9,7 +9,7 @@ from slotcast.operators.graphs import connected_components
 from slotcast.operators.intervals import WALL_CLOCK_SPAN, depth_timeline
 from slotcast.operators.joins import fan_out, lookup
 from slotcast.plans.recorders import recorders_by_room
-from slotcast.sources.schemas import SLOT_KEY
+from slotcast.sources.schemas import BY_SLOT
 from slotcast.sources.storage import materialize
 from slotcast.timetable.lists import slot_logins
 
@@ -19,9 +19,9 @@ def clash_days(events: DataFrame, entries: DataFrame) -> DataFrame:
 
     Pairs are counted, not formed: an event that starts pairs with all that are running.
     """
-    taught = events.where("duration > 0").select(*SLOT_KEY, *WALL_CLOCK_SPAN)
+    taught = events.where("duration > 0").select(*BY_SLOT, *WALL_CLOCK_SPAN)
     timeline = depth_timeline(
-        fan_out(taught, slot_logins(entries), SLOT_KEY), ["login"], WALL_CLOCK_SPAN
+        fan_out(taught, slot_logins(entries), BY_SLOT), ["login"], WALL_CLOCK_SPAN
     )
     new_pairs = F.expr("n_started * (depth - n_started) + n_started * (n_started - 1) DIV 2")
     return (
@@ -35,13 +35,13 @@ def weekly_workload(events: DataFrame, entries: DataFrame) -> DataFrame:
     """Each login's teaching in each week, in full and shared among co-teachers, and so far."""
     slot_weeks = (
         events.where("duration > 0")
-        .groupBy(*SLOT_KEY, week_start("start_time").alias("week_start"))
+        .groupBy(*BY_SLOT, week_start("start_time").alias("week_start"))
         .agg(F.count("*").alias("n_events"), F.sum("duration").alias("minutes"))
     )
     logins = slot_logins(entries)
-    team_sizes = logins.groupBy(*SLOT_KEY).agg(F.count("*").alias("n_logins"))
+    team_sizes = logins.groupBy(*BY_SLOT).agg(F.count("*").alias("n_logins"))
     weeks = (
-        fan_out(slot_weeks.join(team_sizes, SLOT_KEY), logins, SLOT_KEY)
+        fan_out(slot_weeks.join(team_sizes, BY_SLOT), logins, BY_SLOT)
         .groupBy("login", "week_start")
         .agg(
             F.sum("n_events").alias("n_events"),
@@ -83,8 +83,8 @@ def co_teaching_teams(entries: DataFrame) -> DataFrame:
     """Each login with the team that chains of shared slots make, named after its smallest login."""
     taught = slot_logins(entries)
     # Linking everyone to one member of the slot connects as much as linking all pairs would.
-    leads = taught.groupBy(*SLOT_KEY).agg(F.min("login").alias("other"))
-    links = lookup(taught, leads, SLOT_KEY, "inner").selectExpr("login AS one", "other")
+    leads = taught.groupBy(*BY_SLOT).agg(F.min("login").alias("other"))
+    links = lookup(taught, leads, BY_SLOT, "inner").selectExpr("login AS one", "other")
     components = connected_components(links).withColumnRenamed("node", "login")
 
     everyone = entries.select(filled_name_key("lecturer_id").alias("login")).dropna().distinct()

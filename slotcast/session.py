@@ -1,16 +1,10 @@
 """A Spark session with the settings that suit these jobs."""
 
-import shutil
-import tempfile
 from collections.abc import Mapping
-from functools import cache
-from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-_PACKAGE = Path(__file__).parent
-
-# Results never depend on these; they only affect speed and memory.
+# The jobs give the same results without these; they only affect speed and memory.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -21,6 +15,8 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Setting up ICU's case tables takes every new JVM some ten seconds; its own tables will do.
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -34,16 +30,3 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on the executors, for the few steps that run Python there."""
-    archive = _package_archive()
-    if not any(name.endswith(archive.name) for name in spark.sparkContext.listFiles):
-        spark.sparkContext.addPyFile(str(archive))
-
-
-@cache
-def _package_archive() -> Path:
-    stem = Path(tempfile.mkdtemp(prefix="slotcast-")) / "slotcast-code"
-    return Path(shutil.make_archive(str(stem), "zip", _PACKAGE.parent, _PACKAGE.name))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from slotcast.functions.times import add_hours, to_utc
 from slotcast.operators.ordering import first_per_group
 from slotcast.settings import LOOKAHEAD_HOURS, TIME_ZONE
-from slotcast.sources.schemas import EVENT_KEY
+from slotcast.sources.schemas import BY_EVENT
 
 
 def identified(feed: DataFrame) -> DataFrame:
@@ -20,12 +20,12 @@ def identified(feed: DataFrame) -> DataFrame:
 
 def latest_events(feed: DataFrame) -> DataFrame:
     """Each event as last exported."""
-    return first_per_group(identified(feed), EVENT_KEY, [F.desc("feed_id")])
+    return first_per_group(identified(feed), BY_EVENT, [F.desc("feed_id")])
 
 
 def sightings(feed: DataFrame) -> DataFrame:
     """Each event once for every snapshot that holds it, as last exported there."""
-    return first_per_group(identified(feed), [*EVENT_KEY, "as_of_utc"], [F.desc("feed_id")])
+    return first_per_group(identified(feed), [*BY_EVENT, "as_of_utc"], [F.desc("feed_id")])
 
 
 def with_utc_times(events: DataFrame, time_zone: str = TIME_ZONE) -> DataFrame:
@@ -42,5 +42,6 @@ def filter_lookahead(
     events: DataFrame, as_of: Column, hours: int | None = LOOKAHEAD_HOURS
 ) -> DataFrame:
     """The events whose ``start_utc`` lies from ``as_of`` to ``hours`` later, both included."""
-    to_come = events.where(F.col("start_utc") >= as_of)
-    return to_come if hours is None else to_come.where(F.col("start_utc") <= add_hours(as_of, hours))
+    if hours is None:
+        return events.where(F.col("start_utc") >= as_of)
+    return events.where(F.col("start_utc").between(as_of, add_hours(as_of, hours)))

@@ -6,13 +6,17 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder of small text files, such as commit markers."""
+    """A folder of small files, such as commit markers."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._path = self._hadoop_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The folder's absolute address, with its file system."""
+        return self._files.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The names of the visible files, sorted; none if the folder does not exist."""
         if not self._files.exists(self._path):
@@ -20,15 +24,15 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def read(self, name: str) -> str:
-        """The text of one file."""
+    def read(self, name: str) -> bytes:
+        """The content of one file."""
         stream = self._files.open(self._hadoop_path(self._path, name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
-    def publish(self, name: str, text: str) -> bool:
+    def publish(self, name: str, content: bytes = b"") -> bool:
         """Make a file appear whole or not at all. False if the name is taken."""
         target = self._hadoop_path(self._path, name)
         if self._files.exists(target):
@@ -36,7 +40,7 @@ class Folder:
         draft = self._hadoop_path(self._path, f"_draft-{uuid4().hex}")
         stream = self._files.create(draft)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         return self._files.rename(draft, target)

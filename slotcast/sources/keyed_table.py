@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from slotcast.operators.joins import lookup
 from slotcast.sources.files import Folder
-from slotcast.sources.storage import write_table
+from slotcast.sources.storage import write_files
 from slotcast.sources.tables import empty_table
 
 
@@ -95,7 +95,8 @@ class KeyedTable:
         return _Commit(**json.loads(self._commits.read(names[-1]))) if names else _Commit()
 
     def _commit(self, commit: _Commit) -> None:
-        if not self._commits.publish(f"{commit.version:012d}.json", json.dumps(asdict(commit))):
+        content = json.dumps(asdict(commit)).encode()
+        if not self._commits.publish(f"{commit.version:012d}.json", content):
             raise RuntimeError(f"Another writer committed version {commit.version} of {self._path}")
 
     def _write_part(
@@ -105,8 +106,11 @@ class KeyedTable:
         if cleared is not None:
             tombstones = cleared.select(*self._key, F.lit(False).alias("_live"))
             marked = marked.unionByName(tombstones, allowMissingColumns=True)
+        if partition_by:
+            # Gives each partition value few files, yet splits a value that is too large for one.
+            marked = marked.hint("rebalance", *partition_by)
         part = uuid4().hex
-        write_table(marked, f"{self._path}/parts/{part}", partition_by)
+        write_files(marked, f"{self._path}/parts/{part}", partition_by)
         return part
 
     def _read_part(self, part: str, age: int) -> DataFrame:

@@ -146,4 +146,5 @@ def _devices(element: Column) -> Column:
             device["Name"].alias("name"),
         )
 
-    return F.when(element.isNotNull(), F.transform(or_empty(element["RemoteRecorderDevice"]), typed))
+    devices = or_empty(element["RemoteRecorderDevice"])
+    return F.when(element.isNotNull(), F.transform(devices, typed))

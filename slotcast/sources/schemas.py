@@ -24,6 +24,10 @@ ROOM_EVENTS = ", ".join(f"{name} {kind}" for name, kind in ROOM_EVENT_TYPES.item
 SLOT_KEY = ["set_id", "slot_id"]
 EVENT_KEY = ["set_id", "slot_id", "start_time"]
 
+# The same keys for windows and joins. Spark's sort is fastest if the first column varies most.
+BY_SLOT = ["slot_id", "set_id"]
+BY_EVENT = ["slot_id", "start_time", "set_id"]
+
 TABLES = {
     "timetable": """
         set_id string, slot_id bigint, slot_entry int, slot_total int, inst_id string,

@@ -39,13 +39,16 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return out_dir or f"{shared_folder(spark)}/{job}-{uuid4().hex}"
 
 
+def write_files(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Replace the Parquet table at ``path``."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partition_by).parquet(path)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as read back."""
-    # Rebalancing gives each partition value few files, yet splits a value that is too large.
-    laid_out = rows.hint("rebalance", *partition_by) if partition_by else rows
-    writer = laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    write_files(rows, path, partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

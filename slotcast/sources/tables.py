@@ -1,12 +1,11 @@
 """The source tables: ``<data_dir>/<name>.parquet``, each a file or a folder of files."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from slotcast.sources.files import Folder
 from slotcast.sources.schemas import TABLES
-from slotcast.sources.storage import write_tables
+from slotcast.sources.storage import output_folder, write_tables
 
 
 class SchemaMismatch(ValueError):
@@ -23,9 +22,14 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def save_tables(tables: Mapping[str, DataFrame], data_dir: str) -> dict[str, DataFrame]:
-    """Write tables so that their folder can be another job's source, and read them back."""
-    written = write_tables({f"{name}.parquet": rows for name, rows in tables.items()}, data_dir)
+def save_snapshot(
+    spark: SparkSession, data_dir: str, out_dir: str | None, **tables: DataFrame
+) -> dict[str, DataFrame]:
+    """Write tables derived from ``data_dir`` so that ``out_dir`` can be another job's source."""
+    out_dir = output_folder(spark, out_dir, "snapshot")
+    if Folder(spark, out_dir).uri() == Folder(spark, data_dir).uri():
+        raise ValueError("out_dir must differ from data_dir; source tables are never overwritten")
+    written = write_tables({f"{name}.parquet": rows for name, rows in tables.items()}, out_dir)
     return dict(zip(tables, written.values(), strict=True))
 
 

@@ -64,7 +64,7 @@ def parse_cues(files: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def ingest(files: DataFrame, sessions: DataFrame, out_dir: str) -> DataFrame:
-    """Write good cues to ``captions`` and the rest to ``bad_cues``; return the former as written."""
+    """Write good cues to ``captions`` and the rest to ``bad_cues``; return the captions."""
     cues = materialize(parse_cues(files, sessions))
     tables = {
         "captions": cues.where("status = 'ok'").drop("status", "block"),

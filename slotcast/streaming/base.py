@@ -19,7 +19,7 @@ class StreamJob(ABC):
         self.path = path
 
     def transform(self, source: DataFrame) -> DataFrame:
-        """The streaming part of the job. Each batch holds the rows of it that are new or changed."""
+        """The streaming part of the job. A batch holds those of its rows that changed."""
         return source
 
     @abstractmethod

@@ -47,7 +47,7 @@ class RecorderOutages(HistoryJob):
 
 
 class AccessPeriods(HistoryJob):
-    """An audit trail: each period from a grant to the revoke that ended it, in ``call_id`` order."""
+    """An audit trail: each period from a grant to the revoke that ended it, in call order."""
 
     subject = GRANT
     fact_key = ("call_id", "principal_id")

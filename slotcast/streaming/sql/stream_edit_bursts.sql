@@ -5,7 +5,8 @@ WITH paused AS (
     FROM distinct_changes
     WHERE set_id IS NOT NULL AND slot_id IS NOT NULL AND changed_on IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY set_id, slot_id ORDER BY changed_on) AS burst
+    SELECT *, count(*) FILTER (is_new)
+           OVER (PARTITION BY set_id, slot_id ORDER BY changed_on) AS burst
     FROM paused
 )
 SELECT set_id, slot_id, min(changed_on) AS burst_start, max(changed_on) AS burst_end,

@@ -1,4 +1,5 @@
-SELECT set_id, slot_id, start_time, feed_id, room_id, duration, finish_time, module_ids, lecturer_ids,
+SELECT set_id, slot_id, start_time, feed_id, room_id, duration, finish_time, module_ids,
+       lecturer_ids,
        min(as_of_utc) OVER event AS first_seen, max(as_of_utc) OVER event AS last_seen,
        count(*) OVER event AS n_rows
 FROM event_feed

@@ -1,20 +1,17 @@
 """The stored table of teaching events, kept up to date from the edit log."""
 
-from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.functions.text import code_key
 from slotcast.functions.times import timestamp_literal
-from slotcast.operators.joins import lookup
 from slotcast.settings import TIME_ZONE
 from slotcast.sources.keyed_table import KeyedTable
 from slotcast.sources.schemas import SLOT_KEY
 from slotcast.sources.storage import materialize, scratch_scope
 from slotcast.timetable.events import teaching_events
-from slotcast.timetable.model import Timetable, of_slots
+from slotcast.timetable.model import Timetable, of_slots, only_slots
 
 _SCHEMA = """
     set_id string, slot_id bigint, start_time timestamp_ntz, duration int,
@@ -71,9 +68,7 @@ class EventStore:
             newest = edited.agg(F.max("last_edit")).first()[0]
             if newest is None:
                 return
-            entries = timetable.entries.withColumn("set_id", code_key("set_id"))
-            entries = lookup(entries, edited, SLOT_KEY, "semi")
-            events = teaching_events(replace(timetable, entries=entries), time_zone)
+            events = teaching_events(only_slots(timetable, edited), time_zone)
             self._table.merge(
                 _as_stored(events, refreshed=True),
                 cleared=edited,

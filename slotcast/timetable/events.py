@@ -4,9 +4,7 @@ A slot yields about ten events, so everything that needs a shuffle is done on sl
 comes last and is a plain map.
 """
 
-from datetime import date
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.functions.naming import NO_LECTURER, NO_MODULE
@@ -15,10 +13,11 @@ from slotcast.functions.times import event_date, event_finish, event_start, minu
 from slotcast.operators.joins import lookup
 from slotcast.operators.ordering import first_per_group
 from slotcast.settings import TIME_ZONE
-from slotcast.sources.schemas import EVENT_KEY, ROOM_EVENT_TYPES, SLOT_KEY
+from slotcast.sources.schemas import BY_SLOT, EVENT_KEY, ROOM_EVENT_TYPES
 from slotcast.timetable.changes import count_change_types
 from slotcast.timetable.lists import slot_lecturers, slot_modules
 from slotcast.timetable.model import (
+    PATTERN,
     Timetable,
     filter_first_entry,
     join_classification,
@@ -26,7 +25,20 @@ from slotcast.timetable.model import (
     pattern_dates,
 )
 
-_PATTERN = ["set_key", "week_id", "week_day"]
+_EVENT_COLUMNS = [
+    *EVENT_KEY,
+    "duration",
+    "finish_time",
+    "start_utc",
+    "finish_utc",
+    "room_id",
+    "class_id",
+    "classification_name",
+    "mod_grp_code",
+    "module_ids",
+    "dept_id",
+    "lecturer_ids",
+]
 
 # Where entries disagree about an event, the first in the order of these columns stands.
 _DETAILS = ["room_id", "duration", "class_id", "classification_name", "mod_grp_code", "dept_id"]
@@ -40,13 +52,13 @@ def room_events(timetable: Timetable, changes: DataFrame) -> DataFrame:
     """
     of_slot = (
         slot_modules(timetable.entries)
-        .join(slot_lecturers(timetable.entries), SLOT_KEY)
-        .join(count_change_types(changes), SLOT_KEY, "left")
+        .join(slot_lecturers(timetable.entries), BY_SLOT)
+        .join(count_change_types(changes), BY_SLOT, "left")
         .withColumnRenamed("set_id", "set_key")
     )
-    entries = lookup(
-        filter_first_entry(timetable.entries.distinct()), of_slot, ["set_key", "slot_id"]
-    )
+    firsts = filter_first_entry(timetable.entries)
+    # Removing repeats comes last, because its shuffle also scatters a crowded slot's entries.
+    entries = lookup(firsts, of_slot, ["slot_id", "set_key"]).distinct()
     slots = join_classification(entries, timetable.classifications).withColumns(
         {
             "start_minute": minute_of_day("start_time"),
@@ -55,71 +67,57 @@ def room_events(timetable: Timetable, changes: DataFrame) -> DataFrame:
             "copies": F.coalesce("n_change_types", F.lit(1)),
         }
     )
-    dated = _with_times(slots.join(pattern_dates(timetable), _PATTERN))
+    dated = _with_times(slots.join(pattern_dates(timetable).distinct(), PATTERN))
     repeated = dated.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return repeated.select(*ROOM_EVENT_TYPES)
 
 
 def teaching_events(
-    timetable: Timetable,
-    time_zone: str = TIME_ZONE,
-    *,
-    with_lists: bool = True,
-    first_day: date = date.min,
-    last_day: date = date.max,
+    timetable: Timetable, time_zone: str = TIME_ZONE, *, with_lists: bool = True
 ) -> DataFrame:
     """Each event once, by set, slot and local start, with its times also in UTC.
 
-    Args:
-        timetable: The source tables.
-        time_zone: The zone of the timetable's wall clock.
-        with_lists: Whether to add ``module_ids`` and ``lecturer_ids``, at the cost of two shuffles.
-        first_day: The first local date wanted. Other dates are never expanded.
-        last_day: The last local date wanted.
+    ``with_lists`` adds ``module_ids`` and ``lecturer_ids``, at the cost of two shuffles.
     """
-    slots = _slots_with_dates(timetable, first_day, last_day)
-    columns = ["room_id", "class_id", "classification_name", "mod_grp_code", "dept_id"]
+    slots = _candidates(timetable)
     if with_lists:
-        for lists in (slot_modules(timetable.entries), slot_lecturers(timetable.entries)):
-            slots = slots.join(lists, SLOT_KEY)
-        columns = [*columns[:-1], "module_ids", "dept_id", "lecturer_ids"]
-    return _with_times(slots.withColumn("map_date", F.explode("dates"))).select(
-        *EVENT_KEY,
-        "duration",
-        "finish_time",
-        to_utc("start_time", time_zone).alias("start_utc"),
-        to_utc("finish_time", time_zone).alias("finish_utc"),
-        *columns,
+        lists = slot_modules(timetable.entries).join(slot_lecturers(timetable.entries), BY_SLOT)
+        slots = slots.join(lists, BY_SLOT)
+
+    # An entry keeps the dates that no preferred entry with the same start has.
+    preferred = (
+        Window.partitionBy(*BY_SLOT, "start_minute")
+        .orderBy(*_preference(), *PATTERN)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    dated = slots.withColumn("taken", F.collect_list("dates").over(preferred)).withColumn(
+        "map_date", F.expr("explode(array_except(dates, flatten(taken)))")
     )
+    events = _with_times(dated).withColumns(
+        {
+            "start_utc": to_utc("start_time", time_zone),
+            "finish_utc": to_utc("finish_time", time_zone),
+        }
+    )
+    return events.selectExpr(*(name for name in _EVENT_COLUMNS if name in events.columns))
 
 
-def _slots_with_dates(timetable: Timetable, first_day: date, last_day: date) -> DataFrame:
-    """First entries with the ``dates`` on which they, and no preferred entry, give the event."""
-    calendar = (
-        pattern_dates(timetable)
-        .withColumn("map_date", event_date("map_date"))
-        .where(f"map_date BETWEEN DATE '{first_day.isoformat()}' AND DATE '{last_day.isoformat()}'")
-        .groupBy(*_PATTERN)
-        .agg(F.collect_set("map_date").alias("dates"))
-    )
+def _candidates(timetable: Timetable) -> DataFrame:
+    """First entries with their ``dates``; at most one for each slot, start and pattern."""
+    firsts = filter_first_entry(of_slots(timetable.entries))
     entries = (
-        join_classification(
-            filter_first_entry(of_slots(timetable.entries)), timetable.classifications
-        )
+        join_classification(firsts, timetable.classifications)
         .withColumn("start_minute", minute_of_day("start_time"))
         .where("start_minute IS NOT NULL")
     )
-    preference = [F.asc_nulls_last(name) for name in _DETAILS]
-    # However many entries a slot has, one for each time, weekday and pattern is left after this.
-    entries = first_per_group(entries, [*SLOT_KEY, "start_minute", *_PATTERN], preference)
-    preferred = (
-        Window.partitionBy(*SLOT_KEY, "start_minute")
-        .orderBy(*preference, *_PATTERN)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    taken = F.flatten(F.collect_list("dates").over(preferred))
-    slots = entries.join(calendar, _PATTERN).repartition(*SLOT_KEY)
-    return slots.withColumn("dates", F.array_except("dates", taken))
+    dates = F.collect_set(event_date("map_date")).alias("dates")
+    calendar = pattern_dates(timetable).groupBy(*PATTERN).agg(dates)
+    best = first_per_group(entries, [*BY_SLOT, "start_minute", *PATTERN], _preference())
+    return best.join(calendar, PATTERN)
+
+
+def _preference() -> list[Column]:
+    return [F.asc_nulls_last(name) for name in _DETAILS]
 
 
 def _with_times(dated: DataFrame) -> DataFrame:

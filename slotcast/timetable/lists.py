@@ -17,7 +17,7 @@ from slotcast.functions.text import (
     render_list,
 )
 from slotcast.operators.ordering import first_per_group, top_per_group
-from slotcast.sources.schemas import SLOT_KEY
+from slotcast.sources.schemas import BY_SLOT, SLOT_KEY
 from slotcast.timetable.model import of_slots
 
 # Even an empty value adds a separator, so no value after this many can reach the cut text.
@@ -37,7 +37,7 @@ def slot_lecturers(entries: DataFrame) -> DataFrame:
 def listed_lecturers(entries: DataFrame) -> DataFrame:
     """The values of each slot's lecturer list before it is cut, one ``lecturer_ids`` to a row."""
     values = _values(entries, "lecturer_id")
-    single = first_per_group(values, SLOT_KEY, _list_order()).where("NOT is_multi")
+    single = first_per_group(values, BY_SLOT, _list_order()).where("NOT is_multi")
     listed = values.where("is_multi").unionByName(single).where("value IS NOT NULL")
     return listed.select(*SLOT_KEY, F.col("value").alias("lecturer_ids"))
 
@@ -81,15 +81,10 @@ def _list_order() -> list[Column]:
 
 
 def _slot_lists(entries: DataFrame, column: str, name: str, missing: str) -> DataFrame:
-    visible = top_per_group(_values(entries, column), SLOT_KEY, _list_order(), _MAX_VISIBLE_VALUES)
-    whole_slot = (
-        Window.partitionBy(*SLOT_KEY)
-        .orderBy("rank")
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    items = F.collect_list(F.when(F.col("is_multi"), F.rtrim("value"))).over(whole_slot)
-    leaders = visible.withColumn("items", items).where("rank = 1")
-    text = F.when(F.size("items") > 0, render_list("items")).otherwise(
+    visible = top_per_group(_values(entries, column), BY_SLOT, _list_order(), _MAX_VISIBLE_VALUES)
+    item = F.expr("IF(is_multi AND value IS NOT NULL, struct(rank, rtrim(value) AS text), NULL)")
+    gathered = visible.withColumn("items", F.collect_list(item).over(Window.partitionBy(*BY_SLOT)))
+    text = F.when(F.size("items") > 0, render_list(F.sort_array("items")["text"])).otherwise(
         F.substring("value", 1, MAX_LIST_LENGTH)
     )
-    return leaders.select(*SLOT_KEY, placeholder(text, missing).alias(name))
+    return gathered.where("rank = 1").select(*SLOT_KEY, placeholder(text, missing).alias(name))

@@ -5,16 +5,23 @@ combination of module and lecturer; the first entry gives its time and room. As
 database, sets, classes and types compare ignoring case and trailing spaces.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from slotcast.functions.text import code_key
+from slotcast.functions.times import event_date
+from slotcast.operators.joins import lookup
+from slotcast.sources.schemas import BY_SLOT
+from slotcast.sources.storage import materialize
 from slotcast.sources.tables import read_tables
 
 # The type of the classifications that apply to slots. Other types reuse the same class ids.
 SLOT_CLASS_TYPE = "TT_SLOT"
 
+# The columns of a first entry that decide on which dates it runs.
+PATTERN = ["set_key", "week_id", "week_day"]
+
 
 @dataclass(frozen=True)
 class Timetable:
@@ -66,19 +73,32 @@ def join_classification(first_entries: DataFrame, classifications: DataFrame) ->
 def pattern_weeks(week_map: DataFrame) -> DataFrame:
     """Each ``week_num`` in which a week pattern runs, by ``set_key`` and ``week_id``."""
     weeks = week_map.where("week_number IS NOT NULL").withColumn("set_key", code_key("set_id"))
-    return weeks.selectExpr("set_key", "week_id", "week_number AS week_num").distinct()
+    return weeks.selectExpr("set_key", "week_id", "week_number AS week_num")
 
 
 def pattern_dates(timetable: Timetable) -> DataFrame:
-    """Each distinct ``map_date`` of a week pattern and ``week_day``.
+    """Each ``map_date`` of a :data:`PATTERN`, as often as the two tables repeat it.
 
-    Calendar and patterns meet before they meet the slots, so that a slot is only ever paired with
-    the dates on which it runs.
+    Calendar and week patterns meet before they meet the slots, so that a slot is only ever paired
+    with the dates on which it runs.
     """
-    days = (
-        timetable.calendar.withColumn("set_key", code_key("set_id"))
-        .selectExpr("set_key", "week_num", "day_posn AS week_day", "map_date")
-        .distinct()
+    days = timetable.calendar.withColumn("set_key", code_key("set_id")).selectExpr(
+        "set_key", "week_num", "day_posn AS week_day", "map_date"
     )
     dated = pattern_weeks(timetable.week_map).join(days, ["set_key", "week_num"])
-    return dated.select("set_key", "week_id", "week_day", "map_date").distinct()
+    return dated.drop("week_num")
+
+
+def only_slots(timetable: Timetable, slots: DataFrame) -> Timetable:
+    """The timetable of some distinct slots, copied in one pass for the steps that read it often."""
+    entries = lookup(of_slots(timetable.entries), slots, BY_SLOT, "semi")
+    return replace(timetable, entries=materialize(entries))
+
+
+def only_dates(timetable: Timetable, first_day: Column, last_day: Column) -> Timetable:
+    """The timetable with only some dates of its calendar, and only the slots that run on them."""
+    calendar = timetable.calendar.where(event_date("map_date").between(first_day, last_day))
+    shortened = replace(timetable, calendar=calendar)
+    firsts = filter_first_entry(of_slots(timetable.entries))
+    running = firsts.join(pattern_dates(shortened), PATTERN, "semi")
+    return only_slots(shortened, running.select(*BY_SLOT).distinct())

@@ -8,6 +8,7 @@ from slotcast.functions.times import minute_of_day
 from slotcast.sources.schemas import SLOT_KEY
 from slotcast.sources.storage import write_table
 from slotcast.timetable.model import (
+    PATTERN,
     Timetable,
     filter_slot_type,
     of_slots,
@@ -62,7 +63,7 @@ def explain_dropped_slots(timetable: Timetable) -> DataFrame:
     for flag, table, key in (
         ("has_class", filter_slot_type(timetable.classifications), ["set_key", "class_key"]),
         ("has_weeks", pattern_weeks(timetable.week_map), ["set_key", "week_id"]),
-        ("has_dates", pattern_dates(timetable), ["set_key", "week_id", "week_day"]),
+        ("has_dates", pattern_dates(timetable), PATTERN),
     ):
         found = table.select(*key, F.lit(True).alias(flag)).distinct()
         entries = entries.join(found, key, "left")

@@ -19,7 +19,8 @@ WITH tested AS (
     WHERE set_id IS NOT NULL AND slot_id IS NOT NULL
 )
 SELECT set_id, slot_id,
-       ['no_first_entry', 'no_class', 'no_weeks', 'no_dates', 'bad_time'][max(failed_test)] AS reason,
+       ['no_first_entry', 'no_class', 'no_weeks', 'no_dates', 'bad_time'][max(failed_test)]
+           AS reason,
        count(*) AS n_entries
 FROM tested
 GROUP BY set_id, slot_id

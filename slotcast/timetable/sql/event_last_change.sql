@@ -8,4 +8,5 @@ LEFT JOIN distinct_changes c
   ON c.set_id = e.set_id AND c.slot_id = e.slot_id AND changed_on <= start_time
 WINDOW event AS (PARTITION BY e.set_id, e.slot_id, start_time)
 QUALIFY row_number() OVER (
-    event ORDER BY changed_on DESC, change_key DESC NULLS LAST, change_data_type DESC NULLS LAST) = 1
+    event ORDER BY changed_on DESC, change_key DESC NULLS LAST,
+        change_data_type DESC NULLS LAST) = 1

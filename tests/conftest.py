@@ -15,11 +15,15 @@ from tests.support import start_session
 def pytest_addoption(parser):
     parser.addoption("--data-set", help="run whole jobs on this data set, such as sf0.01")
     parser.addoption("--data-seed", type=int, default=1, help="vary the made-up data set")
+    parser.addoption("--no-broadcast", action="store_true", help="treat every table as large")
 
 
 @pytest.fixture(scope="session")
-def spark():
-    return start_session()
+def spark(request):
+    session = start_session()
+    if request.config.getoption("--no-broadcast"):
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
 
 
 @pytest.fixture(scope="session")

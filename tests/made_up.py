@@ -23,13 +23,46 @@ from slotcast.sources.schemas import (
 from tests.one_by_one import FOLDER_FIELDS, PRINCIPAL_FIELDS, SESSION_FIELDS
 from tests.support import Record, at, land
 
-ROOMS = ["ONLINE"] * 4 + ["1.10", "A+B", "Café 2", "Hall", "Lab 7", "Lab 8", "R&D", "Loft", "Yard", ""]
+ROOMS = ["ONLINE"] * 4 + [
+    "1.10",
+    "A+B",
+    "Café 2",
+    "Hall",
+    "Lab 7",
+    "Lab 8",
+    "R&D",
+    "Loft",
+    "Yard",
+    "",
+]
 RECORDER_NAMES = [*ROOMS[3:9], "Hall", "Lab 9", "R&DD", "Yar", "Lof\N{SNOWMAN}", "Spare", None]
-LOGINS = ["ana", "Ben", "cy\\d", "ÖZ", "POOLSTAFF", "a_rather_long_login_0001", "x,y", "Lecturer TBC", ""]
+LOGINS = [
+    "ana",
+    "Ben",
+    "cy\\d",
+    "ÖZ",
+    "POOLSTAFF",
+    "a_rather_long_login_0001",
+    "x,y",
+    "Lecturer TBC",
+    "",
+]
 MODULES = ["M1", "m2", "M3-É", 'M"4', "Module TBC", ""]
 WORDS = ["archive", "Archive 2", "old ARCHIVE", "a", "An intro", "50%_off", "Ünit one - two", ""]
 DURATIONS = [60] * 6 + [30, 90, 120, 121, 1, 0, -30, 1500, 2880]
-TIMES = ["09:00", "9:00", "09:30", "10:00", "11:00", "17:30", "23:30", "01:30", "0:30", "TBA", "25:00"]
+TIMES = [
+    "09:00",
+    "9:00",
+    "09:30",
+    "10:00",
+    "11:00",
+    "17:30",
+    "23:30",
+    "01:30",
+    "0:30",
+    "TBA",
+    "25:00",
+]
 CHANGE_TYPES = ["ROOM", "TIME", "STAFF"]
 FIRST_MONDAY = date(2024, 3, 25)
 
@@ -98,7 +131,10 @@ class University:
         rows = [entry(slot, self._pick([1, 1, 1, 2, 3], 0.02)) for slot in slots]
         crowded_slot = [entry(7, 2) | {"set_id": "MAIN", "slot_total": 2} for _ in range(150)]
         pairs = [
-            entry(1000 + number // 2, 2) | {"set_id": "MAIN", "lecturer_id": f"t{self._pick(range(70))}"}
+            entry(1000 + number // 2, 2) | {
+                "set_id": "MAIN",
+                "lecturer_id": f"t{self._pick(range(70))}",
+            }
             for number in range(110)
         ]
         return self._with_repeats(rows + crowded_slot + pairs)
@@ -134,7 +170,9 @@ class University:
             ("lab ", "TT_SLOT", None),
             ("HIRE", None, "Hire"),
         ]
-        return self._with_repeats([(set_id, *c) for set_id in ("MAIN", "city ", "DRAFT") for c in classes])
+        return self._with_repeats(
+            [(set_id, *c) for set_id in ("MAIN", "city ", "DRAFT") for c in classes]
+        )
 
     def slot_changes(self) -> list[Record]:
         rows = [
@@ -152,7 +190,9 @@ class University:
         return self._with_repeats(rows)
 
     def _event(self, near: datetime) -> Record:
-        start = near.replace(hour=0) + timedelta(days=self._pick([0, 1, 1, 2]), hours=self._pick([9, 9.5, 21]))
+        start = near.replace(hour=0) + timedelta(
+            days=self._pick([0, 1, 1, 2]), hours=self._pick([9, 9.5, 21])
+        )
         slot_id = self._pick(range(6), 0.03)
         steady = random.Random(f"{slot_id} {start}")
         duration = self._pick([steady.choice(DURATIONS)] * 8 + DURATIONS[5:8], 0.03)
@@ -169,12 +209,23 @@ class University:
             "mod_grp_code": self._pick(["", "G1\\"], 0.3),
             "module_ids": ", ".join(steady.choices(MODULES, k=steady.choice([1, 2, 3]))),
             "dept_id": "ART",
-            "lecturer_ids": self._name([", ".join(steady.choices(LOGINS, k=steady.choice([1, 1, 2])))], 0),
+            "lecturer_ids": self._name(
+                [", ".join(steady.choices(LOGINS, k=steady.choice([1, 1, 2])))], 0
+            ),
         }
 
     def event_feed(self) -> list[Record]:
-        times = ["03-30 08:00", "03-30 20:00", "04-08 08:00", "04-08 20:00", "04-09 08:00", "04-10 08:00"]
-        rows = [self._event(at(time)) | {"as_of_utc": at(time)} for time in times for _ in range(70)]
+        times = [
+            "03-30 08:00",
+            "03-30 20:00",
+            "04-08 08:00",
+            "04-08 20:00",
+            "04-09 08:00",
+            "04-10 08:00",
+        ]
+        rows = [
+            self._event(at(time)) | {"as_of_utc": at(time)} for time in times for _ in range(70)
+        ]
         numbers = self._random.sample(range(len(rows)), len(rows))
         return [row | {"feed_id": number} for row, number in zip(rows, numbers, strict=True)]
 
@@ -184,13 +235,23 @@ class University:
             fields = [event[name] for name in ROOM_EVENT_TYPES]
             texts = [f"{f:%d/%m/%Y %H:%M:%S}" if isinstance(f, datetime) else f for f in fields]
             if self._random.random() < 0.2:
-                junk = ["", " 5", "1.5", "99999999999", "31/02/2024 09:00:00", "9/4/2024 09:00:00", None]
+                junk = [
+                    "",
+                    " 5",
+                    "1.5",
+                    "99999999999",
+                    "31/02/2024 09:00:00",
+                    "9/4/2024 09:00:00",
+                    None,
+                ]
                 texts[self._pick(range(6))] = self._pick(junk)
             written = io.StringIO()
             quoting = self._pick([csv.QUOTE_MINIMAL] * 5 + [csv.QUOTE_ALL])
             csv.writer(written, quoting=quoting).writerow("NULL" if t is None else t for t in texts)
             text = written.getvalue().removesuffix("\r\n")
-            return self._pick([text] * 25 + ["", " ", f"{text},", f'{text}"', f'"{text}', text[:30]])
+            return self._pick(
+                [text] * 25 + ["", " ", f"{text},", f'{text}"', f'"{text}', text[:30]]
+            )
 
         header = self._pick(["", "\N{BYTE ORDER MARK}"]) + ",".join(HEADER)
         return self._pick(["\n", "\r\n"]).join([header, *(line() for _ in range(40))])
@@ -202,14 +263,20 @@ class University:
         def device() -> str:
             fields = element("DeviceType", self._pick(["Audio", "DV"], 0.1))
             fields += element("IsCapturing", self._pick(["true", "false"]))
-            return element("RemoteRecorderDevice", fields + element("Name", self._pick(["&lt;1&gt;"], 0.3)))
+            return element(
+                "RemoteRecorderDevice", fields + element("Name", self._pick(["&lt;1&gt;"], 0.3))
+            )
 
         def recorder() -> str:
             devices = self._pick(["", device(), device() + device()], 0.3)
             name = self._name(RECORDER_NAMES)
             fields = element("Devices", devices) + element("Id", self._id("r", 0.05))
-            fields += element("Name", name and escape(name)) + element("ExternalId", self._pick([""], 0.5))
-            return element("RemoteRecorder", fields + element("State", self._pick(RECORDER_STATES, 0.05)))
+            fields += element("Name", name and escape(name)) + element(
+                "ExternalId", self._pick([""], 0.5)
+            )
+            return element(
+                "RemoteRecorder", fields + element("State", self._pick(RECORDER_STATES, 0.05))
+            )
 
         size = self._pick([0, 3, 3, 3])
         total = element("TotalResultCount", self._pick([size] * 5 + [26, "many"], 0.05))
@@ -234,7 +301,10 @@ class University:
 
     def recorders(self) -> list[Record]:
         def device() -> Record:
-            return {"device_type": self._pick(["Audio", "DV"], 0.1), "is_capturing": self._flag(0.1)}
+            return {
+                "device_type": self._pick(["Audio", "DV"], 0.1),
+                "is_capturing": self._flag(0.1),
+            }
 
         return [
             {
@@ -250,14 +320,20 @@ class University:
 
     def folders(self) -> list[Record]:
         def name() -> str | None:
-            logins = self._pick([", ", ","]).join(self._random.choices(LOGINS, k=self._pick([1, 2, 3])))
+            logins = self._pick([", ", ","]).join(
+                self._random.choices(LOGINS, k=self._pick([1, 2, 3]))
+            )
             return self._name([logins, logins, "ben, ana", "ana,Ben,", self._pick(WORDS)])
 
         parents = {f"f{number}": self._id("f", missing=0.5) for number in range(30)}
         chain = {f"f{number}": f"f{number - 1}" for number in range(30, 42)}
         loops = {"f42": "f42", "f43": "f44", "f44": "f45", "f45": "f43", "f46": "f45", "f47": "f46"}
         return [
-            {flag: self._flag() for flag in sorted(FOLDER_FIELDS) if flag.startswith(("is", "al", "en"))}
+            {
+                flag: self._flag()
+                for flag in sorted(FOLDER_FIELDS)
+                if flag.startswith(("is", "al", "en"))
+            }
             | {
                 "folder_id": folder_id,
                 "name": name(),
@@ -283,7 +359,9 @@ class University:
                 "external_id": self._id("x", missing=0.8),
                 "recorder_ids": self._ids("r", most=2),
                 "start_utc": self._moment(f"{day} 01:00", 0.45, missing=0.05),
-                "duration_s": self._pick([3600.0, 3540.0, 1800.0, 1799.75, 0.0, -5.0, 100_000.5], 0.05),
+                "duration_s": self._pick(
+                    [3600.0, 3540.0, 1800.0, 1799.75, 0.0, -5.0, 100_000.5], 0.05
+                ),
                 "state": self._pick([*SESSION_STATES, "Lost"] + ["Scheduled", "Complete"] * 5),
                 "status_message": self._pick(["Failed: no signal", "failed?", "OK"], 0.6),
                 "is_broadcast": self._flag(),
@@ -319,7 +397,9 @@ class University:
             }
             for number in range(9)
         ]
-        return [row | {"system_role": self._pick([*SYSTEM_ROLES, "Guest"])} for row in users + groups]
+        return [
+            row | {"system_role": self._pick([*SYSTEM_ROLES, "Guest"])} for row in users + groups
+        ]
 
     def _arguments(self, op: str) -> Record:
         start = self._moment("04-09 01:00", 6.5, missing=0.04)
@@ -327,7 +407,9 @@ class University:
         span = {"start_utc": start, "end_utc": start and self._pick([start + length], 0.04)}
         text, flag = self._code(WORDS, 0.1), self._flag(0.1)
         listing = {
-            "sort_by": self._pick(["Name", "Date", "Duration", "State", "Relevance"] * 3 + ["?"], 0.03),
+            "sort_by": self._pick(
+                ["Name", "Date", "Duration", "State", "Relevance"] * 3 + ["?"], 0.03
+            ),
             "increasing": self._flag(0.1),
             "page_number": self._pick([0, 0, 0, 0, 1, -1], 0.03),
             "page_size": self._pick([1, 2, 3, 25, 25, 0], 0.03),
@@ -342,19 +424,36 @@ class University:
 
         def update(prefix: str, fields: set[str], favourite: str) -> Record:
             field = self._pick([*sorted(fields), "state"] + [favourite] * 5, 0.03)
-            value = {"folder_id": "f", "parent_id": "f", "creator_id": "u", "external_id": "x"}.get(field)
+            value = {
+                "folder_id": "f",
+                "parent_id": "f",
+                "creator_id": "u",
+                "external_id": "x",
+            }.get(field)
             new_text = self._id(value, 0.1) if value else text
-            return {"target_id": self._id(prefix, 0.03), "field": field, "text": new_text, "flag": flag}
+            return {
+                "target_id": self._id(prefix, 0.03),
+                "field": field,
+                "text": new_text,
+                "flag": flag,
+            }
 
         def fetch(prefix: str, *fields: str) -> Record:
             wanted = [*(self._ids(prefix, "x") or ()), "EXAMPLE.EDU//ANA", "X1", "ARCHIVE"]
-            return {"field": self._pick([*fields, "external_id", "name"]), "ids": self._pick([wanted], 0.1)}
+            return {
+                "field": self._pick([*fields, "external_id", "name"]),
+                "ids": self._pick([wanted], 0.1),
+            }
 
         match op.split("_"):
             case ["schedule", "recording"]:
-                return span | {"text": text, "folder_id": self._id("f", 0.03), "ids": self._ids("r", most=2)}
+                return span | {
+                    "text": text,
+                    "folder_id": self._id("f", 0.03),
+                    "ids": self._ids("r", most=2),
+                }
             case ["schedule", "recurring"]:
-                days = self._pick([self._random.choices([*WEEKDAYS, None], k=5), []][:1] * 9 + [[]], 0.05)
+                days = self._pick([self._random.choices([*WEEKDAYS, None], k=5)] * 9 + [[]], 0.05)
                 until = self._moment("03-29 00:00", 20, missing=0.05)
                 return {"target_id": self._id("s", 0.03), "week_days": days, "end_utc": until}
             case ["update", "recording", "time"]:
@@ -364,14 +463,30 @@ class University:
                 role = self._pick(["Creator", "Viewer", "Viewer", "Owner"], 0.05)
                 return {"target_id": target, "ids": self._ids("u", "g", most=8), "role": role}
             case ["create", "group"] | [_, "members"]:
-                external = {"provider": self._pick(["hub"], 0.5), "external_id": self._pick(MODULES[:3], 0.1)}
-                return external | {"target_id": self._id(self._pick("gggggu"), 0.03), "ids": self._ids("u", "u", "g", most=6), "text": text}
+                external = {
+                    "provider": self._pick(["hub"], 0.5),
+                    "external_id": self._pick(MODULES[:3], 0.1),
+                }
+                return external | {
+                    "target_id": self._id(self._pick("gggggu"), 0.03),
+                    "ids": self._ids("u", "u", "g", most=6),
+                    "text": text,
+                }
             case ["sync", "user"]:
-                return {"target_id": self._id("u", 0.03), "ids": self._pick([self._random.sample(MODULES, 3)], 0.1)}
+                return {
+                    "target_id": self._id("u", 0.03),
+                    "ids": self._pick([self._random.sample(MODULES, 3)], 0.1),
+                }
             case ["add", kind]:
                 home = self._id("f", 0.1)
-                new_id = f"{kind[0]}{self._pick(range(46, 60) if kind == 'folder' else range(108, 130))}"
-                return {"target_id": self._pick([new_id], 0.05), "text": text, "folder_id": home, "flag": flag}
+                numbers = range(46, 60) if kind == "folder" else range(108, 130)
+                new_id = f"{kind[0]}{self._pick(numbers)}"
+                return {
+                    "target_id": self._pick([new_id], 0.05),
+                    "text": text,
+                    "folder_id": home,
+                    "flag": flag,
+                }
             case ["create", "user"]:
                 key = self._code(["dan", "EVE", "FAY", "GUS", "HAL"], 0.05)
                 return {"target_id": f"u{self._pick(range(14, 24))}", "text": key, "role": "None"}
@@ -386,12 +501,22 @@ class University:
             case ["delete", "folders" | "sessions" | "principals" as kinds]:
                 return {"ids": self._ids(*{"p": "uug"}.get(kinds[0], kinds[0]), most=2)}
             case ["provision", "course"] | ["set", "course", "folders"]:
-                return {"external_id": self._id("x", 0.1), "text": text, "ids": self._ids("f", most=5)}
+                return {
+                    "external_id": self._id("x", 0.1),
+                    "text": text,
+                    "ids": self._ids("f", most=5),
+                }
             case [_, "note" | "caption"] | ["set", "notes", "public"]:
                 return in_session | {"target_id": self._id("n", 0.03), "flag": flag}
             case ["list", "notes"]:
-                filters = {"target_id": "u1", "channel": "MAIN", "text": self._pick(["A", "chive", ""])}
-                chosen = {name: value for name, value in filters.items() if self._random.random() < 0.3}
+                filters = {
+                    "target_id": "u1",
+                    "channel": "MAIN",
+                    "text": self._pick(["A", "chive", ""]),
+                }
+                chosen = {
+                    name: value for name, value in filters.items() if self._random.random() < 0.3
+                }
                 return chosen | {"session_id": in_session["session_id"], "listing": listing}
             case ["list", "sessions"]:
                 filters = {
@@ -399,10 +524,14 @@ class University:
                     "end_utc": self._moment("04-01 00:00", 15, 180),
                     "folder_id": self._id("f"),
                     "target_id": self._id("r"),
-                    "states": self._pick([[], [None], ["Complete"], ["Scheduled", "Lost", "Scheduled"]]),
+                    "states": self._pick(
+                        [[], [None], ["Complete"], ["Scheduled", "Lost", "Scheduled"]]
+                    ),
                     "text": self._pick(["A", "chive", "", "%", " - online - 09/04", "m1 - "]),
                 }
-                chosen = {name: value for name, value in filters.items() if self._random.random() < 0.3}
+                chosen = {
+                    name: value for name, value in filters.items() if self._random.random() < 0.3
+                }
                 return chosen | {"listing": self._pick([listing], 0.03)}
             case ["get", "principals"]:
                 return fetch("u", "principal_id", "user_key", "group_name")
@@ -415,7 +544,8 @@ class University:
             "schedule_recording": 200,
             "list_sessions": 120,
             "update_recording_time update_session update_folder create_note create_caption": 70,
-            "schedule_recurring list_notes grant_folder revoke_folder grant_session revoke_session": 40,
+            "schedule_recurring list_notes": 40,
+            "grant_folder revoke_folder grant_session revoke_session": 40,
             "add_members remove_members add_session add_folder create_user update_principal": 25,
             "edit_note set_notes_public sync_user create_group update_recorder delete_sessions": 18,
             "delete_note delete_folders delete_principals provision_course set_course_folders": 9,

@@ -1,4 +1,4 @@
-"""The order-dependent jobs as plain loops over rows, against which the Spark versions are tested."""
+"""The order-dependent jobs as plain loops over rows, to test the Spark versions against."""
 
 from collections import Counter, defaultdict
 from datetime import UTC, datetime, timedelta
@@ -142,7 +142,12 @@ def import_runs(runs: list[tuple[datetime, list[Record]]], recorders, folders, s
     diary, ledger, results = Diary(sessions), {}, []
     for run, (as_of, events) in enumerate(runs, start=1):
         by_turn = {
-            (to_utc(event["start_time"]), event["set_id"], event["slot_id"], event["start_time"]): event
+            (
+                to_utc(event["start_time"]),
+                event["set_id"],
+                event["slot_id"],
+                event["start_time"],
+            ): event
             for event in events
         }
         for (start, *identity), event in sorted(by_turn.items()):
@@ -210,7 +215,9 @@ def has_user_key(principals, user_key: str) -> bool:
     return user_key.lower() in keys
 
 
-def apply_updates(table: list[Record], calls, create: str, update: str, fields: set) -> list[Record]:
+def apply_updates(
+    table: list[Record], calls, create: str, update: str, fields: set
+) -> list[Record]:
     blank = dict.fromkeys(table[0])
     rows = {next(iter(row.values())): {**row, "last_call_id": None} for row in table}
     for call in in_order(calls, create, update):
@@ -256,7 +263,9 @@ def sync_memberships(calls, principals) -> list[tuple]:
 
 def synced(current: set, groups: dict[str, Record], external_ids: set) -> set:
     external = {id_ for id_, group in groups.items() if group["group_type"] == "External"}
-    return current - external | {id_ for id_ in external if groups[id_]["external_id"] in external_ids}
+    return current - external | {
+        id_ for id_ in external if groups[id_]["external_id"] in external_ids
+    }
 
 
 def teaching_teams(entries: list[Record]) -> list[tuple]:

@@ -23,13 +23,14 @@ Record = dict[str, Any]
 
 def start_session() -> SparkSession:
     """A local session. Small memory pages and a small nursery suit thousands of tiny tasks."""
+    java_options = "-XX:+UseParallelGC -Xmn400m -XX:ReservedCodeCacheSize=512m"
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "FATAL",
         "spark.buffer.pageSize": "2m",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn400m -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": java_options,
     }
     return build_session("local[*]", settings)
 
@@ -97,7 +98,9 @@ def assert_same_rows(actual: list[Record], expected: list[Record]) -> None:
         assert list(actual[0]) == list(expected[0])
     for got, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         if got != wanted and not all(_close(got[name], wanted[name]) for name in wanted):
-            raise AssertionError(f"{len(actual)} rows for {len(expected)}; got\n{got}\nfor\n{wanted}")
+            raise AssertionError(
+                f"{len(actual)} rows for {len(expected)}; got\n{got}\nfor\n{wanted}"
+            )
     assert len(actual) == len(expected)
 
 

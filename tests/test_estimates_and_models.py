@@ -119,11 +119,15 @@ def test_room_clusters_explain_half_of_the_spread(spark, sample_dir):
 
 def test_models_cope_with_next_to_nothing_to_learn_from(spark):
     booked = {"session_id": "s", "recorder_ids": ["unknown"], "start_utc": at("04-09 09:00")}
-    sessions = failure_risk.describe_sessions(table(spark, "sessions", [booked]), table(spark, "recorders"))
+    sessions = failure_risk.describe_sessions(
+        table(spark, "sessions", [booked]), table(spark, "recorders")
+    )
     assert tuples(failure_risk.score(sessions, failure_risk.train(sessions)), "risk") == [(0.5,)]
 
     slot = {"set_id": "S", "slot_entry": 1}
-    entries = table(spark, "timetable", [slot | {"slot_id": 1, "classif": "lec"}, slot | {"slot_id": 2}])
+    entries = table(
+        spark, "timetable", [slot | {"slot_id": 1, "classif": "lec"}, slot | {"slot_id": 2}]
+    )
     classes = table(spark, "classifications", [("S", "LEC", "TT_SLOT")])
     suggested = class_types.suggest_for_unseen(entries, classes)
     assert tuples(suggested) == [("S", 2, "unlabelled", None, "LEC", 1.0)]

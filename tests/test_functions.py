@@ -31,7 +31,9 @@ def test_times_of_day(evaluate):
 
 
 def test_a_day_without_a_date_is_in_1900(evaluate):
-    starts = evaluate(lambda day: times.event_start(day, F.lit(90)), "date", None, date(2024, 3, 31))
+    starts = evaluate(
+        lambda day: times.event_start(day, F.lit(90)), "date", None, date(2024, 3, 31)
+    )
     assert starts == [datetime(1900, 1, 1, 1, 30), at("03-31 01:30")]
 
 
@@ -56,8 +58,18 @@ def test_the_skipped_hour_survives_the_session_zone(evaluate):
 
 
 def test_day_first_times_are_read_strictly(evaluate):
-    texts = ("02/03/2024 09:00:00", "30/02/2024 09:00:00", "2/3/2024 09:00:00", "02/03/2024 24:00:00")
-    assert evaluate(times.parse_day_first, "string", *texts) == [at("03-02 09:00"), None, None, None]
+    texts = (
+        "02/03/2024 09:00:00",
+        "30/02/2024 09:00:00",
+        "2/3/2024 09:00:00",
+        "02/03/2024 24:00:00",
+    )
+    assert evaluate(times.parse_day_first, "string", *texts) == [
+        at("03-02 09:00"),
+        None,
+        None,
+        None,
+    ]
 
 
 def test_names_and_codes_compare_differently(evaluate):
@@ -67,7 +79,11 @@ def test_names_and_codes_compare_differently(evaluate):
 
 
 def test_lists_lose_their_empty_items(evaluate):
-    assert evaluate(text.split_list, "string", ", A", "a ,\t,b c, ", "") == [["A"], ["a", "b c"], []]
+    assert evaluate(text.split_list, "string", ", A", "a ,\t,b c, ", "") == [
+        ["A"],
+        ["a", "b c"],
+        [],
+    ]
     assert evaluate(id_set, "array<string>", ["b", None, "a", "b"], None) == [["a", "b"], []]
 
 

@@ -1,4 +1,4 @@
-"""The general operators against brute force, on skewed input and on the paths that big tables take."""
+"""The general operators against brute force, on skewed input and the paths of big tables."""
 
 import random
 from collections import Counter
@@ -21,8 +21,12 @@ def many_partitions(configure):
 
 
 def random_spans(chance: random.Random, count: int, days: int) -> list[tuple]:
-    starts = [at("04-05 00:00") + timedelta(hours=chance.randrange(24 * days)) for _ in range(count)]
-    return [(start, start + timedelta(hours=chance.choice([1, 1, 2, 3, 9, 24, 60]))) for start in starts]
+    starts = [
+        at("04-05 00:00") + timedelta(hours=chance.randrange(24 * days)) for _ in range(count)
+    ]
+    return [
+        (start, start + timedelta(hours=chance.choice([1, 1, 2, 3, 9, 24, 60]))) for start in starts
+    ]
 
 
 def largest_share(rows) -> float:
@@ -71,7 +75,9 @@ class TestHotKeys:
         rows = tuples(scanned)
         for key, fact, total, greatest in rows:
             earlier = [other for same, other, *_ in rows if same == key and other < fact]
-            assert (total, greatest) == (sum(earlier), max((n % 170 for n in earlier), default=None))
+            assert (total, greatest) == (
+                sum(earlier), max((n % 170 for n in earlier), default=None)
+            )
 
 
 class TestIntervals:
@@ -82,7 +88,9 @@ class TestIntervals:
 
     def test_overlaps_are_counted_and_listed(self, spark, spans):
         probes, held = spans[:70], spans[60:]
-        pairs = [p + h[1:] for p in probes for h in held if p[0] == h[0] and p[1] < h[2] and h[1] < p[2]]
+        pairs = [
+            p + h[1:] for p in probes for h in held if p[0] == h[0] and p[1] < h[2] and h[1] < p[2]
+        ]
         left, right = (table(spark, f"key string, {SPAN}", rows) for rows in (probes, held))
 
         other_span = ("begins", "ends")
@@ -96,10 +104,15 @@ class TestIntervals:
 
     def test_shared_time_counts_each_moment_once(self, spark, spans):
         def hours(key, start, end):
-            return [(key, start + timedelta(hours=n)) for n in range((end - start) // timedelta(hours=1))]
+            return [
+                (key, start + timedelta(hours=n))
+                for n in range((end - start) // timedelta(hours=1))
+            ]
 
         depth = Counter(hour for span in spans for hour in hours(*span))
-        result = intervals.count_mutual_overlaps(table(spark, f"key string, {SPAN}", spans), ["key"])
+        result = intervals.count_mutual_overlaps(
+            table(spark, f"key string, {SPAN}", spans), ["key"]
+        )
         for *span, _, shared_s in tuples(result):
             assert shared_s == 3600 * sum(depth[hour] > 1 for hour in hours(*span))
 
@@ -116,9 +129,15 @@ class TestAdmission:
 
     def test_a_refused_request_blocks_nothing(self, spark):
         spans = [("09:00", "10:00"), ("09:30", "11:00"), ("10:00", "12:00")]
-        rows = [(n, "r", at(f"04-09 {start}"), at(f"04-09 {end}")) for n, (start, end) in enumerate(spans)]
+        rows = [
+            (n, "r", at(f"04-09 {start}"), at(f"04-09 {end}"))
+            for n, (start, end) in enumerate(spans)
+        ]
         requests = table(spark, f"turn int, resource string, {SPAN}", rows)
-        assert tuples(admission.admit_in_start_order(requests, "resource", ["turn"])) == [(0,), (2,)]
+        assert tuples(admission.admit_in_start_order(requests, "resource", ["turn"])) == [
+            (0,),
+            (2,),
+        ]
 
     def test_start_order_holds_across_midnights(self, spark):
         chance = random.Random(2)
@@ -180,7 +199,9 @@ class TestGraphs:
         path = random.Random(4).sample(range(60), 60)
         links = [*zip(path, path[1:]), *((199, n) for n in range(100, 199)), (7, 7), (500, 500)]
         components = graphs.connected_components(table(spark, "one int, other int", links))
-        assert tuples(components) == [(n, n // 100 * 100) for n in (*range(1, 60), *range(101, 200))]
+        assert tuples(components) == [
+            (n, n // 100 * 100) for n in (*range(1, 60), *range(101, 200))
+        ]
 
 
 class TestSearch:
@@ -188,14 +209,22 @@ class TestSearch:
     def words(seed: int, count: int, longest: int) -> list[str]:
         chance = random.Random(seed)
         letters = "aaab%\N{GRINNING FACE}"
-        return sorted({"".join(chance.choices(letters, k=chance.randint(1, longest))) for _ in range(count)})
+        return sorted(
+            {"".join(chance.choices(letters, k=chance.randint(1, longest))) for _ in range(count)}
+        )
 
     def run(self, spark, operator, terms, texts):
-        return tuples(operator(table(spark, "term string", zip(terms)), table(spark, "text string", zip(texts))))
+        return tuples(
+            operator(
+                table(spark, "term string", zip(terms)), table(spark, "text string", zip(texts))
+            )
+        )
 
     def test_terms_of_every_length_are_found(self, spark):
         texts = self.words(5, 150, longest=40)
-        terms = sorted({*self.words(6, 60, longest=12), *(text[3:20] for text in texts[::5])} - {""})
+        terms = sorted(
+            {*self.words(6, 60, longest=12), *(text[3:20] for text in texts[::5])} - {""}
+        )
         expected = [(term, text) for term in terms for text in texts if term in text]
         assert self.run(spark, search.containing, terms, texts) == expected
 
@@ -219,12 +248,18 @@ class TestPaging:
         assert tuples(totals.select(page_count("total"))) == [(0,), (1,), (2,)]
 
     def test_pages_far_into_a_list(self, spark):
-        asked = [(1, "deep", 700, 2), (2, "deep", 0, 1), (3, "shallow", 1, 1), (4, "deep", 2**31 - 1, 9)]
+        asked = [
+            (1, "deep", 700, 2),
+            (2, "deep", 0, 1),
+            (3, "shallow", 1, 1),
+            (4, "deep", 2**31 - 1, 9),
+        ]
         calls = [
             {"call_id": call_id, "text": text, "listing": {"page_number": page, "page_size": size}}
             for call_id, text, page, size in asked
         ]
         requests = PageRequests(table(spark, "service_calls", calls), [F.col("text")])
-        matches = requests.searches.withColumn("item", F.expr("explode(sequence(1, 1401))"))
-        pages = requests.answer(matches, "item", [F.desc("item")])
+        items = spark.range(1, 1402).selectExpr("id", "explode(array('deep', 'shallow')) AS text")
+        placed = items.withColumn("place", (1401 - F.col("id")) * 100)
+        pages = requests.answer(requests.searches, lambda probes: probes.join(placed, "text"), "id")
         assert tuples(pages) == [(1, 1, 1401, 1401), (2, 1401, 1, 1401), (3, 1400, 2, 1401)]

@@ -37,10 +37,11 @@ def test_csv_is_written_exactly_and_read_back_unchanged(spark, tmp_path):
     for _ in range(2):
         events_csv.write_events(table(spark, ROOM_EVENTS, [EVENT]).coalesce(1), str(tmp_path))
 
-    (text,) = (file.read_bytes().decode() for file in tmp_path.glob("*.csv"))
+    (text,) = (file.read_bytes().decode() for file in tmp_path.glob("events_csv/*.csv"))
     assert text.split("\n") == [
         ",".join(events_csv.HEADER),
-        '#1,1099511627776,1,31/03/2024 01:30:00,-30,NULL,1.10, É ,"Studio ""crit""",,"a, b\\",NULL,c\\',
+        '#1,1099511627776,1,31/03/2024 01:30:00,-30,NULL,'
+        '1.10, É ,"Studio ""crit""",,"a, b\\",NULL,c\\',
         "",
     ]
     lines = events_csv.parse_lines(landed(spark, "events_csv", text))
@@ -60,7 +61,8 @@ def test_csv_lines_get_the_first_fault_that_applies(spark):
     body = "\r\n".join(["header", "", *lines])
     parsed = events_csv.parse_lines(landed(spark, "events_csv", body))
     assert tuples(parsed, "line_no", "line", "status", "room_id") == [
-        (line_no, line, status, None) for line_no, (line, status) in enumerate(lines.items(), start=3)
+        (line_no, line, status, None)
+        for line_no, (line, status) in enumerate(lines.items(), start=3)
     ]
 
 
@@ -76,7 +78,9 @@ def test_xml_pages_are_read_whole_or_not_at_all(spark, tmp_path):
     declared = f'\N{BYTE ORDER MARK}<?xml version="1.0"?>\n{page}\n<!-- end -->\n'
     broken = [page[:-1], page + page, f"{page} x", page.replace("&amp;", "&"), "", "Service down"]
 
-    recorders = recorder_pages.ingest(landed(spark, "recorder_page", declared, *broken), str(tmp_path))
+    recorders = recorder_pages.ingest(
+        landed(spark, "recorder_page", declared, *broken), str(tmp_path)
+    )
 
     shown = ("file_id", "position", "recorder_id", "name", "external_id", "state", "devices")
     assert tuples(recorders, *shown) == [
@@ -89,9 +93,17 @@ def test_xml_pages_are_read_whole_or_not_at_all(spark, tmp_path):
 
 def test_due_rows_come_over_jdbc_unchanged(spark):
     # An in-memory database inside this JVM; no server runs.
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    spark._jvm.System.setProperty(
+        "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
+    )
     url = f"jdbc:derby:memory:test_{uuid4().hex};create=true"
-    as_of = {-9: "03-30 01:29:59", 0: "03-30 01:30", 5: "03-30 12:00", 2**50: "03-31 01:30", 7: "03-31 01:31"}
+    as_of = {
+        -9: "03-30 01:29:59",
+        0: "03-30 01:30",
+        5: "03-30 12:00",
+        2**50: "03-31 01:30",
+        7: "03-31 01:31",
+    }
     feed = [{"feed_id": feed_id, "as_of_utc": at(time)} | EVENT for feed_id, time in as_of.items()]
     rows = table(spark, "event_feed", feed)
     rows.toDF(*map(str.upper, rows.columns)).write.jdbc(url, "feed")
@@ -104,7 +116,8 @@ def test_due_rows_come_over_jdbc_unchanged(spark):
 def test_transcripts_become_timed_captions(spark, tmp_path):
     land(tmp_path, "sessions", [{"session_id": "s1", "duration_s": 4000.0}, {"session_id": "s.2"}])
     files = {
-        "s1.srt": "\N{BYTE ORDER MARK}1\r\n00:00:01,500 --> 00:00:04,000\r\n<i>Good</i>\r\nmorning\r\n"
+        "s1.srt": "\N{BYTE ORDER MARK}1\r\n00:00:01,500 --> 00:00:04,000\r\n"
+        "<i>Good</i>\r\nmorning\r\n"
         "\r\n2\r\n01:00:00,000 --> 01:00:02,250\r\n1 < 2\r\n \r\n\r\n"
         "3\r\n00:00:09,000 --> 00:00:08,000\r\nbackwards\r\n\r\n"
         "4\r\n02:00:00,000 --> 02:00:01,000\r\ntoo late\r\n\r\n5\r\n00:0",
@@ -125,7 +138,9 @@ def test_transcripts_become_timed_captions(spark, tmp_path):
         ("s1", 1.5, 4.0, "Good morning"),
         ("s1", 3600.0, 3602.25, "1 < 2"),
     ]
-    faults = tuples(spark.read.parquet(f"{tmp_path}/out/bad_cues"), "file_name", "block_no", "status")
+    faults = tuples(
+        spark.read.parquet(f"{tmp_path}/out/bad_cues"), "file_name", "block_no", "status"
+    )
     assert [(Path(name).name, status) for name, _, status in faults] == [
         ("gone.vtt", "unknown_session"),
         ("s1.srt", "bad_timing"),

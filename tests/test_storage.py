@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 
 from slotcast.sources.keyed_table import KeyedTable
 from slotcast.sources.storage import materialize_all, scratch_scope, shared_folder
+from slotcast.sources.tables import save_snapshot
 from tests.support import table, tuples
 
 SCHEMA = "key string, value int"
@@ -30,12 +31,19 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_snapshot_cannot_overwrite_its_source(spark, tmp_path):
+    with pytest.raises(ValueError, match="never overwritten"):
+        save_snapshot(spark, str(tmp_path), f"file:{tmp_path}/", folders=spark.range(1))
+
+
 def test_merges_insert_replace_delete_and_compact(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_parts=2)
     assert tuples(stored.read()) == []
 
     stored.replace(table(spark, SCHEMA, [("a", 1), ("a", 2), ("b", 3), (None, 4), ("c", 5)]))
-    stored.merge(table(spark, SCHEMA, [("a", 6), (None, 7)]), cleared=table(spark, SCHEMA, [("b",)]))
+    stored.merge(
+        table(spark, SCHEMA, [("a", 6), (None, 7)]), cleared=table(spark, SCHEMA, [("b",)])
+    )
     assert tuples(stored.read()) == [(None, 7), ("a", 6), ("c", 5)]
 
     stored.merge(table(spark, SCHEMA, [("b", 8)]))

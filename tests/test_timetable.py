@@ -15,7 +15,12 @@ from tests.support import at, physical_plan, table, tuples
 
 def entry(slot_id: int, **values) -> dict:
     usual = {"set_id": "S", "slot_entry": 1, "slot_total": 1, "week_day": 2, "week_id": 1}
-    return usual | {"slot_id": slot_id, "start_time": "9:00", "duration": 60, "classif": "LEC"} | values
+    return usual | {
+        "slot_id": slot_id,
+        "start_time": "9:00",
+        "duration": 60,
+        "classif": "LEC",
+    } | values
 
 
 def edit(slot_id: int, time: str = "04-01 12:00", kind: str | None = "ROOM") -> dict:
@@ -54,7 +59,9 @@ def test_list_rules_through_the_sql_function(spark):
         for slot_id, (values, _) in enumerate(cases)
         for login, total in values
     ]
-    entries = table(spark, "timetable", [*rows, entry(0, set_id="T", lecturer_id="X", slot_total=2)])
+    entries = table(
+        spark, "timetable", [*rows, entry(0, set_id="T", lecturer_id="X", slot_total=2)]
+    )
 
     register_list_functions(entries)
 
@@ -65,7 +72,9 @@ def test_list_rules_through_the_sql_function(spark):
 
 
 def test_the_view_repeats_an_event_for_each_type_of_edit(spark, one_tuesday):
-    timetable = one_tuesday(entry(1), entry(2), entry(3), entry(4, slot_entry=2), entry(5, week_id=9))
+    timetable = one_tuesday(
+        entry(1), entry(2), entry(3), entry(4, slot_entry=2), entry(5, week_id=9)
+    )
     edits = [edit(2), edit(2, kind="room "), edit(3), edit(3, kind=None), edit(3, kind="TIME")]
     view = room_events(timetable, table(spark, "slot_changes", edits))
     assert tuples(view, "slot_id") == [(1,), (2,), (3,), (3,), (3,)]
@@ -75,7 +84,9 @@ def test_the_view_is_offered_to_sql_and_filters_at_the_scan(spark, data_dir):
     events_by_room(spark, data_dir)
     plan = physical_plan(spark.sql("SELECT room_id, start_time FROM events_by_room"))
     assert "EqualTo(slot_entry,1)" in plan
-    assert not any(step in plan for step in ("Python", "Cartesian", "NestedLoop", "SinglePartition"))
+    assert not any(
+        step in plan for step in ("Python", "Cartesian", "NestedLoop", "SinglePartition")
+    )
 
 
 def test_a_refresh_touches_only_edited_slots(spark, tmp_path, one_tuesday):
