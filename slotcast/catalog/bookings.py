@@ -131,13 +131,13 @@ def as_booked_sessions(bookings: DataFrame, like: DataFrame) -> DataFrame:
     length = seconds_between(*UTC_SPAN).cast("double")
     rows = bookings.withColumns({"duration_s": length, "state": F.lit("Scheduled")})
     sessions = like.limit(0).unionByName(rows, allowMissingColumns=True).select(*like.columns)
-    return sessions.fillna(_DEFAULT_FLAGS)
+    return sessions.fillna(_DEFAULT_FLAGS).withColumn("viewer_ids", or_empty("viewer_ids"))
 
 
 def recurrence_rules(calls: DataFrame) -> DataFrame:
     """Each ``schedule_recurring`` call once, with its ``week_days`` and ``last_date``."""
     rules = calls_of(calls, "schedule_recurring").selectExpr(
-        "call_id", "target_id", "week_days", "CAST(end_utc AS date) AS last_date"
+        "call_id", "caller_id", "target_id", "week_days", "CAST(end_utc AS date) AS last_date"
     )
     return rules.distinct()
 

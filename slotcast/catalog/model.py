@@ -105,8 +105,9 @@ def has_length() -> Column:
 
 def session_end() -> Column:
     """When a session ends; null if it lacks a start or a length and so occupies no time."""
-    at_least_a_tick = F.greatest("duration_s", F.lit(1e-6))
-    return F.when(has_length(), add_seconds("start_utc", at_least_a_tick))
+    # A timestamp cannot express less than a microsecond, or more than some thousand years.
+    expressible = F.expr("least(greatest(duration_s, 1e-6), 1e11)")
+    return F.when(has_length(), add_seconds("start_utc", expressible))
 
 
 def occupancy(sessions: DataFrame, *columns: str) -> DataFrame:

@@ -19,52 +19,83 @@ from slotcast.sources.storage import materialize_all
 
 # A session's claim on its recorders, from the call that makes it until the session has died.
 _CLAIM = ["call_id", "session_id", "recorder_ids", *UTC_SPAN, "died", "is_move"]
+_DESCRIPTION = ["call_id", "name", "folder_id", "creator_id", "is_broadcast"]
 
 
 def decide_bookings(
-    calls: DataFrame,
-    sessions: DataFrame,
-    session_lives: DataFrame,
-    folder_lives: DataFrame,
-    time_zone: str,
+    calls: DataFrame, sessions: DataFrame, lives: DataFrame, time_zone: str
 ) -> DataFrame:
     """Every time slot asked for, by ``call_id`` and ``session_id``, and whether it ``is_admitted``.
 
-    ``calls`` are those that find all they need. A ``schedule_recurring`` call must carry as its
-    ``folder_id`` the folder that its session is in at that point.
+    ``calls`` are those that find all they need, and ``lives`` the lifetimes of all things. Unless a
+    slot ``is_move``, it also describes the session that it would create.
     """
-    stored = sessions.select(
-        "session_id", "recorder_ids", "start_utc", session_end().alias("end_utc")
-    )
+    stored = sessions.select("session_id", "recorder_ids", "start_utc", "duration_s")
     known = (
-        session_lives.selectExpr("id AS session_id", "died")
+        _deaths(lives, "session")
         .join(stored, "session_id", "left")
-        .withColumns({"recorder_ids": id_set("recorder_ids"), "call_id": F.lit(ALWAYS)})
+        .withColumns(
+            {
+                "call_id": F.lit(ALWAYS),
+                "recorder_ids": id_set("recorder_ids"),
+                "end_utc": session_end(),
+            }
+        )
+    )
+    homes = _deaths(lives, "folder")
+    known, requests, rules = materialize_all(
+        known,
+        lookup(recording_requests(calls), homes, "folder_id").withColumn("is_move", F.lit(False)),
+        lookup(_described_rules(calls, sessions), homes, "folder_id"),
     )
-    homes = folder_lives.selectExpr("id AS folder_id", "died")
-    new = lookup(recording_requests(calls), homes, "folder_id").withColumn("is_move", F.lit(False))
+
     moves = calls_of(calls, "update_recording_time").selectExpr(
         "call_id", "target_id AS session_id", *UTC_SPAN, "true AS is_move"
     )
     moves = lookup(moves, known.select("session_id", "recorder_ids", "died"), "session_id")
-    rules = recurrence_rules(calls).join(calls.select("call_id", "folder_id"), "call_id")
-    rules = lookup(rules, homes, "folder_id").withColumn("died", F.coalesce("died", F.lit(NEVER)))
     templates = known.where("size(recorder_ids) > 0").selectExpr(
         "session_id AS target_id", "recorder_ids", "struct(call_id, start_utc, end_utc) AS stored"
     )
-    known, fixed, rules = materialize_all(
-        known.where("end_utc IS NOT NULL"),
-        new.select(*_CLAIM).union(moves.select(*_CLAIM)),
+    # A stored session may lie in a folder that never existed, and that therefore never dies.
+    rules = rules.withColumn("died", F.coalesce("died", F.lit(NEVER)))
+    fixed, rules = materialize_all(
+        requests.select(*_CLAIM).union(moves.select(*_CLAIM)),
         lookup(rules, templates, "target_id", "inner"),
     )
 
     def revise(verdicts: DataFrame) -> DataFrame:
         admitted = verdicts.where("is_admitted")
         claims = fixed.union(_occurrences(rules, admitted.where("is_move"), time_zone))
-        refused = _blocked(claims, _holds(known, admitted)).withColumn("is_admitted", F.lit(False))
+        holds = _holds(known.where("end_utc IS NOT NULL"), admitted)
+        refused = _blocked(claims, holds).withColumn("is_admitted", F.lit(False))
         return claims.join(refused, ["call_id", "session_id"], "left").fillna(True, ["is_admitted"])
 
-    return fixed_point(fixed.limit(0).withColumn("is_admitted", F.lit(True)), revise)
+    verdicts = fixed_point(fixed.withColumn("is_admitted", F.lit(True)), revise)
+    descriptions = requests.unionByName(rules, allowMissingColumns=True).select(*_DESCRIPTION)
+    return verdicts.join(descriptions, "call_id", "left")
+
+
+def _deaths(lives: DataFrame, kind: str) -> DataFrame:
+    return lives.where(F.col("kind") == kind).selectExpr(f"id AS {kind}_id", "died")
+
+
+def _described_rules(calls: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each recurrence rule with its caller, and the name and folder that its session then has."""
+    fields = ("name", "folder_id")
+    as_stored = sessions.withColumn("call_id", F.lit(ALWAYS)).selectExpr(
+        "session_id AS target_id",
+        "call_id",
+        *(f"struct(call_id, {field} AS text) AS {field}" for field in fields),
+    )
+    as_updated = calls_of(calls, "update_session").selectExpr(
+        "target_id",
+        "call_id",
+        *(f"IF(field = '{field}', struct(call_id, text), NULL) AS {field}" for field in fields),
+    )
+    history = as_stored.unionByName(as_updated)
+    rules = with_greatest_before(recurrence_rules(calls), history, "target_id", *fields)
+    described = rules.withColumns({field: F.col(f"{field}.text") for field in fields})
+    return described.withColumnRenamed("caller_id", "creator_id")
 
 
 def _occurrences(rules: DataFrame, moves: DataFrame, time_zone: str) -> DataFrame:

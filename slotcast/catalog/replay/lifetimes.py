@@ -13,7 +13,7 @@ from slotcast.catalog.model import calls_of
 from slotcast.catalog.replay.order import ALWAYS, NEVER, fixed_point, is_alive, with_until
 from slotcast.operators.joins import lookup
 from slotcast.operators.ordering import first_per_group
-from slotcast.sources.storage import materialize, materialize_all
+from slotcast.sources.storage import materialize
 
 _STORED = f"{ALWAYS}L"
 
@@ -105,13 +105,8 @@ def _with_home_lives(rows: DataFrame, leader_lives: DataFrame) -> DataFrame:
     return lookup(rows, leaders, "leader_id").withColumn("home", home).drop("leader")
 
 
-def session_lives(
-    calls: DataFrame, sessions: DataFrame, folders: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """Stored and added sessions, and each ``call_id`` that put one into a folder, its ``home_id``.
-
-    ``folders`` are the :func:`folder_lives`.
-    """
+def session_lives(calls: DataFrame, sessions: DataFrame, folders: DataFrame) -> DataFrame:
+    """Stored and added sessions, given the :func:`folder_lives`."""
     stored = sessions.selectExpr("session_id AS id", "folder_id AS home_id")
     firsts = _first_homes(calls, stored, "add_session")
     own = _with_deletion(firsts.selectExpr("id", "call_id AS born"), calls, "delete_sessions")
@@ -122,11 +117,7 @@ def session_lives(
         F.min(F.least("died", F.when(_outlasts_home(), F.col("home.died")))).alias("died"),
         F.min("call_id").alias("first_stay"),
     )
-    lives, stays = materialize_all(
-        lives.where("first_stay = born").drop("first_stay"),
-        stays.select("id", "call_id", "home_id"),
-    )
-    return lives, stays
+    return lives.where("first_stay = born").drop("first_stay")
 
 
 def note_lives(calls: DataFrame, sessions: DataFrame, principals: DataFrame) -> DataFrame:

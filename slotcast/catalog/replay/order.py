@@ -28,14 +28,13 @@ def with_until(versions: DataFrame, key: str) -> DataFrame:
     return marked.withColumn("until", F.coalesce(-F.col("until"), F.lit(NEVER)))
 
 
-def with_greatest_before(calls: DataFrame, facts: DataFrame, key: str, value: str) -> DataFrame:
-    """Add to each call the greatest ``value`` among its key's facts from earlier calls."""
+def with_greatest_before(calls: DataFrame, facts: DataFrame, key: str, *values: str) -> DataFrame:
+    """Add to each call the greatest of some ``values`` among its key's facts from earlier calls."""
     timeline = calls.withColumn("is_call", F.lit(True)).unionByName(
-        facts.select(key, "call_id", value), allowMissingColumns=True
-    )
-    scanned = with_preceding(
-        timeline, [key], call_block("call_id"), ["call_id"], maxima={value: F.col(value)}
+        facts.select(key, "call_id", *values), allowMissingColumns=True
     )
+    maxima = {value: F.col(value) for value in values}
+    scanned = with_preceding(timeline, [key], call_block("call_id"), ["call_id"], maxima=maxima)
     return scanned.where("is_call").drop("is_call")
 
 

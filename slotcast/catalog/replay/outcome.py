@@ -6,12 +6,11 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.catalog.model import Catalog, calls_of
-from slotcast.catalog.replay import lifetimes
+from slotcast.catalog.model import Catalog
+from slotcast.catalog.replay import lifetimes, tables
 from slotcast.catalog.replay.bookings import decide_bookings
-from slotcast.catalog.replay.order import ALWAYS, NEVER, is_alive, with_greatest_before
+from slotcast.catalog.replay.order import ALWAYS, NEVER, is_alive
 from slotcast.catalog.replay.rules import DELETE_OPS, READ_OPS, RULES
-from slotcast.catalog.replay.tables import final_tables
 from slotcast.functions.arrays import id_set
 from slotcast.operators.joins import lookup
 from slotcast.settings import TIME_ZONE
@@ -34,12 +33,15 @@ def replay_log(
     log = materialize(calls.distinct().withColumn("status", flaw))
     sound = log.where("status IS NULL")
 
-    lives, stays = _all_lives(sound, catalog)
+    lives = _all_lives(sound, catalog)
     checked = materialize(_check_against(sound, lives))
-    possible = _with_folders_of_series(checked.where("status IS NULL"), stays)
-    of_kind = {kind: lives.where(F.col("kind") == kind) for kind in ("session", "folder")}
-    slots = decide_bookings(
-        possible, catalog.sessions, of_kind["session"], of_kind["folder"], time_zone
+    possible = checked.where("status IS NULL")
+    slots, after = in_parallel(
+        calls.sparkSession,
+        [
+            partial(decide_bookings, possible, catalog.sessions, lives, time_zone),
+            partial(tables.apply_changes, possible, catalog, lives),
+        ],
     )
 
     bookings = slots.groupBy("call_id").agg(F.bool_or("is_admitted").alias("has_booked"))
@@ -50,11 +52,11 @@ def replay_log(
             "call_id", "op", "coalesce(status, IF(NOT has_booked, 'conflict', 'applied')) AS status"
         )
     )
-    return statuses, final_tables(possible, catalog, lives, slots.where("is_admitted"))
+    return statuses, tables.complete(possible, catalog, after, lives, slots.where("is_admitted"))
 
 
-def _all_lives(calls: DataFrame, catalog: Catalog) -> tuple[DataFrame, DataFrame]:
-    """The lifetimes of all things by ``kind``, and sessions' stays in folders."""
+def _all_lives(calls: DataFrame, catalog: Catalog) -> DataFrame:
+    """The lifetimes of all things, by ``kind``. A principal is also listed under its sort."""
     principals, folders = in_parallel(
         calls.sparkSession,
         [
@@ -62,7 +64,7 @@ def _all_lives(calls: DataFrame, catalog: Catalog) -> tuple[DataFrame, DataFrame
             lambda: materialize(lifetimes.folder_lives(calls, catalog.folders)),
         ],
     )
-    sessions, stays = lifetimes.session_lives(calls, catalog.sessions, folders)
+    sessions = materialize(lifetimes.session_lives(calls, catalog.sessions, folders))
     recorders = catalog.recorders.select("recorder_id", F.lit(ALWAYS), F.lit(NEVER))
     kinds = [
         (F.explode(F.array(F.lit("principal"), "sort")), principals),
@@ -72,7 +74,7 @@ def _all_lives(calls: DataFrame, catalog: Catalog) -> tuple[DataFrame, DataFrame
         (F.lit("recorder"), recorders.toDF("id", "born", "died")),
     ]
     parts = (lives.select(kind.alias("kind"), "id", "born", "died") for kind, lives in kinds)
-    return materialize(reduce(DataFrame.union, parts)), stays
+    return materialize(reduce(DataFrame.union, parts))
 
 
 def _check_against(calls: DataFrame, lives: DataFrame) -> DataFrame:
@@ -121,11 +123,3 @@ def _mentions(calls: DataFrame) -> DataFrame:
 def _by_op(expressions: Mapping[str, str]) -> Column:
     cases = " ".join(f"WHEN '{op}' THEN {sql}" for op, sql in expressions.items())
     return F.expr(f"CASE op {cases} END")
-
-
-def _with_folders_of_series(calls: DataFrame, stays: DataFrame) -> DataFrame:
-    """Give ``schedule_recurring`` calls the ``folder_id`` that their session is then in."""
-    homes = stays.selectExpr("id AS target_id", "call_id", "struct(call_id, home_id) AS stay")
-    series = with_greatest_before(calls_of(calls, "schedule_recurring"), homes, "target_id", "stay")
-    placed = materialize(series.withColumn("folder_id", F.col("stay.home_id")).drop("stay"))
-    return calls.where("op <> 'schedule_recurring'").unionByName(placed)

@@ -19,43 +19,34 @@ from slotcast.functions.arrays import or_empty, sorted_set
 from slotcast.functions.times import seconds_between
 from slotcast.operators.joins import lookup
 from slotcast.operators.ordering import first_per_group
-from slotcast.sources.storage import materialize_all
+from slotcast.sources.storage import materialize, materialize_all
 
 
-def final_tables(
-    calls: DataFrame, catalog: Catalog, lives: DataFrame, slots: DataFrame
-) -> dict[str, DataFrame]:
-    """The four catalog tables in their stored form, and ``notes``, ``captions``, ``course_links``.
+def apply_changes(calls: DataFrame, before: Catalog, lives: DataFrame) -> Catalog:
+    """The catalog after all creations, updates, deletions, grants and membership changes.
 
     Args:
         calls: The calls that found what they need, with only the ``ids`` that they found.
-        catalog: The catalog before the first call.
+        before: The catalog before the first call.
         lives: The lifetimes of all things.
-        slots: The bookings, occurrences and moves that were admitted.
     """
 
-    def surviving(rows: DataFrame, kind: str) -> DataFrame:
-        gone = lives.where((F.col("kind") == kind) & (F.col("died") < NEVER))
-        return rows.join(gone, rows[f"{kind}_id"] == gone["id"], "anti")
-
     def updated(table: DataFrame, entity: updates.Entity, new: DataFrame | None) -> DataFrame:
-        return updates.apply_entity_updates(table, entity, calls, new).drop("last_call_id")
+        merged = updates.apply_entity_updates(table, entity, calls, new).drop("last_call_id")
+        return _surviving(merged, entity.id_column, lives)
 
-    new_folders = updates.new_folders(calls, catalog.folders)
-    new_sessions = updates.new_sessions(calls, catalog.sessions)
-    groups = new_groups(calls, catalog.principals)
-    users = updates.requested_users(calls)
+    groups, users = new_groups(calls, before.principals), updates.requested_users(calls)
     joiners = users.unionByName(groups.drop("ids"), allowMissingColumns=True)
-    everyone = catalog.principals.unionByName(users, allowMissingColumns=True)
+    with_new_users = before.principals.unionByName(users, allowMissingColumns=True)
     folders, sessions, principals, members = materialize_all(
-        surviving(updated(catalog.folders, updates.FOLDER, new_folders), "folder"),
-        surviving(updated(catalog.sessions, updates.SESSION, new_sessions), "session"),
-        surviving(updated(catalog.principals, updates.PRINCIPAL, joiners), "principal"),
-        replay_memberships(calls, everyone, groups).where("is_member"),
+        updated(before.folders, updates.FOLDER, updates.new_folders(calls, before.folders)),
+        updated(before.sessions, updates.SESSION, updates.new_sessions(calls, before.sessions)),
+        updated(before.principals, updates.PRINCIPAL, joiners),
+        replay_memberships(calls, with_new_users, groups).where("is_member"),
     )
-    grants, annotating = materialize_all(
+    grants, course_folders = materialize_all(
         grants_in_force(calls, folders, sessions, principals),
-        _with_offsets_from_moves(calls, slots.where("is_move")),
+        _course_folders(calls, before.folders, lives),
     )
 
     def granted(kind: str, role: str) -> DataFrame:
@@ -64,22 +55,38 @@ def final_tables(
 
     folders = _with_list(folders, "creator_ids", granted("folder", "Creator"))
     folders = _with_list(folders, "viewer_ids", granted("folder", "Viewer"))
-    sessions = _with_list(sessions, "viewer_ids", granted("session", "Viewer"))
     members = lookup(members, principals.selectExpr("principal_id AS group_id"), "group_id", "semi")
-    kept_sessions = sessions.select("session_id").join(catalog.sessions, "session_id", "left")
+    return Catalog(
+        recorders=updated(before.recorders, updates.RECORDER, None),
+        folders=add_top_level_folders(folders, course_folders),
+        sessions=_with_list(sessions, "viewer_ids", granted("session", "Viewer")),
+        principals=_with_list(principals, "group_ids", members.select("user_id", "group_id")),
+    )
+
+
+def complete(
+    calls: DataFrame, before: Catalog, after: Catalog, lives: DataFrame, slots: DataFrame
+) -> dict[str, DataFrame]:
+    """The four tables of ``after``, with the admitted ``slots``, and notes, captions and links."""
+    annotating = materialize(_with_offsets_from_moves(calls, slots.where("is_move")))
+    kept_sessions = after.sessions.select("session_id").join(before.sessions, "session_id", "left")
     return {
-        "recorders": updated(catalog.recorders, updates.RECORDER, None),
-        "folders": add_top_level_folders(folders, _course_folders(calls, catalog.folders, lives)),
-        "sessions": _with_bookings(sessions, calls, slots),
-        "access_principals": _with_list(
-            principals, "group_ids", members.select("user_id", "group_id")
-        ),
-        "notes": surviving(replay_notes(annotating, catalog.sessions), "note"),
+        "recorders": after.recorders,
+        "folders": after.folders,
+        "sessions": _with_bookings(after.sessions, slots),
+        "access_principals": after.principals,
+        "notes": _surviving(replay_notes(annotating, before.sessions), "note_id", lives),
         "captions": timed_captions(annotating, kept_sessions),
-        "course_links": _course_links(calls, folders),
+        "course_links": _course_links(calls, after.folders),
     }
 
 
+def _surviving(rows: DataFrame, id_column: str, lives: DataFrame) -> DataFrame:
+    of_kind = lives.where(F.col("kind") == id_column.removesuffix("_id"))
+    gone = of_kind.where(F.col("died") < NEVER).withColumnRenamed("id", id_column)
+    return rows.join(gone, id_column, "anti")
+
+
 def _with_list(table: DataFrame, column: str, entries: DataFrame) -> DataFrame:
     """Replace a list column by ``entries``, which pairs the table's ids with the listed ids."""
     id_column = table.columns[0]
@@ -88,21 +95,11 @@ def _with_list(table: DataFrame, column: str, entries: DataFrame) -> DataFrame:
     return table.join(lists, id_column, "left").withColumn(column, or_empty("list")).drop("list")
 
 
-def _with_bookings(sessions: DataFrame, calls: DataFrame, slots: DataFrame) -> DataFrame:
-    """The sessions at their last admitted times, and the newly booked ones that still exist.
-
-    An occurrence belongs to whoever asked for the series and has no name of its own.
-    """
+def _with_bookings(sessions: DataFrame, slots: DataFrame) -> DataFrame:
+    """The sessions at their last admitted times, and the newly booked ones that still exist."""
     last_moves = first_per_group(slots.where("is_move"), ["session_id"], [F.desc("call_id")])
     length = seconds_between("start_utc", "end_utc").cast("double")
-    described = calls.selectExpr(
-        "call_id",
-        "text AS name",
-        "folder_id",
-        "caller_id AS creator_id",
-        "flag IS TRUE AS is_broadcast",
-    )
-    booked = slots.where(f"NOT is_move AND died = {NEVER}").join(described, "call_id")
+    booked = slots.where(f"NOT is_move AND died = {NEVER}")
     moved = retime_sessions(sessions, last_moves.withColumn("duration_s", length))
     return moved.unionByName(as_booked_sessions(booked, like=sessions))
 

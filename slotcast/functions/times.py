@@ -16,7 +16,7 @@ from slotcast.settings import RECOVERY_MINUTES, TIME_ZONE
 DEFAULT_DATE = "1900-01-01"
 
 _TIME_OF_DAY = r"\A([01]?[0-9]|2[0-3]):[0-5][0-9]\z"
-_DAY_FIRST = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+_DAY_FIRST = r"\A[0-9]{2}/[0-9]{2}/(?!0000)[0-9]{4} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def timestamp_literal(moment: datetime) -> Column:

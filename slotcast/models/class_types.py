@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.text import code_key
 from slotcast.functions.times import minute_of_day
-from slotcast.operators.ordering import first_per_group
-from slotcast.sources.schemas import SLOT_KEY
+from slotcast.sources.schemas import BY_SLOT, SLOT_KEY
 from slotcast.sources.storage import materialize
 from slotcast.timetable.model import filter_first_entry, filter_slot_type, of_slots
 
@@ -32,8 +31,10 @@ def describe_slots(entries: DataFrame, classifications: DataFrame) -> DataFrame:
     }
     words = [F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in traits.items()]
     firsts = filter_first_entry(of_slots(entries)).join(classes, ["set_key", "class_key"], "left")
-    described = firsts.select(*SLOT_KEY, "label", F.array(*words).alias("traits"))
-    return first_per_group(described, SLOT_KEY, [F.asc_nulls_last("label"), "traits"])
+    # Where first entries differ, the choice of traits must not depend on their classes.
+    return firsts.groupBy(*BY_SLOT).agg(
+        F.min("label").alias("label"), F.min(F.array(*words)).alias("traits")
+    )
 
 
 def train(labelled: DataFrame) -> PipelineModel:

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from slotcast.operators.joins import fits_broadcast, lookup
 from slotcast.sources.storage import materialize
 
+PATH_SEPARATOR = "/"
+
 # Against a broadcast table a hop needs no shuffle, so several are taken in one pass.
 _BROADCAST_HOPS = 5
 
 
-def climb(nodes: DataFrame, separator: str = "/") -> DataFrame:
+def climb(nodes: DataFrame) -> DataFrame:
     """Follow every ``node``'s ``parent`` to the end of its chain, by pointer jumping.
 
     Gives ``node``, ``status``, ``top`` and ``depth``. The status is ``rooted`` if the chain ends in
@@ -36,7 +38,7 @@ def climb(nodes: DataFrame, separator: str = "/") -> DataFrame:
         known = reduce(DataFrame.unionByName, settled, climbing)
         above = known.select(F.col("node").alias("via"), F.struct("*").alias("above"))
         for _ in range(_BROADCAST_HOPS if fits_broadcast(above) else 1):
-            climbing = _hop(climbing, above, separator)
+            climbing = _hop(climbing, above)
         table = materialize(climbing)
         settled.append(table.where("status IS NOT NULL"))
         climbing = table.where("status IS NULL")
@@ -47,17 +49,24 @@ def climb(nodes: DataFrame, separator: str = "/") -> DataFrame:
     return reduce(DataFrame.unionByName, settled, climbing.withColumn("status", F.lit("looped")))
 
 
-def _hop(nodes: DataFrame, above: DataFrame, separator: str) -> DataFrame:
+def _hop(nodes: DataFrame, above: DataFrame) -> DataFrame:
     """Extend each unsettled chain by all that is known about the node at its top."""
     # A settled node looks up itself, in vain, so that such nodes do not pile up under one key.
-    joined = lookup(nodes.withColumn("via", F.expr("IF(status IS NULL, top, node)")), above, "via")
-    extended = {"top": F.col("above.top"), "depth": F.expr("depth + above.depth")}
-    if "path" in nodes.columns:
-        extended["path"] = F.concat("above.path", F.lit(separator), "path")
-    moves = F.expr("status IS NULL AND above IS NOT NULL")
-    columns = {name: F.when(moves, new).otherwise(F.col(name)) for name, new in extended.items()}
-    status = F.expr("coalesce(status, IF(above IS NULL, 'orphaned', above.status))")
-    return joined.withColumns({**columns, "status": status}).select(*nodes.columns)
+    joined = lookup(nodes.selectExpr("*", "IF(status IS NULL, top, node) AS via"), above, "via")
+    extended = {
+        "top": "above.top",
+        "depth": "above.depth + depth",
+        "path": f"above.path || '{PATH_SEPARATOR}' || path",
+    }
+    return joined.selectExpr(
+        "node",
+        "coalesce(status, IF(above IS NULL, 'orphaned', above.status)) AS status",
+        *(
+            f"IF(status IS NULL AND above IS NOT NULL, {longer}, {name}) AS {name}"
+            for name, longer in extended.items()
+            if name in nodes.columns
+        ),
+    )
 
 
 def subtree_totals(nodes: DataFrame, sums: Sequence[str], maxima: Sequence[str]) -> DataFrame:

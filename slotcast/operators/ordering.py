@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from slotcast.functions import ColumnOrName
+from slotcast.operators.joins import fits_broadcast
 from slotcast.sources.storage import materialize
 
 # Up to this rank Spark applies a per-group limit before the shuffle as well as after it.
@@ -73,32 +74,36 @@ def with_preceding(
 ) -> DataFrame:
     """Add sums and maxima over the rows that come before each row in its group.
 
-    ``block`` cuts the order into stretches, such as days, and must never decrease along it. Rows
-    are scanned block by block; the rest of the group reaches a block as one row of subtotals.
-    ``rows`` is read twice.
+    ``block`` cuts the order into stretches, such as days, and must never decrease along it. Unless
+    the table is small, it is scanned block by block, and the rest of a group reaches a block as one
+    row of subtotals; ``rows`` is then read twice.
     """
     sums, maxima = sums or {}, maxima or {}
-    aggregates = {name: F.sum for name in sums} | {name: F.max for name in maxima}
-    cell = F.struct(block.alias("_block"), *group)
-    rows = rows.withColumns({"_cell": cell, **sums, **maxima})
-
-    def before(window: WindowSpec) -> WindowSpec:
-        return window.rowsBetween(Window.unboundedPreceding, -1)
-
-    whole = Window.partitionBy(F.col("_cell").withField("_block", F.lit(0)))
-    earlier_blocks = before(whole.orderBy("_cell._block"))
-    subtotals = rows.groupBy("_cell").agg(*(f(name).alias(name) for name, f in aggregates.items()))
-    carried = F.struct(
-        *(f(name).over(earlier_blocks).alias(name) for name, f in aggregates.items())
+    rows = rows.withColumns({**sums, **maxima})
+
+    def before(window: WindowSpec) -> dict[str, Column]:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        totals = {name: F.zeroifnull(F.sum(name).over(earlier)) for name in sums}
+        return totals | {name: F.max(name).over(earlier) for name in maxima}
+
+    if group and fits_broadcast(rows):
+        return rows.withColumns(before(Window.partitionBy(*group).orderBy(*order)))
+
+    # The hash only speeds up sorting. As a struct, a cell equals another even if both hold nulls.
+    cell = ["_hash", "_cell"]
+    rows = rows.withColumn("_cell", F.struct(block.alias("_block"), *group))
+    rows = rows.withColumn("_hash", F.xxhash64("_cell"))
+    subtotals = rows.groupBy(*cell).agg(
+        *(F.sum(name).alias(name) for name in sums), *(F.max(name).alias(name) for name in maxima)
     )
-    joined = rows.join(subtotals.select("_cell", carried.alias("_carried")), "_cell")
-
-    earlier_rows = before(Window.partitionBy("_cell").orderBy(*order))
-    results = {
-        name: F.zeroifnull(F.sum(name).over(earlier_rows)) + F.zeroifnull(f"_carried.{name}")
-        for name in sums
-    } | {name: F.greatest(F.max(name).over(earlier_rows), f"_carried.{name}") for name in maxima}
-    return joined.withColumns(results).drop("_cell", "_carried")
+    whole = Window.partitionBy(F.col("_cell").withField("_block", F.lit(0)))
+    carried = subtotals.withColumns(before(whole.orderBy("_cell._block")))
+    joined = rows.join(carried.select(*cell, F.struct(*sums, *maxima).alias("_carried")), cell)
+
+    within = before(Window.partitionBy(*cell).orderBy(*order))
+    results = {name: within[name] + F.col(f"_carried.{name}") for name in sums}
+    results |= {name: F.greatest(within[name], f"_carried.{name}") for name in maxima}
+    return joined.withColumns(results).drop(*cell, "_carried")
 
 
 def on_off_periods(signals: DataFrame, group: Sequence[str], block: Column) -> DataFrame:

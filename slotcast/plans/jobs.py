@@ -223,7 +223,8 @@ def ledger_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     links = materialize(ledger.match_sessions(events, read_table(spark, data_dir, "sessions")))
     store = _open_store(spark, out_dir)
     unknown = links.join(store.read("ledger"), EVENT_KEY, "anti")
-    store.write_run(store.next_run_id(), {"ledger": unknown})
+    with store.writing(store.next_run_id()) as write:
+        write(ledger=unknown)
     return links
 
 

@@ -25,7 +25,7 @@ from slotcast.functions.times import seconds_between, timestamp_literal
 from slotcast.operators.admission import admit_in_start_order
 from slotcast.operators.intervals import UTC_SPAN, count_overlaps
 from slotcast.operators.joins import lookup
-from slotcast.operators.ordering import MAX_PUSHED_LIMIT, top_per_group
+from slotcast.operators.ordering import number_rows, top_per_group
 from slotcast.plans.recorders import match_recorder, recorders_by_room
 from slotcast.plans.requests import with_recording_end
 from slotcast.settings import ImportSettings
@@ -37,12 +37,13 @@ from slotcast.sources.tables import empty_table
 from slotcast.timetable.events import teaching_events
 from slotcast.timetable.model import Timetable
 
-ROOMS_PER_POOL = 100
+_ROOMS_PER_POOL = 100
+_SLOTS_PER_POOL = 20_000
 
 # The search ends once a pass seats less than this share of all the slots that need a room.
 _MIN_GAIN = 0.005
 
-_SEAT_SCHEMA = "set_id string, slot_id bigint, room string"
+_SEAT_SCHEMA = "set_id string, slot_id bigint, room string, pool bigint"
 
 
 def plan_moves(
@@ -50,7 +51,6 @@ def plan_moves(
     recorders: DataFrame,
     sessions: DataFrame,
     settings: ImportSettings,
-    rooms_per_pool: int = ROOMS_PER_POOL,
 ) -> DataFrame:
     """One row for each slot with teaching after ``settings.as_of`` that cannot be recorded.
 
@@ -78,8 +78,7 @@ def plan_moves(
     slots, diaries = materialize_all(
         _slots_losing_teaching(coming, sessions), _diaries(rooms, coming, sessions)
     )
-    n_pools = ceil(rooms.count() / rooms_per_pool)
-    seats = _seat(slots.where("NOT overlaps_itself"), diaries, n_pools)
+    seats = _seat(slots.where("NOT overlaps_itself"), diaries)
     return slots.join(seats.join(rooms, "room"), SLOT_KEY, "left").selectExpr(
         *SLOT_KEY,
         "reason",
@@ -170,30 +169,36 @@ def _in_minutes(start: str, end: str) -> Column:
     return F.struct(F.floor(first).alias("starts"), F.ceil(last).alias("ends"))
 
 
-def _seat(slots: DataFrame, diaries: DataFrame, n_pools: int) -> DataFrame:
+def _seat(slots: DataFrame, diaries: DataFrame) -> DataFrame:
     """The ``room`` of each slot for which one is found."""
     spark = slots.sparkSession
     ship_package(spark)
     waiting = slots.select(*SLOT_KEY, "lost_minutes", "starts", "ends")
-    enough = max(1, _MIN_GAIN * waiting.count())
+    n_slots, n_rooms = waiting.count(), diaries.count()
+    n_pools = min(n_rooms, ceil(max(n_rooms / _ROOMS_PER_POOL, n_slots / _SLOTS_PER_POOL)))
+    shuffled = number_rows(diaries, [], [F.hash("room"), "room"])
+    pools = materialize(shuffled.selectExpr(*diaries.columns, f"position % {n_pools} AS pool"))
+
     seated = [empty_table(spark, _SEAT_SCHEMA)]
     for attempt in range(n_pools):
-        dealt = waiting.withColumn("pool", (F.pmod(F.hash(*SLOT_KEY), n_pools) + attempt) % n_pools)
+        dealt = waiting.withColumn(
+            "pool", F.pmod(F.hash(*SLOT_KEY).cast("long") + attempt, n_pools)
+        )
+        # Of slots with the very same times, a pool can seat no more than it has rooms.
         offered = top_per_group(
-            dealt, ["pool"], [F.desc("lost_minutes"), *SLOT_KEY], MAX_PUSHED_LIMIT
+            dealt, ["pool", "starts", "ends"], [F.desc("lost_minutes"), *SLOT_KEY], _ROOMS_PER_POOL
         )
-        pools = diaries.withColumn("pool", F.pmod(F.hash("room"), n_pools))
         cogrouped = offered.groupBy("pool").cogroup(pools.groupBy("pool"))
         seated.append(materialize(cogrouped.applyInPandas(_seat_in_pool, _SEAT_SCHEMA)))
-        if seated[-1].count() < enough:
+        if seated[-1].count() <= _MIN_GAIN * n_slots:
             break
-        diaries = diaries.unionByName(seated[-1].join(slots, SLOT_KEY).select(*diaries.columns))
-        waiting = waiting.join(seated[-1], SLOT_KEY, "anti")
+        pools = pools.unionByName(seated[-1].join(slots, BY_SLOT).select(*pools.columns))
+        waiting = waiting.join(seated[-1], BY_SLOT, "anti")
     return reduce(DataFrame.unionByName, seated)
 
 
 def _seat_in_pool(slots: pd.DataFrame, diaries: pd.DataFrame) -> pd.DataFrame:
-    """Put each slot, in order of ``rank``, into the fullest room of a pool that is free for it."""
+    """Put each slot, greatest loss first, into the fullest room of a pool that is free for it."""
     if slots.empty or diaries.empty:
         return pd.DataFrame()
     # Time only matters between the instants at which one of these slots starts or ends.
@@ -211,12 +216,13 @@ def _seat_in_pool(slots: pd.DataFrame, diaries: pd.DataFrame) -> pd.DataFrame:
 
     fullness = taken.sum(axis=0)
     seats = []
-    for slot in slots.sort_values("rank").itertuples():
+    by_loss = slots.sort_values(["lost_minutes", *SLOT_KEY], ascending=[False, True, True])
+    for slot in by_loss.itertuples():
         needed = stretches(slot.starts, slot.ends)
         free = np.flatnonzero(~taken[needed].any(axis=0))
         if free.size:
             room = free[fullness[free].argmax()]
             taken[needed, room] = True
             fullness[room] += needed.size
-            seats.append((slot.set_id, slot.slot_id, rooms[room]))
-    return pd.DataFrame(seats, columns=[*SLOT_KEY, "room"])
+            seats.append((slot.set_id, slot.slot_id, rooms[room], slot.pool))
+    return pd.DataFrame(seats, columns=[*SLOT_KEY, "room", "pool"])

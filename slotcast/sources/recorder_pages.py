@@ -130,7 +130,7 @@ def audit_polls(landed_files: DataFrame) -> DataFrame:
         "unreadable_files",
         "total",
         "expected_pages",
-        "expected_pages - arrived AS missing_pages",
+        "greatest(expected_pages, 0) - arrived AS missing_pages",
         "listed",
         "distinct_recorders",
         """coalesce(arrived = expected_pages AND listed = total AND distinct_recorders = total,

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slotcast.catalog.model import scan_catalog
 from slotcast.plans.recorders import recordable
 from slotcast.settings import DEFAULT_SETTINGS, ImportSettings
+from slotcast.sources.schemas import EVENT_KEY
 from slotcast.sources.storage import output_folder
 from slotcast.sources.tables import read_table, stream_table
 from slotcast.streaming.edits import ChangeRates, EditBursts, LateChangeAlerts
@@ -29,7 +30,7 @@ def incremental_import_stream(
     path = output_folder(spark, out_dir, "import")
     job = SnapshotImport(spark, path, scan_catalog(spark, data_dir), settings)
     outcomes = job.catch_up(stream_table(spark, data_dir, "event_feed", files_per_batch))
-    return outcomes.drop("blocked_by", "session_id")
+    return outcomes.select("as_of_utc", *EVENT_KEY, "start_utc", "end_utc", "status", "recorder_id")
 
 
 def stream_event_upsert(
