@@ -21,14 +21,14 @@ def has_statement(name: str) -> bool:
     return name in _FILES
 
 
-def statement(name: str) -> str:
+def statement(name: str, **given: str) -> str:
     """One file, with all that it uses, as a single query over the source tables."""
-    return expand(_FILES[name].read_text(encoding="utf-8"))
+    return expand(_FILES[name].read_text(encoding="utf-8"), **given)
 
 
-def expand(text: str) -> str:
-    """Turn the text of a file into a single query over the source tables."""
-    tables: dict[str, str] = {}
+def expand(text: str, **given: str) -> str:
+    """The same for the text of a file. ``given`` queries take the place of the files so named."""
+    tables = dict(given)
     _gather(text, tables)
     tables["result"] = text
     definitions = ",\n".join(f"{name} AS (\n{body})" for name, body in tables.items())

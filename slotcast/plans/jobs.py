@@ -21,6 +21,7 @@ from slotcast.plans.requests import build_requests, with_recording_end
 from slotcast.plans.store import ACTION_TABLES, ImportStore
 from slotcast.settings import DEFAULT_SETTINGS, TIME_ZONE, ImportSettings
 from slotcast.sources import events_csv, recorder_pages
+from slotcast.sources.database import scan_view
 from slotcast.sources.feed import latest_events, with_utc_times
 from slotcast.sources.schemas import BY_EVENT, EVENT_KEY
 from slotcast.sources.storage import in_parallel, materialize, output_folder, write_table
@@ -123,6 +124,20 @@ def landed_files_import(
     return run.read("outcomes").select(*_OUTCOME, "session_id")
 
 
+def import_from_database(
+    spark: SparkSession,
+    data_dir: str,
+    jdbc_url: str,
+    relation: str,
+    out_dir: str | None = None,
+    settings: ImportSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Run the import on the timetable view of a database, with the catalog of ``data_dir``."""
+    run = ImportRun(_open_store(spark, out_dir), scan_catalog(spark, data_dir), settings)
+    run.import_view(scan_view(spark, jdbc_url, relation))
+    return run.read("outcomes").select(*_OUTCOME, "session_id")
+
+
 def room_recorder_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed event's recorder, found by lookup table, else by external id, else by name."""
     feed, recorders = read_tables(spark, data_dir, "event_feed", "recorders")

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.naming import NO_LECTURER, NO_MODULE
 from slotcast.functions.text import placeholder
-from slotcast.functions.times import event_date, event_finish, event_start, minute_of_day, to_utc
+from slotcast.functions.times import event_date, event_finish, event_start, minute_of_day
 from slotcast.operators.joins import lookup
 from slotcast.operators.ordering import first_per_group
 from slotcast.settings import TIME_ZONE
-from slotcast.sources.schemas import BY_SLOT, EVENT_KEY, ROOM_EVENT_TYPES
+from slotcast.sources.feed import with_utc_times
+from slotcast.sources.schemas import BY_EVENT, BY_SLOT, EVENT_KEY, ROOM_EVENT_TYPES
 from slotcast.timetable.changes import count_change_types
 from slotcast.timetable.lists import slot_lecturers, slot_modules
 from slotcast.timetable.model import (
@@ -87,21 +88,24 @@ def teaching_events(
     # An entry keeps the dates that no preferred entry with the same start has.
     preferred = (
         Window.partitionBy(*BY_SLOT, "start_minute")
-        .orderBy(*_preference(), *PATTERN)
+        .orderBy(*_preference(*PATTERN))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     dated = slots.withColumn("taken", F.collect_list("dates").over(preferred)).withColumn(
         "map_date", F.expr("explode(array_except(dates, flatten(taken)))")
     )
-    events = _with_times(dated).withColumns(
-        {
-            "start_utc": to_utc("start_time", time_zone),
-            "finish_utc": to_utc("finish_time", time_zone),
-        }
-    )
+    events = with_utc_times(_with_times(dated), time_zone)
     return events.selectExpr(*(name for name in _EVENT_COLUMNS if name in events.columns))
 
 
+def distinct_events(view: DataFrame, time_zone: str = TIME_ZONE) -> DataFrame:
+    """The same as :func:`teaching_events`, from the rows of a view that was computed elsewhere."""
+    timed = of_slots(view).where("start_time IS NOT NULL")
+    order = _preference("finish_time", "module_ids", "lecturer_ids")
+    events = with_utc_times(first_per_group(timed, BY_EVENT, order), time_zone)
+    return events.select(*_EVENT_COLUMNS)
+
+
 def _candidates(timetable: Timetable) -> DataFrame:
     """First entries with their ``dates``; at most one for each slot, start and pattern."""
     firsts = filter_first_entry(of_slots(timetable.entries))
@@ -116,8 +120,8 @@ def _candidates(timetable: Timetable) -> DataFrame:
     return best.join(calendar, PATTERN)
 
 
-def _preference() -> list[Column]:
-    return [F.asc_nulls_last(name) for name in _DETAILS]
+def _preference(*tie_break: str) -> list[Column]:
+    return [F.asc_nulls_last(name) for name in (*_DETAILS, *tie_break)]
 
 
 def _with_times(dated: DataFrame) -> DataFrame:

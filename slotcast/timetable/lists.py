@@ -87,4 +87,6 @@ def _slot_lists(entries: DataFrame, column: str, name: str, missing: str) -> Dat
     text = F.when(F.size("items") > 0, render_list(F.sort_array("items")["text"])).otherwise(
         F.substring("value", 1, MAX_LIST_LENGTH)
     )
-    return gathered.where("rank = 1").select(*SLOT_KEY, placeholder(text, missing).alias(name))
+    lists = gathered.where("rank = 1").select(*SLOT_KEY, placeholder(text, missing).alias(name))
+    # The lists grow with the timetable and are already sorted by slot: never worth broadcasting.
+    return lists.hint("merge")

@@ -6,11 +6,11 @@ from uuid import uuid4
 import pytest
 
 from slotcast.sources import events_csv, recorder_pages
-from slotcast.sources.database import scan_due_events
+from slotcast.sources.database import scan_due_events, scan_view
 from slotcast.sources.jobs import import_transcripts
 from slotcast.sources.schemas import ROOM_EVENT_TYPES, ROOM_EVENTS
 from slotcast.sources.tables import SchemaMismatch, check_schema
-from tests.support import assert_same_rows, at, land, records, table, tuples
+from tests.support import assert_same_rows, at, land, physical_plan, records, table, tuples
 
 EVENT = dict.fromkeys(ROOM_EVENT_TYPES) | {
     "set_id": "#1",
@@ -91,12 +91,33 @@ def test_xml_pages_are_read_whole_or_not_at_all(spark, tmp_path):
     assert tuples(quarantined, "file_id", "body") == list(enumerate(broken, start=1))
 
 
-def test_due_rows_come_over_jdbc_unchanged(spark):
-    # An in-memory database inside this JVM; no server runs.
-    spark._jvm.System.setProperty(
-        "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
+@pytest.fixture
+def url(spark) -> str:
+    """A new in-memory database inside this JVM; no server runs."""
+    no_log = "java.io.OutputStream.nullOutputStream"
+    spark._jvm.System.setProperty("derby.stream.error.method", no_log)
+    return f"jdbc:derby:memory:test_{uuid4().hex};create=true"
+
+
+def test_a_view_is_read_under_its_own_column_names_and_filtered_at_the_source(spark, url):
+    rows = [
+        EVENT,
+        EVENT | {"slot_id": None},
+        EVENT | {"slot_id": 1, "start_time": at("05-01 09:00")},
+    ]
+    table(spark, ROOM_EVENTS, rows).toDF(*map(str.upper, events_csv.HEADER)).write.jdbc(
+        url, "events"
+    )
+
+    early = scan_view(spark, url, "events").where(
+        "start_time < TIMESTAMP_NTZ '2024-04-01 00:00:00'"
     )
-    url = f"jdbc:derby:memory:test_{uuid4().hex};create=true"
+
+    assert_same_rows(records(early), rows[:2])
+    assert "LessThan(STARTTIME" in physical_plan(early)
+
+
+def test_due_rows_come_over_jdbc_unchanged(spark, url):
     as_of = {
         -9: "03-30 01:29:59",
         0: "03-30 01:30",
