@@ -13,7 +13,7 @@ from slotcast.catalog.annotations import replay_notes, timed_captions
 from slotcast.catalog.bookings import as_booked_sessions, retime_sessions
 from slotcast.catalog.folders import add_top_level_folders, with_new_folder_ids
 from slotcast.catalog.groups import new_groups, replay_memberships
-from slotcast.catalog.model import Catalog, calls_of
+from slotcast.catalog.model import Catalog, calls_of, groups_of
 from slotcast.catalog.replay.order import ALWAYS, NEVER, with_greatest_before, with_until
 from slotcast.functions.arrays import or_empty, sorted_set
 from slotcast.functions.times import seconds_between
@@ -55,12 +55,15 @@ def apply_changes(calls: DataFrame, before: Catalog, lives: DataFrame) -> Catalo
 
     folders = _with_list(folders, "creator_ids", granted("folder", "Creator"))
     folders = _with_list(folders, "viewer_ids", granted("folder", "Viewer"))
-    members = lookup(members, principals.selectExpr("principal_id AS group_id"), "group_id", "semi")
+    # Groups do not nest, so no call changes what a group itself lists.
+    of_groups = groups_of(principals).select("group_id", F.explode("group_ids"))
+    listed = members.select("user_id", "group_id").union(of_groups)
+    listed = lookup(listed, groups_of(principals).select("group_id"), "group_id", "semi")
     return Catalog(
         recorders=updated(before.recorders, updates.RECORDER, None),
         folders=add_top_level_folders(folders, course_folders),
         sessions=_with_list(sessions, "viewer_ids", granted("session", "Viewer")),
-        principals=_with_list(principals, "group_ids", members.select("user_id", "group_id")),
+        principals=_with_list(principals, "group_ids", listed.select("user_id", "group_id")),
     )
 
 

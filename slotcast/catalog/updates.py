@@ -130,7 +130,7 @@ def requested_users(calls: DataFrame) -> DataFrame:
 def new_users(calls: DataFrame, principals: DataFrame) -> DataFrame:
     """The users that ``create_user`` calls create without repeating an id or a user key.
 
-    A call that is refused for its id leaves its key free for a later one, and the other way round.
+    A call that is refused for its id leaves its key free for a later one, and vice versa.
     That is the admission of requests which each need two resources at the same time.
     """
     asked = requested_users(calls).withColumn("key", F.lower("user_key"))

@@ -22,9 +22,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small table over all cores ahead of a step that does much work for each row."""
-    if not fits_broadcast(rows):
+def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """Deal a small table over all cores ahead of a step that does much work for each row.
+
+    Size estimates mean little after a join, so the ``source`` of joined rows can stand in for them.
+    """
+    if not fits_broadcast(rows if source is None else source):
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
@@ -34,7 +37,8 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, where a key may be hot, to a ``table`` with few rows for each key.
 
-    ``how`` is ``"left"``, ``"inner"``, ``"semi"`` or ``"anti"``.
+    ``how`` is ``"left"``, ``"inner"``, ``"semi"`` or ``"anti"``. If neither side is small, the
+    keys of ``rows`` are counted at once.
     """
     key = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table) or fits_broadcast(rows):

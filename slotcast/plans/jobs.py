@@ -1,8 +1,7 @@
 """The import and its steps as jobs."""
 
 from collections.abc import Sequence
-from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +14,7 @@ from slotcast.operators.ordering import first_per_group
 from slotcast.plans import ledger, people, portable, room_moves
 from slotcast.plans.actions import list_actions
 from slotcast.plans.folders import closest_folders, new_folders, resolve_folders
-from slotcast.plans.importer import ImportRun
+from slotcast.plans.importer import ImportRun, events_near_lookahead
 from slotcast.plans.recorders import ALL_WAYS, match_recorder, recordable
 from slotcast.plans.requests import build_requests, with_recording_end
 from slotcast.plans.store import ACTION_TABLES, ImportStore
@@ -24,7 +23,13 @@ from slotcast.sources import events_csv, recorder_pages
 from slotcast.sources.database import scan_view
 from slotcast.sources.feed import latest_events, with_utc_times
 from slotcast.sources.schemas import BY_EVENT, EVENT_KEY
-from slotcast.sources.storage import in_parallel, materialize, output_folder, write_table
+from slotcast.sources.storage import (
+    in_parallel,
+    materialize,
+    materialize_all,
+    output_folder,
+    write_table,
+)
 from slotcast.sources.tables import read_table, read_tables, save_snapshot
 from slotcast.timetable.events import teaching_events
 from slotcast.timetable.model import scan_timetable
@@ -40,13 +45,14 @@ def timetable_import(
     data_dir: str,
     out_dir: str | None = None,
     settings: ImportSettings = DEFAULT_SETTINGS,
+    run_id: int | None = None,
 ) -> DataFrame:
     """Book recordings for the events within the look-ahead; return what became of each.
 
     Writes the new folders, users, grants and bookings, and the ledger. Runs that share ``out_dir``
-    never do anything twice.
+    never do anything twice. A run takes the next free number, or replaces the run ``run_id``.
     """
-    run = _import_timetable(spark, data_dir, _open_store(spark, out_dir), settings)
+    run = _import_timetable(spark, data_dir, out_dir, settings, run_id)
     return run.read("outcomes").select(*_OUTCOME, "session_id")
 
 
@@ -55,9 +61,10 @@ def timetable_import_actions(
     data_dir: str,
     out_dir: str | None = None,
     settings: ImportSettings = DEFAULT_SETTINGS,
+    run_id: int | None = None,
 ) -> DataFrame:
     """Run the import and return the changes that it makes, as read back from its tables."""
-    run = _import_timetable(spark, data_dir, _open_store(spark, out_dir), settings)
+    run = _import_timetable(spark, data_dir, out_dir, settings, run_id)
     return list_actions(*(run.read(table) for table in ACTION_TABLES))
 
 
@@ -71,13 +78,19 @@ def timetable_import_rerun(
     """Run the import several times on one ledger, and show which run booked each event.
 
     Runs are numbered from 1 and take place ``hours_later`` than ``settings.as_of``. By default the
-    second repeats the first, and the third looks further ahead.
+    second repeats the first, and the third looks further ahead. The timetable is expanded once for
+    all of them, and runs that have already finished in ``out_dir`` are not repeated.
     """
-    store = _open_store(spark, out_dir)
+    store, catalog = _open_store(spark, out_dir), scan_catalog(spark, data_dir)
+    whole_span = settings.shifted(min(hours_later)).extended(max(hours_later) - min(hours_later))
+    events, lecturers = materialize_all(
+        *events_near_lookahead(scan_timetable(spark, data_dir), whole_span)
+    )
     for run_id, hours in enumerate(hours_later, start=1):
-        later = replace(settings, as_of=settings.as_of + timedelta(hours=hours))
         if run_id not in store.runs():
-            _import_timetable(spark, data_dir, store, later, run_id)
+            run = ImportRun(store, catalog, settings.shifted(hours), run_id)
+            run.import_events(events, lecturers)
+
     booked = store.read("ledger").selectExpr(*EVENT_KEY, "session_id", "run_id AS booked_in_run")
     outcomes = store.read("outcomes").join(booked, [*EVENT_KEY, "session_id"], "left")
     return outcomes.selectExpr(
@@ -96,7 +109,7 @@ def term_import(
     settings: ImportSettings = WHOLE_TERM,
 ) -> DataFrame:
     """Book the whole teaching calendar in one run, saying what blocked each clashing event."""
-    run = _import_timetable(spark, data_dir, _open_store(spark, out_dir), settings)
+    run = _import_timetable(spark, data_dir, out_dir, settings)
     return run.read("outcomes").select(*_OUTCOME, "blocked_by", "session_id")
 
 
@@ -273,10 +286,10 @@ def _open_store(spark: SparkSession, out_dir: str | None) -> ImportStore:
 def _import_timetable(
     spark: SparkSession,
     data_dir: str,
-    store: ImportStore,
+    out_dir: str | None,
     settings: ImportSettings,
     run_id: int | None = None,
 ) -> ImportRun:
-    run = ImportRun(store, scan_catalog(spark, data_dir), settings, run_id)
+    run = ImportRun(_open_store(spark, out_dir), scan_catalog(spark, data_dir), settings, run_id)
     run.import_timetable(scan_timetable(spark, data_dir))
     return run

@@ -3,17 +3,8 @@
 A slot moves with all of its coming events, into a room that has exactly one recorder and in which
 no teaching, no session and no other move overlaps them. The room that a slot leaves is not offered
 to others, so any subset of the proposals can be accepted.
-
-The best such plan is a hard packing problem, and this is a greedy one. Rooms are dealt into pools,
-each of which seats its share of the slots, those that lose most teaching first. The slots left
-over try the next pool, for as long as that pays.
 """
 
-from functools import reduce
-from math import ceil
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,26 +16,16 @@ from slotcast.functions.times import seconds_between, timestamp_literal
 from slotcast.operators.admission import admit_in_start_order
 from slotcast.operators.intervals import UTC_SPAN, count_overlaps
 from slotcast.operators.joins import lookup
-from slotcast.operators.ordering import number_rows, top_per_group
 from slotcast.plans.recorders import match_recorder, recorders_by_room
 from slotcast.plans.requests import with_recording_end
+from slotcast.plans.seating import seat_slots
 from slotcast.settings import ImportSettings
-from slotcast.shipping import ship_package
 from slotcast.sources.feed import filter_lookahead
 from slotcast.sources.schemas import BY_EVENT, BY_SLOT, EVENT_KEY, SLOT_KEY
-from slotcast.sources.storage import materialize, materialize_all
-from slotcast.sources.tables import empty_table
+from slotcast.sources.storage import materialize_all
 from slotcast.timetable.events import teaching_events
 from slotcast.timetable.model import Timetable
 
-_ROOMS_PER_POOL = 100
-_SLOTS_PER_POOL = 20_000
-
-# The search ends once a pass seats less than this share of all the slots that need a room.
-_MIN_GAIN = 0.005
-
-_SEAT_SCHEMA = "set_id string, slot_id bigint, room string, pool bigint"
-
 
 def plan_moves(
     timetable: Timetable,
@@ -78,8 +59,8 @@ def plan_moves(
     slots, diaries = materialize_all(
         _slots_losing_teaching(coming, sessions), _diaries(rooms, coming, sessions)
     )
-    seats = _seat(slots.where("NOT overlaps_itself"), diaries)
-    return slots.join(seats.join(rooms, "room"), SLOT_KEY, "left").selectExpr(
+    seats = seat_slots(slots.where("NOT overlaps_itself"), diaries)
+    return slots.join(seats.join(rooms, "room"), BY_SLOT, "left").selectExpr(
         *SLOT_KEY,
         "reason",
         "from_room",
@@ -96,16 +77,23 @@ def plan_moves(
 def _equipped_rooms(
     entries: DataFrame, recorders: DataFrame, settings: ImportSettings
 ) -> DataFrame:
-    """The rooms that are taught in and have exactly one recorder."""
+    """The rooms that are taught in and have exactly one recorder, which serves no other."""
     taught_in = entries.groupBy(filled_name_key("room_id").alias("room")).agg(
         F.min(strip("room_id")).alias("to_room")
     )
     equipped = recorders_by_room(recorders, settings.match_rooms_by).where("n_candidates = 1")
-    return taught_in.join(equipped.select("room", "recorder_id"), "room")
+    by_recorder = taught_in.join(equipped, "room").groupBy("recorder_id")
+    served = by_recorder.agg(
+        F.count("*").alias("n_rooms"), F.expr("min(struct(room, to_room)) one")
+    )
+    return served.where("n_rooms = 1").select("one.*", "recorder_id")
 
 
 def _slots_losing_teaching(events: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The slots with events that are not booked and that an import could not book either."""
+    """The slots with events that are not booked and that an import could not book either.
+
+    A slot has at most one event for each minute of the calendar, which bounds its list of times.
+    """
     requests = events.where("n_candidates = 1")
     taken = count_overlaps(requests, occupancy(sessions), ["recorder_id"]).where("n_overlaps > 0")
     free = lookup(requests, taken, ["recorder_id", *UTC_SPAN], "anti")
@@ -167,62 +155,3 @@ def _in_minutes(start: str, end: str) -> Column:
     origin = F.expr("TIMESTAMP_NTZ '1970-01-01'")
     first, last = (seconds_between(origin, edge).cast("double") / 60 for edge in (start, end))
     return F.struct(F.floor(first).alias("starts"), F.ceil(last).alias("ends"))
-
-
-def _seat(slots: DataFrame, diaries: DataFrame) -> DataFrame:
-    """The ``room`` of each slot for which one is found."""
-    spark = slots.sparkSession
-    ship_package(spark)
-    waiting = slots.select(*SLOT_KEY, "lost_minutes", "starts", "ends")
-    n_slots, n_rooms = waiting.count(), diaries.count()
-    n_pools = min(n_rooms, ceil(max(n_rooms / _ROOMS_PER_POOL, n_slots / _SLOTS_PER_POOL)))
-    shuffled = number_rows(diaries, [], [F.hash("room"), "room"])
-    pools = materialize(shuffled.selectExpr(*diaries.columns, f"position % {n_pools} AS pool"))
-
-    seated = [empty_table(spark, _SEAT_SCHEMA)]
-    for attempt in range(n_pools):
-        dealt = waiting.withColumn(
-            "pool", F.pmod(F.hash(*SLOT_KEY).cast("long") + attempt, n_pools)
-        )
-        # Of slots with the very same times, a pool can seat no more than it has rooms.
-        offered = top_per_group(
-            dealt, ["pool", "starts", "ends"], [F.desc("lost_minutes"), *SLOT_KEY], _ROOMS_PER_POOL
-        )
-        cogrouped = offered.groupBy("pool").cogroup(pools.groupBy("pool"))
-        seated.append(materialize(cogrouped.applyInPandas(_seat_in_pool, _SEAT_SCHEMA)))
-        if seated[-1].count() <= _MIN_GAIN * n_slots:
-            break
-        pools = pools.unionByName(seated[-1].join(slots, BY_SLOT).select(*pools.columns))
-        waiting = waiting.join(seated[-1], BY_SLOT, "anti")
-    return reduce(DataFrame.unionByName, seated)
-
-
-def _seat_in_pool(slots: pd.DataFrame, diaries: pd.DataFrame) -> pd.DataFrame:
-    """Put each slot, greatest loss first, into the fullest room of a pool that is free for it."""
-    if slots.empty or diaries.empty:
-        return pd.DataFrame()
-    # Time only matters between the instants at which one of these slots starts or ends.
-    instants = np.unique(np.concatenate([*slots["starts"], *slots["ends"]]))
-
-    def stretches(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        firsts = np.searchsorted(instants, starts, "right")
-        counts = np.searchsorted(instants, ends, "left") + 1 - firsts
-        return np.repeat(firsts + counts - counts.cumsum(), counts) + np.arange(counts.sum())
-
-    rooms, room_of_row = np.unique(diaries["room"].to_numpy(), return_inverse=True)
-    taken = np.zeros((len(instants) + 1, len(rooms)), dtype=bool)
-    for room, starts, ends in zip(room_of_row, diaries["starts"], diaries["ends"], strict=True):
-        taken[stretches(starts, ends), room] = True
-
-    fullness = taken.sum(axis=0)
-    seats = []
-    by_loss = slots.sort_values(["lost_minutes", *SLOT_KEY], ascending=[False, True, True])
-    for slot in by_loss.itertuples():
-        needed = stretches(slot.starts, slot.ends)
-        free = np.flatnonzero(~taken[needed].any(axis=0))
-        if free.size:
-            room = free[fullness[free].argmax()]
-            taken[needed, room] = True
-            fullness[room] += needed.size
-            seats.append((slot.set_id, slot.slot_id, rooms[room], slot.pool))
-    return pd.DataFrame(seats, columns=[*SLOT_KEY, "room", "pool"])

@@ -1,7 +1,8 @@
 """Site settings shared by the import and the reports."""
 
-from dataclasses import dataclass
-from datetime import datetime
+from dataclasses import dataclass, replace
+from datetime import datetime, timedelta
+from typing import Self
 
 TIME_ZONE = "Europe/London"
 IDENTITY_DOMAIN = "example.edu"
@@ -43,5 +44,15 @@ class ImportSettings:
         if self.lookahead_hours is not None and self.lookahead_hours < 0:
             raise ValueError("lookahead_hours must not be negative")
 
+    def shifted(self, hours: int) -> Self:
+        """The settings of a run that takes place some hours later."""
+        return replace(self, as_of=self.as_of + timedelta(hours=hours))
+
+    def extended(self, hours: int) -> Self:
+        """The settings of a run that looks some hours further ahead."""
+        if self.lookahead_hours is None:
+            return self
+        return replace(self, lookahead_hours=self.lookahead_hours + hours)
+
 
 DEFAULT_SETTINGS = ImportSettings()

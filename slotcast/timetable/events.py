@@ -1,6 +1,6 @@
 """Expanding weekly slots into dated events.
 
-A slot yields about ten events, so everything that needs a shuffle is done on slots. The expansion
+A slot yields many events, so everything that needs a shuffle is done on slots. The expansion
 comes last and is a plain map.
 """
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from slotcast.functions.naming import NO_LECTURER, NO_MODULE
 from slotcast.functions.text import placeholder
 from slotcast.functions.times import event_date, event_finish, event_start, minute_of_day
-from slotcast.operators.joins import lookup
+from slotcast.operators.joins import lookup, spread
 from slotcast.operators.ordering import first_per_group
 from slotcast.settings import TIME_ZONE
 from slotcast.sources.feed import with_utc_times
@@ -58,8 +58,7 @@ def room_events(timetable: Timetable, changes: DataFrame) -> DataFrame:
         .withColumnRenamed("set_id", "set_key")
     )
     firsts = filter_first_entry(timetable.entries)
-    # Removing repeats comes last, because its shuffle also scatters a crowded slot's entries.
-    entries = lookup(firsts, of_slot, ["slot_id", "set_key"]).distinct()
+    entries = spread(lookup(firsts, of_slot, ["slot_id", "set_key"]).distinct(), source=firsts)
     slots = join_classification(entries, timetable.classifications).withColumns(
         {
             "start_minute": minute_of_day("start_time"),
