@@ -37,4 +37,7 @@ def user_email(login: ColumnOrName, domain: str) -> Column:
 def stable_id(kind: str, *natural_key: ColumnOrName) -> Column:
     """A GUID derived from a natural key, so that retried tasks and repeated runs agree on it."""
     parts = F.array(F.lit(kind), *(as_column(part).cast("string") for part in natural_key))
-    return F.regexp_replace(F.md5(F.to_json(parts)), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
+    guid = F.md5(F.to_json(parts))
+    for dash in (9, 14, 19, 24):
+        guid = F.overlay(guid, F.lit("-"), dash, 0)
+    return guid

@@ -5,6 +5,7 @@ nothing, so each verdict depends on the earlier ones and no window function can
 operators here are exact. Intervals are half-open, from ``start_utc`` to a later ``end_utc``.
 """
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 
@@ -17,6 +18,11 @@ from slotcast.operators.joins import lookup
 from slotcast.operators.ordering import MAX_PUSHED_LIMIT, first_per_group, top_per_group
 from slotcast.sources.storage import materialize
 
+_log = logging.getLogger(__name__)
+
+_QUEUE = ["resource", "week"]
+_REQUEST = ["turn", "resources", "start_utc", "end_utc", "n_queues"]
+
 
 def admit_in_start_order(requests: DataFrame, resource: str, tie_break: Sequence[str]) -> DataFrame:
     """Admit requests for one resource each, earliest start first.
@@ -101,24 +107,20 @@ def admit_in_turn(requests: DataFrame, queue_length: int = MAX_PUSHED_LIMIT) ->
         F.min("turn").alias("turn")
     )
     waiting = materialize(distinct)
-    n_waiting, settle = waiting.count(), _settle_each_queue
     admitted = [waiting.limit(0)]
-    while n_waiting:
+    n_waiting, is_stalled = waiting.count(), False
+    while n_waiting > queue_length:
+        settle = _settle_earliest if is_stalled else _settle_each_queue
         admitted.append(materialize(settle(waiting, queue_length)))
-        if settle is _settle_earliest and n_waiting <= queue_length:
-            break
         waiting = materialize(_clear_of(waiting, admitted[-1]))
         n_before, n_waiting = n_waiting, waiting.count()
-        is_slow = min(n_waiting, n_before - n_waiting) <= queue_length
-        use_earliest = n_waiting <= queue_length or (is_slow and settle is _settle_each_queue)
-        settle = _settle_earliest if use_earliest else _settle_each_queue
+        is_stalled = not is_stalled and n_before - n_waiting < queue_length
+        _log.info("Admission pass left %d of %d requests waiting", n_waiting, n_before)
+    if n_waiting:
+        admitted.append(materialize(_settle_earliest(waiting, queue_length)))
     return reduce(DataFrame.unionByName, (part.select("turn") for part in admitted))
 
 
-_QUEUE = ["resource", "week"]
-_REQUEST = ["turn", "resources", "start_utc", "end_utc", "n_queues"]
-
-
 def _in_queues(requests: DataFrame) -> DataFrame:
     """One row for each request and each of the ``n_queues`` resource weeks that it needs."""
     last_instant = F.timestamp_add("MICROSECOND", F.lit(-1), "end_utc")

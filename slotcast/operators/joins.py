@@ -5,15 +5,18 @@ are counted first and only the hot ones are salted. Adaptive execution alone wou
 not split a join whose other side is an aggregate, and it cannot see a key's fan-out.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_log = logging.getLogger(__name__)
+
 # A key is hot if it brings more than this share of an average shuffle partition's work ...
 _HOT_SHARE_OF_PARTITION = 0.25
 # ... and enough rows to be worth splitting.
-MIN_HOT_ROWS = 1000
+_MIN_HOT_ROWS = 1000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -85,7 +88,7 @@ def _tiles_of_hot_keys(load: DataFrame) -> DataFrame | None:
     shuffle partition, whatever the data. That bound makes them safe to collect and broadcast.
     """
     share = _HOT_SHARE_OF_PARTITION / _shuffle_partitions(load)
-    tile_work = F.greatest(load.agg(F.sum("_work")).scalar() * share, F.lit(MIN_HOT_ROWS))
+    tile_work = F.greatest(load.agg(F.sum("_work")).scalar() * share, F.lit(_MIN_HOT_ROWS))
     hot = load.select(
         F.xxhash64("_key").alias("_key_hash"),
         F.ceil(F.col("_work") / tile_work).cast("int").alias("_tiles"),
@@ -94,6 +97,7 @@ def _tiles_of_hot_keys(load: DataFrame) -> DataFrame | None:
     by_hash = {row["_key_hash"]: row for row in hot.collect()}
     if not by_hash:
         return None
+    _log.info("Splitting %d hot keys of a join", len(by_hash))
     values = ", ".join(f"({h}L, {tiles}, {left})" for h, tiles, left in by_hash.values())
     return F.broadcast(load.sparkSession.sql(f"VALUES {values}").toDF(*hot.columns))
 

@@ -29,8 +29,7 @@ class KeyedTable:
     Each write adds a Parquet folder under ``parts/`` and then names the live parts in a file under
     ``commits/``. A key's rows are those of the newest part that mentions it. A write that stops
     half way is never seen, and once there are ``max_parts`` parts the next merge folds them into
-    one. Parts that the newest commit does not name are left to the site's retention policy.
-    One writer at a time is assumed.
+    one. Nothing is ever removed; see :meth:`unused_parts`. One writer at a time is assumed.
     """
 
     def __init__(
@@ -58,6 +57,11 @@ class KeyedTable:
         """What the last writer recorded together with its rows."""
         return self._head().notes
 
+    def unused_parts(self) -> list[str]:
+        """The folders that a retention job may remove, once no reader or writer is at work."""
+        unused = set(Folder(self._spark, f"{self._path}/parts").names()) - set(self._head().parts)
+        return [f"{self._path}/parts/{part}" for part in sorted(unused)]
+
     def replace(self, rows: DataFrame, notes: Mapping[str, str] | None = None) -> None:
         """Make ``rows`` the whole table."""
         part = self._write_part(rows, partition_by=self._partition_by)

@@ -1,5 +1,6 @@
 """Writing tables, and keeping intermediate results where a lost executor cannot take them."""
 
+import logging
 import tempfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -16,6 +17,7 @@ from slotcast.sources.files import ScratchFolder
 
 T = TypeVar("T")
 
+_log = logging.getLogger(__name__)
 _scratch_in_scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch", default=None)
 
 
@@ -36,7 +38,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     """Where a job writes: ``out_dir`` if given, else a new folder in the shared one."""
-    return out_dir or f"{shared_folder(spark)}/{job}-{uuid4().hex}"
+    folder = out_dir or f"{shared_folder(spark)}/{job}-{uuid4().hex}"
+    _log.info("Writing to %s", folder)
+    return folder
 
 
 def write_files(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:

@@ -49,6 +49,7 @@ def test_merges_insert_replace_delete_and_compact(spark, tmp_path):
     stored.merge(table(spark, SCHEMA, [("b", 8)]))
     assert tuples(stored.read()) == [(None, 7), ("a", 6), ("b", 8), ("c", 5)]
     assert len({Path(file).parent for file in stored.read().inputFiles()}) == 1
+    assert len(stored.unused_parts()) == 3
 
 
 def test_repeated_and_failed_writes_change_nothing(spark, tmp_path):
