@@ -1,22 +1,13 @@
-"""Keeping the catalog's ids pointing at things that exist."""
+"""Finding the ids in the catalog that point at nothing."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.catalog.folders import nearest_marked_ancestors
-from slotcast.catalog.model import Catalog, calls_of
+from slotcast.catalog.model import Catalog
 from slotcast.functions.arrays import id_set
 from slotcast.operators.joins import lookup
-from slotcast.sources.storage import materialize
-
-# For each kind of thing: its id column, and its lists of principals with what an entry is called.
-_PRINCIPAL_LISTS = {
-    "folder": ("folder_id", {"creator_ids": "folder_creator", "viewer_ids": "folder_viewer"}),
-    "session": ("session_id", {"viewer_ids": "session_viewer"}),
-    "principal": ("principal_id", {"group_ids": "membership"}),
-}
 
 
 def find_broken_references(catalog: Catalog) -> DataFrame:
@@ -54,84 +45,3 @@ def _pointers(table: DataFrame, name: str, target: str, kind: str | None = None)
         F.explode(id_set(ids)).alias("id"),
         F.lit(kind).cast("string").alias("wanted_kind"),
     )
-
-
-def delete_with_dependents(
-    calls: DataFrame, folders: DataFrame, sessions: DataFrame, principals: DataFrame
-) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Apply all delete calls together; return what is removed, and the tables that remain.
-
-    A folder takes its subtree and their sessions with it. Notes go with their session or their
-    author, and grants and memberships with either of their ends. A user's sessions stay.
-    """
-    tables = {"folder": folders, "session": sessions, "principal": principals}
-    gone = materialize(_removed_things(calls, folders, sessions, principals))
-
-    def ids_of(kind: str, name: str) -> DataFrame:
-        return gone.where(F.col("kind") == kind).select(F.col("id").alias(name))
-
-    notes = calls_of(calls, "create_note").where("target_id IS NOT NULL")
-    notes = notes.selectExpr("'note' AS kind", "target_id AS id", "session_id", "caller_id")
-    lost_notes = lookup(notes, ids_of("session", "session_id"), "session_id", "semi").unionByName(
-        lookup(notes, ids_of("principal", "caller_id"), "caller_id", "semi")
-    )
-    removed, remaining = [gone, lost_notes.select("kind", "id").distinct()], {}
-    gone_principals = ids_of("principal", "entry").withColumn("entry_gone", F.lit(True))
-    for kind, (id_column, lists) in _PRINCIPAL_LISTS.items():
-        gone_owners = ids_of(kind, id_column).withColumn("owner_gone", F.lit(True))
-        table = tables[kind].join(gone_owners, id_column, "left")
-        entries = lookup(_list_entries(table, id_column, lists), gone_principals, "entry")
-        lost = entries.where("owner_gone OR entry_gone")
-        # A membership is listed by the member, but it belongs to the group.
-        ends = ("entry", id_column) if kind == "principal" else (id_column, "entry")
-        removed.append(lost.select("kind", *ends).toDF("kind", "id", "principal_id"))
-        kept = _without_entries(table.where("owner_gone IS NULL"), id_column, list(lists), lost)
-        remaining[kind] = kept.select(*tables[kind].columns)
-
-    names = {"folder": "folders", "session": "sessions", "principal": "access_principals"}
-    return (
-        reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), removed),
-        {names[kind]: table for kind, table in remaining.items()},
-    )
-
-
-def _removed_things(
-    calls: DataFrame, folders: DataFrame, sessions: DataFrame, principals: DataFrame
-) -> DataFrame:
-    """The ``kind`` and ``id`` of each folder, session and principal that goes."""
-
-    def named(op: str, column: str) -> DataFrame:
-        return calls_of(calls, op).select(F.explode("ids").alias(column)).distinct()
-
-    subtrees = nearest_marked_ancestors(folders, named("delete_folders", "folder_id"))
-    homes = sessions.select("session_id", "folder_id")
-    lost_sessions = lookup(homes, subtrees.select("folder_id"), "folder_id", "semi").unionByName(
-        homes.join(named("delete_sessions", "session_id"), "session_id", "semi")
-    )
-    lost_principals = principals.join(
-        named("delete_principals", "principal_id"), "principal_id", "semi"
-    )
-    return (
-        subtrees.selectExpr("'folder' AS kind", "folder_id AS id")
-        .union(lost_sessions.selectExpr("'session'", "session_id").distinct())
-        .union(lost_principals.selectExpr("'principal'", "principal_id"))
-    )
-
-
-def _list_entries(table: DataFrame, id_column: str, lists: dict[str, str]) -> DataFrame:
-    """One row for each distinct ``entry`` of each list, with its ``kind``."""
-    values = [id_set(column).alias(kind) for column, kind in lists.items()]
-    by_kind = table.unpivot([id_column, "owner_gone"], values, "kind", "entries")
-    return by_kind.withColumn("entry", F.explode("entries")).drop("entries")
-
-
-def _without_entries(
-    table: DataFrame, id_column: str, lists: list[str], lost: DataFrame
-) -> DataFrame:
-    """Strip the lost entries from each row's lists, leaving the rest as stored."""
-    by_owner = lost.groupBy(id_column).agg(F.collect_set("entry").alias("lost"))
-    stripped = {
-        name: F.filter(name, lambda entry: ~F.array_contains("lost", entry).eqNullSafe(True))
-        for name in lists
-    }
-    return table.join(by_owner, id_column, "left").withColumns(stripped)

@@ -9,6 +9,7 @@ from slotcast.catalog import (
     access,
     annotations,
     bookings,
+    deletion,
     folders,
     groups,
     integrity,
@@ -196,7 +197,7 @@ def cascade_delete(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     Returns what is removed and writes what remains.
     """
     names = ("service_calls", "folders", "sessions", "access_principals")
-    removed, remaining = integrity.delete_with_dependents(*read_tables(spark, data_dir, *names))
+    removed, remaining = deletion.delete_with_dependents(*read_tables(spark, data_dir, *names))
     save_snapshot(spark, data_dir, out_dir, **remaining)
     return removed
 

@@ -77,54 +77,54 @@ def subtree_totals(nodes: DataFrame, sums: Sequence[str], maxima: Sequence[str])
     and below that loop.
     """
     measures = [*sums, *maxima]
-
-    def totals(rows: DataFrame, key: str, *more: Column) -> DataFrame:
-        summed = [F.sum(name).alias(name) for name in sums]
-        return rows.groupBy(key).agg(*summed, *(F.max(n).alias(n) for n in maxima), *more)
-
-    def handed_up(senders: DataFrame) -> DataFrame:
-        return senders.select(F.col("parent").alias("node"), *measures)
+    totals = [*(F.sum(n).alias(n) for n in sums), *(F.max(n).alias(n) for n in maxima)]
 
     nodes = materialize(nodes)
-    # `lowest` is the smallest id passed on the way up; on a loop it becomes the loop's name.
     senders = nodes.where("parent IS NOT NULL").withColumn("lowest", F.col("node"))
-    parts, progress = [nodes.select("node", *measures)], None
+    amounts, progress = nodes.select("node", *measures), None
     while True:
-        parts.append(handed_up(senders))
-        gathered = totals(
-            senders.unionByName(parts[-1], allowMissingColumns=True),
-            "node",
-            F.max("parent").alias("parent"),
-            F.max("lowest").alias("lowest"),
-        ).where("parent IS NOT NULL")
-        above = senders.selectExpr("node AS parent", "parent AS next", "lowest AS next_lowest")
-        senders = materialize(
-            lookup(gathered, above, "parent", "inner").selectExpr(
-                "node",
-                "next AS parent",
-                "least(lowest, next_lowest) AS lowest",
-                "next_lowest < lowest AS is_lowered",
-                *measures,
-            )
-        )
+        handed_up = senders.selectExpr("parent AS node", *measures)
+        amounts = amounts.unionByName(handed_up)
+        senders = materialize(_reach_twice_as_far(senders, handed_up, totals))
         counts = senders.agg(F.count("*"), F.count_distinct("parent"), F.count_if("is_lowered"))
         n_senders, n_targets, n_lowered = counts.first()
         if n_senders == 0 or (progress == (n_senders, n_targets) and n_lowered == 0):
             break
         progress = (n_senders, n_targets)
 
-    in_trees = totals(reduce(DataFrame.unionByName, parts), "node").join(nodes, "node", "semi")
+    in_trees = amounts.groupBy("node").agg(*totals).join(nodes, "node", "semi")
     if n_senders == 0:
         return in_trees
     # Whatever still sends now points at a node on a loop, and every such node is pointed at.
     loops = senders.selectExpr("node AS parent", "lowest AS loop")
     members = lookup(senders.select("node", "parent"), loops, "parent", "inner")
     on_loops = members.selectExpr("parent AS node", "loop").distinct()
-    of_loops = totals(nodes.drop("parent").join(members, "node"), "loop")
+    of_loops = nodes.drop("parent").join(members, "node").groupBy("loop").agg(*totals)
     looped = lookup(on_loops, of_loops, "loop").drop("loop")
     return in_trees.join(on_loops, "node", "anti").unionByName(looped)
 
 
+def _reach_twice_as_far(
+    senders: DataFrame, handed_up: DataFrame, totals: Sequence[Column]
+) -> DataFrame:
+    """The senders that have an ancestor twice as far up, with what they have just received.
+
+    ``lowest`` is the smallest id passed on the way; on a loop it becomes the loop's name.
+    """
+    gathered = (
+        senders.unionByName(handed_up, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(*totals, F.max("parent").alias("via"), F.max("lowest").alias("lowest_below"))
+        .where("via IS NOT NULL")
+    )
+    above = senders.selectExpr("node AS via", "parent", "lowest AS lowest_above")
+    return lookup(gathered, above, "via", "inner").selectExpr(
+        "* EXCEPT (via, lowest_below, lowest_above)",
+        "least(lowest_below, lowest_above) AS lowest",
+        "lowest_above < lowest_below AS is_lowered",
+    )
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Group the nodes that ``links`` (columns ``one`` and ``other``) connect.
 
