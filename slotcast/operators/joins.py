@@ -3,14 +3,19 @@
 A side that passes Spark's size check is broadcast, and skew cannot arise. Beyond that size the keys
 are counted first and only the hot ones are salted. Adaptive execution alone would not do: it does
 not split a join whose other side is an aggregate, and it cannot see a key's fan-out.
+
+Counting never repeats a shuffle: an input that needs one is stored first, and read by its keys.
 """
 
 import logging
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotcast.sources.storage import materialize
+
 _log = logging.getLogger(__name__)
 
 # A key is hot if it brings more than this share of an average shuffle partition's work ...
@@ -18,11 +23,15 @@ _HOT_SHARE_OF_PARTITION = 0.25
 # ... and enough rows to be worth splitting.
 _MIN_HOT_ROWS = 1000
 
+# Steps of a plan that Spark's size estimate passes over, although they may multiply the rows.
+_GROWING_STEPS = {"Generate", "MapInArrow", "MapInPandas"}
+# Steps that cost little to run twice, since they are part of a scan.
+_SCAN_STEPS = {"Relation", "LocalRelation", "Project", "Filter", "Union", "Generate"}
+
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    """Whether Spark's size estimate is sound and within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return _looks_small(table) and not _plan_steps(table) & _GROWING_STEPS
 
 
 def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
@@ -30,7 +39,7 @@ def spread(rows: DataFrame, source: DataFrame | None = None) -> DataFrame:
 
     Size estimates mean little after a join, so the ``source`` of joined rows can stand in for them.
     """
-    if not fits_broadcast(rows if source is None else source):
+    if not _looks_small(rows if source is None else source):
         return rows
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
 
@@ -40,12 +49,14 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, where a key may be hot, to a ``table`` with few rows for each key.
 
-    ``how`` is ``"left"``, ``"inner"``, ``"semi"`` or ``"anti"``. If neither side is small, the
-    keys of ``rows`` are counted at once.
+    ``how`` is ``"left"``, ``"inner"``, ``"semi"`` or ``"anti"``. If neither side is small, ``rows``
+    is computed and its keys are counted at once.
     """
     key = [on] if isinstance(on, str) else list(on)
+    table = _measured(table)
     if fits_broadcast(table) or fits_broadcast(rows):
         return rows.join(table, key, how)
+    rows = _cheap_to_read(rows)
     load = _count_keys(rows, key, "_work").withColumn("_left_rows", F.col("_work"))
     tiles = _tiles_of_hot_keys(load.withColumn("_right_rows", F.lit(1)))
     if tiles is None:
@@ -57,10 +68,13 @@ def lookup(
 def fan_out(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Inner join in which a key may have many rows on both sides, all of which belong together."""
     key = [on] if isinstance(on, str) else list(on)
+    right = _measured(right)
     if fits_broadcast(right):
         return spread(left).join(F.broadcast(right), key)
+    left = _measured(left)
     if fits_broadcast(left):
         return F.broadcast(left).join(right, key)
+    left, right = _cheap_to_read(left), _cheap_to_read(right)
     load = _count_keys(left, key, "_left_rows").join(_count_keys(right, key, "_right_rows"), "_key")
     tiles = _tiles_of_hot_keys(load.withColumn("_work", F.expr("_left_rows * _right_rows")))
     if tiles is None:
@@ -73,6 +87,26 @@ def fan_out(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataF
     return left.join(right, [*key, "_tile"]).drop("_tile")
 
 
+def _looks_small(table: DataFrame) -> bool:
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def _plan_steps(table: DataFrame) -> set[str]:
+    plan = table._jdf.queryExecution().optimizedPlan().treeString()
+    return set(re.findall(r"^[ :+-]*(\w+)", plan, re.MULTILINE))
+
+
+def _measured(table: DataFrame) -> DataFrame:
+    """Store a table that may only look small, so that its real size decides on a broadcast."""
+    is_doubtful = _looks_small(table) and _plan_steps(table) & _GROWING_STEPS
+    return materialize(table) if is_doubtful else table
+
+
+def _cheap_to_read(rows: DataFrame) -> DataFrame:
+    return rows if _plan_steps(rows) <= _SCAN_STEPS else materialize(rows)
+
+
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
