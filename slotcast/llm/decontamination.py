@@ -52,12 +52,12 @@ class LeakSettings:
     bounds what is broadcast and keeps ``rank`` dimensions enough to tell its passages apart.
     """
 
-    rank: int = 128
-    min_cosine: float = 0.7
+    rank: int = 256
+    min_cosine: float = 0.5
     copy_share: float = 0.8
     paraphrase_share: float = 0.5
     min_words: int = 8
-    block_words: int = 30_000
+    block_words: int = 12_000
 
 
 def find_leaks(
@@ -164,9 +164,9 @@ class _Benchmark:
         item, start = self.passages.text[query], int(self.passages.first_word[query])
         terms, answer, settings = self._terms[item], self._answers[item], self.settings
         # The two passages may overlap by little, and rewording may lengthen an item by a half.
-        before, after = start + PASSAGE_WORDS // 2, len(terms) - start + len(answer)
-        around = text[max(0, near_word - before * 3 // 2) : near_word + PASSAGE_WORDS + after * 3 // 2]
-        around = around.tolist()
+        before = (start + PASSAGE_WORDS // 2) * 3 // 2
+        after = PASSAGE_WORDS + (len(terms) - start + len(answer)) * 3 // 2
+        around = text[max(0, near_word - before) : near_word + after].tolist()
 
         n_found = common_subsequence(terms, around)
         share, excerpt_words = n_found / len(terms), settings.copy_share * PASSAGE_WORDS

@@ -7,6 +7,7 @@ term. It is never built: every task multiplies its own rows, and only sums over
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from typing import Self
 
@@ -21,10 +22,10 @@ TERM_TYPE = np.dtype("<u2")
 BLOCK_WORDS = 16
 PASSAGE_WORDS = 2 * BLOCK_WORDS
 
-_SLICE_WORDS = 1 << 20
+_SLICE_WORDS = 1 << 19
 _OVERSAMPLING = 8
 _POWER_PASSES = 2
-_CACHED_ROWS = 256
+_CACHED_VALUES = 1 << 15
 _ROWS_PER_SUM = 64
 
 
@@ -66,13 +67,14 @@ class Passages:
     def times(self, by_term: np.ndarray) -> np.ndarray:
         """The matrix of term counts times a matrix with a row for each term."""
         sums = np.zeros((len(self.blocks), by_term.shape[1]), np.float32)
-        for first in range(0, len(sums), _CACHED_ROWS):
-            some = sums[first : first + _CACHED_ROWS]
-            for terms in self.blocks[first : first + _CACHED_ROWS].T:
-                some += by_term.take(terms, axis=0)
-        product = sums[self.first_block]
-        product += sums[self.first_block + 1]
-        return product
+        step = max(1, _CACHED_VALUES // by_term.shape[1])
+        for first in range(0, len(sums), step):
+            blocks = self.blocks[first : first + step + 1]
+            of_blocks = by_term.take(blocks[:, 0], axis=0)
+            for terms in blocks.T[1:]:
+                of_blocks += by_term.take(terms, axis=0)
+            np.add(of_blocks[:-1], of_blocks[1:], out=sums[first : first + len(blocks) - 1])
+        return sums.take(self.first_block, axis=0)
 
     def transposed_times(self, by_passage: np.ndarray, n_terms: int) -> np.ndarray:
         """The transposed matrix of term counts times a matrix with a row for each passage."""
@@ -105,23 +107,25 @@ def term_slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndar
 def fit_projection(corpus: DataFrame, queries: Passages, n_terms: int, rank: int) -> np.ndarray:
     """The matrix that takes term counts to the latent space: IDF times right singular vectors.
 
-    A holds all passages of the ``corpus`` (column ``terms``) and those of the ``queries``, which are
-    weighted to count as much as the whole corpus; otherwise their rare words would be projected
-    away. Random vectors are multiplied by A'A a few times, at one scan of the corpus each.
+    A holds all passages of the ``corpus`` (column ``terms``) and of the ``queries``, each scaled by
+    the weight of its words. The queries count as much as the whole corpus; otherwise their rare
+    words would be projected away. Random vectors are multiplied by A'A a few times, at one scan of
+    the corpus each.
     """
     in_corpus = _sum_over_passages(corpus, lambda some: some.count_terms(n_terms), (n_terms, 2))
     in_queries = queries.count_terms(n_terms)
     n_having = in_corpus[:, :1] + in_queries[:, :1]
     idf = (1 + np.log((1 + n_having[0]) / (1 + n_having))).astype(np.float32)
     idf[0] = 0
-    corpus_mass, query_mass = (max(1, n[:, 1] @ idf[:, 0] ** 2) for n in (in_corpus, in_queries))
 
     def gram_times(passages: Passages, vectors: np.ndarray) -> np.ndarray:
-        return idf * passages.transposed_times(passages.times(idf * vectors), n_terms)
+        product = passages.times(idf * vectors)
+        product /= np.maximum(passages.times(idf**2), 1)
+        return idf * passages.transposed_times(product, n_terms)
 
     def multiply(vectors: np.ndarray) -> np.ndarray:
-        of_corpus = _sum_over_passages(corpus, lambda some: gram_times(some, vectors), vectors.shape)
-        return of_corpus / corpus_mass + gram_times(queries, vectors) / query_mass
+        of_corpus = _sum_over_passages(corpus, partial(gram_times, vectors=vectors), vectors.shape)
+        return of_corpus / max(1, in_corpus[0, 0]) + gram_times(queries, vectors) / in_queries[0, 0]
 
     basis = np.random.default_rng(0).standard_normal((n_terms, rank + _OVERSAMPLING), np.float32)
     for _ in range(_POWER_PASSES):
