@@ -6,7 +6,7 @@ trained on the words that set its side apart. Words reach the compressor as code
 so that a match is always a whole word and a short word counts as much as a long one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,8 +29,9 @@ _MARGINS = range(1, 9)
 # A word sets a side apart if it is this many times likelier in a document of that side ...
 _MIN_LIKELIHOOD_RATIO = 10
 # ... and covers this many documents, where each earlier word leaves a share of a document's weight.
-_MIN_SUPPORT = 1.5
+_MIN_SUPPORT = 2
 _STILL_UNCOVERED = 0.75
+_SKETCH_HASHES = 16
 # A weak pull towards zero, which keeps the weights finite when the sides separate perfectly.
 _RIDGE = 0.1
 
@@ -128,21 +129,19 @@ def _sample(documents: DataFrame, known: DataFrame, settings: ToxicitySettings)
     texts = texts.where(F.octet_length("text") <= settings.sample_bytes)
     so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy(F.md5("text")))
     within = texts.select("toxic", "text").distinct().withColumn("so_far", so_far)
-    return within.where(F.col("so_far") <= settings.sample_bytes)
+    return within.where(F.col("so_far") <= settings.sample_bytes).drop("so_far")
 
 
 def _train_dictionaries(sample: DataFrame, settings: ToxicitySettings) -> Dictionaries:
-    def distinct_codes(texts: pa.Array) -> pa.Array:
+    def to_codes(texts: pa.Array) -> pa.Array:
         codes, offsets = _word_codes(texts)
-        each = [np.unique(words) for words in np.split(codes, offsets[1:-1])]
-        ends = offsets_of(np.array([words.nbytes for words in each]))
-        return from_bytes(np.concatenate(each), ends, pa.binary())
-
-    coded = sample.select("toxic", "so_far", map_texts(distinct_codes, "binary").alias("codes"))
-    sides: tuple[list, list] = ([], [])
-    for toxic, _, codes in sorted(coded.collect()):
-        sides[toxic].append(np.frombuffer(codes, np.uint64))
-    ordinary, toxic = sides
+        return from_bytes(codes, offsets * _CODE_BYTES, pa.binary())
+
+    def side(toxic: int) -> list[np.ndarray]:
+        coded = sample.where(F.col("toxic") == toxic).select(map_texts(to_codes, "binary"))
+        return _vocabularies(np.frombuffer(codes, np.uint64) for (codes,) in sorted(coded.collect()))
+
+    ordinary, toxic = side(0), side(1)
     return Dictionaries(
         _train(toxic, ordinary, settings.dictionary_bytes),
         _train(ordinary, toxic, settings.dictionary_bytes),
@@ -150,11 +149,25 @@ def _train_dictionaries(sample: DataFrame, settings: ToxicitySettings) -> Dictio
     )
 
 
+def _vocabularies(texts: Iterable[np.ndarray]) -> list[np.ndarray]:
+    """The distinct words of each text, except of near copies, which are no new evidence.
+
+    A text is a near copy if most of the smallest hashes of its word triples were seen before.
+    """
+    seen, vocabularies = set(), []
+    for codes in texts:
+        triples = codes[:-2] + 3 * codes[1:-1] + 5 * codes[2:]
+        sketch = np.unique(triples)[:_SKETCH_HASHES].tolist()
+        if 2 * len(seen.intersection(sketch)) <= len(sketch):
+            vocabularies.append(np.unique(codes))
+        seen.update(sketch)
+    return vocabularies
+
+
 def _train(own: list[np.ndarray], others: list[np.ndarray], size: int) -> bytes:
     """The content of a dictionary for the documents ``own``, of at most ``size`` bytes.
 
-    Words that are rare in ``others`` are taken greedily by how many documents they cover. A family
-    of near copies is covered after a few words, and so cannot fill the dictionary.
+    Words that are rare in ``others`` are taken greedily by how many documents they cover.
     """
     if not own or not others:
         return b""
@@ -220,6 +233,8 @@ def _packed_sizes(windows: np.ndarray, dictionary: bytes) -> np.ndarray:
     parameters = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_GREEDY, min_match=6, search_log=4
     )
-    trained = zstandard.ZstdCompressionDict(dictionary, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    # The last bytes of a dictionary are never matched.
+    content = dictionary + b"\xff" * 2 * _CODE_BYTES
+    trained = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     compress = zstandard.ZstdCompressor(dict_data=trained, compression_params=parameters).compress
     return np.fromiter(map(len, map(compress, windows)), np.int64, len(windows))
