@@ -43,11 +43,11 @@ def scan_licenses(
     """
     index, gram_sizes = _template_index(documents.sparkSession, templates)
     grams = _rolling_grams(documents, gram_sizes).join(F.broadcast(index), "hash", "left")
-    is_vote = F.expr("gram = concat_ws(' ', slice(words, 1, size))")
-    hits = grams.withColumn("is_vote", is_vote).where("is_first OR gram IS NOT NULL")
-    hits = materialize(hits.drop("hash", "words", "gram"))
+    hits = materialize(grams.where("is_first OR entries IS NOT NULL").drop("hash"))
+    # Equal hashes only propose a vote; it takes equal words to cast it.
+    votes = hits.select("*", F.inline("entries")).where("gram = slice(words, 1, size)")
 
-    spans = _verified_spans(_merge_diagonals(hits.where("is_vote"), max_drift), min_score)
+    spans = _verified_spans(_merge_diagonals(votes, max_drift), min_score)
     found = spans.groupBy("row").agg(F.sort_array(F.collect_list("span")).alias("spans"))
     rows = lookup(hits.where("is_first").select("row", "n_words"), found, "row")
     return rows.select("row.doc_id", "n_words", F.coalesce("spans", F.array()).alias("spans"))
@@ -60,7 +60,7 @@ def _words(text: str) -> list[str]:
 def _template_index(
     spark: SparkSession, templates: Sequence[Template]
 ) -> tuple[DataFrame, list[int]]:
-    """A row for each k-gram of each template, and the values of k; short phrases have a low one."""
+    """The templates' k-grams as ``entries`` by ``hash``, and each k; short phrases have a low one."""
     rows, sizes = [], {_GRAM_WORDS}
     for number, template in enumerate(templates):
         words, anchor = _words(template.text), _words(template.anchor or template.text)
@@ -79,8 +79,8 @@ def _template_index(
         """gram array<string>, template_place int, template struct<
             number: int, label: string, length: int, anchor_start: int, anchor_end: int>""",
     )
-    hashed = index.withColumns({"hash": F.xxhash64("gram"), "gram": F.array_join("gram", " ")})
-    return hashed, sorted(sizes)
+    entries = F.collect_list(F.struct("*")).alias("entries")
+    return index.groupBy(F.xxhash64("gram").alias("hash")).agg(entries), sorted(sizes)
 
 
 def _rolling_grams(documents: DataFrame, sizes: Sequence[int]) -> DataFrame:
@@ -110,7 +110,6 @@ def _rolling_grams(documents: DataFrame, sizes: Sequence[int]) -> DataFrame:
 
 def _merge_diagonals(votes: DataFrame, max_drift: int) -> DataFrame:
     """The ``votes`` of each run of neighbouring diagonals, in the order of the document."""
-    votes = votes.where(f"size = least(template.length, {_GRAM_WORDS})")
     match = ["row", "template", "size"]
     diagonals = (
         votes.repartition(*match)
