@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.catalog.model import calls_of, occupancy, session_end
+from slotcast.catalog.model import calls_of, occupancy, occupancy_during, session_end
 from slotcast.functions.arrays import id_set, or_empty, sorted_set
 from slotcast.functions.naming import EMPTY_GUID, stable_id
 from slotcast.functions.times import seconds_between, to_local, to_utc
@@ -79,7 +79,8 @@ def admit_requests(requests: DataFrame, sessions: DataFrame, order: list[str]) -
     if "n_own" not in requests.columns:
         requests = requests.withColumn("n_own", F.lit(0))
     claims = _claims(requests, "turn", "n_own")
-    counts = count_overlaps(claims, occupancy(sessions), ["recorder_id"]).where("n_overlaps > 0")
+    busy = occupancy_during(requests, sessions)
+    counts = count_overlaps(claims, busy, ["recorder_id"]).where("n_overlaps > 0")
     counted = lookup(claims, counts, ["recorder_id", *UTC_SPAN], "inner")
     free = requests.join(counted.where("n_overlaps > n_own").select("turn"), "turn", "anti")
     winners = admit_in_turn(free.selectExpr("turn", "recorder_ids AS resources", *UTC_SPAN))
@@ -234,10 +235,11 @@ def move_sessions(calls: DataFrame, sessions: DataFrame) -> tuple[DataFrame, Dat
     return results, retime_sessions(sessions, results.where("status = 'moved'"))
 
 
-def retime_sessions(sessions: DataFrame, moves: DataFrame) -> DataFrame:
-    """The sessions with the ``start_utc`` and ``duration_s`` of ``moves``, one to a session."""
-    times = moves.select("session_id", F.struct("start_utc", "duration_s").alias("moved"))
-    retimed = {name: F.coalesce(f"moved.{name}", name) for name in ("start_utc", "duration_s")}
+def retime_sessions(sessions: DataFrame, moves: DataFrame, *also: str) -> DataFrame:
+    """The sessions with the times of ``moves``, one to a session, and ``also`` other columns."""
+    changed = ["start_utc", "duration_s", *also]
+    times = moves.select("session_id", F.struct(*changed).alias("moved"))
+    retimed = {name: F.coalesce(f"moved.{name}", name) for name in changed}
     return sessions.join(times, "session_id", "left").withColumns(retimed).drop("moved")
 
 

@@ -122,6 +122,14 @@ def occupancy(sessions: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def occupancy_during(requests: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The :func:`occupancy` from the first start of some requests to their last end."""
+    return occupancy(sessions).where(
+        (F.col("end_utc") > requests.agg(F.min("start_utc")).scalar())
+        & (F.col("start_utc") < requests.agg(F.max("end_utc")).scalar())
+    )
+
+
 def _grants(resources: DataFrame, kind: str, ids: str, role: str) -> DataFrame:
     return resources.select(
         F.lit(kind).alias("resource_type"),

@@ -21,7 +21,8 @@ from slotcast.sources.storage import materialize
 _log = logging.getLogger(__name__)
 
 _QUEUE = ["resource", "week"]
-_REQUEST = ["turn", "resources", "start_utc", "end_utc", "n_queues"]
+_CLAIM = ["resources", "start_utc", "end_utc", "held_from", "held_until"]
+_REQUEST = ["turn", *_CLAIM, "n_queues"]
 
 
 def admit_in_start_order(requests: DataFrame, resource: str, tie_break: Sequence[str]) -> DataFrame:
@@ -95,18 +96,19 @@ def admit_in_turn(requests: DataFrame, queue_length: int = MAX_PUSHED_LIMIT) ->
     """Admit requests in any given order, each on all of its resources or on none.
 
     ``requests`` has a unique, orderable ``turn`` and a non-empty sorted set of ``resources``.
-    Returns the ``turn`` of those admitted.
+    Returns the ``turn`` of those admitted. Where bookings are given up again, ``held_from`` and
+    ``held_until`` say during which half-open stretch of some other clock each one stands; requests
+    clash only if those overlap too.
 
     Each pass lets every week of every resource examine the head of its own queue, admits the
     requests that no earlier one can still displace, and drops all that these overlap. What is left
     waits for the next pass, so ``queue_length`` bounds a task's memory and never the result. When
     few are left, or they hang on each other in a chain, the earliest are settled together instead.
     """
+    if "held_from" not in requests.columns:
+        requests = requests.withColumns({"held_from": F.lit(0), "held_until": F.lit(1)})
     # Of identical requests only the first can win.
-    distinct = requests.groupBy("resources", "start_utc", "end_utc").agg(
-        F.min("turn").alias("turn")
-    )
-    waiting = materialize(distinct)
+    waiting = materialize(requests.groupBy(*_CLAIM).agg(F.min("turn").alias("turn")))
     admitted = [waiting.limit(0)]
     n_waiting, is_stalled = waiting.count(), False
     while n_waiting > queue_length:
@@ -183,7 +185,7 @@ def _unopposed(queue: Column) -> Column:
 
 def _clear_of(waiting: DataFrame, admitted: DataFrame) -> DataFrame:
     """The waiting requests that overlap none just admitted, which excludes those themselves."""
-    span = F.struct("start_utc", "end_utc")
+    span = F.struct("start_utc", "end_utc", "held_from", "held_until")
     taken = _in_queues(admitted).groupBy(*_QUEUE).agg(F.collect_list(span).alias("taken"))
     beaten = lookup(_in_queues(waiting), taken, _QUEUE, "inner").where(
         F.exists("taken", lambda booking: _overlap(booking, span))
@@ -192,7 +194,10 @@ def _clear_of(waiting: DataFrame, admitted: DataFrame) -> DataFrame:
 
 
 def _overlap(one: Column, other: Column) -> Column:
-    return (one["start_utc"] < other["end_utc"]) & (other["start_utc"] < one["end_utc"])
+    def meet(start: str, end: str) -> Column:
+        return (one[start] < other[end]) & (other[start] < one[end])
+
+    return meet("start_utc", "end_utc") & meet("held_from", "held_until")
 
 
 def _emptied(items: Column) -> Column:

@@ -11,12 +11,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.functions.times import midnight, seconds_between
-from slotcast.operators.joins import fan_out
+from slotcast.operators.joins import fan_out, lookup
+from slotcast.sources.storage import materialize, materialize_all
 
 Span = tuple[str, str]
 UTC_SPAN: Span = ("start_utc", "end_utc")
 WALL_CLOCK_SPAN: Span = ("start_time", "finish_time")
 
+CROWDED_FROM = 256
+_PERIOD_S = 300
+
 
 def by_day(intervals: DataFrame, span: Span = UTC_SPAN) -> DataFrame:
     """Repeat each interval for every ``day`` that it touches."""
@@ -45,7 +49,7 @@ def depth_timeline(intervals: DataFrame, key: Sequence[str], span: Span = UTC_SP
     counts those that start at it, and ``n_entered`` also those carried over from the day before.
     Equal instants are summed before the shuffle.
     """
-    edges = _edges(intervals, span)
+    edges = day_edges(intervals, span)
     instants = edges.groupBy(*key, "day", "instant").agg(
         F.count_if("enters").alias("n_entered"),
         F.count_if(F.col("enters") & F.col("is_first_day")).alias("n_started"),
@@ -91,19 +95,63 @@ def count_mutual_overlaps(
 
 
 def overlap_join(
-    left: DataFrame, right: DataFrame, key: Sequence[str], left_span: Span, right_span: Span
+    left: DataFrame,
+    right: DataFrame,
+    key: Sequence[str],
+    left_span: Span,
+    right_span: Span,
+    crowded_from: int = CROWDED_FROM,
 ) -> DataFrame:
     """The overlapping pairs of intervals with equal keys, for results that must name them.
 
-    A pair that shares several days is kept on the day on which its overlap begins.
+    A pair that shares several days is kept on the day on which its overlap begins. An ordinary day
+    compares all of its intervals. One with ``crowded_from`` on either side compares only distinct
+    spans that meet within a few minutes, so that the work follows the number of pairs found.
     """
-    candidates = fan_out(by_day(left, left_span), by_day(right, right_span), [*key, "day"])
-    begins = F.greatest(left_span[0], right_span[0])
-    ends = F.least(left_span[1], right_span[1])
-    return candidates.where((begins < ends) & (begins.cast("date") == F.col("day"))).drop("day")
+    cell = [*key, "day"]
+    columns = [*key, *(name for name in left.columns + right.columns if name not in key)]
+    left, right = by_day(left, left_span), by_day(right, right_span)
+    sides = left.select(*cell, F.lit(0).alias("side")).union(right.select(*cell, F.lit(1)))
+    sizes = sides.groupBy(*cell, "side").count()
+    crowded = materialize(sizes.where(F.col("count") >= crowded_from).select(*cell).distinct())
+    if crowded.isEmpty():
+        pairs = left.hint("merge").join(right, cell)
+    else:
+        quiet = [lookup(side, crowded, cell, "anti") for side in (left, right)]
+        left, right = materialize_all(
+            *(lookup(side, crowded, cell, "semi") for side in (left, right))
+        )
+        spans = materialize(_overlapping_spans(left, right, cell, left_span, right_span))
+        named = fan_out(fan_out(left, spans, [*cell, *left_span]), right, [*cell, *right_span])
+        pairs = quiet[0].hint("merge").join(quiet[1], cell).unionByName(named)
+    return pairs.where(_overlap_begins_today(left_span, right_span)).select(*columns)
 
 
-def _edges(intervals: DataFrame, span: Span) -> DataFrame:
+def _overlapping_spans(
+    left: DataFrame, right: DataFrame, cell: list[str], left_span: Span, right_span: Span
+) -> DataFrame:
+    """Of two spans that overlap, the later one starts in a period that the other reaches."""
+    starts, reaches = [], []
+    for side, span in ((left, left_span), (right, right_span)):
+        spans = side.select(*cell, *span).distinct()
+        seconds = (seconds_between(midnight("day"), edge).cast("double") for edge in span)
+        first, last = (F.floor(elapsed / _PERIOD_S) for elapsed in seconds)
+        periods = F.sequence(F.greatest(first, F.lit(0)), F.least(last, F.lit(86_399 // _PERIOD_S)))
+        starts.append(spans.withColumn("period", first))
+        reaches.append(spans.withColumn("period", F.explode(periods)))
+    is_left_later = F.col(left_span[0]) >= F.col(right_span[0])
+    left_later = fan_out(starts[0], reaches[1], [*cell, "period"]).where(is_left_later)
+    right_later = fan_out(reaches[0], starts[1], [*cell, "period"]).where(~is_left_later)
+    pairs = left_later.unionByName(right_later).drop("period")
+    return pairs.where(_overlap_begins_today(left_span, right_span))
+
+
+def _overlap_begins_today(one: Span, other: Span) -> Column:
+    begins, ends = F.greatest(one[0], other[0]), F.least(one[1], other[1])
+    return (begins < ends) & (begins.cast("date") == F.col("day"))
+
+
+def day_edges(intervals: DataFrame, span: Span) -> DataFrame:
     """Two rows for each day of an interval: the ``instant`` at which it ``enters`` and leaves."""
     return cut_at_midnight(intervals, span).selectExpr(
         "*",
@@ -121,7 +169,7 @@ def _sweep(weighted: DataFrame, key: Sequence[str], span: Span) -> DataFrame:
     def total(condition: str) -> Column:
         return F.sum(F.expr(f"IF({condition}, weight, 0)")).over(so_far)
 
-    totals = _edges(weighted, span).withColumns(
+    totals = day_edges(weighted, span).withColumns(
         {
             "n_entered": total("enters"),
             "n_started": total("enters AND is_first_day"),

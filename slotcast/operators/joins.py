@@ -30,7 +30,7 @@ _SCAN_STEPS = {"Relation", "LocalRelation", "Project", "Filter", "Union", "Gener
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is sound and within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether Spark's size estimate can be trusted and is within its broadcast threshold."""
     return _looks_small(table) and not _plan_steps(table) & _GROWING_STEPS
 
 
@@ -53,16 +53,20 @@ def lookup(
     is computed and its keys are counted at once.
     """
     key = [on] if isinstance(on, str) else list(on)
-    table = _measured(table)
-    if fits_broadcast(table) or fits_broadcast(rows):
-        return rows.join(table, key, how)
-    rows = _cheap_to_read(rows)
-    load = _count_keys(rows, key, "_work").withColumn("_left_rows", F.col("_work"))
-    tiles = _tiles_of_hot_keys(load.withColumn("_right_rows", F.lit(1)))
-    if tiles is None:
-        return rows.join(table, key, how)
-    rows, table = _cut_into_tiles(rows, table, key, tiles)
-    return rows.join(table, [*key, "_tile"], how).drop("_tile")
+    rows, table, key = _salted(rows, table, key)
+    return rows.join(table, key, how).drop("_tile")
+
+
+def where_exists(
+    rows: DataFrame, others: DataFrame, on: Sequence[str], condition: Column
+) -> DataFrame:
+    """The ``rows`` for which some row of ``others`` with the same key meets a condition.
+
+    The condition calls the two ``own`` and ``other``. The search stops at the first that it finds.
+    """
+    rows, others, key = _salted(rows, others, list(on))
+    same_key = F.expr(" AND ".join(f"own.{name} = other.{name}" for name in key))
+    return rows.alias("own").join(others.alias("other"), same_key & condition, "semi").drop("_tile")
 
 
 def fan_out(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -87,6 +91,25 @@ def fan_out(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataF
     return left.join(right, [*key, "_tile"]).drop("_tile")
 
 
+def _salted(
+    rows: DataFrame, table: DataFrame, key: list[str]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and the key to join them on, such that the hot keys of ``rows`` are dealt out."""
+    if fits_broadcast(rows):
+        return rows, table.hint("merge") if _only_looks_small(table) else table, key
+    table = _measured(table)
+    if fits_broadcast(table):
+        return rows, table, key
+    rows = _cheap_to_read(_measured(rows))
+    if fits_broadcast(rows):
+        return rows, table, key
+    load = _count_keys(rows, key, "_work").withColumn("_left_rows", F.col("_work"))
+    tiles = _tiles_of_hot_keys(load.withColumn("_right_rows", F.lit(1)))
+    if tiles is None:
+        return rows, table, key
+    return *_cut_into_tiles(rows, table, key, tiles), [*key, "_tile"]
+
+
 def _looks_small(table: DataFrame) -> bool:
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
@@ -97,10 +120,13 @@ def _plan_steps(table: DataFrame) -> set[str]:
     return set(re.findall(r"^[ :+-]*(\w+)", plan, re.MULTILINE))
 
 
+def _only_looks_small(table: DataFrame) -> bool:
+    return _looks_small(table) and not fits_broadcast(table)
+
+
 def _measured(table: DataFrame) -> DataFrame:
     """Store a table that may only look small, so that its real size decides on a broadcast."""
-    is_doubtful = _looks_small(table) and _plan_steps(table) & _GROWING_STEPS
-    return materialize(table) if is_doubtful else table
+    return materialize(table) if _only_looks_small(table) else table
 
 
 def _cheap_to_read(rows: DataFrame) -> DataFrame:
