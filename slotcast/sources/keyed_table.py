@@ -6,13 +6,13 @@ from dataclasses import asdict, dataclass, field
 from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slotcast.operators.joins import lookup
 from slotcast.sources.files import Folder
-from slotcast.sources.storage import write_files
+from slotcast.sources.storage import materialize, write_files
 from slotcast.sources.tables import empty_table
 
 
@@ -30,6 +30,10 @@ class KeyedTable:
     ``commits/``. A key's rows are those of the newest part that mentions it. A write that stops
     half way is never seen, and once there are ``max_parts`` parts the next merge folds them into
     one. Nothing is ever removed; see :meth:`unused_parts`. One writer at a time is assumed.
+
+    With ``bucket_by``, columns that the key determines, each part is cut by their hash into as many
+    folders as it takes to keep them within ``bucket_rows``. :meth:`read_matching` then reads at
+    most one folder of each part for each value, however large the table has grown.
     """
 
     def __init__(
@@ -40,6 +44,8 @@ class KeyedTable:
         key: Sequence[str],
         partition_by: Sequence[str] = (),
         max_parts: int = 16,
+        bucket_by: Sequence[str] = (),
+        bucket_rows: int = 250_000,
     ) -> None:
         self._spark = spark
         self._path = path
@@ -47,16 +53,30 @@ class KeyedTable:
         self._key = key
         self._partition_by = partition_by
         self._max_parts = max_parts
+        self._bucket_by = bucket_by
+        self._bucket_rows = bucket_rows
         self._commits = Folder(spark, f"{path}/commits")
 
     def read(self) -> DataFrame:
         """The rows now in the table."""
         return self._live_rows(self._head().parts)
 
+    def read_matching(self, wanted: DataFrame) -> DataFrame:
+        """The rows that agree with one of the distinct ``wanted`` in the columns ``bucket_by``."""
+        parts = self._head().parts
+        finest = self._bucket(max(map(_count_buckets, parts), default=1))
+        buckets = [bucket for (bucket,) in wanted.select(finest).distinct().collect()]
+        return lookup(self._live_rows(parts, buckets), wanted, self._bucket_by, "semi")
+
     def notes(self) -> dict[str, str]:
         """What the last writer recorded together with its rows."""
         return self._head().notes
 
+    def annotate(self, notes: Mapping[str, str]) -> None:
+        """Record more notes and leave the rows as they are."""
+        head = self._head()
+        self._commit(_Commit(head.version + 1, head.parts, {**head.notes, **notes}))
+
     def unused_parts(self) -> list[str]:
         """The folders that a retention job may remove, once no reader or writer is at work."""
         unused = set(Folder(self._spark, f"{self._path}/parts").names()) - set(self._head().parts)
@@ -110,27 +130,42 @@ class KeyedTable:
         if cleared is not None:
             tombstones = cleared.select(*self._key, F.lit(False).alias("_live"))
             marked = marked.unionByName(tombstones, allowMissingColumns=True)
+        part = uuid4().hex
+        if self._bucket_by:
+            marked = materialize(marked)
+            n_buckets = 1 << (marked.count() // self._bucket_rows).bit_length()
+            marked = marked.withColumn("_bucket", self._bucket(n_buckets))
+            part, partition_by = f"{part}-{n_buckets}", ["_bucket", *partition_by]
         if partition_by:
             # Gives each partition value few files, yet splits a value that is too large for one.
             marked = marked.hint("rebalance", *partition_by)
-        part = uuid4().hex
         write_files(marked, f"{self._path}/parts/{part}", partition_by)
         return part
 
-    def _read_part(self, part: str, age: int) -> DataFrame:
-        reader = self._spark.read.schema(f"{self._schema}, _live boolean")
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.hash(*self._bucket_by), F.lit(n_buckets))
+
+    def _read_part(self, part: str, age: int, buckets: Sequence[int] | None) -> DataFrame:
+        reader = self._spark.read.schema(f"{self._schema}, _live boolean, _bucket int")
+        rows = reader.parquet(f"{self._path}/parts/{part}")
+        if buckets is not None:
+            n_buckets = _count_buckets(part)
+            rows = rows.where(F.col("_bucket").isin({bucket % n_buckets for bucket in buckets}))
         # As a struct, the key equals another even where both hold nulls.
-        extra = {"_key": F.struct(*self._key), "_part": F.lit(age)}
-        return reader.parquet(f"{self._path}/parts/{part}").withColumns(extra)
+        return rows.withColumns({"_key": F.struct(*self._key), "_part": F.lit(age)})
 
-    def _live_rows(self, parts: Sequence[str]) -> DataFrame:
+    def _live_rows(self, parts: Sequence[str], buckets: Sequence[int] | None = None) -> DataFrame:
         nothing = empty_table(self._spark, self._schema)
         if not parts:
             return nothing
-        stored = [self._read_part(part, age) for age, part in enumerate(parts)]
+        stored = [self._read_part(part, age, buckets) for age, part in enumerate(parts)]
         rows = reduce(DataFrame.unionByName, stored).where("_live")
         if len(stored) > 1:
             changes = reduce(DataFrame.unionByName, stored[1:])
             newest = changes.groupBy("_key").agg(F.max("_part").alias("_newest"))
             rows = lookup(rows, newest, "_key").where("_newest IS NULL OR _part = _newest")
         return rows.select(*nothing.columns)
+
+
+def _count_buckets(part: str) -> int:
+    return int(part.rpartition("-")[2])

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from slotcast.operators.joins import lookup
 from slotcast.sources.keyed_table import KeyedTable
 from slotcast.sources.storage import materialize, scratch_scope
 
@@ -75,6 +74,7 @@ class HistoryJob(StreamJob):
 
     This suits results in which a late row can split or join earlier ones. The facts lie in a table
     and not in one state value for each subject, so no subject's history has to fit in a task.
+    A batch reads only the buckets of that table which hold its subjects.
     """
 
     subject: Sequence[str]
@@ -84,7 +84,9 @@ class HistoryJob(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path)
-        self._facts = KeyedTable(spark, f"{path}/facts", self.fact_schema, self.fact_key)
+        self._facts = KeyedTable(
+            spark, f"{path}/facts", self.fact_schema, self.fact_key, bucket_by=self.subject
+        )
         self._table = KeyedTable(spark, f"{path}/table", self.schema, self.subject)
 
     @abstractmethod
@@ -93,8 +95,8 @@ class HistoryJob(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._facts.merge(batch, version=batch_id)
-        touched = arrived.select(*self.subject).distinct()
-        history = materialize(lookup(self._facts.read(), touched, self.subject, "semi"))
+        touched = materialize(arrived.select(*self.subject).distinct())
+        history = materialize(self._facts.read_matching(touched))
         self._table.merge(self.derive(history), cleared=touched, version=batch_id)
 
     def result(self) -> DataFrame:

@@ -4,6 +4,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -52,6 +53,24 @@ def test_merges_insert_replace_delete_and_compact(spark, tmp_path):
     assert len(stored.unused_parts()) == 3
 
 
+def test_a_few_keys_are_read_from_their_buckets_alone(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], bucket_by=["key"], bucket_rows=10)
+    stored.merge(table(spark, SCHEMA, [(f"k{n}", n) for n in range(100)]))
+    stored.merge(table(spark, SCHEMA, [(f"k{n}", -n) for n in range(30)]))
+    wanted = [("k7",), ("k70",)]
+    files = list(tmp_path.rglob("*.parquet"))
+    unrelated = [f for f in files if not {"k7", "k70"} & set(pq.read_table(f)["key"].to_pylist())]
+    # Corrupted on purpose: reading one of the larger part's other buckets would fail.
+    spoiled = [file for file in unrelated if file.parents[1].name.endswith("-16")]
+    for file in spoiled:
+        file.write_bytes(b"not Parquet")
+
+    assert len(spoiled) >= 12
+    assert tuples(
+        stored.read_matching(table(spark, "key string", wanted))
+    ) == [("k7", -7), ("k70", 70)]
+
+
 def test_repeated_and_failed_writes_change_nothing(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     stored.merge(table(spark, SCHEMA, [("a", 1)]), version=4, notes={"mark": "first"})
