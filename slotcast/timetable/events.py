@@ -16,7 +16,7 @@ from slotcast.settings import TIME_ZONE
 from slotcast.sources.feed import with_utc_times
 from slotcast.sources.schemas import BY_EVENT, BY_SLOT, EVENT_KEY, ROOM_EVENT_TYPES
 from slotcast.timetable.changes import count_change_types
-from slotcast.timetable.lists import slot_lecturers, slot_modules
+from slotcast.timetable.lists import slot_lists
 from slotcast.timetable.model import (
     PATTERN,
     Timetable,
@@ -52,8 +52,7 @@ def room_events(timetable: Timetable, changes: DataFrame) -> DataFrame:
     and at least once. :func:`teaching_events` gives each event once.
     """
     of_slot = (
-        slot_modules(timetable.entries)
-        .join(slot_lecturers(timetable.entries), BY_SLOT)
+        slot_lists(timetable.entries)
         .join(count_change_types(changes), BY_SLOT, "left")
         .withColumnRenamed("set_id", "set_key")
     )
@@ -77,12 +76,11 @@ def teaching_events(
 ) -> DataFrame:
     """Each event once, by set, slot and local start, with its times also in UTC.
 
-    ``with_lists`` adds ``module_ids`` and ``lecturer_ids``, at the cost of two shuffles.
+    ``with_lists`` adds ``module_ids`` and ``lecturer_ids``, at the cost of a second scan.
     """
     slots = _candidates(timetable)
     if with_lists:
-        lists = slot_modules(timetable.entries).join(slot_lecturers(timetable.entries), BY_SLOT)
-        slots = slots.join(lists, BY_SLOT)
+        slots = slots.join(slot_lists(timetable.entries), BY_SLOT)
 
     # An entry keeps the dates that no preferred entry with the same start has.
     preferred = (

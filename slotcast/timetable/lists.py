@@ -20,26 +20,33 @@ from slotcast.operators.ordering import first_per_group, top_per_group
 from slotcast.sources.schemas import BY_SLOT, SLOT_KEY
 from slotcast.timetable.model import of_slots
 
+# Each list, with the column that it gathers and what stands for it when it is missing.
+_LISTS = {"module_ids": ("module_id", NO_MODULE), "lecturer_ids": ("lecturer_id", NO_LECTURER)}
+
 # Even an empty value adds a separator, so no value after this many can reach the cut text.
 _MAX_VISIBLE_VALUES = MAX_LIST_LENGTH // len(LIST_SEPARATOR) + 1
 
 
-def slot_modules(entries: DataFrame) -> DataFrame:
-    """``module_ids`` for each slot that has entries."""
-    return _slot_lists(entries, "module_id", "module_ids", NO_MODULE)
-
-
-def slot_lecturers(entries: DataFrame) -> DataFrame:
-    """``lecturer_ids`` for each slot that has entries."""
-    return _slot_lists(entries, "lecturer_id", "lecturer_ids", NO_LECTURER)
+def slot_lists(entries: DataFrame) -> DataFrame:
+    """``module_ids`` and ``lecturer_ids`` for each slot that has entries, from one scan."""
+    kinds = ", ".join(f"'{name}', {column}" for name, (column, _) in _LISTS.items())
+    values = _values(entries, f"stack({len(_LISTS)}, {kinds}) AS (kind, value)")
+    texts = (
+        placeholder(F.max(F.when(F.col("kind") == name, F.col("text"))), missing).alias(name)
+        for name, (_, missing) in _LISTS.items()
+    )
+    # The lists grow with the timetable and are already sorted by slot: never worth broadcasting.
+    return _list_texts(values, [*BY_SLOT, "kind"]).groupBy(*BY_SLOT).agg(*texts).hint("merge")
 
 
 def listed_lecturers(entries: DataFrame) -> DataFrame:
     """The values of each slot's lecturer list before it is cut, one ``lecturer_ids`` to a row."""
-    values = _values(entries, "lecturer_id")
-    single = first_per_group(values, BY_SLOT, _list_order()).where("NOT is_multi")
-    listed = values.where("is_multi").unionByName(single).where("value IS NOT NULL")
-    return listed.select(*SLOT_KEY, F.col("value").alias("lecturer_ids"))
+    return _listed_values(entries, "lecturer_id").withColumnRenamed("value", "lecturer_ids")
+
+
+def listed_modules(entries: DataFrame) -> DataFrame:
+    """The values of each slot's module list before it is cut, one ``module_ids`` to a row."""
+    return _listed_values(entries, "module_id").withColumnRenamed("value", "module_ids")
 
 
 def slot_logins(entries: DataFrame) -> DataFrame:
@@ -53,11 +60,10 @@ def register_list_functions(entries: DataFrame) -> None:
 
     Spark turns a call into a join with the lists of all slots, not into a query for each row.
     """
-    for function, lists, missing in (
-        ("all_modules", slot_modules(entries), NO_MODULE),
-        ("all_lecturers", slot_lecturers(entries), NO_LECTURER),
-    ):
-        lists.toDF("list_set", "list_slot", "list").createOrReplaceTempView(f"{function}_by_slot")
+    for function, name in (("all_modules", "module_ids"), ("all_lecturers", "lecturer_ids")):
+        column, missing = _LISTS[name]
+        lists = _list_texts(_values(entries, f"{column} AS value"), BY_SLOT).hint("merge")
+        lists.toDF("list_slot", "list_set", "list").createOrReplaceTempView(f"{function}_by_slot")
         entries.sparkSession.sql(f"""
             CREATE OR REPLACE TEMPORARY FUNCTION {function}(slot_id BIGINT, set_id STRING)
             RETURNS STRING
@@ -68,10 +74,16 @@ def register_list_functions(entries: DataFrame) -> None:
         """)
 
 
-def _values(entries: DataFrame, column: str) -> DataFrame:
-    return of_slots(entries).selectExpr(
-        *SLOT_KEY, "coalesce(slot_total > 1, false) AS is_multi", f"{column} AS value"
-    )
+def _values(entries: DataFrame, value: str) -> DataFrame:
+    is_multi = "coalesce(slot_total > 1, false) AS is_multi"
+    return of_slots(entries).selectExpr(*SLOT_KEY, is_multi, value)
+
+
+def _listed_values(entries: DataFrame, column: str) -> DataFrame:
+    values = _values(entries, f"{column} AS value")
+    single = first_per_group(values, BY_SLOT, _list_order()).where("NOT is_multi")
+    listed = values.where("is_multi").unionByName(single).where("value IS NOT NULL")
+    return listed.select(*SLOT_KEY, "value")
 
 
 def _list_order() -> list[Column]:
@@ -80,13 +92,12 @@ def _list_order() -> list[Column]:
     return [F.desc("is_multi"), demoted, F.lower(F.rtrim("value")), F.col("value")]
 
 
-def _slot_lists(entries: DataFrame, column: str, name: str, missing: str) -> DataFrame:
-    visible = top_per_group(_values(entries, column), BY_SLOT, _list_order(), _MAX_VISIBLE_VALUES)
+def _list_texts(values: DataFrame, key: list[str]) -> DataFrame:
+    """The ``text`` of each list, which is null if the list is missing."""
+    visible = top_per_group(values, key, _list_order(), _MAX_VISIBLE_VALUES)
     item = F.expr("IF(is_multi AND value IS NOT NULL, struct(rank, rtrim(value) AS text), NULL)")
-    gathered = visible.withColumn("items", F.collect_list(item).over(Window.partitionBy(*BY_SLOT)))
+    gathered = visible.withColumn("items", F.collect_list(item).over(Window.partitionBy(*key)))
     text = F.when(F.size("items") > 0, render_list(F.sort_array("items")["text"])).otherwise(
         F.substring("value", 1, MAX_LIST_LENGTH)
     )
-    lists = gathered.where("rank = 1").select(*SLOT_KEY, placeholder(text, missing).alias(name))
-    # The lists grow with the timetable and are already sorted by slot: never worth broadcasting.
-    return lists.hint("merge")
+    return gathered.where("rank = 1").select(*key, text.alias("text"))
