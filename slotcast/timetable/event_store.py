@@ -1,6 +1,6 @@
 """The stored table of teaching events, kept up to date from the edit log."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ from slotcast.settings import TIME_ZONE
 from slotcast.sources.keyed_table import KeyedTable
 from slotcast.sources.schemas import SLOT_KEY
 from slotcast.sources.storage import materialize, scratch_scope
+from slotcast.sources.tables import empty_table
+from slotcast.timetable.changes import distinct_changes
 from slotcast.timetable.events import teaching_events
 from slotcast.timetable.model import Timetable, of_slots, only_slots
 
@@ -18,62 +20,60 @@ _SCHEMA = """
     finish_time timestamp_ntz, start_utc timestamp_ntz, finish_utc timestamp_ntz, room_id string,
     class_id string, classification_name string, mod_grp_code string, module_ids string,
     dept_id string, lecturer_ids string, refreshed boolean, event_date date"""
-
-
-def edited_slots(changes: DataFrame, since: datetime) -> DataFrame:
-    """The slots edited at or after a wall-clock time, each with its ``last_edit``."""
-    recent = of_slots(changes.where(F.col("changed_on") >= timestamp_literal(since)))
-    return recent.groupBy(*SLOT_KEY).agg(F.max("changed_on").alias("last_edit"))
+_APPLIED_SCHEMA = "set_id string, slot_id bigint, n_edits bigint, digest bigint"
 
 
 class EventStore:
-    """Teaching events, partitioned by local ``event_date``.
+    """Teaching events, partitioned by local ``event_date``, and the edits that they reflect.
 
-    ``refreshed`` tells the rows that a refresh wrote from those of the last rebuild.
+    ``refreshed`` tells the rows that a refresh wrote from those of the last rebuild. The position
+    in the log is a digest of each slot's applied edits. It does not depend on the times that they
+    claim, so an edit counts however late it arrives, and one dated in the future holds up no other.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._table = KeyedTable(spark, path, _SCHEMA, SLOT_KEY, partition_by=["event_date"])
+        self._applied = KeyedTable(spark, f"{path}/applied_edits", _APPLIED_SCHEMA, SLOT_KEY)
 
     def read(self) -> DataFrame:
         """The stored events. A filter on ``event_date`` skips the files of other dates."""
         return self._table.read()
 
-    def applied_until(self) -> datetime | None:
-        """The wall-clock time from which the next refresh reads the edit log."""
-        mark = self._table.notes().get("applied_until")
-        return datetime.fromisoformat(mark) if mark else None
-
-    def rebuild(self, events: DataFrame, applied_until: datetime | None = None) -> None:
-        """Replace the table by ``events``, which reflect all edits before ``applied_until``."""
-        notes = {"applied_until": applied_until.isoformat()} if applied_until else {}
-        self._table.replace(_as_stored(events, refreshed=False), notes)
-
-    def refresh(
-        self,
-        timetable: Timetable,
-        changes: DataFrame,
-        time_zone: str = TIME_ZONE,
-        lateness: timedelta = timedelta(days=1),
-    ) -> None:
-        """Replace the events of the slots edited since the last refresh, and only those.
-
-        The new events and the new position in the log are committed together, so a refresh that
-        was stopped has had no effect. The position stays ``lateness`` behind the newest edit, so
-        that edits which reach the log that late are still picked up.
+    def applied_edits(self) -> DataFrame:
+        """For each slot, the ``n_edits`` distinct edits that have been applied and their digest."""
+        return self._applied.read()
+
+    def rebuild(self, events: DataFrame, reflected: DataFrame | None = None) -> None:
+        """Replace the table by ``events``. A refresh skips the edits ``reflected`` in them."""
+        self._table.replace(_as_stored(events, refreshed=False))
+        nothing = empty_table(self._spark, _APPLIED_SCHEMA)
+        self._applied.replace(nothing if reflected is None else _digests(reflected))
+
+    def refresh(self, timetable: Timetable, changes: DataFrame, time_zone: str = TIME_ZONE) -> None:
+        """Replace the events of the slots with edits that have not been applied, and only those.
+
+        The events are committed before the digests, so a refresh that was stopped in between only
+        has to do the same again.
         """
-        since = self.applied_until() or datetime.min
         with scratch_scope():
-            edited = materialize(edited_slots(changes, since))
-            newest = edited.agg(F.max("last_edit")).first()[0]
-            if newest is None:
-                return
-            events = teaching_events(only_slots(timetable, edited), time_zone)
-            self._table.merge(
-                _as_stored(events, refreshed=True),
-                cleared=edited,
-                notes={"applied_until": max(since, newest - lateness).isoformat()},
-            )
+            digests = _digests(changes)
+            edited = materialize(digests.join(self._applied.read(), digests.columns, "anti"))
+            if not edited.isEmpty():
+                events = teaching_events(only_slots(timetable, edited), time_zone)
+                self._table.merge(_as_stored(events, refreshed=True), cleared=edited)
+                self._applied.merge(edited)
+
+
+def edits_before(changes: DataFrame, moment: datetime) -> DataFrame:
+    """The edits that are dated before a wall-clock time, or not at all."""
+    return changes.where(F.isnull("changed_on") | (F.col("changed_on") < timestamp_literal(moment)))
+
+
+def _digests(changes: DataFrame) -> DataFrame:
+    edits = of_slots(distinct_changes(changes))
+    digest = F.bit_xor(F.xxhash64(*edits.columns)).alias("digest")
+    return edits.groupBy(*SLOT_KEY).agg(F.count("*").alias("n_edits"), digest)
 
 
 def _as_stored(events: DataFrame, refreshed: bool) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from slotcast.timetable.event_store import EventStore
+from slotcast.timetable.event_store import EventStore, edits_before
 from slotcast.timetable.events import room_events, teaching_events
 from slotcast.timetable.jobs import events_by_room
 from slotcast.timetable.lists import listed_lecturers, register_list_functions
@@ -80,10 +80,12 @@ def test_the_view_repeats_an_event_for_each_type_of_edit(spark, one_tuesday):
     assert tuples(view, "slot_id") == [(1,), (2,), (3,), (3,), (3,)]
 
 
-def test_the_view_is_offered_to_sql_and_filters_at_the_scan(spark, data_dir):
+def test_the_view_is_offered_to_sql_and_filters_at_the_scan(spark, configure, data_dir):
+    configure("spark.sql.maxMetadataStringLength", "1000")
     events_by_room(spark, data_dir)
     plan = physical_plan(spark.sql("SELECT room_id, start_time FROM events_by_room"))
     assert "EqualTo(slot_entry,1)" in plan
+    assert physical_plan(spark.table("events_by_room")).count("/timetable.parquet") == 2
     assert not any(
         step in plan for step in ("Python", "Cartesian", "NestedLoop", "SinglePartition")
     )
@@ -93,19 +95,36 @@ def test_a_refresh_touches_only_edited_slots(spark, tmp_path, one_tuesday):
     store = EventStore(spark, str(tmp_path))
     before = one_tuesday(entry(1), entry(2), entry(3))
     store.rebuild(teaching_events(before))
-    store.rebuild(teaching_events(before), applied_until=at("04-02 00:00"))
+    edits = [edit(1, "04-02 00:00"), edit(2, "04-03 10:00"), edit(3), edit(4, "04-08 10:00")]
+    reflected = edits_before(table(spark, "slot_changes", edits), at("04-02 00:00"))
+    store.rebuild(teaching_events(before), reflected)
     assert "PartitionFilters: [isnotnull(event_date" in physical_plan(
         store.read().where("event_date = DATE '2024-04-09'")
     )
     moved = [entry(1, start_time="11:00"), entry(3, start_time="12:00"), entry(4)]
     after = replace(before, entries=table(spark, "timetable", moved))
-    edits = [edit(1, "04-02 00:00"), edit(2, "04-03 10:00"), edit(3), edit(4, "04-08 10:00")]
 
-    for _ in range(2):
-        store.refresh(after, table(spark, "slot_changes", edits))
-        assert store.applied_until() == at("04-07 10:00")
+    for deliveries in (1, 2):
+        store.refresh(after, table(spark, "slot_changes", edits * deliveries))
+        assert tuples(store.applied_edits(), "slot_id", "n_edits") == [(n, 1) for n in (1, 2, 3, 4)]
         assert tuples(store.read(), "slot_id", "start_time", "refreshed") == [
             (1, at("04-09 11:00"), True),
             (3, at("04-09 09:00"), False),
             (4, at("04-09 09:00"), True),
         ]
+
+
+def test_late_and_future_edits_are_not_lost(spark, tmp_path, one_tuesday):
+    store, edits = EventStore(spark, str(tmp_path)), [edit(1, "04-05 12:00")]
+    starts = {1: "9:00", 2: "9:00", 3: "9:00"}
+    store.rebuild(
+        teaching_events(one_tuesday(*map(entry, starts))), table(spark, "slot_changes", edits)
+    )
+    for slot_id, dated in [(2, "12-24 12:00"), (1, "03-06 12:00"), (3, "04-06 12:00")]:
+        starts[slot_id] = "14:00"
+        edits.append(edit(slot_id, dated))
+        timetable = one_tuesday(*(entry(n, start_time=start) for n, start in starts.items()))
+        store.refresh(timetable, table(spark, "slot_changes", edits))
+
+    current = teaching_events(timetable)
+    assert tuples(store.read(), *current.columns) == tuples(current)
