@@ -1,29 +1,28 @@
 """Seating slots in rooms that are free at all of their times.
 
 The best seating is a hard packing problem, and this is a greedy one. Rooms are dealt into pools,
-each of which seats its share of the slots, the most valuable first. Those left over move on to
-other pools, and the fewer they are the more pools each tries at once, up to all of them. So no pass
-does more work than the first, and a handful that remain at the end fit in no room at all.
+each of which seats its share of the slots, the most valuable first. The times of those left over
+are then held against every pool, and the slots are dealt to the vacancies found, until none is
+left. So a slot without a seat fits in no room at all.
 """
 
 from math import ceil
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from slotcast.operators.ordering import first_per_group, number_rows, top_per_group
+from slotcast.functions.naming import stable_id
+from slotcast.operators.joins import lookup
+from slotcast.operators.ordering import first_per_group, number_rows
 from slotcast.shipping import ship_package
 from slotcast.sources.schemas import BY_SLOT, SLOT_KEY
 from slotcast.sources.storage import materialize
 from slotcast.sources.tables import empty_table
 
 _ROOMS_PER_POOL = 100
-_SLOTS_PER_POOL = 20_000
-
-# The rooms count as full once a pass seats no more than this share of the waiting slots.
-_MIN_GAIN = 0.01
+_SLOTS_PER_TASK = 20_000
 
 _SEAT_SCHEMA = "set_id string, slot_id bigint, room string, pool bigint"
 
@@ -37,69 +36,103 @@ def seat_slots(slots: DataFrame, diaries: DataFrame) -> DataFrame:
     """
     spark = slots.sparkSession
     seated = empty_table(spark, _SEAT_SCHEMA)
-    waiting = slots.select(*SLOT_KEY, "lost_minutes", "starts", "ends")
+    times = stable_id("times", "starts", "ends").alias("times")
+    waiting = materialize(slots.select(*SLOT_KEY, "lost_minutes", "starts", "ends", times))
     n_slots, n_rooms = waiting.count(), diaries.count()
     if not n_rooms:
         return seated
-    n_pools = min(n_rooms, ceil(max(n_rooms / _ROOMS_PER_POOL, n_slots / _SLOTS_PER_POOL)))
+    n_pools = min(n_rooms, ceil(max(n_rooms / _ROOMS_PER_POOL, n_slots / _SLOTS_PER_TASK)))
     shuffled = number_rows(diaries, [], [F.hash("room"), "room"])
     pools = materialize(shuffled.selectExpr(*diaries.columns, f"position % {n_pools} AS pool"))
 
     ship_package(spark)
-    n_waiting, n_tried = n_slots, 0
-    while n_waiting:
-        attempts = range(n_tried, n_tried + min(n_pools, n_slots // n_waiting))
-        seats = materialize(_try_pools(waiting, pools, n_pools, attempts))
-        seated, n_seats = seated.unionByName(seats), seats.count()
-        if n_seats <= _MIN_GAIN * n_waiting:
-            break
-        pools = pools.unionByName(seats.join(slots, BY_SLOT).select(*pools.columns))
-        waiting = waiting.join(seats, BY_SLOT, "anti")
-        n_waiting, n_tried = n_waiting - n_seats, attempts.stop
-    return seated
-
-
-def _try_pools(waiting: DataFrame, pools: DataFrame, n_pools: int, attempts: range) -> DataFrame:
-    """Offer each slot to the pools that many places on from its own, and keep one seat for it."""
-    attempt = F.explode(F.sequence(F.lit(attempts[0]), F.lit(attempts[-1])))
-    dealt = waiting.withColumn("attempt", attempt).withColumn(
-        "pool", F.pmod(F.hash(*SLOT_KEY).cast("long") + F.col("attempt"), n_pools)
-    )
-    # Of slots with the very same times, a pool can seat no more than it has rooms.
-    offered = top_per_group(
-        dealt, ["pool", "starts", "ends"], [F.desc("lost_minutes"), *SLOT_KEY], _ROOMS_PER_POOL
-    )
-    cogrouped = offered.groupBy("pool").cogroup(pools.groupBy("pool"))
-    return first_per_group(cogrouped.applyInPandas(_seat_in_pool, _SEAT_SCHEMA), BY_SLOT, ["room"])
+    offers = waiting.withColumn("pool", F.pmod(F.xxhash64(*SLOT_KEY), F.lit(n_pools)))
+    vacancies = None
+    while True:
+        cogrouped = offers.groupBy("pool").cogroup(pools.groupBy("pool"))
+        seats = materialize(cogrouped.applyInPandas(_seat_in_pool, _SEAT_SCHEMA))
+        seated = seated.unionByName(seats)
+        pools = pools.unionByName(seats.join(waiting, BY_SLOT).select(*pools.columns))
+        waiting = materialize(waiting.join(seats, BY_SLOT, "anti"))
+        if waiting.isEmpty():
+            return seated
+        pools = materialize(pools)
+        vacancies = materialize(_find_vacancies(waiting, pools, n_pools, vacancies))
+        if vacancies.isEmpty():
+            return seated
+        offers = _deal(waiting, vacancies)
+
+
+def _find_vacancies(
+    waiting: DataFrame, pools: DataFrame, n_pools: int, earlier: DataFrame | None
+) -> DataFrame:
+    """``n_free`` rooms by ``times`` and ``pool``. Only ``earlier`` vacancies can remain."""
+    wanted = first_per_group(waiting, ["times"], SLOT_KEY).select("times", "starts", "ends")
+    wanted = materialize(wanted)
+    if earlier is None:
+        asked = wanted.withColumn("pool", F.explode(F.expr(f"sequence(0L, {n_pools - 1})")))
+    else:
+        asked = lookup(earlier.select("times", "pool"), wanted, "times", "inner")
+    n_tasks = ceil(wanted.count() / _SLOTS_PER_TASK)
+    asked = asked.withColumn("task", F.pmod(F.hash("times"), F.lit(n_tasks)))
+    copies = pools.withColumn("task", F.explode(F.expr(f"sequence(0, {n_tasks - 1})")))
+    cogrouped = asked.groupBy("pool", "task").cogroup(copies.groupBy("pool", "task"))
+    counts = cogrouped.applyInPandas(_count_free_rooms, "times string, pool bigint, n_free bigint")
+    return counts.where("n_free > 0")
+
+
+def _deal(waiting: DataFrame, vacancies: DataFrame) -> DataFrame:
+    """Offer the most valuable slots of each ``times`` to one pool each, while rooms are free."""
+    queues = number_rows(waiting, ["times"], [F.desc("lost_minutes"), *SLOT_KEY])
+    shuffled = Window.partitionBy("times").orderBy(F.hash("times", "pool"), "pool")
+    counted = vacancies.withColumn("last", F.sum("n_free").over(shuffled))
+    needed = counted.join(waiting.groupBy("times").count(), "times").where("last - n_free < count")
+    places = needed.withColumn("position", F.explode(F.expr("sequence(last - n_free + 1, last)")))
+    return queues.join(places, ["times", "position"]).select(*waiting.columns, "pool")
+
+
+class _Pool:
+    """Which rooms are taken in each stretch between the instants where some slots start or end."""
+
+    def __init__(self, slots: pd.DataFrame, diaries: pd.DataFrame) -> None:
+        self._instants = np.unique(np.concatenate([*slots["starts"], *slots["ends"]]))
+        self.rooms, room_of_row = np.unique(diaries["room"].to_numpy(), return_inverse=True)
+        self.taken = np.zeros((len(self._instants) + 1, len(self.rooms)), dtype=bool)
+        for room, starts, ends in zip(room_of_row, diaries["starts"], diaries["ends"], strict=True):
+            self.taken[self.stretches(starts, ends), room] = True
+
+    def stretches(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The numbers of the stretches that some intervals touch."""
+        firsts = np.searchsorted(self._instants, starts, "right")
+        counts = np.searchsorted(self._instants, ends, "left") + 1 - firsts
+        return np.repeat(firsts + counts - counts.cumsum(), counts) + np.arange(counts.sum())
 
+    def free_rooms(self, stretches: np.ndarray) -> np.ndarray:
+        """The numbers of the rooms that are free in all of some stretches."""
+        return np.flatnonzero(~self.taken[stretches].any(axis=0))
 
-def _seat_in_pool(slots: pd.DataFrame, diaries: pd.DataFrame) -> pd.DataFrame:
-    """Put each slot, greatest loss first, into the fullest room of a pool that is free for it."""
-    if slots.empty or diaries.empty:
-        return pd.DataFrame()
-    # Time only matters between the instants at which one of these slots starts or ends.
-    instants = np.unique(np.concatenate([*slots["starts"], *slots["ends"]]))
 
-    def stretches(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """The numbers of the stretches between instants that some intervals touch."""
-        firsts = np.searchsorted(instants, starts, "right")
-        counts = np.searchsorted(instants, ends, "left") + 1 - firsts
-        return np.repeat(firsts + counts - counts.cumsum(), counts) + np.arange(counts.sum())
+def _count_free_rooms(asked: pd.DataFrame, diaries: pd.DataFrame) -> pd.DataFrame:
+    if asked.empty:
+        return pd.DataFrame()
+    pool = _Pool(asked, diaries)
+    needs = map(pool.stretches, asked["starts"], asked["ends"])
+    return asked[["times", "pool"]].assign(n_free=[len(pool.free_rooms(need)) for need in needs])
 
-    rooms, room_of_row = np.unique(diaries["room"].to_numpy(), return_inverse=True)
-    taken = np.zeros((len(instants) + 1, len(rooms)), dtype=bool)
-    for room, starts, ends in zip(room_of_row, diaries["starts"], diaries["ends"], strict=True):
-        taken[stretches(starts, ends), room] = True
 
-    fullness = taken.sum(axis=0)
-    seats = []
+def _seat_in_pool(slots: pd.DataFrame, diaries: pd.DataFrame) -> pd.DataFrame:
+    """Put each slot, greatest loss first, into the fullest room of a pool that is free for it."""
+    if slots.empty:
+        return pd.DataFrame()
+    pool, seats = _Pool(slots, diaries), []
+    fullness = pool.taken.sum(axis=0)
     by_loss = slots.sort_values(["lost_minutes", *SLOT_KEY], ascending=[False, True, True])
     for slot in by_loss.itertuples():
-        needed = stretches(slot.starts, slot.ends)
-        free = np.flatnonzero(~taken[needed].any(axis=0))
+        needed = pool.stretches(slot.starts, slot.ends)
+        free = pool.free_rooms(needed)
         if free.size:
             room = free[fullness[free].argmax()]
-            taken[needed, room] = True
+            pool.taken[needed, room] = True
             fullness[room] += needed.size
-            seats.append((slot.set_id, slot.slot_id, rooms[room], slot.pool))
+            seats.append((slot.set_id, slot.slot_id, pool.rooms[room], slot.pool))
     return pd.DataFrame(seats, columns=[*SLOT_KEY, "room", "pool"])
