@@ -1,24 +1,28 @@
 """Deciding bookings, repeats and moves when recorders can also become free again."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.catalog.bookings import expand_recurring, recording_requests, recurrence_rules
 from slotcast.catalog.model import calls_of, session_end
-from slotcast.catalog.replay.order import (
-    ALWAYS,
-    NEVER,
-    fixed_point,
-    with_greatest_before,
-    with_until,
-)
+from slotcast.catalog.replay.order import ALWAYS, NEVER, with_greatest_before, with_until
 from slotcast.functions.arrays import id_set
+from slotcast.operators.admission import admit_in_turn
 from slotcast.operators.intervals import UTC_SPAN, by_day
-from slotcast.operators.joins import lookup
-from slotcast.sources.storage import materialize_all
+from slotcast.operators.joins import lookup, where_exists
+from slotcast.sources.storage import materialize, materialize_all
+
+_log = logging.getLogger(__name__)
+
+# Passes have stalled if one leaves this share of the changes before it, and more than a few.
+_STALLED_SHARE = 0.75
+_SHORT_CHAIN = 6
 
 # A session's claim on its recorders, from the call that makes it until the session has died.
 _CLAIM = ["call_id", "session_id", "recorder_ids", *UTC_SPAN, "died", "is_move"]
+_CLAIM_KEY = ["call_id", "session_id"]
 _DESCRIPTION = ["call_id", "name", "folder_id", "creator_id", "is_broadcast"]
 
 
@@ -63,18 +67,76 @@ def decide_bookings(
         lookup(rules, templates, "target_id", "inner"),
     )
 
-    def revise(verdicts: DataFrame) -> DataFrame:
-        admitted = verdicts.where("is_admitted")
-        claims = fixed.union(_occurrences(rules, admitted.where("is_move"), time_zone))
-        holds = _holds(known.where("end_utc IS NOT NULL"), admitted)
-        refused = _blocked(claims, holds).withColumn("is_admitted", F.lit(False))
-        return claims.join(refused, ["call_id", "session_id"], "left").fillna(True, ["is_admitted"])
-
-    verdicts = fixed_point(fixed.withColumn("is_admitted", F.lit(True)), revise)
+    verdicts = _settle(fixed, rules, known.where("end_utc IS NOT NULL"), time_zone)
     descriptions = requests.unionByName(rules, allowMissingColumns=True).select(*_DESCRIPTION)
     return verdicts.join(descriptions, "call_id", "left")
 
 
+def _settle(fixed: DataFrame, rules: DataFrame, stored: DataFrame, time_zone: str) -> DataFrame:
+    """Judge the claims against each other's last verdicts until none changes.
+
+    A verdict depends only on earlier ones, so each pass puts at least the earliest wrong one right.
+    After the first, a pass revisits only the claims on recorders where something has changed. If
+    the changes do not die down, they form chains, which each recorder's week then settles in call
+    order.
+    """
+    verdicts = fixed.withColumn("is_admitted", F.lit(True))
+    unsettled, n_changed = None, None
+    while True:
+        admitted = verdicts.where("is_admitted")
+        repeats = _occurrences(_on(rules, unsettled), admitted.where("is_move"), time_zone)
+        claims, guessed = materialize_all(
+            _on(fixed, unsettled).union(repeats), _on(verdicts, unsettled)
+        )
+        reached = None if unsettled is None else materialize(_recorders(claims))
+        holds = materialize(_holds(_on(stored, reached), _on(admitted, reached)))
+        revised = materialize(_judged(claims, _blocked(claims, holds), is_admitted=False))
+
+        both = revised.unionByName(guessed).groupBy(*revised.columns).count()
+        changed = materialize(both.where("count = 1"))
+        n_before, n_changed = n_changed, changed.count()
+        _log.info("Booking pass left %d verdicts unsettled", n_changed)
+        if not n_changed:
+            return verdicts
+        if n_before and n_changed > max(n_before * _STALLED_SHARE, _SHORT_CHAIN):
+            revised = _with_chains_settled(revised, changed, holds)
+        kept = verdicts.join(guessed, _CLAIM_KEY, "anti")
+        verdicts, unsettled = materialize_all(kept.unionByName(revised), _recorders(changed))
+
+
+def _with_chains_settled(verdicts: DataFrame, changed: DataFrame, holds: DataFrame) -> DataFrame:
+    """A better guess: the changed claims, decided in order as if all others were right."""
+    wavering = materialize(verdicts.join(changed, _CLAIM_KEY, "semi").drop("is_admitted"))
+    beaten = _blocked(wavering, holds.join(changed, _CLAIM_KEY, "anti"))
+    requests = wavering.join(beaten, _CLAIM_KEY, "anti").selectExpr(
+        "struct(call_id, start_utc, session_id) AS turn",
+        "recorder_ids AS resources",
+        *UTC_SPAN,
+        "call_id AS held_from",
+        "greatest(died, call_id + 1) AS held_until",
+    )
+    settled = _judged(wavering, admit_in_turn(requests).select("turn.*"), is_admitted=True)
+    return verdicts.join(changed, _CLAIM_KEY, "anti").unionByName(settled)
+
+
+def _judged(claims: DataFrame, chosen: DataFrame, is_admitted: bool) -> DataFrame:
+    """The claims with one verdict for the ``chosen`` and the opposite for the others."""
+    marks = chosen.select(*_CLAIM_KEY, F.lit(is_admitted).alias("is_admitted"))
+    return claims.join(marks, _CLAIM_KEY, "left").fillna(not is_admitted, ["is_admitted"])
+
+
+def _recorders(claims: DataFrame) -> DataFrame:
+    return claims.select(F.explode("recorder_ids").alias("recorder_id")).distinct()
+
+
+def _on(rows: DataFrame, recorders: DataFrame | None) -> DataFrame:
+    """The rows that name any of some recorders, or all rows."""
+    if recorders is None:
+        return rows
+    each = rows.withColumn("recorder_id", F.explode("recorder_ids"))
+    return lookup(each, recorders, "recorder_id", "semi").drop("recorder_id").distinct()
+
+
 def _deaths(lives: DataFrame, kind: str) -> DataFrame:
     return lives.where(F.col("kind") == kind).selectExpr(f"id AS {kind}_id", "died")
 
@@ -123,15 +185,15 @@ def _holds(stored: DataFrame, admitted: DataFrame) -> DataFrame:
 
 
 def _blocked(claims: DataFrame, holds: DataFrame) -> DataFrame:
-    """The claims that meet another session's hold. The search stops at the first one it finds."""
+    """The claims that meet another session's hold."""
     wanted, held = (
-        by_day(rows.withColumn("recorder_id", F.explode("recorder_ids"))).alias(name)
-        for rows, name in ((claims, "wanted"), (holds, "held"))
+        by_day(rows.withColumn("recorder_id", F.explode("recorder_ids")))
+        for rows in (claims, holds)
     )
     is_in_the_way = F.expr("""
-        held.recorder_id = wanted.recorder_id AND held.day = wanted.day
-        AND held.start_utc < wanted.end_utc AND wanted.start_utc < held.end_utc
-        AND (held.call_id, held.start_utc) < (wanted.call_id, wanted.start_utc)
-        AND wanted.call_id < held.until AND held.session_id <> wanted.session_id
+        other.start_utc < own.end_utc AND own.start_utc < other.end_utc
+        AND (other.call_id, other.start_utc) < (own.call_id, own.start_utc)
+        AND own.call_id < other.until AND other.session_id <> own.session_id
     """)
-    return wanted.join(held, is_in_the_way, "semi").select("call_id", "session_id").distinct()
+    blocked = where_exists(wanted, held, ["recorder_id", "day"], is_in_the_way)
+    return blocked.select(*_CLAIM_KEY).distinct()
