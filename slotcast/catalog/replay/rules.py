@@ -35,7 +35,7 @@ class Rule:
 
 
 def _sets_field_of(entity: updates.Entity) -> str:
-    return f"target_id IS NOT NULL AND field IN ({', '.join(map(repr, entity.fields))})"
+    return f"target_id IS NOT NULL AND {entity.is_update}"
 
 
 _FOLDER_ACCESS = Rule(
@@ -62,7 +62,7 @@ RULES = {
         [("folder", "target_id"), ("folder", "IF(field = 'parent_id', text, NULL)")],
     ),
     "update_session": Rule(
-        f"{_sets_field_of(updates.SESSION)} AND (field <> 'folder_id' OR text IS NOT NULL)",
+        _sets_field_of(updates.SESSION),
         [("session", "target_id"), ("folder", "IF(field = 'folder_id', text, NULL)")],
     ),
     "update_principal": Rule(_sets_field_of(updates.PRINCIPAL), [("principal", "target_id")]),

@@ -20,24 +20,39 @@ from slotcast.operators.ordering import first_per_group
 
 @dataclass(frozen=True)
 class Entity:
-    """A kind of thing in the catalog, and which of its columns a call may set."""
+    """A kind of thing in the catalog, which columns a call may set, and which never to null."""
 
     id_column: str
     update_op: str
     text_fields: tuple[str, ...]
     flag_fields: tuple[str, ...] = ()
+    required_fields: tuple[str, ...] = ()
 
     @property
     def fields(self) -> tuple[str, ...]:
         """All columns that can be updated."""
         return self.text_fields + self.flag_fields
 
+    @property
+    def is_update(self) -> str:
+        """An SQL condition: the call names one of the fields, with a value that it may hold."""
+        cases = (
+            f"field = '{field}' AND {'text' if field in self.text_fields else 'flag'} IS NOT NULL"
+            if field in self.required_fields
+            else f"field = '{field}'"
+            for field in self.fields
+        )
+        return f"({' OR '.join(cases)})"
+
+
+_SESSION_FLAGS = ("is_broadcast", "is_public", "inherit_viewer_access")
 
 SESSION = Entity(
     "session_id",
     "update_session",
     text_fields=("name", "description", "external_id", "folder_id", "creator_id"),
-    flag_fields=("is_broadcast", "is_public", "inherit_viewer_access"),
+    flag_fields=_SESSION_FLAGS,
+    required_fields=("folder_id", "creator_id", *_SESSION_FLAGS),
 )
 FOLDER = Entity(
     "folder_id",
@@ -62,7 +77,7 @@ def apply_entity_updates(
     Args:
         table: The stored rows.
         entity: What they are.
-        calls: The call log. An update may set null.
+        calls: The call log. An update may set null, except in a required field.
         created: Rows with new ids and the ``call_id`` that created each. They ignore earlier calls.
     """
     rows = table.withColumn("call_id", F.lit(None).cast("long"))
@@ -76,7 +91,7 @@ def apply_entity_updates(
 
     updates = (
         calls_of(calls, entity.update_op)
-        .where(F.col("field").isin(*entity.fields))
+        .where(entity.is_update)
         .groupBy(F.col("target_id").alias(entity.id_column))
         .agg(F.max("call_id").alias("updated_at"), *map(last_update, entity.fields))
     )
@@ -90,13 +105,15 @@ def apply_entity_updates(
 
 
 def new_sessions(calls: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The sessions that ``add_session`` calls create."""
-    added = _first_calls(calls, "add_session").selectExpr(
+    """The sessions that ``add_session`` calls create. A call without a folder creates none."""
+    added = _first_calls(calls.where("folder_id IS NOT NULL"), "add_session").selectExpr(
         "target_id AS session_id",
         "text AS name",
         "folder_id",
         "caller_id AS creator_id",
-        "flag AS is_broadcast",
+        "flag IS TRUE AS is_broadcast",
+        "false AS is_public",
+        "false AS inherit_viewer_access",
         "'Created' AS state",
         "call_id",
     )

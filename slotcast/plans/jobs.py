@@ -1,8 +1,8 @@
 """The import and its steps as jobs."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,32 +10,32 @@ from pyspark.sql import functions as F
 from slotcast.catalog.folders import add_top_level_folders
 from slotcast.catalog.model import Catalog, scan_catalog
 from slotcast.functions.naming import stable_id
+from slotcast.functions.text import name_key
+from slotcast.functions.times import timestamp_literal
+from slotcast.operators.joins import lookup
 from slotcast.operators.ordering import first_per_group
-from slotcast.plans import ledger, people, portable, room_moves
-from slotcast.plans.actions import list_actions
+from slotcast.plans import ledger, people, portable, rebooking, room_moves
+from slotcast.plans.actions import list_actions, list_audiences
+from slotcast.plans.delivery import Deliver, LoggedReplies
 from slotcast.plans.folders import closest_folders, new_folders, resolve_folders
 from slotcast.plans.importer import ImportRun, events_near_lookahead
 from slotcast.plans.recorders import ALL_WAYS, match_recorder, recordable
 from slotcast.plans.requests import build_requests, with_recording_end
 from slotcast.plans.store import ACTION_TABLES, ImportStore
+from slotcast.plans.submit import Submission
 from slotcast.settings import DEFAULT_SETTINGS, TIME_ZONE, ImportSettings
 from slotcast.sources import events_csv, recorder_pages
 from slotcast.sources.database import scan_view
 from slotcast.sources.feed import latest_events, with_utc_times
 from slotcast.sources.schemas import BY_EVENT, EVENT_KEY
-from slotcast.sources.storage import (
-    in_parallel,
-    materialize,
-    materialize_all,
-    output_folder,
-    write_table,
-)
+from slotcast.sources.storage import in_parallel, materialize, output_folder, write_table
 from slotcast.sources.tables import read_table, read_tables, save_snapshot
 from slotcast.timetable.events import teaching_events
 from slotcast.timetable.model import scan_timetable
 
 # From the first day of teaching, with no end to the look-ahead.
 WHOLE_TERM = ImportSettings(as_of=datetime(2024, 1, 8), lookahead_hours=None)
+PRIVATE_FOLDERS = ImportSettings(public_folders=False)
 
 _OUTCOME = [*EVENT_KEY, "start_utc", "end_utc", "status", "recorder_id"]
 
@@ -83,22 +83,91 @@ def timetable_import_rerun(
     """
     store, catalog = _open_store(spark, out_dir), scan_catalog(spark, data_dir)
     whole_span = settings.shifted(min(hours_later)).extended(max(hours_later) - min(hours_later))
-    events, lecturers = materialize_all(
-        *events_near_lookahead(scan_timetable(spark, data_dir), whole_span)
+    events, entries = events_near_lookahead(scan_timetable(spark, data_dir), whole_span)
+    events, runs = materialize(events), []
+    for number, hours in enumerate(hours_later, start=1):
+        label = f"rerun-{number}-{settings.shifted(hours).as_of:%Y%m%dT%H%M%S}"
+        if not store.labelled(label):
+            run = ImportRun(store, catalog, settings.shifted(hours), label=label)
+            run.import_events(events, entries)
+        of_run = store.read("outcomes", [*store.labelled(label)])
+        runs.append(of_run.withColumn("run", F.lit(number)))
+
+    outcomes = reduce(DataFrame.unionByName, runs)
+    booking = [*EVENT_KEY, "session_id"]
+    booked = outcomes.where("status = 'scheduled'").selectExpr(*booking, "run AS booked_in_run")
+    traced = outcomes.join(booked, booking, "left")
+    return traced.select("run", *EVENT_KEY, "status", "booked_in_run", "session_id")
+
+
+def private_import(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: ImportSettings = PRIVATE_FOLDERS,
+) -> DataFrame:
+    """Run the import with private folders, opening each recording to its modules' student groups.
+
+    Returns who can watch each new session. The grants are stored as actions, to be sent once the
+    service has accepted their booking.
+    """
+    run = _import_timetable(spark, data_dir, out_dir, settings)
+    catalog = scan_catalog(spark, data_dir)
+    return list_audiences(run.read("bookings"), run.read("viewer_grants"), catalog)
+
+
+def submit_import_actions(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: ImportSettings = DEFAULT_SETTINGS,
+    deliver: Deliver | None = None,
+) -> DataFrame:
+    """Run the import, send its actions, settle the ledger with the answers; return the receipts.
+
+    ``deliver`` reaches the service. By default the answers are those in ``service_responses``.
+    """
+    store = _open_store(spark, out_dir)
+    _import_timetable(spark, data_dir, store.path, settings)
+    deliver = deliver or LoggedReplies(read_table(spark, data_dir, "service_responses"))
+    submission = Submission(spark, store)
+    receipts = submission.send(deliver)
+    submission.reconcile()
+    return receipts
+
+
+def ledger_reconcile(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: ImportSettings = DEFAULT_SETTINGS,
+    hours_later: int = 4,
+) -> DataFrame:
+    """Submit an import and plan the next, which trusts only what the service has accepted.
+
+    Gives each event's ``receipt`` and accepted ``session_id`` from the first run, its
+    ``next_status`` in the second, and whether that one still ``needs_folder`` for it.
+    """
+    store = _open_store(spark, out_dir)
+    first_run = store.next_run_id()
+    receipts = submit_import_actions(spark, data_dir, store.path, settings).where("action = 'book'")
+    second = _import_timetable(spark, data_dir, store.path, settings.shifted(hours_later))
+
+    answers = receipts.selectExpr("action_id AS session_id", "status AS receipt", "returned_id")
+    answered = store.read("bookings", [first_run]).join(answers, "session_id")
+    first = store.read("outcomes", [first_run]).select(*EVENT_KEY).join(answered, EVENT_KEY, "left")
+    missing = second.read("folders").select(name_key("name").alias("folder_key"), "folder_id")
+    later = lookup(second.read("outcomes"), missing, "folder_key").selectExpr(
+        *EVENT_KEY,
+        "status AS next_status",
+        "status IN ('scheduled', 'conflict') AND folder_id IS NOT NULL AS needs_folder",
     )
-    for run_id, hours in enumerate(hours_later, start=1):
-        if run_id not in store.runs():
-            run = ImportRun(store, catalog, settings.shifted(hours), run_id)
-            run.import_events(events, lecturers)
-
-    booked = store.read("ledger").selectExpr(*EVENT_KEY, "session_id", "run_id AS booked_in_run")
-    outcomes = store.read("outcomes").join(booked, [*EVENT_KEY, "session_id"], "left")
-    return outcomes.selectExpr(
-        "CAST(run_id AS int) AS run",
+    return first.join(later, EVENT_KEY, "full").selectExpr(
         *EVENT_KEY,
-        "status",
-        "CAST(booked_in_run AS int) AS booked_in_run",
-        "session_id",
+        "receipt",
+        "returned_id AS session_id",
+        "next_status",
+        "needs_folder IS TRUE AS needs_folder",
     )
 
 
@@ -144,10 +213,16 @@ def import_from_database(
     relation: str,
     out_dir: str | None = None,
     settings: ImportSettings = DEFAULT_SETTINGS,
+    connections: int = 8,
+    jdbc_options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Run the import on the timetable view of a database, with the catalog of ``data_dir``."""
+    """Run the import on the timetable view of a database, with the catalog of ``data_dir``.
+
+    The database is asked only for the rows near the look-ahead. ``jdbc_options`` keep credentials
+    out of the URL.
+    """
     run = ImportRun(_open_store(spark, out_dir), scan_catalog(spark, data_dir), settings)
-    run.import_view(scan_view(spark, jdbc_url, relation))
+    run.import_view(scan_view(spark, jdbc_url, relation, connections, jdbc_options, settings))
     return run.read("outcomes").select(*_OUTCOME, "session_id")
 
 
@@ -216,10 +291,10 @@ def private_recording_viewers(
         spark, data_dir, "event_feed", "recorders", "access_principals"
     )
     events = recordable(latest_events(feed), recorders, settings.match_rooms_by)
-    grants = people.module_viewers(events, principals).withColumns(
+    grants = people.module_viewers(events.select(*EVENT_KEY, "module_ids"), principals).withColumns(
         {"session_id": stable_id("session", *EVENT_KEY), "role": F.lit("Viewer")}
     )
-    written = write_table(grants, f"{output_folder(spark, out_dir, 'import')}/viewer_grants")
+    written = write_table(grants, f"{output_folder(spark, out_dir, 'import')}/feed_viewer_grants")
     return written.drop("session_id", "role")
 
 
@@ -250,7 +325,7 @@ def ledger_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     events = teaching_events(scan_timetable(spark, data_dir))
     links = materialize(ledger.match_sessions(events, read_table(spark, data_dir, "sessions")))
     store = _open_store(spark, out_dir)
-    unknown = links.join(store.read("ledger"), EVENT_KEY, "anti")
+    unknown = links.join(store.ledger(), EVENT_KEY, "anti")
     with store.writing(store.next_run_id()) as write:
         write(ledger=unknown)
     return links
@@ -259,7 +334,33 @@ def ledger_rebuild(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def stale_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booked recordings whose event has moved or gone, and whether to move or cancel them."""
     events = teaching_events(scan_timetable(spark, data_dir))
-    return ledger.find_stale_bookings(events, read_table(spark, data_dir, "sessions"))
+    return ledger.find_stale_bookings(events, read_table(spark, data_dir, "sessions")).drop("label")
+
+
+def rebook_stale_bookings(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    settings: ImportSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Move each stale booking to its event's new time, or delete it; return what became of each.
+
+    The moves and deletions are stored as actions to submit, the moved sessions join the ledger, and
+    the session table is written as it is afterwards. What ``out_dir`` holds already is not redone.
+    """
+    store, listed = _open_store(spark, out_dir), read_table(spark, data_dir, "sessions")
+    events = teaching_events(scan_timetable(spark, data_dir), settings.time_zone)
+    sessions = store.sessions_after(listed).join(listed, "session_id", "semi")
+    decided = materialize(rebooking.rebook(events, sessions, settings))
+    moves = decided.where("status = 'moved'")
+    withdrawals = decided.where("status <> 'moved'").withColumns(
+        {"withdrawn_as_of": timestamp_literal(settings.as_of), "reason": F.col("status")}
+    )
+    unknown = moves.join(store.ledger().join(decided, "session_id", "anti"), EVENT_KEY, "anti")
+    with store.writing(store.next_run_id()) as write:
+        write(moves=moves, withdrawals=withdrawals, ledger=unknown)
+    save_snapshot(spark, data_dir, store.path, sessions=store.sessions_after(listed))
+    return decided.select("session_id", "status", "name", "start_utc", "duration_s")
 
 
 def portable_recorder_plan(

@@ -57,6 +57,7 @@ def find_stale_bookings(events: DataFrame, sessions: DataFrame) -> DataFrame:
     judged = lookup(bookings, _nearest_starts(bookings, starts), ["label", "booked_start"])
     return judged.where("new_start IS DISTINCT FROM booked_start").selectExpr(
         "session_id",
+        "label",
         "booked_start",
         "IF(new_start IS NULL, 'cancel', 'move') AS action",
         "new_start",

@@ -24,7 +24,7 @@ from slotcast.sources.feed import filter_lookahead
 from slotcast.sources.schemas import BY_EVENT, BY_SLOT, EVENT_KEY, SLOT_KEY
 from slotcast.sources.storage import materialize_all
 from slotcast.timetable.events import teaching_events
-from slotcast.timetable.model import Timetable
+from slotcast.timetable.model import Timetable, only_dates
 
 
 def plan_moves(
@@ -39,7 +39,8 @@ def plan_moves(
     ``move``, with ``to_room`` and its ``recorder_id``; or ``no_room_found``; or ``overlaps_itself``
     if no single room could record all of the slot's events.
     """
-    events = teaching_events(timetable, settings.time_zone)
+    today = settings.local_bounds()[0].date()
+    events = teaching_events(only_dates(timetable, today, None), settings.time_zone)
     coming = filter_lookahead(events, timestamp_literal(settings.as_of), hours=None)
     coming = with_recording_end(coming, settings.recovery_minutes).where("end_utc > start_utc")
     coming, rooms = materialize_all(

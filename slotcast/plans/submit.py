@@ -1,165 +1,193 @@
-"""Sending an import's actions to the capture service, from the executors.
+"""Sending a store's actions to the capture service, and settling the store with its answers.
 
-Folders and users go first, because grants and bookings need the ids that the service gives them.
-Every call leaves a receipt. Sending again skips the actions that are settled, so a stopped or
+Actions go out in phases, because later ones need the ids or the time that earlier ones yield. Every
+action gets a receipt. Sending again skips those that were accepted or refused, so a stopped or
 partly failed submission is resumed by repeating it.
 """
 
-import json
-import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Any, Protocol
+from functools import reduce
+from math import ceil
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.functions.naming import stable_id
 from slotcast.operators.joins import lookup
-from slotcast.plans.store import ImportStore
-from slotcast.shipping import ship_package
+from slotcast.operators.ordering import first_per_group
+from slotcast.plans.delivery import CALL, RECEIPT_SCHEMA, Deliver
+from slotcast.plans.store import SETTLED, ImportStore
 from slotcast.sources.keyed_table import KeyedTable
+from slotcast.sources.schemas import EVENT_KEY
+from slotcast.sources.storage import materialize, scratch_scope
 
-_RECEIPT = ["action", "action_id", "status", "attempts", "service_id", "error"]
-_RECEIPT_SCHEMA = """
-    action string, action_id string, status string, attempts int, service_id string, error string"""
 
+@dataclass(frozen=True)
+class _Kind:
+    """A kind of action: its ``table``, the ``key`` of a row and the column that is its ``subject``.
 
-class ServiceUnavailable(Exception):
-    """The call failed for a reason that may pass, such as overload."""
-
-
-class ServiceRefused(Exception):
-    """The service understood the call and said no, as it does to a booking that clashes."""
-
-
-class CaptureService(Protocol):
-    """A connection to the capture service."""
-
-    def send(self, action: str, action_id: str, arguments: Mapping[str, Any]) -> str:
-        """Carry out one action and return the id of what it made.
+    The action either ``creates`` the thing that its key names, or ``needs`` things that others do.
+    """
 
-        ``action`` is ``create_folder``, ``create_user``, ``grant_creator`` or ``book``. A lost
-        executor makes Spark repeat calls, so a repeated ``action_id`` must return the same id
-        without making a second thing; the service's external ids can hold it.
-        """
+    action: str
+    table: str
+    key: Sequence[str]
+    subject: str
+    creates: bool = False
+    needs: Sequence[str] = ()
 
+    def action_id(self) -> Column:
+        return F.col(self.key[0]) if self.creates else stable_id(self.action, *self.key)
 
-@dataclass(frozen=True)
-class SubmitPolicy:
-    """How hard the service is pressed.
 
-    Attributes:
-        connections: How many tasks call the service at once.
-        max_attempts: How often one submission tries a call before leaving it as ``failed``.
-        first_wait_s: The pause after the first failure, which doubles with each further one.
-    """
+_FOLDER = _Kind("create_folder", "folders", ["folder_id"], "name", creates=True)
+_USER = _Kind("create_user", "users", ["user_id"], "user_key", creates=True)
+_BOOK = _Kind("book", "bookings", ["session_id"], "recorder_id", creates=True, needs=["folder_id"])
+_CANCEL = _Kind("cancel", "withdrawals", ["session_id"], "session_id", needs=["session_id"])
+_MOVE = _Kind("move", "moves", ["session_id", "run_id"], "session_id", needs=["session_id"])
+_CREATOR = _Kind(
+    "grant_creator", "grants", ["folder_id", "user_id"], "user_key", needs=["folder_id", "user_id"]
+)
+_VIEWER = _Kind(
+    "grant_viewer", "viewer_grants", ["session_id", "group_id"], "group_id", needs=["session_id"]
+)
+_PHASES = ([_FOLDER, _USER, _CANCEL], [_MOVE], [_CREATOR, _BOOK], [_VIEWER])
+_CREATED_BY = {kind.key[0]: kind for kind in (_FOLDER, _USER, _BOOK)}
 
-    connections: int = 8
-    max_attempts: int = 4
-    first_wait_s: float = 0.5
+# Columns of the action tables that mean nothing to the service.
+_BOOKKEEPING = {"run_id", "action_id", "is_ready", "folder_key", *EVENT_KEY}
 
 
 class Submission:
-    """Sends the actions of a store's finished runs and keeps the receipts beside them.
+    """The traffic between a store and the service. The receipts lie beside the store's tables.
 
-    A receipt's ``status`` is ``done``, ``refused``, ``failed`` (worth sending again) or ``blocked``
-    (its folder or user could not be made).
+    Beyond the statuses of a delivery, an action is ``skipped`` if the service has not made what it
+    needs, or if it is a booking that has been withdrawn since.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        store: ImportStore,
-        connect: Callable[[], CaptureService],
-        policy: SubmitPolicy | None = None,
-    ) -> None:
-        """``connect`` is called on the executors, once for each task that has calls to make."""
-        ship_package(spark)
+    def __init__(self, spark: SparkSession, store: ImportStore) -> None:
         self._store = store
-        self._sender = _Sender(connect, policy or SubmitPolicy())
-        self._receipts = KeyedTable(spark, f"{store.path}/receipts", _RECEIPT_SCHEMA, ["action_id"])
+        self._receipts = KeyedTable(spark, f"{store.path}/receipts", RECEIPT_SCHEMA, ["action_id"])
 
-    def send(self) -> DataFrame:
-        """Send whatever is not settled yet and return the receipts of all actions."""
-        folders, users, grants, bookings = (
-            self._store.read(name) for name in ("folders", "users", "grants", "bookings")
-        )
-        profile = [name for name in users.columns if name not in ("user_id", "run_id")]
-        self._send(
-            _calls(folders, "create_folder", "folder_id", "name", "parent_id", "is_public"),
-            _calls(users, "create_user", "user_id", *profile),
-        )
+    def send(self, deliver: Deliver, calls_per_commit: int = 200_000) -> DataFrame:
+        """Deliver whatever is still open, and return the last receipt of every action.
 
-        grants = grants.withColumn("grant_id", stable_id("grant", "folder_id", "user_id", "role"))
-        grants = self._with_service_ids(grants, "folder_id", "user_id")
-        bookings = self._with_service_ids(bookings, "folder_id")
-        request = ["name", "folder_id", "is_broadcast", "start_utc", "end_utc", "recorder_settings"]
-        has_folder, has_user = F.col("folder_id").isNotNull(), F.col("user_id").isNotNull()
-        grant = ["folder_id", "user_id", "role"]
-        self._send(
-            _calls(grants, "grant_creator", "grant_id", *grant, ready=has_folder & has_user),
-            _calls(bookings, "book", "session_id", *request, ready=has_folder),
-        )
+        Receipts are committed every ``calls_per_commit`` calls, which bounds what a crash repeats.
+        """
+        last_run = str(self._store.next_run_id() - 1)
+        self._receipts.annotate({"begun_through": last_run})
+        for phase in _PHASES:
+            with scratch_scope():
+                self._send_phase(phase, deliver, calls_per_commit)
+        self._receipts.annotate({"sent_through": last_run})
         return self._receipts.read()
 
-    def _with_service_ids(self, actions: DataFrame, *columns: str) -> DataFrame:
-        """Swap planned ids for the service's, or for null if the service has not made the thing."""
-        made = self._receipts.read().where("action IN ('create_folder', 'create_user')")
-        for column in columns:
-            ids = made.selectExpr(f"action_id AS {column}", "struct(service_id) AS made")
-            swapped = F.expr(f"IF(made IS NULL, {column}, made.service_id)")
-            actions = lookup(actions, ids, column).withColumn(column, swapped).drop("made")
-        return actions
-
-    def _send(self, calls: DataFrame, more_calls: DataFrame) -> None:
-        settled = self._receipts.read().where("status IN ('done', 'refused')")
-        due = calls.unionByName(more_calls).join(settled, "action_id", "anti")
-        dealt = due.repartition(self._sender.policy.connections, "action_id")
-        self._receipts.merge(dealt.mapInPandas(self._sender.send_batches, _RECEIPT_SCHEMA))
+    def has_begun(self, run_id: int) -> bool:
+        """Whether the service may have seen some of a run's actions."""
+        return run_id <= int(self._receipts.notes().get("begun_through", -1))
 
+    def reconcile(self) -> None:
+        """Replace the runs that were sent by one with what the service accepted, under its ids.
 
-def _calls(
-    actions: DataFrame, action: str, action_id: str, *arguments: str, ready: Column | None = None
-) -> DataFrame:
-    return actions.select(
-        F.lit(action).alias("action"),
-        F.col(action_id).alias("action_id"),
-        F.to_json(F.struct(*arguments), {"ignoreNullFields": "false"}).alias("arguments"),
-        (F.lit(True) if ready is None else ready).alias("is_ready"),
-    )
+        Later runs then plan again whatever else they still need. Doing this twice changes nothing.
+        """
+        last_run = int(self._receipts.notes().get("sent_through", -1))
+        sent = [run_id for run_id in self._open_runs() if run_id <= last_run]
+        if not sent:
+            return
+        settled = [run for run in self._store.live_runs() if run <= last_run and run not in sent]
+        with scratch_scope():
+            accepted = materialize(self._receipts.read().where("status = 'accepted'"))
+            tables = {
+                kind.table: self._as_accepted(kind, sent, accepted)
+                for phase in _PHASES
+                for kind in phase
+            }
+            tables["ledger"] = self._accepted_ledger(sent, tables["bookings"], tables["moves"])
+            merged = {
+                name: rows.unionByName(self._store.read(name, settled), allowMissingColumns=True)
+                for name, rows in tables.items()
+                if name == "ledger" or self._store.has(name, [*sent, *settled])
+            }
+            if "moves" in merged:
+                merged["moves"] = first_per_group(
+                    merged["moves"], ["session_id"], [F.desc("run_id")]
+                )
+            with self._store.writing(self._store.next_run_id(), f"{SETTLED}{last_run}") as write:
+                write(**merged)
+
+    def _open_runs(self) -> list[int]:
+        settled = self._store.labelled(SETTLED)
+        return [run_id for run_id in self._store.live_runs() if run_id not in settled]
+
+    def _send_phase(self, kinds: Sequence[_Kind], deliver: Deliver, calls_per_commit: int) -> None:
+        runs = self._open_runs()
+        if not (kinds := [kind for kind in kinds if self._store.has(kind.table, runs)]):
+            return
+        final = self._receipts.read().where("status IN ('accepted', 'refused')")
+        calls = (self._calls(kind, runs, final.where("status = 'accepted'")) for kind in kinds)
+        due = reduce(DataFrame.unionByName, calls).join(final, ["run_id", "action_id"], "anti")
+        due = materialize(due)
+        n_chunks = ceil(due.count() / calls_per_commit)
+        for number in range(n_chunks):
+            chunk = due.where(F.pmod(F.xxhash64("action_id"), F.lit(n_chunks)) == number)
+            unready = chunk.where("NOT is_ready")
+            skipped = unready.selectExpr(*CALL, "'skipped' AS status", "0 AS attempts")
+            answered = deliver(chunk.where("is_ready").drop("is_ready"))
+            self._receipts.merge(answered.unionByName(skipped, allowMissingColumns=True))
+
+    def _calls(self, kind: _Kind, runs: Sequence[int], accepted: DataFrame) -> DataFrame:
+        actions = self._with_service_ids(kind, kind.needs, runs, accepted)
+        if kind is _BOOK:
+            withdrawn = self._store.read("withdrawals", runs).selectExpr("session_id", "reason")
+            actions = actions.join(withdrawn, "session_id", "left")
+            actions = actions.withColumn("is_ready", F.expr("is_ready AND reason IS NULL"))
+            actions = actions.drop("reason")
+        unsent = {*_BOOKKEEPING, *(kind.key if kind.creates else ())}
+        arguments = F.struct(*(name for name in actions.columns if name not in unsent))
+        start = F.col("start_utc") if "start_utc" in actions.columns else F.lit(None)
+        return actions.select(
+            "run_id",
+            F.lit(kind.action).alias("action"),
+            "action_id",
+            F.col(kind.subject).alias("subject"),
+            start.cast("timestamp_ntz").alias("start_utc"),
+            F.to_json(arguments, {"ignoreNullFields": "false"}).alias("arguments"),
+            "is_ready",
+        )
 
+    def _with_service_ids(
+        self, kind: _Kind, columns: Sequence[str], runs: Sequence[int], accepted: DataFrame
+    ) -> DataFrame:
+        """Actions with the service's ids for planned ones; one ``is_ready`` if none is missing."""
+        actions = self._store.read(kind.table, runs)
+        actions = actions.withColumns({"action_id": kind.action_id(), "is_ready": F.lit(True)})
+        for column in columns:
+            planned = self._store.read(_CREATED_BY[column].table, runs).select(column)
+            made = accepted.selectExpr(f"action_id AS {column}", "returned_id")
+            ids = made.join(planned, column, "full").selectExpr(column, "struct(returned_id) made")
+            actions = (
+                lookup(actions, ids, column)
+                .withColumn(column, F.expr(f"IF(made IS NULL, {column}, made.returned_id)"))
+                .withColumn("is_ready", F.expr(f"is_ready AND {column} IS NOT NULL"))
+                .drop("made")
+            )
+        return actions
 
-@dataclass(frozen=True)
-class _Sender:
-    """The part of a submission that runs in the tasks."""
-
-    connect: Callable[[], CaptureService]
-    policy: SubmitPolicy
-
-    def send_batches(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        service = None
-        for batch in batches:
-            service = service or self.connect()
-            calls = batch.itertuples(index=False)
-            receipts = [(c.action, c.action_id, *self._send_one(service, c)) for c in calls]
-            yield pd.DataFrame(receipts, columns=_RECEIPT)
-
-    def _send_one(
-        self, service: CaptureService, call: Any
-    ) -> tuple[str, int, str | None, str | None]:
-        if not call.is_ready:
-            return "blocked", 0, None, "its folder or user has not been created"
-        attempt = 1
-        while True:
-            try:
-                made = service.send(call.action, call.action_id, json.loads(call.arguments))
-                return "done", attempt, made, None
-            except ServiceRefused as refusal:
-                return "refused", attempt, None, str(refusal)
-            except (ServiceUnavailable, ConnectionError, TimeoutError) as failure:
-                if attempt >= self.policy.max_attempts:
-                    return "failed", attempt, None, str(failure)
-            time.sleep(self.policy.first_wait_s * 2 ** (attempt - 1))
-            attempt += 1
+    def _as_accepted(self, kind: _Kind, runs: Sequence[int], accepted: DataFrame) -> DataFrame:
+        if not self._store.has(kind.table, runs):
+            return self._store.read(kind.table, runs)
+        columns = [*kind.needs, *(kind.key if kind.creates else ())]
+        actions = self._with_service_ids(kind, columns, runs, accepted).where("is_ready")
+        return actions.join(accepted, ["run_id", "action_id"], "semi")
+
+    def _accepted_ledger(
+        self, runs: Sequence[int], bookings: DataFrame, moves: DataFrame
+    ) -> DataFrame:
+        """The entries of accepted bookings and moves, and those that needed no call."""
+        entries = self._store.read("ledger", runs)
+        for table in ("bookings", "moves"):
+            entries = entries.join(self._store.read(table, runs), ["session_id", "run_id"], "anti")
+        parts = (rows.select(*EVENT_KEY, "session_id") for rows in (entries, bookings, moves))
+        return reduce(DataFrame.unionByName, parts)

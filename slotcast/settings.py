@@ -1,8 +1,9 @@
 """Site settings shared by the import and the reports."""
 
 from dataclasses import dataclass, replace
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from typing import Self
+from zoneinfo import ZoneInfo
 
 TIME_ZONE = "Europe/London"
 IDENTITY_DOMAIN = "example.edu"
@@ -10,6 +11,9 @@ LOOKAHEAD_HOURS = 24
 RECOVERY_MINUTES = 1
 PAGE_SIZE = 25
 
+# More than any zone's clocks change by.
+_CLOCK_CHANGE = timedelta(hours=3)
+
 # Jobs never read the clock, so that any run can be repeated. This UTC time stands for "now"
 # unless the caller passes another.
 AS_OF = datetime(2024, 4, 9, 8)
@@ -44,6 +48,14 @@ class ImportSettings:
         if self.lookahead_hours is not None and self.lookahead_hours < 0:
             raise ValueError("lookahead_hours must not be negative")
 
+    def local_bounds(self) -> tuple[datetime, datetime | None]:
+        """Wall-clock times that enclose the look-ahead; the second is None if that has no end."""
+        in_zone = self.as_of.replace(tzinfo=UTC).astimezone(ZoneInfo(self.time_zone))
+        now = in_zone.replace(tzinfo=None)
+        if self.lookahead_hours is None:
+            return now - _CLOCK_CHANGE, None
+        return now - _CLOCK_CHANGE, now + timedelta(hours=self.lookahead_hours) + _CLOCK_CHANGE
+
     def shifted(self, hours: int) -> Self:
         """The settings of a run that takes place some hours later."""
         return replace(self, as_of=self.as_of + timedelta(hours=hours))

@@ -69,6 +69,10 @@ TABLES = {
         start_utc timestamp_ntz, end_utc timestamp_ntz, offset_s double,
         week_days array<string>, states array<string>,
         listing struct<sort_by: string, increasing: boolean, page_number: int, page_size: int>""",
+    "service_responses": """
+        response_id bigint, action string, subject string, start_utc timestamp_ntz, attempt int,
+        outcome string, returned_id string, message string""",
+    "transcript_files": "file_id bigint, session_id string, file_name string, body string",
 }
 
 # The service's enumerations, in the order in which it sorts them.

@@ -1,10 +1,10 @@
 """Transcript files in the SubRip (``.srt``) and WebVTT (``.vtt``) formats.
 
-A file is named after its session. It holds blocks separated by blank lines; a cue is a block with
-an optional name, a line ``start --> end`` and the spoken text.
+A file holds blocks separated by blank lines; a cue is a block with an optional name, a line
+``start --> end`` and the spoken text. The content decides, whatever the file is called.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotcast.functions.text import strip
@@ -21,11 +21,16 @@ _ESCAPES = {"&lt;": "<", "&gt;": ">", "&nbsp;": " ", "&amp;": "&"}
 
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The transcript files in and below a folder, as ``file_name`` and ``body``."""
+    """The transcript files in and below a folder, each named after its session."""
     files = spark.read.text(
         folder, wholetext=True, pathGlobFilter="*.{srt,vtt}", recursiveFileLookup=True
     )
-    return files.selectExpr("_metadata.file_path AS file_name", "value AS body")
+    return files.select(
+        F.unix_micros("_metadata.file_modification_time").alias("file_id"),
+        F.regexp_extract("_metadata.file_path", r"([^/]*)\.\w+\z", 1).alias("session_id"),
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("value").alias("body"),
+    )
 
 
 def parse_cues(files: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -34,11 +39,10 @@ def parse_cues(files: DataFrame, sessions: DataFrame) -> DataFrame:
     ``status`` is the first that applies of ``unknown_session``, ``bad_timing``, ``no_text``,
     ``after_end`` (the cue starts when the recording is over) and ``ok``.
     """
-    named = files.withColumn("session_id", F.regexp_extract("file_name", r"([^/]*)\.\w+\z", 1))
     known = sessions.select("session_id", "duration_s", F.lit(True).alias("is_known"))
     text = F.regexp_replace(F.ltrim("body", F.lit("\N{BYTE ORDER MARK}")), r"\r\n?", "\n")
     blocks = (
-        lookup(spread(named), known, "session_id")
+        lookup(spread(files), known, "session_id")
         .select("*", F.posexplode(F.split(text, r"\n(?:[ \t]*+\n)++")).alias("index", "block"))
         .withColumn("block", strip("block"))
         .where((F.col("block") != "") & ~F.col("block").rlike(_NOT_A_CUE))
@@ -49,6 +53,7 @@ def parse_cues(files: DataFrame, sessions: DataFrame) -> DataFrame:
     )
     return cues.selectExpr(
         "session_id",
+        "file_id",
         "file_name",
         "index + 1 AS block_no",
         "offset_s",
@@ -64,11 +69,26 @@ def parse_cues(files: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def ingest(files: DataFrame, sessions: DataFrame, out_dir: str) -> DataFrame:
-    """Write good cues to ``captions`` and the rest to ``bad_cues``; return the captions."""
+    """Write good cues to ``captions`` and the rest to ``bad_cues``; return the captions.
+
+    A session's captions come from its newest file that has any, by ``file_id``. The good cues of
+    its other files are ``superseded``, and a cue with the times and text of an earlier one in its
+    file is ``repeated``.
+    """
     cues = materialize(parse_cues(files, sessions))
+    good, file = cues.where("status = 'ok'"), F.struct("file_id", "file_name")
+    newest = good.groupBy("session_id").agg(F.max(file).alias("newest"))
+    copies = Window.partitionBy(file, "offset_s", "end_s", "text").orderBy("block_no")
+    status = (
+        F.when(file != F.col("newest"), "superseded")
+        .when(F.row_number().over(copies) > 1, "repeated")
+        .otherwise("ok")
+    )
+    judged = lookup(good, newest, "session_id").withColumn("status", status).drop("newest")
+    judged = judged.unionByName(cues.where("status <> 'ok'"))
     tables = {
-        "captions": cues.where("status = 'ok'").drop("status", "block"),
-        "bad_cues": cues.where("status <> 'ok'").select("file_name", "block_no", "status", "block"),
+        "captions": judged.where("status = 'ok'").drop("status", "block"),
+        "bad_cues": judged.where("status <> 'ok'").drop("offset_s", "end_s", "text"),
     }
     return write_tables(tables, out_dir)["captions"]
 

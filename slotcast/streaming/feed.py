@@ -3,41 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.catalog.model import Catalog
 from slotcast.functions.times import add_hours, to_utc
-from slotcast.plans.importer import ImportRun
-from slotcast.plans.store import ImportStore
 from slotcast.settings import DEFAULT_SETTINGS, ImportSettings
 from slotcast.sources.feed import identified
 from slotcast.sources.schemas import EVENT_KEY
-from slotcast.streaming.base import StreamJob, UpsertJob
-
-
-class SnapshotImport(StreamJob):
-    """Imports snapshots as they land. They must arrive whole and in order of ``as_of_utc``.
-
-    Each batch is one import run, however many snapshots it holds, so catching up after a pause
-    costs one run and not one for each snapshot.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        catalog: Catalog,
-        settings: ImportSettings = DEFAULT_SETTINGS,
-    ) -> None:
-        super().__init__(spark, path)
-        self._runs = ImportStore(spark, path)
-        self._catalog = catalog
-        self._settings = settings
-
-    def store(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id not in self._runs.runs():
-            ImportRun(self._runs, self._catalog, self._settings, batch_id).import_snapshots(batch)
-
-    def result(self) -> DataFrame:
-        return self._runs.read("outcomes").drop("run_id")
+from slotcast.streaming.base import UpsertJob
 
 
 class CurrentEvents(UpsertJob):

@@ -4,6 +4,8 @@ Running a job again with the same ``out_dir`` continues where it stopped. ``file
 how many landed files make one batch.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.catalog.model import scan_catalog
@@ -13,8 +15,9 @@ from slotcast.sources.schemas import EVENT_KEY
 from slotcast.sources.storage import output_folder
 from slotcast.sources.tables import read_table, stream_table
 from slotcast.streaming.edits import ChangeRates, EditBursts, LateChangeAlerts
-from slotcast.streaming.feed import CurrentEvents, MissedEvents, SnapshotImport
+from slotcast.streaming.feed import CurrentEvents, MissedEvents
 from slotcast.streaming.service import AccessPeriods, RecorderOutages
+from slotcast.streaming.snapshots import BookingSync, SnapshotImport
 from slotcast.timetable.events import teaching_events
 from slotcast.timetable.model import scan_timetable
 
@@ -28,11 +31,29 @@ def incremental_import_stream(
 ) -> DataFrame:
     """Import event snapshots as they land, booking each event once; return every outcome."""
     path = output_folder(spark, out_dir, "import")
-    job = SnapshotImport(spark, path, scan_catalog(spark, data_dir), settings)
+    landed = partial(read_table, spark, data_dir, "event_feed")
+    job = SnapshotImport(spark, path, landed, scan_catalog(spark, data_dir), settings)
     outcomes = job.catch_up(stream_table(spark, data_dir, "event_feed", files_per_batch))
     return outcomes.select("as_of_utc", *EVENT_KEY, "start_utc", "end_utc", "status", "recorder_id")
 
 
+def stream_booking_sync(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_per_batch: int | None = None,
+    settings: ImportSettings = DEFAULT_SETTINGS,
+) -> DataFrame:
+    """Keep bookings in step with the snapshots, withdrawing and rebooking as events change.
+
+    Returns every booking ever made, and when and why it was withdrawn.
+    """
+    path = output_folder(spark, out_dir, "import")
+    landed = partial(read_table, spark, data_dir, "event_feed")
+    job = BookingSync(spark, path, landed, scan_catalog(spark, data_dir), settings)
+    return job.catch_up(stream_table(spark, data_dir, "event_feed", files_per_batch))
+
+
 def stream_event_upsert(
     spark: SparkSession,
     data_dir: str,

@@ -6,8 +6,9 @@ database, sets, classes and types compare ignoring case and trailing spaces.
 """
 
 from dataclasses import dataclass, replace
+from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.functions.text import code_key
 from slotcast.functions.times import event_date
@@ -95,10 +96,15 @@ def only_slots(timetable: Timetable, slots: DataFrame) -> Timetable:
     return replace(timetable, entries=materialize(entries))
 
 
-def only_dates(timetable: Timetable, first_day: Column, last_day: Column) -> Timetable:
-    """The timetable with only some dates of its calendar, and only the slots that run on them."""
-    calendar = timetable.calendar.where(event_date("map_date").between(first_day, last_day))
-    shortened = replace(timetable, calendar=calendar)
+def only_dates(timetable: Timetable, first_day: date | None, last_day: date | None) -> Timetable:
+    """The timetable with only some dates of its calendar. None leaves that side open."""
+    first, last = first_day or date.min, last_day or date.max
+    is_wanted = event_date("map_date").between(first.isoformat(), last.isoformat())
+    return replace(timetable, calendar=timetable.calendar.where(is_wanted))
+
+
+def only_running_slots(timetable: Timetable) -> Timetable:
+    """The timetable of the slots that run on some date, which pays where the calendar is short."""
     firsts = filter_first_entry(of_slots(timetable.entries))
-    running = firsts.join(pattern_dates(shortened), PATTERN, "semi")
-    return only_slots(shortened, running.select(*BY_SLOT).distinct())
+    running = firsts.join(pattern_dates(timetable), PATTERN, "semi")
+    return only_slots(timetable, running.select(*BY_SLOT).distinct())

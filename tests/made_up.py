@@ -401,6 +401,31 @@ class University:
             row | {"system_role": self._pick([*SYSTEM_ROLES, "Guest"])} for row in users + groups
         ]
 
+    def service_responses(self) -> list[Record]:
+        lists = [*LOGINS, *(f"{one}, {other}" for one in LOGINS for other in LOGINS)]
+        starts = [at("04-09 08:00") + timedelta(minutes=30 * step) for step in range(49)]
+        requests = [("create_folder", name, None) for name in lists]
+        requests += [("book", f"r{number}", start) for number in range(7) for start in starts]
+        for action in ("create_user", "grant_creator"):
+            requests += [(action, f"example.edu//{login}", None) for login in LOGINS]
+        replies = [
+            (action, self._name([subject], 0), start, self._pick([1, 1, 2, 3, 5]))
+            for action, subject, start in requests * 3
+        ]
+        outcomes = ["ok"] * 4 + ["refused", "busy", "timeout"]
+        return [
+            (number, *reply, self._pick(outcomes, 0.1), f"given-{number}", "because")
+            for number, reply in enumerate(replies)
+        ]
+
+    def transcript_files(self) -> list[tuple]:
+        def cue() -> str:
+            start, end = (f"00:0{self._pick(range(4))}.000" for _ in range(2))
+            return f"{start} --> {end}\n{self._pick(WORDS)}"
+
+        bodies = ["\n\n".join(["WEBVTT", *(cue() for _ in range(n))]) for n in range(12)]
+        return [(n, self._id("s", 0.1), None, body) for n, body in enumerate(bodies)]
+
     def _arguments(self, op: str) -> Record:
         start = self._moment("04-09 01:00", 6.5, missing=0.04)
         length = timedelta(minutes=self._pick(DURATIONS) * 2)

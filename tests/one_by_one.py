@@ -8,6 +8,7 @@ from tests.support import Record
 
 LONDON = ZoneInfo("Europe/London")
 DAY = timedelta(days=1)
+SECOND = timedelta(seconds=1)
 
 SESSION_FIELDS = {
     *("name", "description", "external_id", "folder_id", "creator_id"),
@@ -54,6 +55,11 @@ def new_value(call: Record) -> str | bool | None:
     return call["flag" if call["field"].startswith(_FLAG_PREFIXES) else "text"]
 
 
+def sets_field(call: Record, fields: set) -> bool:
+    optional = {"name", "description", "external_id"} if call["op"] == "update_session" else fields
+    return call["field"] in fields and (call["field"] in optional or new_value(call) is not None)
+
+
 def occurrences(call: Record, session: Record) -> list[tuple]:
     """The local date, start and end of each repeat that a call asks for."""
     span = span_of(session)
@@ -174,6 +180,43 @@ def import_runs(runs: list[tuple[datetime, list[Record]]], recorders, folders, s
     return sorted(results)
 
 
+def synced_bookings(
+    runs: list[tuple[datetime, list[Record]]], recorders, folders, sessions
+) -> list:
+    """Every booking that snapshots make when each first withdraws those whose event has changed."""
+    rooms = defaultdict(list)
+    for recorder in recorders:
+        rooms[key(recorder["name"])].append(recorder["recorder_id"])
+
+    def wish(event: Record) -> tuple:
+        found = [] if event["room_id"] is None else rooms[key(event["room_id"])]
+        end = event["finish_time"] and to_utc(event["finish_time"]) - timedelta(minutes=1)
+        return found[0] if len(found) == 1 else None, to_utc(event["start_time"]), end
+
+    standing, withdrawn = {}, []
+    for as_of, rows in runs:
+        events = {(row["set_id"], row["slot_id"], row["start_time"]): row for row in rows}
+        for identity, (_, recorder, start, end) in list(standing.items()):
+            now = wish(events[identity]) if identity in events else None
+            if as_of <= start and now != (recorder, start, end):
+                reason = "cancelled" if not now else "room" if now[0] != recorder else "length"
+                withdrawn.append((*identity, *standing.pop(identity), as_of, reason))
+        held = [
+            dict(
+                session_id="",
+                recorder_ids=[id_],
+                start_utc=start,
+                duration_s=(end - start) / SECOND,
+            )
+            for _, id_, start, end in standing.values()
+        ]
+        unbooked = [event for identity, event in events.items() if identity not in standing]
+        for outcome in import_runs([(as_of, unbooked)], recorders, folders, sessions + held):
+            if outcome[4] == "scheduled":
+                standing[outcome[1:4]] = (as_of, *wish(events[outcome[1:4]]))
+    return sorted([*withdrawn, *((*event, *made, None, None) for event, made in standing.items())])
+
+
 def created_row(call: Record) -> Record:
     """The columns that a creating call fills."""
     text, flag, provider = call["text"], call["flag"], call["provider"]
@@ -183,7 +226,9 @@ def created_row(call: Record) -> Record:
             "name": text,
             "folder_id": call["folder_id"],
             "creator_id": call["caller_id"],
-            "is_broadcast": flag,
+            "is_broadcast": bool(flag),
+            "is_public": False,
+            "inherit_viewer_access": False,
             "state": "Created",
         },
         "add_folder": {
@@ -223,9 +268,11 @@ def apply_updates(
     for call in in_order(calls, create, update):
         target = call["target_id"]
         if call["op"] == update:
-            if target in rows and call["field"] in fields:
+            if target in rows and sets_field(call, fields):
                 rows[target] |= {call["field"]: new_value(call), "last_call_id": call["call_id"]}
-        elif target is None or target in rows:
+        elif target is None or target in rows or (
+            create, call["folder_id"]
+        ) == ("add_session", None):
             continue
         elif create != "create_user" or not (
             call["text"] is None or has_user_key(rows.values(), call["text"])

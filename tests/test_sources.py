@@ -5,6 +5,7 @@ from uuid import uuid4
 
 import pytest
 
+from slotcast.settings import ImportSettings
 from slotcast.sources import events_csv, recorder_pages
 from slotcast.sources.database import scan_due_events, scan_view
 from slotcast.sources.jobs import import_transcripts
@@ -117,6 +118,21 @@ def test_a_view_is_read_under_its_own_column_names_and_filtered_at_the_source(sp
     assert "LessThan(STARTTIME" in physical_plan(early)
 
 
+@pytest.mark.parametrize("time_type", ["timestamp_ntz", "string"])
+def test_the_look_ahead_is_left_to_the_database(spark, url, time_type):
+    starts = [at("04-08 23:59"), at("04-09 09:00"), at("04-10 09:00"), at("04-11 00:00")]
+    view = table(spark, ROOM_EVENTS, [EVENT | {"start_time": start} for start in starts])
+    view = view.withColumn("start_time", view["start_time"].cast(time_type))
+    as_text = {"createTableColumnTypes": "START_TIME varchar(30)"} if time_type == "string" else {}
+    view.toDF(*map(str.upper, view.columns)).write.options(**as_text).jdbc(url, "events")
+
+    near = scan_view(spark, url, "events", 2, {"fetchsize": "1"}, due_under=ImportSettings())
+
+    assert tuples(near, "start_time") == list(zip(starts[1:3]))
+    assert "*GreaterThanOrEqual(START_TIME" in physical_plan(near)
+    assert "*LessThan(START_TIME" in physical_plan(near)
+
+
 def test_due_rows_come_over_jdbc_unchanged(spark, url):
     as_of = {
         -9: "03-30 01:29:59",
