@@ -1,15 +1,15 @@
 """The reports as jobs."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotcast.reports import estimates, recordings, rooms, snapshots, teaching
+from slotcast.reports import clashes, estimates, recordings, rooms, snapshots, teaching
 from slotcast.settings import AS_OF, TIME_ZONE
 from slotcast.sources.storage import output_folder, write_table
 from slotcast.sources.tables import read_table, read_tables
 from slotcast.timetable.events import teaching_events
-from slotcast.timetable.model import scan_timetable
+from slotcast.timetable.model import only_dates, scan_timetable
 
 
 def room_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def room_recorder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lecturer_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a lecturer is timetabled in overlapping events."""
-    return teaching.clash_days(_events(spark, data_dir), read_table(spark, data_dir, "timetable"))
+    return clashes.clash_days(_events(spark, data_dir), read_table(spark, data_dir, "timetable"))
 
 
 def lecturer_workload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,9 @@ def capture_coverage(
 ) -> DataFrame:
     """How much past teaching was really recorded, by department and week."""
     recorders, sessions = read_tables(spark, data_dir, "recorders", "sessions")
-    return recordings.coverage(_events(spark, data_dir, time_zone), recorders, sessions, as_of)
+    past = only_dates(scan_timetable(spark, data_dir), None, as_of.date() + timedelta(days=1))
+    events = teaching_events(past, time_zone, with_lists=False)
+    return recordings.coverage(events, recorders, sessions, as_of)
 
 
 def bookings_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:

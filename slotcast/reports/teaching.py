@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from slotcast.functions.text import code_key, code_or_empty, filled_name_key, name_key
 from slotcast.functions.times import week_start
 from slotcast.operators.graphs import connected_components
-from slotcast.operators.intervals import WALL_CLOCK_SPAN, depth_timeline
 from slotcast.operators.joins import fan_out, lookup
 from slotcast.plans.recorders import recorders_by_room
 from slotcast.sources.schemas import BY_SLOT
@@ -14,23 +13,6 @@ from slotcast.sources.storage import materialize
 from slotcast.timetable.lists import slot_logins
 
 
-def clash_days(events: DataFrame, entries: DataFrame) -> DataFrame:
-    """For each login and day, how many pairs of its events overlap, and when the first do.
-
-    Pairs are counted, not formed: an event that starts pairs with all that are running.
-    """
-    taught = events.where("duration > 0").select(*BY_SLOT, *WALL_CLOCK_SPAN)
-    timeline = depth_timeline(
-        fan_out(taught, slot_logins(entries), BY_SLOT), ["login"], WALL_CLOCK_SPAN
-    )
-    new_pairs = F.expr("n_started * (depth - n_started) + n_started * (n_started - 1) DIV 2")
-    return (
-        timeline.where(new_pairs > 0)
-        .groupBy("login", F.col("day").alias("clash_date"))
-        .agg(F.sum(new_pairs).alias("n_pairs"), F.min("instant").alias("first_overlap"))
-    )
-
-
 def weekly_workload(events: DataFrame, entries: DataFrame) -> DataFrame:
     """Each login's teaching in each week, in full and shared among co-teachers, and so far."""
     slot_weeks = (
