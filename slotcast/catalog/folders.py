@@ -1,14 +1,16 @@
 """Creating folders, and the tree that they form."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.catalog.model import calls_of, has_length, sessions_per_folder
+from slotcast.catalog.model import calls_of, groups_of, has_length, sessions_per_folder
 from slotcast.functions.arrays import id_set, or_empty, sorted_set
 from slotcast.functions.naming import stable_id
 from slotcast.functions.text import LIST_SEPARATOR, placeholder, split_list
 from slotcast.operators.graphs import climb, subtree_totals
-from slotcast.operators.joins import lookup
+from slotcast.operators.joins import fan_out, lookup
 from slotcast.operators.ordering import first_per_group
 
 
@@ -77,6 +79,35 @@ def course_tables(courses: DataFrame, folders: DataFrame) -> dict[str, DataFrame
     return {"folders": add_top_level_folders(folders, new), "course_links": links}
 
 
+def course_viewers(
+    calls: DataFrame, folders: DataFrame, principals: DataFrame, providers: Sequence[str]
+) -> DataFrame:
+    """Each group of some providers with each stored folder of its course, and if that ``is_new``.
+
+    A folder is ``found_by`` its own ``external_id`` or else by a ``link`` that the calls have set.
+    """
+    courses = resolve_courses(calls, folders)
+    linked = courses.selectExpr("external_id", "explode(linked_folders) AS folder_id", "'link' way")
+    found = linked.union(folders.selectExpr("external_id", "folder_id", "'external_id'"))
+    found = found.where("external_id IS NOT NULL").groupBy("external_id", "folder_id")
+    groups = groups_of(principals).where(F.col("provider").isin(*providers))
+    pairs = fan_out(
+        groups.select("group_id", "external_id"),
+        found.agg(F.min("way").alias("found_by")),
+        "external_id",
+    )
+    granted = folders.select("folder_id", F.explode(id_set("viewer_ids")).alias("group_id"))
+    granted = granted.withColumn("is_new", F.lit(False))
+    return pairs.join(granted, ["group_id", "folder_id"], "left").fillna(True, ["is_new"])
+
+
+def add_viewers(folders: DataFrame, grants: DataFrame) -> DataFrame:
+    """The folder table with each ``group_id`` of new ``grants`` at the end of its viewer list."""
+    added = grants.groupBy("folder_id").agg(sorted_set("group_id").alias("added"))
+    longer = F.coalesce(F.concat(or_empty("viewer_ids"), "added"), "viewer_ids")
+    return folders.join(added, "folder_id", "left").withColumn("viewer_ids", longer).drop("added")
+
+
 def trace_paths(folders: DataFrame) -> DataFrame:
     """Each folder's root, depth and path, unless a missing parent or a loop cuts it off."""
     nodes = folders.select("folder_id", "parent_id", placeholder("name", ""))

@@ -3,6 +3,8 @@
 A job that changes a table writes the new snapshot under ``out_dir``; the source is never touched.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.catalog import (
@@ -69,19 +71,24 @@ def list_folders(
     out_dir: str | None = None,
     search_text: str = "archive",
     page_size: int = PAGE_SIZE,
+    reverse: bool = False,
 ) -> DataFrame:
     """All pages of each parent's folders by name, size and relevance; write what each holds."""
     tables = read_tables(spark, data_dir, "folders", "sessions")
     save_snapshot(spark, data_dir, out_dir, folder_contents=listings.folder_contents(*tables))
-    return listings.folder_listings(*tables, search_text, page_size)
+    return listings.folder_listings(*tables, search_text, page_size, reverse)
 
 
 def list_users(
-    spark: SparkSession, data_dir: str, search_text: str = "an", page_size: int = PAGE_SIZE
+    spark: SparkSession,
+    data_dir: str,
+    search_text: str = "an",
+    page_size: int = PAGE_SIZE,
+    reverse: bool = False,
 ) -> DataFrame:
     """All pages of a search for users, by key, email, full name and role."""
     principals = read_table(spark, data_dir, "access_principals")
-    return listings.user_listings(principals, search_text, page_size)
+    return listings.user_listings(principals, search_text, page_size, reverse)
 
 
 def list_groups(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -106,6 +113,12 @@ def lookup_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.fetch_entities(calls, scan_catalog(spark, data_dir))
 
 
+def lookup_notes(spark: SparkSession, data_dir: str, note_ids: Sequence[str]) -> DataFrame:
+    """Fetch notes by id as they now stand, with whether their authors have made them public."""
+    notes = annotations.replay_notes(*read_tables(spark, data_dir, "service_calls", "sessions"))
+    return searches.fetch_notes(spark.createDataFrame(zip(note_ids), "note_id string"), notes)
+
+
 def principal_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folders and sessions that each user or group can reach, directly or through groups."""
     tables = read_tables(spark, data_dir, "access_principals", "folders", "sessions")
@@ -228,6 +241,21 @@ def provision_courses(spark: SparkSession, data_dir: str, out_dir: str | None =
     return courses
 
 
+def course_folder_access(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    providers: Sequence[str] = ("coursehub",),
+) -> DataFrame:
+    """Let the groups of some providers view their courses' folders; write the merged folders."""
+    names = ("service_calls", "folders", "access_principals")
+    calls, stored, principals = read_tables(spark, data_dir, *names)
+    grants = materialize(folders.course_viewers(calls, stored, principals, providers))
+    merged = folders.add_viewers(stored, grants.where("is_new"))
+    save_snapshot(spark, data_dir, out_dir, folders=merged)
+    return grants
+
+
 def folder_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every folder's root, depth and full path, or why it has none."""
     return folders.trace_paths(read_table(spark, data_dir, "folders"))

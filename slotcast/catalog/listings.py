@@ -27,12 +27,16 @@ def recorder_listings(recorders: DataFrame, page_size: int = PAGE_SIZE) -> DataF
         "position",
         "page_number",
         "total",
-        page_count("total").alias("total_pages"),
+        page_count("total", page_size).alias("total_pages"),
     )
 
 
 def folder_listings(
-    folders: DataFrame, sessions: DataFrame, search_text: str, page_size: int = PAGE_SIZE
+    folders: DataFrame,
+    sessions: DataFrame,
+    search_text: str,
+    page_size: int = PAGE_SIZE,
+    reverse: bool = False,
 ) -> DataFrame:
     """Three listings under each parent.
 
@@ -56,7 +60,7 @@ def folder_listings(
         F.when(F.col("is_public"), _order("Sessions", number=-F.col("n_sessions"))),
         F.when(F.lower("name").contains(text), _order("Relevance", number=relevance)),
     )
-    pages = _pages(listed.drop("name", "is_public"), "folder_id", page_size, within=["parent_id"])
+    pages = _pages(listed.drop("name", "is_public"), "folder_id", page_size, reverse, ["parent_id"])
     return pages.selectExpr(
         "sort_by AS listing",
         "folder_id",
@@ -77,7 +81,9 @@ def folder_contents(folders: DataFrame, sessions: DataFrame) -> DataFrame:
     return children.union(sessions.selectExpr("folder_id", "'session'", "session_id"))
 
 
-def user_listings(principals: DataFrame, search_text: str, page_size: int = PAGE_SIZE) -> DataFrame:
+def user_listings(
+    principals: DataFrame, search_text: str, page_size: int = PAGE_SIZE, reverse: bool = False
+) -> DataFrame:
     """The users whose key, email or name contains the search text, in each of four orders."""
     has_name = F.coalesce("first_name", "last_name").isNotNull()
     full_name = F.when(has_name, F.concat_ws(" ", "first_name", "last_name"))
@@ -95,7 +101,7 @@ def user_listings(principals: DataFrame, search_text: str, page_size: int = PAGE
         _order("FullName", text=F.lower("full_name")),
         _order("Role", number=ordinal("system_role", SYSTEM_ROLES)),
     ).select("user_id", "full_name", "sort_by", "sort_text", "sort_number")
-    pages = _pages(listed, "user_id", page_size)
+    pages = _pages(listed, "user_id", page_size, reverse)
     return pages.select("sort_by", "user_id", "full_name", "position", "page_number", "total")
 
 
@@ -121,6 +127,10 @@ def _in_orders(rows: DataFrame, *orders: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(*orders))).where("sort_by IS NOT NULL")
 
 
-def _pages(listed: DataFrame, item: str, page_size: int, within: Sequence[str] = ()) -> DataFrame:
-    order = [F.asc_nulls_last("sort_text"), F.asc_nulls_last("sort_number"), item]
+def _pages(
+    listed: DataFrame, item: str, page_size: int, reverse: bool = False, within: Sequence[str] = ()
+) -> DataFrame:
+    """Also in ``reverse``, nulls come last and ties go to the smaller id."""
+    directed = F.desc_nulls_last if reverse else F.asc_nulls_last
+    order = [directed("sort_text"), directed("sort_number"), item]
     return paginate(listed, ["sort_by", *within], order, page_size)

@@ -1,6 +1,7 @@
 """Answering many search and lookup calls at once."""
 
 from functools import partial, reduce
+from itertools import product, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,10 +10,9 @@ from slotcast.catalog.model import Catalog, calls_of
 from slotcast.functions import ColumnOrName
 from slotcast.functions.arrays import id_set
 from slotcast.functions.text import ordinal
-from slotcast.functions.times import week_start
+from slotcast.functions.times import seconds_between
 from slotcast.operators.joins import fan_out, lookup
-from slotcast.operators.ordering import sort_into_ranges
-from slotcast.operators.paging import PageRequests
+from slotcast.operators.paging import PageRequests, shelf_facts, shelve
 from slotcast.operators.search import containing
 from slotcast.sources.schemas import SESSION_STATES
 from slotcast.sources.storage import materialize
@@ -21,13 +21,16 @@ SESSION_ORDERS = ("Name", "Date", "Duration", "State", "Relevance")
 
 _LISTING = ["scope", "sort_by", "increasing"]
 _BEYOND_ALL_PLACES = 2**62
+# Ten thousand sessions are filed by week, a million by the tenth of that.
+_PERIOD_OF_ONE_SESSION_S = 100 * 7 * 86_400
 
 
 def search_sessions(calls: DataFrame, sessions: DataFrame) -> DataFrame:
     """The page of sessions that each ``list_sessions`` call asks for.
 
-    Sessions are indexed by week under their folder, their recorders and their state. A search only
-    meets the entries under its most selective filter, in the weeks of its date range.
+    Sessions are filed under their folder, their recorders and their state, in cells by period. A
+    search looks under its most selective filter, and without a text it examines only the cells at
+    the edges of its date range and the first sessions of the others.
     """
     requests = PageRequests(
         calls_of(calls, "list_sessions").where(F.col("listing.sort_by").isin(*SESSION_ORDERS)),
@@ -42,16 +45,14 @@ def search_sessions(calls: DataFrame, sessions: DataFrame) -> DataFrame:
             F.expr("listing.increasing IS NOT FALSE").alias("increasing"),
         ],
     )
-    probes, index = _index_sessions(requests.searches, sessions)
-    return requests.answer(probes, partial(_match_sessions, index), "session_id")
+    visits, index = _index_sessions(requests.searches, sessions)
+    return requests.answer(visits, index, "session_id", _keep_matching_sessions)
 
 
-def _match_sessions(index: DataFrame, probes: DataFrame) -> DataFrame:
-    matches = fan_out(index, probes, [*_LISTING, "week"]).where("""
-        (in_folder IS NULL OR folder_id = in_folder)
-        AND (not_before IS NULL OR start_utc >= not_before)
+def _keep_matching_sessions(candidates: DataFrame) -> DataFrame:
+    matches = candidates.where("""
+        (not_before IS NULL OR start_utc >= not_before)
         AND (not_after IS NULL OR start_utc <= not_after)
-        AND (in_states IS NULL OR array_contains(in_states, state))
         AND (term IS NULL OR contains(text, term))
     """)
     # By relevance, the names that start with the term form one list and the others a second.
@@ -62,7 +63,7 @@ def _match_sessions(index: DataFrame, probes: DataFrame) -> DataFrame:
 
 
 def _index_sessions(searches: DataFrame, sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each search with the scopes and weeks that it must visit, and the sessions filed under those.
+    """Each search with the shelves that it must visit, and the sessions on those.
 
     Sessions are filed once for each order that is asked for, with their ``place`` in it.
     """
@@ -71,18 +72,42 @@ def _index_sessions(searches: DataFrame, sessions: DataFrame) -> tuple[DataFrame
     ).withColumn("text", F.lower("name"))
     searches, sessions = _with_scopes(searches, sessions)
 
-    # As a struct, the week of a session without a start is a value that joins.
-    weekly = sessions.withColumn("week", F.struct(week_start("start_utc").alias("monday")))
-    index = sort_into_ranges(
-        lookup(weekly, searches.select(*_LISTING).distinct(), "scope", "inner"),
-        ["sort_by", "increasing", *_session_order(), "session_id", "scope"],
+    # More periods mean more cells to add up but smaller ones at the edges; a root balances the two.
+    period_s = F.expr(f"ceil({_PERIOD_OF_ONE_SESSION_S} / sqrt(count(*))) AS period_s")
+    periods = sessions.groupBy("scope").agg(period_s)
+    listings = materialize(searches.select(*_LISTING).distinct().join(periods, "scope"))
+    elapsed_s = seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), "start_utc").cast("long")
+    index = shelve(
+        lookup(sessions, listings, "scope", "inner"),
+        order=["sort_by", "increasing", *_session_order(), "session_id", "scope"],
+        cell=[
+            *_LISTING,
+            "state",
+            F.expr("IF(startswith(scope, 'recorder:'), folder_id, NULL) AS folder_id"),
+            F.floor(elapsed_s / F.col("period_s")).alias("period"),
+        ],
     )
-    weeks = index.select("scope", "week").distinct()
-    visits = lookup(searches, weeks, "scope", "inner").where(
-        (F.col("not_before").isNull() | (F.col("week.monday") >= week_start("not_before")))
-        & (F.col("not_after").isNull() | (F.col("week.monday") <= week_start("not_after")))
+    shelves = index.groupBy("shelf", *_LISTING, "period_s").agg(*shelf_facts())
+    shelves = shelves.selectExpr(
+        "*",
+        "timestampadd(SECOND, shelf.period * period_s, TIMESTAMP_NTZ '1970-01-01') AS opens",
+        "timestampadd(SECOND, period_s, opens) AS closes",
+    )
+    visits = fan_out(searches, shelves, _LISTING).where("""
+        (not_before IS NULL OR closes > not_before) AND (not_after IS NULL OR opens <= not_after)
+        AND (in_states IS NULL OR array_contains(in_states, shelf.state))
+        AND (in_folder IS NULL OR on_recorder IS NULL OR shelf.folder_id = in_folder)
+    """)
+    takes_all = F.expr("""
+        term IS NULL
+        AND (not_before IS NULL OR opens >= not_before)
+        AND (not_after IS NULL OR closes <= not_after)
+    """)
+    needed = ["search_id", "depth", "not_before", "not_after", "term", "sort_by", "increasing"]
+    return (
+        visits.select(*needed, "shelf", "n_items", "first_place", takes_all.alias("takes_all")),
+        index.select("shelf", "place", "session_id", "start_utc", "text"),
     )
-    return materialize(visits), index
 
 
 def _with_scopes(searches: DataFrame, sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -145,25 +170,32 @@ def search_notes(calls: DataFrame, notes: DataFrame) -> DataFrame:
             F.lower("text").alias("term"),
         ],
     )
-    searched = requests.searches.select("session_id").distinct()
-    notes = lookup(notes, searched, "session_id", "semi").selectExpr(
+    def scope(creator: ColumnOrName, channel: ColumnOrName) -> Column:
+        return F.array("session_id", creator, channel)
+
+    # A note is filed with and without its creator and its channel, wherever a search looks.
+    searches = requests.searches.where("session_id IS NOT NULL")
+    searches = searches.withColumn("scope", scope("by_creator", "in_channel"))
+    either = product(("creator_id", F.lit(None)), (F.lower("channel"), F.lit(None)))
+    filed = notes.select(
+        F.explode(F.array_distinct(F.array(*starmap(scope, either)))).alias("scope"),
         "note_id",
-        "session_id",
-        "creator_id",
         "offset_s",
-        "lower(channel) AS channel",
-        "lower(text) AS text",
+        F.lower("text").alias("text"),
     )
-    in_time = sort_into_ranges(notes, ["session_id", F.asc_nulls_last("offset_s"), "note_id"])
+    searched = lookup(filed, searches.select("scope").distinct(), "scope", "semi")
+    index = shelve(searched, ["scope", F.asc_nulls_last("offset_s"), "note_id"], ["scope"])
+
+    shelves = index.groupBy("shelf", "scope").agg(*shelf_facts())
+    visits = lookup(searches, shelves, "scope", "inner").withColumn("takes_all", F.isnull("term"))
+    has_term = "term IS NULL OR contains(text, term)"
+    items = index.drop("scope")
+    return requests.answer(visits, items, "note_id", lambda candidates: candidates.where(has_term))
 
-    def match(searches: DataFrame) -> DataFrame:
-        return fan_out(in_time, searches, "session_id").where("""
-            (by_creator IS NULL OR creator_id = by_creator)
-            AND (in_channel IS NULL OR channel = in_channel)
-            AND (term IS NULL OR contains(text, term))
-        """)
 
-    return requests.answer(requests.searches, match, "note_id")
+def fetch_notes(wanted: DataFrame, notes: DataFrame) -> DataFrame:
+    """The note of each distinct ``note_id`` that is ``wanted``; nulls if there is none any more."""
+    return wanted.select("note_id").distinct().join(notes, "note_id", "left")
 
 
 def fetch_entities(calls: DataFrame, catalog: Catalog) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.functions import ColumnOrName, as_column
-from slotcast.operators.joins import lookup
-from slotcast.operators.ordering import number_rows
+from slotcast.operators.joins import fan_out, lookup
+from slotcast.operators.ordering import number_rows, sort_into_ranges, with_preceding
 from slotcast.settings import PAGE_SIZE
 from slotcast.sources.storage import materialize
 
 # Matches are counted in blocks of 4,096 neighbouring items.
 _BLOCK_BITS = 12
+_LAST_BLOCK = 2**63 - 1
 
 
 def page_count(total: ColumnOrName, page_size: int = PAGE_SIZE) -> Column:
@@ -31,13 +32,33 @@ def paginate(
     return numbered.withColumn("page_number", F.expr(f"(position - 1) DIV {page_size:d}"))
 
 
+def shelve(
+    items: DataFrame, order: Sequence[ColumnOrName], cell: Sequence[ColumnOrName]
+) -> DataFrame:
+    """Give the items their ``place`` in an order, and put those of each ``cell`` on shelves.
+
+    A cell's first shelf holds its first 64 items, and each further one reaches eight times as far.
+    The struct ``shelf`` has the cell's columns and ``n_before``, its items on earlier shelves.
+    """
+    placed = sort_into_ranges(items, order).withColumn("shelf", F.struct(*cell))
+    ranked = with_preceding(placed, ["shelf"], F.col("_range"), ["place"], sums={"rank": F.lit(1)})
+    n_before = F.expr("IF(rank < 64, 0, shiftleft(1L, int((length(bin(rank)) - 1) DIV 3) * 3))")
+    shelved = ranked.withColumn("shelf", F.col("shelf").withField("n_before", n_before))
+    return materialize(shelved.drop("rank", "_range"))
+
+
+def shelf_facts() -> list[Column]:
+    """Aggregates of a shelf's items: its ``n_items`` and the ``first_place`` among them."""
+    return [F.count("*").alias("n_items"), F.min("place").alias("first_place")]
+
+
 class PageRequests:
     """Many calls that each want one page of a search.
 
     Calls with equal criteria share one search, which is run once.
 
     Attributes:
-        searches: The distinct criteria, each with a ``search_id``.
+        searches: The distinct criteria, each with a ``search_id`` and the ``depth`` of its pages.
     """
 
     def __init__(self, calls: DataFrame, criteria: Sequence[Column]) -> None:
@@ -54,25 +75,39 @@ class PageRequests:
                 F.min("call_id").alias("search_id"), F.max("last").alias("depth")
             )
         )
-        self.searches = self._searches.select("search_id", "criteria.*")
+        self.searches = self._searches.select("search_id", "depth", "criteria.*")
 
     def answer(
-        self, probes: DataFrame, match: Callable[[DataFrame], DataFrame], item: str
+        self,
+        visits: DataFrame,
+        items: DataFrame,
+        item: str,
+        keep_matches: Callable[[DataFrame], DataFrame],
     ) -> DataFrame:
         """The pages: ``call_id``, ``item``, its ``position`` among the matches and their ``total``.
 
-        The matches are never sorted or shuffled as a whole. They are first counted by blocks of
-        neighbouring items, and then only the blocks that the pages reach are numbered.
+        A search that takes all of a cell opens only the shelves that its pages can reach, and adds
+        up the sizes of the others. The matches are never sorted or shuffled as a whole: they are
+        counted by blocks of neighbouring items, and only the blocks of the pages are numbered.
 
         Args:
-            probes: One or more rows for each of the :attr:`searches`.
-            match: Joins probes with their matching items, keeping the probes' columns. The items
-                have a ``place`` from :func:`~slotcast.operators.ordering.sort_into_ranges`.
+            visits: Each of the :attr:`searches` with each ``shelf`` that may hold matches, its
+                ``n_items`` and ``first_place``, and whether the search ``takes_all`` of that cell.
+            items: The result of :func:`shelve`.
             item: The column that identifies an item.
+            keep_matches: Filters visits joined with items. It may also raise an item's ``place``.
         """
-        block = F.shiftright("place", _BLOCK_BITS).alias("block")
+
+        def match(probes: DataFrame) -> DataFrame:
+            return keep_matches(fan_out(items, probes, "shelf"))
+
+        visits = materialize(visits)
+        is_beyond = F.expr("takes_all AND shelf.n_before >= depth")
+        probes, block = visits.where(~is_beyond), F.shiftright("place", _BLOCK_BITS).alias("block")
+        seen = match(probes).select("search_id", block, F.lit(1).alias("count"))
+        unseen = visits.where(is_beyond).select("search_id", F.lit(_LAST_BLOCK), "n_items")
         of_search = Window.partitionBy("search_id")
-        counts = match(probes).groupBy("search_id", block).count()
+        counts = seen.union(unseen).groupBy("search_id", "block").agg(F.sum("count").alias("count"))
         counted = counts.select(
             "search_id",
             "block",
@@ -82,7 +117,8 @@ class PageRequests:
         reached = materialize(counted.join(self._searches, "search_id").where("skipped < depth"))
 
         limits = reached.groupBy("search_id").agg(F.max("block").alias("last_block"))
-        limited = materialize(lookup(probes, limits, "search_id", "inner"))
+        is_reached = F.shiftright("first_place", _BLOCK_BITS) <= F.col("last_block")
+        limited = materialize(lookup(probes, limits, "search_id", "inner").where(is_reached))
         heads = match(limited).where(block <= F.col("last_block"))
         in_block = F.row_number().over(Window.partitionBy("search_id", "block").orderBy("place"))
         ranked = (

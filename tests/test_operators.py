@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotcast.operators import admission, graphs, intervals, joins, ordering, search
-from slotcast.operators.paging import PageRequests, page_count
+from slotcast.operators.paging import PageRequests, page_count, shelf_facts, shelve
 from tests.one_by_one import Diary
-from tests.support import at, table, tuples
+from tests.support import at, physical_plan, table, tuples
 
 SPAN = "start_utc timestamp_ntz, end_utc timestamp_ntz"
 
@@ -55,6 +55,19 @@ class TestHotKeys:
         assert tuples(result) == tuples(left.join(right, "key"))
         assert largest_share(result) < 0.4
 
+    def test_a_chain_of_lookups_computes_its_input_once(self, spark, facts):
+        n_computed = spark.sparkContext.accumulator(0)
+
+        def counting(batches):
+            for batch in batches:
+                n_computed.add(len(batch))
+                yield batch
+
+        rows = facts.mapInArrow(counting, facts.schema)
+        for name in ("first", "second", "third"):
+            rows = joins.lookup(rows, spark.range(9).selectExpr("id AS key", f"id {name}"), "key")
+        assert rows.count() == n_computed.value == 20_000
+
     def test_rows_are_numbered_across_ranges(self, facts):
         facts = facts.where("fact < 2000")
         numbered = tuples(ordering.number_rows(facts, ["key"], [F.desc("fact")]))
@@ -80,13 +93,24 @@ class TestHotKeys:
             )
 
 
+def test_a_small_table_that_explodes_is_not_broadcast(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "64k")
+    exploded = spark.range(100).selectExpr("id AS key", "explode(sequence(1, 1000)) AS n")
+    exploded = exploded.withColumn("noise", F.xxhash64("key", "n"))
+    large = spark.range(100_000).toDF("key")
+    assert not joins.fits_broadcast(exploded)
+    for joined in (joins.fan_out(large, exploded, "key"), joins.lookup(large, exploded, "key")):
+        assert "SortMergeJoin" in physical_plan(joined)
+
+
 class TestIntervals:
     @pytest.fixture
     def spans(self):
         chance = random.Random(1)
         return [(chance.choice("aaab"), *span) for span in random_spans(chance, 150, days=20)]
 
-    def test_overlaps_are_counted_and_listed(self, spark, spans):
+    @pytest.mark.parametrize("crowded_from", [4, intervals.CROWDED_FROM])
+    def test_overlaps_are_counted_and_listed(self, spark, spans, crowded_from):
         probes, held = spans[:70], spans[60:]
         pairs = [
             p + h[1:] for p in probes for h in held if p[0] == h[0] and p[1] < h[2] and h[1] < p[2]
@@ -95,13 +119,30 @@ class TestIntervals:
 
         other_span = ("begins", "ends")
         joined = intervals.overlap_join(
-            left, right.toDF("key", *other_span), ["key"], intervals.UTC_SPAN, other_span
+            left,
+            right.toDF("key", *other_span),
+            ["key"],
+            intervals.UTC_SPAN,
+            other_span,
+            crowded_from,
         )
         assert tuples(joined) == sorted(pairs)
         per_probe = Counter(pair[:3] for pair in pairs)
         counts = sorted((*probe, per_probe[probe] // probes.count(probe)) for probe in set(probes))
         assert tuples(intervals.count_overlaps(left, right, ["key"])) == counts
 
+    def test_a_crowded_day_costs_what_its_pairs_cost(self, spark):
+        def spans(hour: int, *names: str):
+            start = f"timestampadd(HOUR, IF(id = 0, 20, {hour}), TIMESTAMP_NTZ '2024-04-09')"
+            rows = spark.range(200_000).selectExpr(
+                "'hot'", "id", start, f"{start} + INTERVAL 1 HOUR"
+            )
+            return rows.toDF("key", *names)
+
+        left, right = spans(9, "one", *intervals.UTC_SPAN), spans(10, "other", "begins", "ends")
+        pairs = intervals.overlap_join(left, right, ["key"], intervals.UTC_SPAN, ("begins", "ends"))
+        assert tuples(pairs, "one", "other") == [(0, 0)]
+
     def test_shared_time_counts_each_moment_once(self, spark, spans):
         def hours(key, start, end):
             return [
@@ -156,6 +197,12 @@ class TestAdmission:
         requests = table(spark, f"turn int, resources array<string>, {SPAN}", rows)
         assert tuples(admission.admit_in_turn(requests, queue_length=40)) == self.admitted(rows)
 
+    def test_a_booking_that_was_given_up_blocks_nothing(self, spark):
+        hour = (at("04-09 09:00"), at("04-09 10:00"))
+        rows = [(n, ["r"], *hour, n, until) for n, until in enumerate([2, 9, 3, 9, 9])]
+        schema = f"turn int, resources array<string>, {SPAN}, held_from int, held_until int"
+        assert tuples(admission.admit_in_turn(table(spark, schema, rows), 2)) == [(0,), (2,), (3,)]
+
     def test_a_long_chain_of_requests_across_resources(self, spark):
         hour = (at("04-09 09:00"), at("04-09 10:00"))
         rows = [(n, [f"{n:04d}", f"{n + 1:04d}"], *hour) for n in range(1500)]
@@ -260,6 +307,9 @@ class TestPaging:
         ]
         requests = PageRequests(table(spark, "service_calls", calls), [F.col("text")])
         items = spark.range(1, 1402).selectExpr("id", "explode(array('deep', 'shallow')) AS text")
-        placed = items.withColumn("place", (1401 - F.col("id")) * 100)
-        pages = requests.answer(requests.searches, lambda probes: probes.join(placed, "text"), "id")
+        shelved = shelve(items, [F.desc("id"), "text"], ["text"])
+        shelves = shelved.groupBy("shelf", "text").agg(*shelf_facts())
+        visits = requests.searches.join(shelves, "text").withColumn("takes_all", F.lit(True))
+        is_needed = "assert_true(depth > 64 OR id > 1401 - 64) IS NULL"
+        pages = requests.answer(visits, shelved.drop("text"), "id", lambda r: r.where(is_needed))
         assert tuples(pages) == [(1, 1, 1401, 1401), (2, 1401, 1, 1401), (3, 1400, 2, 1401)]
