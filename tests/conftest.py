@@ -9,6 +9,7 @@ import os
 import pytest
 
 from tests import made_up
+from tests.by_hand import Site
 from tests.support import start_session
 
 
@@ -43,6 +44,12 @@ def data_dir(request, spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def site(spark, tmp_path) -> Site:
+    """Runs whole jobs on hand-written rows."""
+    return Site(spark, tmp_path)
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings for one test."""
