@@ -23,8 +23,8 @@ class BKForest:
     """One tree for each bucket. A node has at most one child at each Hamming distance from it.
 
     Nodes are numbered level by level, the roots first in the order of their buckets. A node's entry
-    in ``edges`` is made of its parent's number and its distance from it, and is negative for a root.
-    The entries ascend, so the children within a range of distances are neighbours.
+    in ``edges`` is made of its parent's number and its distance from it, and is negative for a
+    root. The entries ascend, so the children within a range of distances are neighbours.
     """
 
     buckets: np.ndarray

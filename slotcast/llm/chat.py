@@ -46,8 +46,8 @@ def rotate_perspectives(
     System turns stay as they are and make no participant, so that a conversation of nothing else
     gives no row, like an empty table. A null role is the speaker ``unknown``, a null text is empty,
     and null ids make one conversation. Turns without a number come last, ties go by role and text,
-    and repeated rows are repeated turns. Other columns are ignored. Masks are computed from lengths,
-    so template marks within a text cannot move them.
+    and repeated rows are repeated turns. Other columns are ignored. Masks are computed from
+    lengths, so template marks within a text cannot move them.
     """
     messages = turns.select(
         F.struct("conv_id").alias("conversation"),
@@ -95,7 +95,8 @@ def _render(views: DataFrame, template: ChatTemplate) -> DataFrame:
     def with_header(message: Column) -> Column:
         speaker = message["speaker"]
         is_own = speaker == F.col("participant")
-        named_user = F.concat(F.lit(f"user{template.naming}"), F.regexp_replace(speaker, r"\s", "_"))
+        name = F.regexp_replace(speaker, r"\s", "_")
+        named_user = F.concat(F.lit(f"user{template.naming}"), name)
         role = F.when(is_own, "assistant").when(speaker == SYSTEM, SYSTEM).otherwise(named_user)
         return F.struct(
             is_own.alias("is_own"),

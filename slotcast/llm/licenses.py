@@ -60,7 +60,7 @@ def _words(text: str) -> list[str]:
 def _template_index(
     spark: SparkSession, templates: Sequence[Template]
 ) -> tuple[DataFrame, list[int]]:
-    """The templates' k-grams as ``entries`` by ``hash``, and each k; short phrases have a low one."""
+    """The templates' k-grams as ``entries`` by ``hash``, and each k that they need."""
     rows, sizes = [], {_GRAM_WORDS}
     for number, template in enumerate(templates):
         words, anchor = _words(template.text), _words(template.anchor or template.text)
@@ -84,7 +84,7 @@ def _template_index(
 
 
 def _rolling_grams(documents: DataFrame, sizes: Sequence[int]) -> DataFrame:
-    """A ``hash`` for each ``place`` and ``size``. Even an empty text has a row that ``is_first``."""
+    """A ``hash`` for each ``place`` and ``size``. Even an empty text has one that ``is_first``."""
     words = F.regexp_extract_all(F.translate(whole_text(), _UPPER, _UPPER.lower()), F.lit(_WORD), 0)
     row = F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
     split = documents.select(row.alias("row"), words.alias("all_words"))
@@ -139,7 +139,8 @@ def _verified_spans(runs: DataFrame, min_score: float) -> DataFrame:
         "template.label",
         "score",
     )
-    return scored.where((F.col("score") >= min_score) & has_anchor).select("row", span.alias("span"))
+    verified = scored.where((F.col("score") >= min_score) & has_anchor)
+    return verified.select("row", span.alias("span"))
 
 
 def _words_in_order() -> Column:

@@ -138,7 +138,8 @@ class _Outline:
 
         def piece(stretch: _Stretch) -> tuple[Column, Column]:
             at = F.col("at")
-            return at.between(stretch.first, stretch.last), at - (at - stretch.first) % width(stretch)
+            start = at - (at - stretch.first) % width(stretch)
+            return at.between(stretch.first, stretch.last), start
 
         first, *others = map(piece, stretches)
         start = reduce(lambda cases, case: cases.when(*case), others, F.when(*first))

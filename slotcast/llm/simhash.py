@@ -75,9 +75,8 @@ def deduplicate(documents: DataFrame, shingle_words: int = 3, max_distance: int
     Of rows that share such an id, the one with the smallest text stays. Rows without an id go.
     """
     firsts = near_duplicates(documents, shingle_words, max_distance).where("doc_id = component_id")
-    kept = documents.join(firsts.select("doc_id"), "doc_id", "semi")
-    rows = kept.select("doc_id", F.struct(*(kept[f"`{c}`"] for c in documents.columns)).alias("row"))
-    return first_per_group(rows, ["doc_id"], ["row.text"]).select("row.*")
+    kept = documents.select("doc_id", F.struct("*").alias("row")).join(firsts, "doc_id", "semi")
+    return first_per_group(kept, ["doc_id"], ["row.text"]).select("row.*")
 
 
 def spanning_links(distinct: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:

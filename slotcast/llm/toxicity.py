@@ -139,7 +139,9 @@ def _train_dictionaries(sample: DataFrame, settings: ToxicitySettings) -> Dictio
 
     def side(toxic: int) -> list[np.ndarray]:
         coded = sample.where(F.col("toxic") == toxic).select(map_texts(to_codes, "binary"))
-        return _vocabularies(np.frombuffer(codes, np.uint64) for (codes,) in sorted(coded.collect()))
+        return _vocabularies(
+            np.frombuffer(codes, np.uint64) for (codes,) in sorted(coded.collect())
+        )
 
     ordinary, toxic = side(0), side(1)
     return Dictionaries(

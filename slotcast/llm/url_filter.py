@@ -29,7 +29,7 @@ class Rule(NamedTuple):
 
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add the ``host`` and ``path`` of each ``url``, and the ``rule`` that fits with its ``verdict``.
+    """Add each ``url``'s ``host`` and ``path``, and the ``rule`` that fits with its ``verdict``.
 
     The host follows the first ``://`` and has A to Z in lower case; the path ends before a query or
     fragment. Both are empty if the URL is null or has no ``://``. The longest rule wins, then the
@@ -41,7 +41,8 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), -len(rule.host))):
         fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
         chosen = chosen.when(fits, F.lit([rule.host + rule.path, rule.verdict]))
-    return pages.withColumns(_host_and_path()).withColumns({"rule": chosen[0], "verdict": chosen[1]})
+    parsed = pages.withColumns(_host_and_path())
+    return parsed.withColumns({"rule": chosen[0], "verdict": chosen[1]})
 
 
 @dataclass(frozen=True)
@@ -86,7 +87,8 @@ def judge(
     stays empty. A null URL is scored as an empty host and path, and a long one as a whole.
     """
     guess = F.when(F.col("score") >= block_from, BLOCK).otherwise(ALLOW)
-    return model.score(apply_rules(pages, rules)).withColumn("verdict", F.coalesce("verdict", guess))
+    scored = model.score(apply_rules(pages, rules))
+    return scored.withColumn("verdict", F.coalesce("verdict", guess))
 
 
 def _host_and_path() -> dict[str, Column]:

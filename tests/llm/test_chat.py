@@ -22,7 +22,9 @@ def joined_parts(views: list[dict]) -> dict[tuple, tuple]:
     for view in sorted(views, key=lambda view: view["part"]):
         assert view["n_turns"] == len(view["turn_mask"])
         masked = [view["text"][span["start"] : span["end"]] for span in view["mask_spans"]]
-        key, part = (view["conv_id"], view["participant"]), (view["text"], view["turn_mask"], masked)
+        key, part = (view["conv_id"], view["participant"]), (
+            view["text"], view["turn_mask"], masked
+        )
         whole[key] = tuple(before + more for before, more in zip(whole[key], part))
     return dict(whole)
 
@@ -45,7 +47,9 @@ def turn_by_turn(turns: list[tuple]) -> dict[tuple, tuple]:
 
 
 def test_each_of_three_speakers_becomes_the_assistant(spark):
-    turns = [(1, 3, "ann", "ok"), (1, 0, "system", "be brief"), (1, 1, "bo", "hi"), (1, 2, "cy", "😀")]
+    turns = [
+        (1, 3, "ann", "ok"), (1, 0, "system", "be brief"), (1, 1, "bo", "hi"), (1, 2, "cy", "😀")
+    ]
     template = ChatTemplate(opening="[", naming=":", closing="]", separator=" ")
 
     views = {view["participant"]: view for view in rotate(spark, turns, template=template)}

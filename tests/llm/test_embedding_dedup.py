@@ -50,7 +50,9 @@ def test_links_and_groups_do_not_depend_on_the_tiles(spark, nothing_fits_broadca
     angles = np.arange(9) * 0.3
     chain = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), ((0, 0), (0, 14)))
     crowd = around_the_threshold(rng, 150, 16)
-    vectors = rng.permutation(np.vstack([crowd, crowd[[0] * 100], chain, rng.normal(size=(40, 16))]))
+    vectors = rng.permutation(
+        np.vstack([crowd, crowd[[0] * 100], chain, rng.normal(size=(40, 16))])
+    )
 
     grouped = near_duplicates(embeddings(spark, enumerate(vectors.tolist())), tile_rows=tile_rows)
 

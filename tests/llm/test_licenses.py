@@ -98,6 +98,8 @@ def test_the_job_reads_every_document(spark, sample_dir):
         starts = [span[0] for span in base] or [None]
         labels = (",".join(sorted({span[3] for span in some})) for some in (base, spans))
         counts = len(words_of(row["text"])), len(base)
-        expected.append((row["doc_id"], *counts, starts[0], starts[-1], *labels, float(bool(spans))))
+        expected.append(
+            (row["doc_id"], *counts, starts[0], starts[-1], *labels, float(bool(spans)))
+        )
     assert tuples(jobs.license_scan(spark, sample_dir).drop("spans")) == sorted(expected)
     assert any(row[2] for row in expected)

@@ -59,7 +59,9 @@ def test_no_other_cuts_give_a_smaller_largest_shard(
 def test_a_very_long_text_stands_alone_and_the_rest_stay_even(spark):
     rows = [(n, "x" * 10**6 if n == 4 else f"{n:04}") for n in range(13)]
     placed = assign_shards(documents(spark, rows), 4)
-    assert [shard for _, shard in tuples(placed, "doc_id", "shard")] == [*[0] * 4, 1, *[2] * 4, *[3] * 4]
+    assert [shard for _, shard in tuples(placed, "doc_id", "shard")] == [
+        *[0] * 4, 1, *[2] * 4, *[3] * 4
+    ]
 
 
 def test_null_and_repeated_ids_each_take_a_slot(spark):
