@@ -8,8 +8,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 << 20
-
 _NON_ASCII_SEPARATOR = r"[^\pL\pN\pM\x00-\x7F]"
 _BLANK_ASCII_SEPARATORS = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256))
 
@@ -19,16 +17,19 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
-def map_texts(convert: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+def map_texts(
+    convert: Callable[[pa.Array], pa.Array], result_type: str, max_bytes: int = 4 << 20
+) -> Column:
     """A column with what ``convert`` makes of :func:`whole_text`, given to it in bounded slices."""
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([convert(texts[rows]) for rows in bounded_slices(texts)])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield from (convert(texts[rows]) for rows in bounded_slices(texts, max_bytes))
 
     return F.arrow_udf(apply, result_type)(whole_text())
 
 
-def bounded_slices(values: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+def bounded_slices(values: pa.Array, max_bytes: int) -> Iterator[slice]:
     """Runs of texts or byte strings within ``max_bytes``. A longer value is a run of its own."""
     _, offsets = as_bytes(values)
     first = 0

@@ -17,16 +17,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from slotcast.llm.batches import as_bytes, from_bytes, map_texts
-from slotcast.llm.tokenizing import WordCache, share_tokenizer
-
-# The bytes that a byte-level vocabulary spells as themselves; the others follow from U+0100.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_TO_LATIN_1 = dict(enumerate((b for b in range(256) if b not in _PRINTABLE), start=0x100))
+from slotcast.llm.batches import as_bytes, from_bytes, map_texts, offsets_of
+from slotcast.llm.tokenizing import (
+    BYTE_ALPHABET,
+    ID_TYPE,
+    TEXT_BYTES_AT_ONCE,
+    WordCache,
+    pack_ids,
+    share_tokenizer,
+)
 
 _NO_TOKEN = -1
 _NEVER = 1 << 62
-_MAX_TABLED_PAIRS = 400_000
+_MAX_TABLED_PAIRS = 200_000
+_LISTS_AT_ONCE = 128
 
 
 def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -38,10 +42,9 @@ def encode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     definition = share_tokenizer(documents.sparkSession, tokenizer_path)
 
     def to_ids(texts: pa.Array) -> pa.Array:
-        ids, offsets = _encoder(definition.value).encode(texts)
-        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids.view(np.int32))
+        return _to_ids(texts, definition.value)
 
-    return documents.withColumn("token_ids", map_texts(to_ids, "array<int>"))
+    return documents.withColumn("token_ids", map_texts(to_ids, "array<int>", TEXT_BYTES_AT_ONCE))
 
 
 def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -53,16 +56,9 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     definition = share_tokenizer(rows.sparkSession, tokenizer_path)
 
     def to_bytes(lists: pa.Array) -> pa.Array:
-        table = _offset_table(definition.value)
-        ids = lists.values.fill_null(_NO_TOKEN).to_numpy().view(np.uint32)
-        data, offsets = as_bytes(table.take(np.minimum(ids, len(table) - 1)))
-        return from_bytes(data, offsets[lists.offsets.to_numpy()], pa.binary())
-
-    def in_slices(lists: pa.Array) -> pa.Array:
-        slices = (pa.concat_arrays([lists[at : at + 512]]) for at in range(0, len(lists), 512))
-        return pa.concat_arrays(list(map(to_bytes, slices)))
+        return _to_bytes(lists, definition.value)
 
-    decoded = F.arrow_udf(in_slices, "binary")(F.col("token_ids").cast("array<int>"))
+    decoded = F.arrow_udf(to_bytes, "binary")(F.col("token_ids").cast("array<int>"))
     return rows.withColumn("decoded", F.make_valid_utf8(decoded.cast("string")))
 
 
@@ -110,6 +106,10 @@ class BacktrackingEncoder:
                     ids += self._encode_piece(piece)
         return ids
 
+    def encode_pieces(self, pieces: list[str]) -> pa.Array:
+        """The packed ids of pieces that the pre-tokenizer would not cut further."""
+        return pack_ids(map(self._encode_piece, pieces))
+
     def _encode_piece(self, piece: str) -> list[int]:
         length, shorter, compatible = self._length, self._shorter, self._compatible
         size = len(piece)
@@ -150,10 +150,26 @@ class BacktrackingEncoder:
         return False
 
 
+def _to_ids(texts: pa.Array, definition: str) -> pa.Array:
+    ids, offsets = as_bytes(_encoder(definition).encode(texts))
+    return pa.ListArray.from_arrays(offsets // ID_TYPE.itemsize, ids.view(np.int32))
+
+
+def _to_bytes(lists: pa.Array, definition: str) -> pa.Array:
+    table = _offset_table(definition)
+    decoded = []
+    for some in (lists[at : at + _LISTS_AT_ONCE] for at in range(0, len(lists), _LISTS_AT_ONCE)):
+        ids = some.flatten().fill_null(_NO_TOKEN).to_numpy().view(np.uint32)
+        data, offsets = as_bytes(table.take(np.minimum(ids, len(table) - 1)))
+        first_ids = offsets_of(some.value_lengths().fill_null(0).to_numpy())
+        decoded.append(from_bytes(data, offsets[first_ids], pa.binary()))
+    return pa.concat_arrays(decoded)
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> WordCache:
     encoder = BacktrackingEncoder(json.loads(definition))
-    return WordCache(lambda words: list(map(encoder.encode, words)))
+    return WordCache(encoder.encode_pieces, encoder.encode)
 
 
 @lru_cache(maxsize=1)
@@ -161,6 +177,6 @@ def _offset_table(definition: str) -> pa.Array:
     """All tokens' bytes in one buffer with an offset for each id, and an empty entry at the end."""
     parsed = json.loads(definition)
     spelt = parsed["model"]["vocab"].items()
-    tokens = {token: text.translate(_TO_LATIN_1).encode("latin-1") for text, token in spelt}
+    tokens = {token: bytes(map(BYTE_ALPHABET.index, text)) for text, token in spelt}
     tokens |= {token["id"]: token["content"].encode() for token in parsed["added_tokens"]}
     return pa.array([tokens.get(token, b"") for token in range(max(tokens) + 2)], pa.large_binary())

@@ -36,7 +36,7 @@ class Grammar:
         """The grammar of a sequence of ids."""
         is_used = np.bincount(ids) > 0
         alphabet = np.flatnonzero(is_used)
-        sequence = (np.cumsum(is_used) - 1)[ids]
+        sequence = (np.cumsum(is_used, dtype=np.int32) - 1).take(ids)
         rules, lengths = np.empty((0, 2), np.int64), np.ones(len(alphabet), np.int64)
         while len(sequence) > min_uses:
             size_before = len(sequence)
@@ -58,7 +58,7 @@ class Grammar:
         return cls(ids, pairs, lengths, np.frombuffer(sequence, symbol))
 
     def to_columns(self) -> dict[str, bytes]:
-        """Each array as little-endian bytes. Symbols take two bytes if that is enough, else four."""
+        """Each array as little-endian bytes. A symbol takes two bytes, or four if it must."""
         symbol = _symbol_type(len(self.alphabet) + len(self.rules))
         return {
             "alphabet": self.alphabet.astype(ID_TYPE).tobytes(),
@@ -68,7 +68,7 @@ class Grammar:
         }
 
     def extract(self, start: int, stop: int) -> np.ndarray:
-        """The ids from ``start`` up to ``stop``. Only rules that reach into that span are opened."""
+        """The ids from ``start`` up to ``stop``. Only the rules that reach there are opened."""
         n_ids = len(self.alphabet)
         lengths = np.concatenate([np.ones(n_ids, np.int64), self.rule_lengths])
         symbols = self.sequence.astype(np.int64)
@@ -94,35 +94,41 @@ def _replace_pairs(
     sequence: np.ndarray, n_symbols: int, min_uses: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """One pass: the shorter sequence, and the pairs that its new symbols stand for."""
-    pairs, places = _sorted_with_places(sequence[:-1] * n_symbols + sequence[1:])
+    pairs, places = _sorted_pairs(sequence, n_symbols)
     firsts, counts = _runs(pairs)
-    firsts, counts = firsts[counts >= min_uses], counts[counts >= min_uses]
-    places = places[ranges(firsts, counts)]
-    candidate = np.repeat(np.arange(len(counts)), counts)
+    is_frequent = counts >= min_uses
+    places = places[np.repeat(is_frequent, counts)]
+    pairs, counts = pairs[firsts[is_frequent]], counts[is_frequent]
 
     # Ties are broken in a scrambled order; in a sorted one, a rising run would have one winner.
     by_frequency = np.lexsort([np.random.default_rng(0).permutation(len(counts)), counts])
-    priority = np.zeros(len(pairs), np.int32)
-    priority[places] = np.repeat(np.argsort(by_frequency) + 1, counts)
-    is_winner = _local_winners(priority)[places]
-    is_rule = np.bincount(candidate[is_winner], minlength=len(counts)) >= min_uses
-    replaced = np.flatnonzero(is_winner & is_rule[candidate])
-
-    places = places[replaced]
-    sequence[places] = (n_symbols + np.cumsum(is_rule) - 1)[candidate[replaced]]
-    new_rules = np.column_stack(np.divmod(pairs[firsts[is_rule]], n_symbols))
-    return np.delete(sequence, places + 1), new_rules
-
-
-def _sorted_with_places(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys and where each stood. Sorting both as one integer is much faster, if they fit."""
-    place_bits = len(keys).bit_length()
-    if int(keys.max()).bit_length() + place_bits > 63:
-        order = np.argsort(keys)
-        return keys[order], order
-    packed = keys << place_bits | np.arange(len(keys))
-    packed.sort()
-    return packed >> place_bits, packed & ((1 << place_bits) - 1)
+    priority = np.zeros(len(sequence) - 1, np.int32)
+    priority[places] = np.repeat(np.argsort(by_frequency).astype(np.int32) + 1, counts)
+    winners = np.flatnonzero(_local_winners(priority).take(places))
+    n_wins = np.diff(np.searchsorted(winners, offsets_of(counts)))
+
+    is_rule = n_wins >= min_uses
+    places = places.take(winners[np.repeat(is_rule, n_wins)])
+    sequence[places] = np.repeat(n_symbols + np.arange(is_rule.sum()), n_wins[is_rule])
+    sequence[places + 1] = -1
+    new_rules = np.column_stack(np.divmod(pairs[is_rule], n_symbols))
+    return sequence.take(np.flatnonzero(sequence >= 0)), new_rules
+
+
+def _sorted_pairs(sequence: np.ndarray, n_symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair as a number, sorted, and its place. Sorting both as one integer is much faster."""
+    pairs = np.multiply(sequence[:-1], n_symbols, dtype=np.int64)
+    pairs += sequence[1:]
+    place_bits = len(pairs).bit_length()
+    if (n_symbols**2).bit_length() + place_bits > 63:
+        places = np.argsort(pairs)
+        return pairs[places], places
+    pairs <<= place_bits
+    pairs |= np.arange(len(pairs))
+    pairs.sort()
+    places = pairs & ((1 << place_bits) - 1)
+    pairs >>= place_bits
+    return pairs, places
 
 
 def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

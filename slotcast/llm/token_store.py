@@ -5,22 +5,32 @@ its ``part`` (the file that holds it), its ``offset`` in that part, its ``n_toke
 ids and lengths, and its Re-Pair grammar. ``parts`` says where each part starts in the stream.
 """
 
+import os
 from collections.abc import Iterator
 from dataclasses import fields
 from functools import lru_cache
+from itertools import chain
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from slotcast.llm.batches import bounded_slices, from_bytes, offsets_of, whole_text
+from slotcast.llm.batches import as_bytes, bounded_slices, from_bytes, offsets_of, whole_text
 from slotcast.llm.grammar import Grammar
-from slotcast.llm.tokenizing import ID_TYPE, WordCache, share_tokenizer
+from slotcast.llm.tokenizing import (
+    ID_TYPE,
+    NEVER_MERGED,
+    TEXT_BYTES_AT_ONCE,
+    WordCache,
+    pack_ids,
+    share_tokenizer,
+)
 from slotcast.shipping import ship_package
 
 _GRAMMAR = [field.name for field in fields(Grammar)]
@@ -36,6 +46,7 @@ _SHARDS = pa.schema(
 )
 # A row is about a megabyte, so Parquet has to look at its buffers after each one.
 _LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
+_PIECES_PER_CALL = 128
 
 
 class TokenStore:
@@ -52,11 +63,11 @@ class TokenStore:
         path: str,
         tokenizer_path: str,
         end_id: int,
-        shard_bytes: int = 2 << 20,
+        shard_tokens: int = 800_000,
     ) -> Self:
         """Encode each whole ``text``, append ``end_id`` and store all in the order of ``doc_id``.
 
-        A shard takes up to ``shard_bytes`` of text, or one longer document. A null text is empty.
+        A shard takes up to ``shard_tokens`` ids, or one longer document. A null text is empty.
         Null ids come first, and rows that share an id are all stored, in the order of their texts.
         An empty table gives an empty store. An existing store is never overwritten.
         """
@@ -65,9 +76,9 @@ class TokenStore:
 
         def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             place = {"part": TaskContext.get().partitionId(), "offset": 0}
-            for batch in batches:
-                for rows in bounded_slices(batch["text"], shard_bytes):
-                    shard = _build_shard(batch[rows], _encoder(definition.value), end_id)
+            for encoded in _encode(batches, _encoder(definition.value), end_id):
+                for rows in bounded_slices(encoded["ids"], shard_tokens * ID_TYPE.itemsize):
+                    shard = _build_shard(encoded[rows])
                     yield pa.RecordBatch.from_pylist([place | shard], _SHARDS)
                     place["offset"] += shard["n_tokens"]
 
@@ -111,7 +122,7 @@ class TokenStore:
         return self.shards().mapInArrow(expand, schema)
 
     def span(self, start: int, stop: int) -> DataFrame:
-        """The stream from ``start`` up to ``stop``: the ``start`` and ``ids`` of each shard's share.
+        """The stream from ``start`` up to ``stop``: each shard's ``start`` and ``ids`` there.
 
         Whatever lies outside the stream is left out.
         """
@@ -135,22 +146,44 @@ class TokenStore:
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> WordCache:
+    # Spark gives a task one core; the library would start a thread for each that the machine has.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_padding()
     tokenizer.no_truncation()
+    merger, gap = Tokenizer(tokenizer.model), tokenizer.token_to_id(NEVER_MERGED)
+
+    def encode_pieces(pieces: list[str]) -> pa.Array:
+        """Many pieces share a call to the library, parted by a byte that no merge can cross."""
+        starts = range(0, len(pieces), _PIECES_PER_CALL)
+        runs = (NEVER_MERGED.join([*pieces[at : at + _PIECES_PER_CALL], ""]) for at in starts)
+        encoded = (merger.encode_batch_fast([run], add_special_tokens=False)[0].ids for run in runs)
+        ids = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
+        offsets = np.append(0, np.flatnonzero(ids == gap) - np.arange(len(pieces)))
+        return from_bytes(ids[ids != gap], offsets * ID_TYPE.itemsize, pa.binary())
+
     return WordCache(
-        lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        encode_pieces, lambda text: tokenizer.encode(text, add_special_tokens=False).ids
     )
 
 
-def _build_shard(documents: pa.RecordBatch, encoder: WordCache, end_id: int) -> dict:
-    ids, offsets = encoder.encode(documents["text"])
-    ids = np.insert(ids, offsets[1:], end_id)
+def _encode(
+    batches: Iterator[pa.RecordBatch], encoder: WordCache, end_id: int
+) -> Iterator[pa.RecordBatch]:
+    end = pack_ids([[end_id]])[0]
+    for batch in batches:
+        for rows in bounded_slices(batch["text"], TEXT_BYTES_AT_ONCE):
+            ids = pc.binary_join_element_wise(encoder.encode(batch["text"][rows]), end, b"")
+            yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": ids})
+
+
+def _build_shard(documents: pa.RecordBatch) -> dict:
+    ids, offsets = as_bytes(documents["ids"])
     return {
-        "n_tokens": len(ids),
+        "n_tokens": len(ids) // ID_TYPE.itemsize,
         "doc_ids": documents["doc_id"].to_pylist(),
-        "doc_lengths": np.diff(offsets) + 1,
-    } | Grammar.compress(ids).to_columns()
+        "doc_lengths": np.diff(offsets) // ID_TYPE.itemsize,
+    } | Grammar.compress(ids.view(ID_TYPE)).to_columns()
 
 
 def _open_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Grammar]]:

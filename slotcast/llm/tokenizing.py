@@ -2,22 +2,38 @@
 
 import json
 import os
-from collections.abc import Callable, Iterable, Sequence
-from itertools import chain, islice, pairwise
+import struct
+from codecs import charmap_decode
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 from slotcast.functions.text import WHITE_SPACE
-from slotcast.llm.batches import as_bytes, from_bytes, offsets_of
+from slotcast.llm.batches import as_bytes, from_bytes
 from slotcast.shipping import ship_package
 from slotcast.sources.files import Folder
 
 ID_TYPE = np.dtype("<u4")
 
-_STOPS = ",.;:!?"
+# A byte-level vocabulary spells a byte as its Latin-1 character, or from U+0100 if that is blank.
+_BLANK_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+BYTE_ALPHABET = "".join(
+    chr(0x100 + _BLANK_BYTES.index(byte) if byte in _BLANK_BYTES else byte) for byte in range(256)
+)
+
+NEVER_MERGED = BYTE_ALPHABET[0xFF]
+
+# Enough text at a time to outweigh what the cache costs for each call.
+TEXT_BYTES_AT_ONCE = 8 << 20
+
+# Latin and Cyrillic letters, after at most one space.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+$"
+# The punctuation that added tokens do not usually have.
+_STOPS = "!\"#$%&'()*+,.:;=?@"
 
 
 def _byte_set(members: Iterable[int], size: int = 256) -> np.ndarray:
@@ -25,8 +41,12 @@ def _byte_set(members: Iterable[int], size: int = 256) -> np.ndarray:
 
 
 _IS_BLANK = _byte_set(ord(c) for c in WHITE_SPACE if c.isascii())
-_IS_LETTER = _byte_set(b for b in range(128) if chr(b).isalpha())
 _IS_STOP = _byte_set(_STOPS.encode())
+# Two bytes tell enough about the character before a cut, and one about the character after it.
+_LETTERS = [chr(code).encode() for code in range(0x500) if chr(code).isalpha()]
+_STARTS_WORD = _byte_set({letter[0] for letter in _LETTERS} - set(WHITE_SPACE.encode()))
+_ENDS_LETTER = _byte_set((int.from_bytes(letter) for letter in _LETTERS), 1 << 16)
+_ENDS_LETTER |= np.tile(_ENDS_LETTER[:256], 256)
 _ENDS_WIDE_BLANK = _byte_set(
     (int.from_bytes(c.encode()[-2:]) for c in WHITE_SPACE if not c.isascii()), 1 << 16
 )
@@ -59,6 +79,7 @@ def _unsupported_settings(definition: dict) -> list[str]:
         "another pre-tokenizer": splitter.get("type") != "ByteLevel"
         or splitter.get("add_prefix_space")
         or not splitter.get("use_regex", True),
+        "merges that no UTF-8 text makes": NEVER_MERGED in str(model.get("merges")),
         "added tokens that reach across words": any(
             any(map(token.get, ("lstrip", "rstrip", "single_word")))
             or set(token["content"]) & set(WHITE_SPACE + _STOPS)
@@ -69,52 +90,69 @@ def _unsupported_settings(definition: dict) -> list[str]:
 
 
 class WordCache:
-    """Encodes texts through ``encode_words``, which sees only words that were not met lately.
+    """Encodes texts word by word, keeping the ids of the words that it has met.
 
     Texts are cut only where the byte-level pre-tokenizer always cuts, so the ids are those of the
-    whole text. At ``capacity`` words the later half, which holds the rarer ones, is forgotten.
+    whole text. Plain words, which it would leave in one piece, go to ``encode_pieces`` together and
+    in the byte-level alphabet; any other goes to ``encode_text``. Beyond ``capacity`` words the
+    later half, which holds the rarer ones, is forgotten.
     """
 
     def __init__(
-        self, encode_words: Callable[[list[str]], Sequence[list[int]]], capacity: int = 600_000
+        self,
+        encode_pieces: Callable[[list[str]], pa.Array],
+        encode_text: Callable[[str], list[int]],
+        capacity: int = 1_000_000,
     ) -> None:
-        self._encode_words = encode_words
+        self._encode_pieces, self._encode_text = encode_pieces, encode_text
         self._capacity = capacity
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.string()), pack_ids([])
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and each text's offset in them."""
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text, packed as bytes. A call hashes all known words anew."""
+        if len(self._words) > self._capacity:
+            kept = slice(self._capacity // 2)
+            self._words, self._ids = self._words[kept], self._ids[kept]
         data, text_offsets = as_bytes(texts)
-        word_offsets = _word_offsets(data, text_offsets)
-        words = from_bytes(data, word_offsets, pa.string()).dictionary_encode()
-        packed = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_offsets = as_bytes(pa.array(packed, pa.large_binary()).take(words.indices))
-        first_words = np.searchsorted(word_offsets, text_offsets)
-        return ids.view(ID_TYPE), id_offsets[first_words] // ID_TYPE.itemsize
-
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > self._capacity:
-            self._known = dict(islice(self._known.items(), self._capacity // 2))
-        packed = list(map(self._known.get, words))
-        missing = (place for place, ids in enumerate(packed) if ids is None)
-        while places := list(islice(missing, 4096)):
-            encoded = self._encode_words([words[place] for place in places])
-            ids = np.fromiter(chain.from_iterable(encoded), ID_TYPE).tobytes()
-            ends = offsets_of(np.fromiter(map(len, encoded), np.int64)) * ID_TYPE.itemsize
-            for place, (start, end) in zip(places, pairwise(ends.tolist()), strict=True):
-                packed[place] = self._known[words[place]] = ids[start:end]
-        return packed
+        word_offsets, n_known = _word_offsets(data, text_offsets), len(self._words)
+        words = pa.concat_arrays([self._words, from_bytes(data, word_offsets, pa.string())])
+        words = words.dictionary_encode()
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(words.dictionary[n_known:])])
+        self._words = words.dictionary
+
+        ids, id_offsets = as_bytes(self._ids.take(words.indices[n_known:]))
+        return from_bytes(ids, id_offsets[np.searchsorted(word_offsets, text_offsets)], pa.binary())
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        lines, _ = as_bytes(pc.binary_join_element_wise(words.filter(is_plain), "", "\n"))
+        spelt, _ = charmap_decode(lines.tobytes(), "strict", BYTE_ALPHABET)
+        plain = self._encode_pieces(spelt.split(BYTE_ALPHABET[ord("\n")])[:-1])
+        others = pack_ids(map(self._encode_text, words.filter(~is_plain).to_pylist()))
+        place = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([plain, others]).take(place)
+
+
+def pack_ids(lists: Iterable[list[int]]) -> pa.Array:
+    """Each list of ids as bytes."""
+    return pa.array([struct.pack(f"<{len(ids)}I", *ids) for ids in lists], pa.binary())
 
 
 def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cut between texts, before a run of white space, and between a letter and a stop."""
-    is_blank = _IS_BLANK[data]
+    """Cut between texts, before white space, after a lone line break and before a word's stop."""
+
+    def bytes_before(places: np.ndarray) -> np.ndarray:
+        return data[places - 2].astype(np.uint16) << 8 | data[places - 1]
+
+    is_blank = np.frombuffer(data.tobytes().translate(_IS_BLANK), bool)
+    is_stop = np.frombuffer(data.tobytes().translate(_IS_STOP), bool)
     blanks = np.flatnonzero(is_blank[1:] & ~is_blank[:-1]) + 1
-    stops = np.flatnonzero(_IS_STOP[data[1:]]) + 1
-    last_two_bytes = data[blanks - 2].astype(np.uint16) << 8 | data[blanks - 1]
+    blanks = blanks[~_ENDS_WIDE_BLANK[bytes_before(blanks)]]
+    lines = blanks[data[blanks] == ord("\n")] + 1
+    stops = np.flatnonzero(is_stop[1:]) + 1
 
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[text_offsets] = True
-    is_cut[blanks[~_ENDS_WIDE_BLANK[last_two_bytes]]] = True
-    is_cut[stops[_IS_LETTER[data[stops - 1]]]] = True
+    is_cut[text_offsets] = is_cut[blanks] = True
+    is_cut[lines[_STARTS_WORD[data.take(lines, mode="clip")]]] = True
+    is_cut[stops[_ENDS_LETTER[bytes_before(stops)]]] = True
     return np.flatnonzero(is_cut)

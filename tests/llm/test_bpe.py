@@ -3,7 +3,7 @@
 import json
 import random
 from hashlib import sha256
-from itertools import pairwise, product
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from slotcast.llm import bpe, jobs
-from slotcast.llm.tokenizing import WordCache
+from slotcast.llm.tokenizing import WordCache, pack_ids
 from tests.llm.support import ODD_TEXTS, documents, in_order, prose
 from tests.support import physical_plan, stored, table, tuples
 
@@ -29,11 +29,15 @@ def encoder(tokenizer_path):
 @settings(max_examples=400, deadline=None, database=None)
 @given(st.lists(TEXTS, min_size=1, max_size=4))
 def test_cutting_and_backtracking_give_the_ids_of_the_whole_text(encoder, tokenizer, texts):
-    cache = WordCache(lambda words: list(map(encoder.encode, words)), capacity=4)
+    cache = WordCache(encoder.encode_pieces, encoder.encode, capacity=4)
     for _ in range(2):
-        ids, offsets = cache.encode(pa.array(texts))
-        encoded = [ids[start:end].tolist() for start, end in pairwise(offsets)]
-        assert encoded == [tokenizer.encode(text).ids for text in texts]
+        assert cache.encode(pa.array(texts)) == pack_ids(tokenizer.encode(t).ids for t in texts)
+
+
+def test_every_character_is_cut_around_as_the_pre_tokenizer_does(encoder, tokenizer):
+    text = "".join(f" a{chr(code)}s {chr(code)}'s\n{chr(code)}." for code in range(0x500))
+    ids = WordCache(encoder.encode_pieces, encoder.encode).encode(pa.array([text]))
+    assert ids == pack_ids([tokenizer.encode(text).ids])
 
 
 def test_tokens_glued_together_are_cut_as_merging_cuts_them(encoder, tokenizer):
@@ -60,7 +64,9 @@ def test_a_token_that_merging_never_reaches_is_not_used(tokenizer):
 
 
 def test_odd_rows_are_encoded_and_decoded_without_a_shuffle(spark, tokenizer, tokenizer_path):
-    rows = [*enumerate(ODD_TEXTS), (None, "no id"), (4, "one"), (99, prose(random.Random(2), 10**5))]
+    rows = [
+        *enumerate(ODD_TEXTS), (None, "no id"), (4, "one"), (99, prose(random.Random(2), 10**5))
+    ]
 
     result = bpe.decode(bpe.encode(documents(spark, rows), tokenizer_path), tokenizer_path)
 
