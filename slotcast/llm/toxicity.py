@@ -98,7 +98,7 @@ def fit(
     """Learn from the ``documents`` that ``labels`` marks as ``toxic`` (1) or not (0) by ``doc_id``.
 
     Other and null labels are ignored, and a document with both labels is toxic. Without toxic
-    examples no text scores high, and empty tables give such a model too.
+    examples no text scores high, as with empty tables; with many and no others, every text does.
     """
     ship_package(documents.sparkSession)
     known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))

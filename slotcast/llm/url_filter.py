@@ -37,10 +37,11 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     these names are replaced.
     """
     host, path = F.col("host"), F.col("path")
-    chosen = F.when(F.lit(False), F.lit(None).cast("array<string>"))
+    cases = []
     for rule in sorted(rules, key=lambda rule: (-len(rule.host + rule.path), -len(rule.host))):
         fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
-        chosen = chosen.when(fits, F.lit([rule.host + rule.path, rule.verdict]))
+        cases.append(F.when(fits, F.lit([rule.host + rule.path, rule.verdict])))
+    chosen = F.coalesce(*cases, F.lit(None).cast("array<string>"))
     parsed = pages.withColumns(_host_and_path())
     return parsed.withColumns({"rule": chosen[0], "verdict": chosen[1]})
 
