@@ -23,6 +23,8 @@ _HOT_SHARE_OF_PARTITION = 0.25
 # ... and enough rows to be worth splitting.
 _MIN_HOT_ROWS = 1000
 
+# What a row takes in a broadcast table at the very least.
+_MIN_ROW_BYTES = 8
 # Steps of a plan that Spark's size estimate passes over, although they may multiply the rows.
 _GROWING_STEPS = {"Generate", "MapInArrow", "MapInPandas"}
 # Steps that cost little to run twice, since they are part of a scan.
@@ -72,11 +74,11 @@ def where_exists(
 def fan_out(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Inner join in which a key may have many rows on both sides, all of which belong together."""
     key = [on] if isinstance(on, str) else list(on)
-    right = _measured(right)
-    if fits_broadcast(right):
+    right, is_small = _measured(right, count_rows=True)
+    if is_small:
         return spread(left).join(F.broadcast(right), key)
-    left = _measured(left)
-    if fits_broadcast(left):
+    left, is_small = _measured(left, count_rows=True)
+    if is_small:
         return F.broadcast(left).join(right, key)
     left, right = _cheap_to_read(left), _cheap_to_read(right)
     load = _count_keys(left, key, "_left_rows").join(_count_keys(right, key, "_right_rows"), "_key")
@@ -96,13 +98,14 @@ def _salted(
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides and the key to join them on, such that the hot keys of ``rows`` are dealt out."""
     if fits_broadcast(rows):
-        return rows, table.hint("merge") if _only_looks_small(table) else table, key
-    table = _measured(table)
-    if fits_broadcast(table):
-        return rows, table, key
-    rows = _cheap_to_read(_measured(rows))
-    if fits_broadcast(rows):
+        is_doubtful = _looks_small(table) and not fits_broadcast(table)
+        return rows, table.hint("merge") if is_doubtful else table, key
+    table, is_small = _measured(table)
+    if not is_small:
+        rows, is_small = _measured(rows)
+    if is_small:
         return rows, table, key
+    rows = _cheap_to_read(rows)
     load = _count_keys(rows, key, "_work").withColumn("_left_rows", F.col("_work"))
     tiles = _tiles_of_hot_keys(load.withColumn("_right_rows", F.lit(1)))
     if tiles is None:
@@ -110,9 +113,13 @@ def _salted(
     return *_cut_into_tiles(rows, table, key, tiles), [*key, "_tile"]
 
 
+def _broadcast_limit(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _looks_small(table: DataFrame) -> bool:
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= _broadcast_limit(table)
 
 
 def _plan_steps(table: DataFrame) -> set[str]:
@@ -120,13 +127,21 @@ def _plan_steps(table: DataFrame) -> set[str]:
     return set(re.findall(r"^[ :+-]*(\w+)", plan, re.MULTILINE))
 
 
-def _only_looks_small(table: DataFrame) -> bool:
-    return _looks_small(table) and not fits_broadcast(table)
-
+def _measured(table: DataFrame, count_rows: bool = False) -> tuple[DataFrame, bool]:
+    """A table and whether it is safe to broadcast. If it only looks so, Spark is told not to.
 
-def _measured(table: DataFrame) -> DataFrame:
-    """Store a table that may only look small, so that its real size decides on a broadcast."""
-    return materialize(table) if _only_looks_small(table) else table
+    A table that explodes is stored first. Files can pack a row into less than a bit, so its rows
+    are then counted, and with ``count_rows`` so are those of any other plain scan.
+    """
+    if not _looks_small(table):
+        return table, False
+    steps = _plan_steps(table)
+    if steps & _GROWING_STEPS:
+        table = materialize(table)
+    elif not (count_rows and steps <= _SCAN_STEPS):
+        return table, True
+    is_small = _looks_small(table) and table.count() * _MIN_ROW_BYTES <= _broadcast_limit(table)
+    return table if is_small else table.hint("merge"), is_small
 
 
 def _cheap_to_read(rows: DataFrame) -> DataFrame:

@@ -95,8 +95,7 @@ class TestHotKeys:
 
 def test_a_small_table_that_explodes_is_not_broadcast(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "64k")
-    exploded = spark.range(100).selectExpr("id AS key", "explode(sequence(1, 1000)) AS n")
-    exploded = exploded.withColumn("noise", F.xxhash64("key", "n"))
+    exploded = spark.range(100).selectExpr("id AS key", "explode(array_repeat(1, 1000)) AS n")
     large = spark.range(100_000).toDF("key")
     assert not joins.fits_broadcast(exploded)
     for joined in (joins.fan_out(large, exploded, "key"), joins.lookup(large, exploded, "key")):
