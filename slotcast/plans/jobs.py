@@ -350,15 +350,13 @@ def rebook_stale_bookings(
     """
     store, listed = _open_store(spark, out_dir), read_table(spark, data_dir, "sessions")
     events = teaching_events(scan_timetable(spark, data_dir), settings.time_zone)
-    sessions = store.sessions_after(listed).join(listed, "session_id", "semi")
-    decided = materialize(rebooking.rebook(events, sessions, settings))
+    decided = materialize(rebooking.rebook(events, store.sessions_after(listed), settings))
     moves = decided.where("status = 'moved'")
     withdrawals = decided.where("status <> 'moved'").withColumns(
         {"withdrawn_as_of": timestamp_literal(settings.as_of), "reason": F.col("status")}
     )
-    unknown = moves.join(store.ledger().join(decided, "session_id", "anti"), EVENT_KEY, "anti")
     with store.writing(store.next_run_id()) as write:
-        write(moves=moves, withdrawals=withdrawals, ledger=unknown)
+        write(moves=moves, withdrawals=withdrawals, ledger=moves)
     save_snapshot(spark, data_dir, store.path, sessions=store.sessions_after(listed))
     return decided.select("session_id", "status", "name", "start_utc", "duration_s")
 

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -131,4 +131,8 @@ class BookingSync(SnapshotImport):
         return made.select(*booking, "recorder_id", *UTC_SPAN, "withdrawn_as_of", "reason")
 
     def _import(self, run: ImportRun, feed: DataFrame, snapshots: list[datetime]) -> None:
-        run.sync_snapshots(feed, snapshots, [*self._own_runs()])
+        # What a run booked more than one look-ahead ago has started and is beyond review.
+        hours = self._settings.lookahead_hours
+        since = datetime.min if hours is None else snapshots[0] - timedelta(hours=hours)
+        recent = [run_id for run_id, last in self._own_runs().items() if last >= since]
+        run.sync_snapshots(feed, snapshots, recent)
