@@ -94,6 +94,13 @@ def scratch_scope() -> Iterator[None]:
             scratch.discard()
 
 
+def materialize_result(build: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``build`` gives, and discard the scratch tables made on the way."""
+    outside = copy_context()
+    with scratch_scope():
+        return outside.run(materialize, build())
+
+
 def in_parallel(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that the tail of one does not idle the cluster."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
