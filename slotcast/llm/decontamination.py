@@ -40,7 +40,6 @@ _LEAKS = pa.schema(
     }
 )
 _CLOSING_WORDS = 4
-_COSINES_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -84,22 +83,28 @@ def find_leaks(
 def remove_leaks(
     documents: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()
 ) -> DataFrame:
-    """The documents in which :func:`find_leaks` finds nothing. Rows that share an id go together."""
+    """The documents without any of :func:`find_leaks`. Rows that share an id go together."""
     leaks = find_leaks(documents, benchmark, settings)
     leaked = materialize(leaks.select("doc_id").distinct())
     return documents.join(leaked, documents["doc_id"].eqNullSafe(leaked["doc_id"]), "anti")
 
 
-def common_subsequence(pattern: Sequence[int], text: Sequence[int]) -> int:
-    """The length of the longest common subsequence, with one bit for each word of the pattern."""
-    places: dict[int, int] = {}
-    for place, word in enumerate(pattern):
-        places[word] = places.get(word, 0) | 1 << place
-    unmatched = all_places = (1 << len(pattern)) - 1
-    for word_places in filter(None, map(places.get, text)):
-        hits = unmatched & word_places
-        unmatched = ((unmatched + hits) | (unmatched - hits)) & all_places
-    return len(pattern) - unmatched.bit_count()
+class WordPattern:
+    """Words prepared for bit-parallel comparison: each has a bit for every place that holds it."""
+
+    def __init__(self, words: Sequence[int]) -> None:
+        self._length = len(words)
+        self._places: dict[int, int] = {}
+        for place, word in enumerate(words):
+            self._places[word] = self._places.get(word, 0) | 1 << place
+
+    def common_subsequence(self, text: Sequence[int]) -> int:
+        """How many of the words a text has in the same order, at most."""
+        unmatched = all_places = (1 << self._length) - 1
+        for places in filter(None, map(self._places.get, text)):
+            hits = unmatched & places
+            unmatched = ((unmatched + hits) | (unmatched - hits)) & all_places
+        return self._length - unmatched.bit_count()
 
 
 @dataclass(frozen=True)
@@ -150,6 +155,7 @@ class _Benchmark:
         self._ids = [item.item_id for item in items]
         self._terms = [[number[word] for word in item.words] for item in items]
         self._answers = [[number[word] for word in item.answer] for item in items]
+        self._patterns = list(map(WordPattern, self._terms))
         lists = pa.array(self._terms)
         self.passages = Passages.of(lists.values.to_numpy(), lists.offsets.to_numpy())
 
@@ -168,24 +174,26 @@ class _Benchmark:
         after = PASSAGE_WORDS + (len(terms) - start + len(answer)) * 3 // 2
         around = text[max(0, near_word - before) : near_word + after].tolist()
 
-        n_found = common_subsequence(terms, around)
-        share, excerpt_words = n_found / len(terms), settings.copy_share * PASSAGE_WORDS
+        n_found = self._patterns[item].common_subsequence(around)
+        share, enough = n_found / len(terms), settings.copy_share * PASSAGE_WORDS
         if n_found < settings.min_words:
             return None
         if share >= settings.copy_share:
             kind = "copy"
         elif share >= settings.paraphrase_share and _contains(around, answer):
             kind = "paraphrase"
-        elif n_found >= excerpt_words and excerpt_words <= common_subsequence(
-            terms[start : start + PASSAGE_WORDS],
-            text[max(0, near_word - PASSAGE_WORDS) : near_word + 2 * PASSAGE_WORDS].tolist(),
-        ):
+        elif n_found >= enough and _in_passage(terms, start, text, near_word) >= enough:
             kind = "excerpt"
         else:
             return None
         return {"item_id": self._ids[item], "kind": kind, "share": share, "near_word": near_word}
 
 
+def _in_passage(terms: list[int], start: int, text: np.ndarray, near_word: int) -> int:
+    nearby = text[max(0, near_word - PASSAGE_WORDS) : near_word + 2 * PASSAGE_WORDS]
+    return WordPattern(terms[start : start + PASSAGE_WORDS]).common_subsequence(nearby.tolist())
+
+
 def _contains(words: list[int], run: list[int]) -> bool:
     return any(words[at : at + len(run)] == run for at, word in enumerate(words) if word == run[0])
 
@@ -197,7 +205,7 @@ def _search(documents: DataFrame, benchmark: _Benchmark) -> DataFrame:
     corpus = materialize(documents.select(F.col("doc_id").cast("bigint"), terms))
     n_terms = len(benchmark.vocabulary)
     projection = fit_projection(corpus, benchmark.passages, n_terms, settings.rank)
-    queries = benchmark.passages.embed(projection)
+    queries = np.vstack([vectors for _, vectors in benchmark.passages.embed(projection)])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, terms, offsets in (each for batch in batches for each in term_slices(batch)):
@@ -214,12 +222,12 @@ def _search(documents: DataFrame, benchmark: _Benchmark) -> DataFrame:
 
 
 def _close_pairs(
-    vectors: np.ndarray, queries: np.ndarray, min_cosine: float
+    runs: Iterator[tuple[int, np.ndarray]], queries: np.ndarray, min_cosine: float
 ) -> Iterator[tuple[int, int, float]]:
-    step = max(1, _COSINES_AT_ONCE // len(queries))
-    for first in range(0, len(vectors), step):
-        cosines = (vectors[first : first + step] @ queries.T).ravel()
+    columns = np.ascontiguousarray(queries.T)
+    for first, vectors in runs:
+        cosines = (vectors @ columns).ravel()
         close = np.flatnonzero(cosines >= min_cosine)
-        rows, columns = np.divmod(close, len(queries))
+        rows, found = np.divmod(close, len(queries))
         values = np.minimum(cosines[close], 1).tolist()
-        yield from zip((first + rows).tolist(), columns.tolist(), values, strict=True)
+        yield from zip((first + rows).tolist(), found.tolist(), values, strict=True)

@@ -22,10 +22,10 @@ TERM_TYPE = np.dtype("<u2")
 BLOCK_WORDS = 16
 PASSAGE_WORDS = 2 * BLOCK_WORDS
 
-_SLICE_WORDS = 1 << 19
+_SLICE_WORDS = 400_000
 _OVERSAMPLING = 8
-_POWER_PASSES = 2
-_CACHED_VALUES = 1 << 15
+_STEPS_ON_THE_GUESS = 3
+_CACHED_ROWS = 512
 _ROWS_PER_SUM = 64
 
 
@@ -33,7 +33,8 @@ _ROWS_PER_SUM = 64
 class Passages:
     """Texts laid out in ``blocks``, each text followed by an empty one.
 
-    Passage ``p`` begins with block ``first_block[p]``, at word ``first_word[p]`` of text ``text[p]``.
+    Passage ``p`` begins with block ``first_block[p]``, at word ``first_word[p]`` of text
+    ``text[p]``.
     """
 
     blocks: np.ndarray
@@ -64,37 +65,53 @@ class Passages:
         counts[0][0] = len(words)
         return np.column_stack(counts).astype(np.float64)
 
-    def times(self, by_term: np.ndarray) -> np.ndarray:
-        """The matrix of term counts times a matrix with a row for each term."""
-        sums = np.zeros((len(self.blocks), by_term.shape[1]), np.float32)
-        step = max(1, _CACHED_VALUES // by_term.shape[1])
-        for first in range(0, len(sums), step):
-            blocks = self.blocks[first : first + step + 1]
-            of_blocks = by_term.take(blocks[:, 0], axis=0)
-            for terms in blocks.T[1:]:
-                of_blocks += by_term.take(terms, axis=0)
-            np.add(of_blocks[:-1], of_blocks[1:], out=sums[first : first + len(blocks) - 1])
-        return sums.take(self.first_block, axis=0)
-
-    def transposed_times(self, by_passage: np.ndarray, n_terms: int) -> np.ndarray:
-        """The transposed matrix of term counts times a matrix with a row for each passage."""
-        by_block = np.zeros((len(self.blocks), by_passage.shape[1]), np.float32)
-        by_block[self.first_block] = by_passage
-        by_block[self.first_block + 1] += by_passage
+    def embed(self, projection: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Runs of passages, by their first, as unit vectors of the latent space, or as zeros."""
+        for first, vectors in self._times(projection):
+            lengths = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
+            vectors *= 1 / np.maximum(lengths, 1e-12)[:, None]
+            yield first, vectors
+
+    def gram_times(self, idf: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        """A'A times ``vectors``, for these rows of A, each scaled by the weight of its words."""
+        of_blocks = (idf[:, 0] ** 2).take(self.blocks).sum(axis=1)
+        weights = np.maximum(of_blocks[self.first_block] + of_blocks[self.first_block + 1], 1)
+        by_block = np.zeros((len(self.blocks), vectors.shape[1]), np.float32)
+        for first, product in self._times(idf * vectors):
+            run = slice(first, first + len(product))
+            product *= 1 / weights[run, None]
+            by_block[self.first_block[run] + 1] = product
+            by_block[self.first_block[run]] += product
+
         terms = self.blocks.ravel()
         blocks_by_term = np.argsort(terms, kind="stable") // BLOCK_WORDS
         bounds = offsets_of(np.bincount(terms)).tolist()
-        product = np.zeros((n_terms, by_passage.shape[1]), np.float32)
-        for term, (first, end) in enumerate(pairwise(bounds[1:]), start=1):
-            if first < end:
-                product[term] = by_block.take(blocks_by_term[first:end], axis=0).sum(axis=0)
-        return product
-
-    def embed(self, projection: np.ndarray) -> np.ndarray:
-        """Each passage as a unit vector of the latent space; zero if it has no known term."""
-        vectors = self.times(projection)
-        vectors /= np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-12)[:, None]
-        return vectors
+        by_term, ones = np.zeros_like(vectors), np.ones(_CACHED_ROWS, np.float32)
+        for total, (start, end) in zip(by_term[1:], pairwise(bounds[1:]), strict=False):
+            for first in range(start, end, _CACHED_ROWS):
+                blocks = blocks_by_term[first : min(first + _CACHED_ROWS, end)]
+                total += ones[: len(blocks)].dot(by_block.take(blocks, axis=0))
+        return idf * by_term
+
+    def _times(self, by_term: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Term counts times a matrix with a row for each term, in runs that fit a processor cache.
+
+        Blocks are taken fullest first with their known terms in front, so that term 0 costs
+        nothing.
+        """
+        known_first = -np.sort(-self.blocks.astype(np.int32), axis=1)
+        n_known = np.count_nonzero(known_first, axis=1)
+        for first in range(0, len(self.first_block), _CACHED_ROWS):
+            starts = self.first_block[first : first + _CACHED_ROWS]
+            fullest_first = starts[0] + np.argsort(-n_known[starts[0] : starts[-1] + 2])
+            columns = known_first[fullest_first].T
+            sums = by_term.take(columns[0], axis=0)
+            for terms, n in zip(columns[1:], np.count_nonzero(columns[1:], axis=1), strict=True):
+                sums[:n] += by_term.take(terms[:n], axis=0)
+            row_of_block = np.argsort(fullest_first)
+            product = sums.take(row_of_block[starts - starts[0]], axis=0)
+            product += sums.take(row_of_block[starts - starts[0] + 1], axis=0)
+            yield first, product
 
 
 def term_slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -109,49 +126,54 @@ def fit_projection(corpus: DataFrame, queries: Passages, n_terms: int, rank: int
 
     A holds all passages of the ``corpus`` (column ``terms``) and of the ``queries``, each scaled by
     the weight of its words. The queries count as much as the whole corpus; otherwise their rare
-    words would be projected away. Random vectors are multiplied by A'A a few times, at one scan of
-    the corpus each.
+    words would be projected away. Random vectors are refined by power iteration. Its first steps
+    take the corpus from its term counts; one scan then gets further than two from a cold start.
     """
-    in_corpus = _sum_over_passages(corpus, lambda some: some.count_terms(n_terms), (n_terms, 2))
     in_queries = queries.count_terms(n_terms)
+    in_corpus = _sum_over_passages(corpus, lambda some: some.count_terms(n_terms), like=in_queries)
+    n_passages = max(1, in_corpus[0, 0])
     n_having = in_corpus[:, :1] + in_queries[:, :1]
     idf = (1 + np.log((1 + n_having[0]) / (1 + n_having))).astype(np.float32)
     idf[0] = 0
 
-    def gram_times(passages: Passages, vectors: np.ndarray) -> np.ndarray:
-        product = passages.times(idf * vectors)
-        product /= np.maximum(passages.times(idf**2), 1)
-        return idf * passages.transposed_times(product, n_terms)
+    def guess_times(vectors: np.ndarray) -> np.ndarray:
+        """A'A of the corpus times vectors, if its terms were independent of each other."""
+        mass = in_corpus[:, 1:] * idf
+        product = mass * idf * vectors + mass @ (mass.T @ vectors) / n_passages
+        return product / max(1, np.sum(mass * idf))
 
-    def multiply(vectors: np.ndarray) -> np.ndarray:
-        of_corpus = _sum_over_passages(corpus, partial(gram_times, vectors=vectors), vectors.shape)
-        return of_corpus / max(1, in_corpus[0, 0]) + gram_times(queries, vectors) / in_queries[0, 0]
+    def scan_times(vectors: np.ndarray) -> np.ndarray:
+        gram_times = partial(Passages.gram_times, idf=idf, vectors=vectors)
+        return _sum_over_passages(corpus, gram_times, vectors) / n_passages
 
     basis = np.random.default_rng(0).standard_normal((n_terms, rank + _OVERSAMPLING), np.float32)
-    for _ in range(_POWER_PASSES):
-        basis = np.linalg.svd(multiply(basis), full_matrices=False).U.astype(np.float32)
+    for corpus_times in (*[guess_times] * _STEPS_ON_THE_GUESS, scan_times):
+        product = corpus_times(basis) + queries.gram_times(idf, basis) / in_queries[0, 0]
+        basis = np.linalg.svd(product, full_matrices=False).U.astype(np.float32)
     return idf * basis[:, :rank]
 
 
 def _sum_over_passages(
-    corpus: DataFrame, measure: Callable[[Passages], np.ndarray], shape: tuple[int, ...]
+    corpus: DataFrame, measure: Callable[[Passages], np.ndarray], like: np.ndarray
 ) -> np.ndarray:
     """The sum of a matrix over the corpus: within each task first, then stripe by stripe."""
+    shape, kind = like.shape, like.dtype
 
     def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = (each for batch in batches for each in term_slices(batch))
         total = sum(measure(Passages.of(terms, offsets)) for _, terms, offsets in slices)
         for first in range(0, shape[0] if np.ndim(total) else 0, _ROWS_PER_SUM):
-            values = total[first : first + _ROWS_PER_SUM].astype(np.float64).tobytes()
+            values = total[first : first + _ROWS_PER_SUM].astype(kind).tobytes()
             yield pa.record_batch({"first": [first], "values": [values]})
 
     def sum_stripe(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(np.frombuffer(values.as_py()) for part in parts for values in part["values"])
+        stripes = (stripe.as_py() for part in parts for stripe in part["values"])
+        total = sum(np.frombuffer(stripe, kind) for stripe in stripes)
         yield pa.record_batch({"first": [key[0].as_py()], "values": [total.tobytes()]})
 
     schema = "first bigint, values binary"
     partial_sums = corpus.select("terms").mapInArrow(sum_in_task, schema)
     total = np.zeros(shape)
     for first, values in partial_sums.groupBy("first").applyInArrow(sum_stripe, schema).collect():
-        total[first : first + _ROWS_PER_SUM] = np.frombuffer(values).reshape(-1, shape[1])
+        total[first : first + _ROWS_PER_SUM] = np.frombuffer(values, kind).reshape(-1, shape[1])
     return total
