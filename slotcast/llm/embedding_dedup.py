@@ -2,7 +2,8 @@
 
 A unit vector u is stored as scale * code with an error e = |u - scale * code|. By Cauchy-Schwarz,
 the product of two codes is off the cosine by at most e1 + e2 + e1 * e2. Tiles of codes are
-multiplied, and only the pairs that this bound cannot rule out are recomputed in double precision.
+multiplied with each other, which names the vectors that this bound cannot clear. Only those are
+fetched in full, and only their possible links are recomputed in double precision.
 """
 
 from collections.abc import Iterator
@@ -12,10 +13,11 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.llm.tiles import Tile, compare_tiles, unite
+from slotcast.llm.tiles import Tile, compare_tiles, in_fixed_partitions, unite
 from slotcast.operators.graphs import connected_components
 from slotcast.operators.joins import lookup
 from slotcast.sources.storage import materialize
@@ -42,40 +44,33 @@ def near_duplicates(
     count once, with their smallest usable vector; rows without an id and other columns are ignored.
     An empty table gives an empty result. ``tile_rows`` bounds a task's memory and nothing else.
     """
-    vector = F.when(F.expr(_IS_COMPARABLE), F.col("embedding").cast("array<double>"))
-    identified = embeddings.where("vec_id IS NOT NULL")
-    vectors = materialize(identified.groupBy("vec_id").agg(F.min(vector).alias("vector")))
-    usable = vectors.where("vector IS NOT NULL")
-    first_id, copies = F.min("vec_id").cast("bigint").alias("node"), F.count("*").alias("copies")
-    distinct = materialize(usable.groupBy("vector").agg(first_id, copies))
-
-    found = materialize(
-        compare_tiles(
-            distinct.withColumn("group", F.size("vector").cast("bigint")),
-            tile_rows,
-            _pack,
-            partial(_link_tiles, threshold=threshold),
-            "node bigint, root bigint, n_similar bigint",
-        )
+    usable = F.min(F.when(F.expr(_IS_COMPARABLE), F.col("embedding"))).alias("vector")
+    vectors = embeddings.where("vec_id IS NOT NULL").groupBy("vec_id").agg(usable)
+    # Exact copies are compared once. Vectors that link with nothing are nobody's copy.
+    digest = "IF(vector IS NULL, NULL, struct(xxhash64(vector), xxhash64(1, vector)))"
+    vectors = materialize(vectors.withColumn("digest", F.expr(digest)))
+    distinct = materialize(
+        vectors.where("vector IS NOT NULL")
+        .groupBy("digest", "vector")
+        .agg(F.min("vec_id").cast("bigint").alias("node"), F.count("*").alias("copies"))
     )
+
+    found = materialize(_find_links(distinct.drop("digest"), threshold, tile_rows))
     degrees = found.groupBy("node").agg(F.sum("n_similar").alias("n_similar"))
     components = connected_components(found.selectExpr("node AS one", "root AS other"))
-    facts = distinct.join(degrees, "node", "left").join(components, "node", "left")
-
-    linked = lookup(usable, facts, "vector", "inner").selectExpr(
+    facts = distinct.drop("vector").join(degrees, "node", "left").join(components, "node", "left")
+    return lookup(vectors.drop("vector"), facts, "digest").selectExpr(
         "vec_id",
-        "copies - 1 + coalesce(n_similar, 0) AS n_links",
-        "coalesce(component, node) AS component_id",
+        "coalesce(copies - 1, 0) + coalesce(n_similar, 0) AS n_links",
+        "coalesce(component, node, vec_id) AS component_id",
+        "vec_id = component_id AS kept",
     )
-    alone = vectors.where("vector IS NULL").selectExpr("vec_id", "0L", "bigint(vec_id) AS own")
-    return linked.union(alone).withColumn("kept", F.expr("vec_id = component_id"))
 
 
 @dataclass(frozen=True)
 class QuantisedVectors:
-    """Vectors, and the int8 ``codes``, ``scales`` and ``errors`` of their directions."""
+    """The int8 ``codes``, ``scales`` and ``errors`` of the directions of some vectors."""
 
-    exact: np.ndarray
     codes: np.ndarray
     scales: np.ndarray
     errors: np.ndarray
@@ -83,75 +78,107 @@ class QuantisedVectors:
     @classmethod
     def of(cls, vectors: np.ndarray) -> Self:
         """Quantise rows that are finite and not zero."""
-        # Scaling by a power of two is exact, and keeps the squares of extreme values finite.
-        exact = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-        units = exact / np.linalg.norm(exact, axis=1, keepdims=True)
+        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
         scales = np.abs(units).max(axis=1) / _MAX_CODE
         codes = np.rint(units / scales[:, None]).astype(np.int8)
-        return cls(exact, codes, scales, np.linalg.norm(units - codes * scales[:, None], axis=1))
+        return cls(codes, scales, np.linalg.norm(units - codes * scales[:, None], axis=1))
 
     def candidates(self, other: Self, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The pairs of rows whose cosine may reach ``threshold``, a strip of rows at a time."""
+        """The pairs of rows whose cosine may reach ``threshold``, a strip of rows at a time.
+
+        If ``other`` is this very object, each pair of different rows comes once.
+        """
         # BLAS has no integer product, but floats hold these sums of integers without loss.
         wide = np.float32 if self.codes.shape[1] * _MAX_CODE**2 < 1 << 24 else np.float64
         codes, other_codes = self.codes.astype(wide), other.codes.astype(wide).T
         other_scales, other_reach = other.scales.astype(wide), (1 + other.errors).astype(wide)
+        floor = 1 + threshold - _ROUNDING
         for first in range(0, len(codes), _STRIP_ROWS):
             strip = slice(first, first + _STRIP_ROWS)
             products = codes[strip] @ other_codes
             products *= other_scales
+            if other is self:
+                np.fill_diagonal(products[:, strip], 0)
             scales, reach = self.scales[strip].astype(wide), (1 + self.errors[strip]).astype(wide)
-            floor = 1 + threshold - _ROUNDING
             best = products.max(axis=1) * scales + reach * other_reach.max()
             hopeful = np.flatnonzero(best >= floor)
             bounds = products[hopeful] * scales[hopeful, None] + reach[hopeful, None] * other_reach
             rows, columns = np.nonzero(bounds >= floor)
-            yield first + hopeful[rows], columns
+            rows = first + hopeful[rows]
+            is_new = rows < columns if other is self else slice(None)
+            yield rows[is_new], columns[is_new]
+
+
+def _find_links(distinct: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+    """For each pair of tiles, each ``node`` linked there with its ``n_similar`` and ``root``."""
+
+    def link(key: tuple, suspects: pa.Table) -> pa.Table:
+        return _link_suspects(suspects, threshold)
+
+    suspects = compare_tiles(
+        distinct.withColumn("group", F.size("vector").cast("bigint")),
+        tile_rows,
+        _quantise,
+        partial(_name_suspects, threshold=threshold),
+        "pair string, side bigint, node bigint",
+    )
+    fetched = in_fixed_partitions(materialize(suspects).join(distinct, "node"), ["pair"])
+    return fetched.groupBy("pair").applyInArrow(link, "node bigint, root bigint, n_similar bigint")
 
-    def links(self, other: Self, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The pairs whose cosine does reach ``threshold``; each once, if ``other`` is this."""
-        squares, other_squares = (np.einsum("ij,ij->i", v.exact, v.exact) for v in (self, other))
-        step = max(1, _RECOMPUTED_VALUES // self.exact.shape[1])
-        for rows, columns in self.candidates(other, threshold):
-            if other is self:
-                rows, columns = rows[rows < columns], columns[rows < columns]
-            dots = np.empty(len(rows))
-            for at in range(0, len(rows), step):
-                some = slice(at, at + step)
-                left, right = self.exact[rows[some]], other.exact[columns[some]]
-                dots[some] = np.einsum("ij,ij->i", left, right)
-            is_link = dots / np.sqrt(squares[rows] * other_squares[columns]) >= threshold
-            yield rows[is_link], columns[is_link]
 
+def _matrix(members: pa.Table) -> np.ndarray:
+    values = members["vector"].combine_chunks().flatten().to_numpy()
+    vectors = values.astype(np.float64).reshape(len(members), -1)
+    # Scaling by a power of two is exact, and keeps the squares of extreme values finite.
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
-def _pack(members: pa.Table) -> Tile:
+
+def _quantise(members: pa.Table) -> Tile:
     members = members.sort_by("node")
-    vectors = members["vector"].combine_chunks().flatten().to_numpy().reshape(len(members), -1)
-    arrays = vars(QuantisedVectors.of(vectors))
-    arrays = arrays | {name: members[name].to_numpy() for name in ("node", "copies")}
+    arrays = vars(QuantisedVectors.of(_matrix(members))) | {"nodes": members["node"].to_numpy()}
     return {name: values.tobytes() for name, values in arrays.items()}
 
 
-def _unpack(tile: Tile) -> QuantisedVectors:
-    scales, errors = np.frombuffer(tile["scales"]), np.frombuffer(tile["errors"])
-    exact = np.frombuffer(tile["exact"]).reshape(len(scales), -1)
-    codes = np.frombuffer(tile["codes"], np.int8).reshape(exact.shape)
-    return QuantisedVectors(exact, codes, scales, errors)
+def _name_suspects(tiles: list[Tile], threshold: float) -> pa.Table:
+    """The vectors of one or two tiles that have a candidate there, and the ``side`` of each."""
+    nodes, sides = [np.frombuffer(tile["nodes"], np.int64) for tile in tiles], []
+    for tile, ids in zip(tiles, nodes, strict=True):
+        codes = np.frombuffer(tile["codes"], np.int8).reshape(len(ids), -1)
+        scales, errors = np.frombuffer(tile["scales"]), np.frombuffer(tile["errors"])
+        sides.append(QuantisedVectors(codes, scales, errors))
+
+    is_suspect = [np.zeros(len(ids), bool) for ids in nodes]
+    for rows, columns in sides[0].candidates(sides[-1], threshold):
+        is_suspect[0][rows] = is_suspect[-1][columns] = True
+    side = np.repeat(np.arange(len(nodes)), list(map(len, nodes)))
+    pair = pa.repeat(" ".join(sorted(str(ids[0]) for ids in nodes)), len(side))
+    named = pa.table({"pair": pair, "side": side, "node": np.concatenate(nodes)})
+    return named.filter(np.concatenate(is_suspect))
 
 
-def _link_tiles(tiles: list[Tile], threshold: float) -> pa.Table:
+def _link_suspects(suspects: pa.Table, threshold: float) -> pa.Table:
     """For each linked vector, how many it is linked with here and the first of its group here."""
-    sides = [_unpack(tile) for tile in tiles]
-    nodes, copies = (
-        np.concatenate([np.frombuffer(tile[name], np.int64) for tile in tiles])
-        for name in ("node", "copies")
-    )
-    first_column = len(nodes) - len(sides[-1].scales)
+    suspects = suspects.sort_by([("side", "ascending"), ("node", "ascending")])
+    nodes, copies = suspects["node"].to_numpy(), suspects["copies"].to_numpy()
+    exact, n_second = _matrix(suspects), pc.sum(suspects["side"]).as_py()
+    first_column = len(nodes) - n_second if n_second else 0
+    sides = [QuantisedVectors.of(side) for side in np.split(exact, [first_column]) if len(side)]
+
+    squares = np.einsum("ij,ij->i", exact, exact)
     roots, n_similar = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-    for one, columns in sides[0].links(sides[-1], threshold):
+    for one, columns in sides[0].candidates(sides[-1], threshold):
         other = first_column + columns
+        is_link = _dots(exact, one, other) / np.sqrt(squares[one] * squares[other]) >= threshold
+        one, other = one[is_link], other[is_link]
         np.add.at(n_similar, one, copies[other])
         np.add.at(n_similar, other, copies[one])
         unite(roots, one, other)
     found = pa.table({"node": nodes, "root": nodes[roots], "n_similar": n_similar})
     return found.filter(n_similar > 0)
+
+
+def _dots(vectors: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    dots, step = np.empty(len(one)), max(1, _RECOMPUTED_VALUES // vectors.shape[1])
+    for some in (slice(at, at + step) for at in range(0, len(one), step)):
+        dots[some] = np.einsum("ij,ij->i", vectors[one[some]], vectors[other[some]])
+    return dots

@@ -37,7 +37,7 @@ def compare_tiles(
         return rows.select(["group", "tile", "n_tiles"]).slice(0, 1).append_column("packed", packed)
 
     def compare_pair(key: tuple, tiles: pa.Table) -> pa.Table:
-        return compare([dict(packed) for packed in tiles["packed"].to_pylist()])
+        return compare([dict(packed) for packed in tiles.sort_by("tile")["packed"].to_pylist()])
 
     sizes = members.groupBy("group").agg(F.ceil(F.count("*") / tile_rows).alias("n_tiles"))
     dealt = lookup(members, materialize(sizes.where("n_tiles > 1")), "group").fillna({"n_tiles": 1})
@@ -45,13 +45,15 @@ def compare_tiles(
     tiles = dealt.groupBy("group", "tile").applyInArrow(
         pack_tile, "group bigint, tile bigint, n_tiles bigint, packed map<string, binary>"
     )
-    sent = tiles.withColumn("partner", F.explode(F.expr("sequence(0, n_tiles - 1)"))).selectExpr(
-        "group", "least(tile, partner) AS low", "greatest(tile, partner) AS high", "packed"
-    )
-    # Pairs are small but costly; a fixed partition count keeps them from being coalesced.
+    sent = tiles.withColumn("partner", F.explode(F.expr("sequence(0, n_tiles - 1)")))
+    sent = sent.selectExpr("*", "least(tile, partner) AS low", "greatest(tile, partner) AS high")
     pair = ["group", "low", "high"]
-    sent = sent.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *pair)
-    return sent.groupBy(*pair).applyInArrow(compare_pair, schema)
+    return in_fixed_partitions(sent, pair).groupBy(*pair).applyInArrow(compare_pair, schema)
+
+
+def in_fixed_partitions(rows: DataFrame, key: list[str]) -> DataFrame:
+    """Deal out groups that are small but costly, which adaptive execution would coalesce."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 
 def unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:

@@ -37,7 +37,7 @@ def around_the_threshold(rng, n_vectors: int, n_values: int) -> np.ndarray:
 def test_the_error_bound_loses_no_link_and_rules_out_distant_pairs(n_values):
     vectors = around_the_threshold(np.random.default_rng(1), 400, n_values)
     quantised, is_candidate = QuantisedVectors.of(vectors), np.zeros((400, 400), bool)
-    for pairs in quantised.candidates(quantised, 0.95):
+    for pairs in quantised.candidates(QuantisedVectors.of(vectors), 0.95):
         is_candidate[pairs] = True
     assert quantised.codes.dtype == np.int8
     assert is_candidate[cosines(vectors) >= 0.95].all()
