@@ -7,7 +7,7 @@ stand around it in order. Fewer words will do if the item's answer stands there
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -26,7 +26,7 @@ from slotcast.llm.latent_space import (
     term_slices,
 )
 from slotcast.shipping import ship_package
-from slotcast.sources.storage import materialize
+from slotcast.sources.storage import materialize, materialize_result
 from slotcast.sources.tables import empty_table
 
 _LEAKS = pa.schema(
@@ -75,8 +75,8 @@ def find_leaks(
     """
     spark = documents.sparkSession
     ship_package(spark)
-    blocks = _blocks(benchmark, settings)
-    found = (_search(documents, _Benchmark(items, settings)) for items in blocks)
+    blocks = (_Benchmark(items, settings) for items in _blocks(benchmark, settings))
+    found = (materialize_result(partial(_search, documents, block)) for block in blocks)
     return reduce(DataFrame.union, found, empty_table(spark, from_arrow_schema(_LEAKS)))
 
 

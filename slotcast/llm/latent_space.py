@@ -26,7 +26,7 @@ _SLICE_WORDS = 400_000
 _OVERSAMPLING = 8
 _STEPS_ON_THE_GUESS = 3
 _CACHED_ROWS = 512
-_ROWS_PER_SUM = 64
+_ROWS_PER_SUM = 8
 
 
 @dataclass(frozen=True)
@@ -162,9 +162,10 @@ def _sum_over_passages(
     def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices = (each for batch in batches for each in term_slices(batch))
         total = sum(measure(Passages.of(terms, offsets)) for _, terms, offsets in slices)
-        for first in range(0, shape[0] if np.ndim(total) else 0, _ROWS_PER_SUM):
-            values = total[first : first + _ROWS_PER_SUM].astype(kind).tobytes()
-            yield pa.record_batch({"first": [first], "values": [values]})
+        if np.ndim(total):
+            firsts = np.arange(0, shape[0], _ROWS_PER_SUM)
+            stripes = [stripe.tobytes() for stripe in np.split(total.astype(kind), firsts[1:])]
+            yield pa.record_batch({"first": firsts, "values": stripes})
 
     def sum_stripe(key: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         stripes = (stripe.as_py() for part in parts for stripe in part["values"])
