@@ -11,8 +11,8 @@ from slotcast.functions import ColumnOrName
 from slotcast.functions.arrays import id_set
 from slotcast.functions.text import ordinal
 from slotcast.functions.times import seconds_between
-from slotcast.operators.joins import fan_out, lookup
-from slotcast.operators.paging import PageRequests, shelf_facts, shelve
+from slotcast.operators.joins import fan_out, lookup, spread
+from slotcast.operators.paging import PageRequests, list_shelves, shelve
 from slotcast.operators.search import containing
 from slotcast.sources.schemas import SESSION_STATES
 from slotcast.sources.storage import materialize
@@ -20,6 +20,11 @@ from slotcast.sources.storage import materialize
 SESSION_ORDERS = ("Name", "Date", "Duration", "State", "Relevance")
 
 _LISTING = ["scope", "sort_by", "increasing"]
+_HAS_TERM = "term IS NULL OR contains(text, term)"
+_IS_IN_RANGE = """
+    (not_before IS NULL OR start_utc >= not_before)
+    AND (not_after IS NULL OR start_utc <= not_after)
+"""
 _BEYOND_ALL_PLACES = 2**62
 # Ten thousand sessions are filed by week, a million by the tenth of that.
 _PERIOD_OF_ONE_SESSION_S = 100 * 7 * 86_400
@@ -50,11 +55,7 @@ def search_sessions(calls: DataFrame, sessions: DataFrame) -> DataFrame:
 
 
 def _keep_matching_sessions(candidates: DataFrame) -> DataFrame:
-    matches = candidates.where("""
-        (not_before IS NULL OR start_utc >= not_before)
-        AND (not_after IS NULL OR start_utc <= not_after)
-        AND (term IS NULL OR contains(text, term))
-    """)
+    matches = candidates.where(_IS_IN_RANGE).where(_HAS_TERM)
     # By relevance, the names that start with the term form one list and the others a second.
     starts_with_term = F.expr("term IS NULL OR startswith(text, term)")
     in_second_list = F.expr("sort_by = 'Relevance'") & (starts_with_term != F.col("increasing"))
@@ -75,28 +76,33 @@ def _index_sessions(searches: DataFrame, sessions: DataFrame) -> tuple[DataFrame
     # More periods mean more cells to add up but smaller ones at the edges; a root balances the two.
     period_s = F.expr(f"ceil({_PERIOD_OF_ONE_SESSION_S} / sqrt(count(*))) AS period_s")
     periods = sessions.groupBy("scope").agg(period_s)
-    listings = materialize(searches.select(*_LISTING).distinct().join(periods, "scope"))
+    listings = searches.groupBy(*_LISTING).agg(
+        F.expr("IF(count(not_before) = count(*), min(not_before), NULL) AS not_before"),
+        F.expr("IF(count(not_after) = count(*), max(not_after), NULL) AS not_after"),
+    )
+    listings = materialize(listings.join(periods, "scope"))
     elapsed_s = seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), "start_utc").cast("long")
     index = shelve(
-        lookup(sessions, listings, "scope", "inner"),
+        lookup(spread(sessions), listings, "scope", "inner").where(_IS_IN_RANGE),
+        columns=["session_id", "start_utc", "text"],
         order=["sort_by", "increasing", *_session_order(), "session_id", "scope"],
         cell=[
             *_LISTING,
             "state",
+            "period_s",
             F.expr("IF(startswith(scope, 'recorder:'), folder_id, NULL) AS folder_id"),
             F.floor(elapsed_s / F.col("period_s")).alias("period"),
         ],
     )
-    shelves = index.groupBy("shelf", *_LISTING, "period_s").agg(*shelf_facts())
-    shelves = shelves.selectExpr(
+    shelves = list_shelves(index).selectExpr(
         "*",
-        "timestampadd(SECOND, shelf.period * period_s, TIMESTAMP_NTZ '1970-01-01') AS opens",
+        "timestampadd(SECOND, period * period_s, TIMESTAMP_NTZ '1970-01-01') AS opens",
         "timestampadd(SECOND, period_s, opens) AS closes",
     )
     visits = fan_out(searches, shelves, _LISTING).where("""
         (not_before IS NULL OR closes > not_before) AND (not_after IS NULL OR opens <= not_after)
-        AND (in_states IS NULL OR array_contains(in_states, shelf.state))
-        AND (in_folder IS NULL OR on_recorder IS NULL OR shelf.folder_id = in_folder)
+        AND (in_states IS NULL OR array_contains(in_states, state))
+        AND (in_folder IS NULL OR on_recorder IS NULL OR folder_id = in_folder)
     """)
     takes_all = F.expr("""
         term IS NULL
@@ -104,10 +110,8 @@ def _index_sessions(searches: DataFrame, sessions: DataFrame) -> tuple[DataFrame
         AND (not_after IS NULL OR closes <= not_after)
     """)
     needed = ["search_id", "depth", "not_before", "not_after", "term", "sort_by", "increasing"]
-    return (
-        visits.select(*needed, "shelf", "n_items", "first_place", takes_all.alias("takes_all")),
-        index.select("shelf", "place", "session_id", "start_utc", "text"),
-    )
+    needed += ["shelf", "n_items", "first_place"]
+    return visits.select(*needed, takes_all.alias("takes_all")), index
 
 
 def _with_scopes(searches: DataFrame, sessions: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -184,13 +188,12 @@ def search_notes(calls: DataFrame, notes: DataFrame) -> DataFrame:
         F.lower("text").alias("text"),
     )
     searched = lookup(filed, searches.select("scope").distinct(), "scope", "semi")
-    index = shelve(searched, ["scope", F.asc_nulls_last("offset_s"), "note_id"], ["scope"])
+    in_time = ["scope", F.asc_nulls_last("offset_s"), "note_id"]
+    index = shelve(searched, ["note_id", "text"], in_time, cell=["scope"])
 
-    shelves = index.groupBy("shelf", "scope").agg(*shelf_facts())
-    visits = lookup(searches, shelves, "scope", "inner").withColumn("takes_all", F.isnull("term"))
-    has_term = "term IS NULL OR contains(text, term)"
-    items = index.drop("scope")
-    return requests.answer(visits, items, "note_id", lambda candidates: candidates.where(has_term))
+    visits = lookup(searches, list_shelves(index), "scope", "inner")
+    visits = visits.withColumn("takes_all", F.isnull("term"))
+    return requests.answer(visits, index, "note_id", lambda found: found.where(_HAS_TERM))
 
 
 def fetch_notes(wanted: DataFrame, notes: DataFrame) -> DataFrame:

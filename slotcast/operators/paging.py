@@ -33,23 +33,29 @@ def paginate(
 
 
 def shelve(
-    items: DataFrame, order: Sequence[ColumnOrName], cell: Sequence[ColumnOrName]
+    items: DataFrame,
+    columns: Sequence[str],
+    order: Sequence[ColumnOrName],
+    cell: Sequence[ColumnOrName],
 ) -> DataFrame:
-    """Give the items their ``place`` in an order, and put those of each ``cell`` on shelves.
+    """Some ``columns`` of the items with their ``place`` in an order, each ``cell`` on shelves.
 
     A cell's first shelf holds its first 64 items, and each further one reaches eight times as far.
     The struct ``shelf`` has the cell's columns and ``n_before``, its items on earlier shelves.
     """
     placed = sort_into_ranges(items, order).withColumn("shelf", F.struct(*cell))
-    ranked = with_preceding(placed, ["shelf"], F.col("_range"), ["place"], sums={"rank": F.lit(1)})
+    # The hash only speeds up sorting.
+    placed, group = placed.withColumn("hash", F.xxhash64("shelf")), ["hash", "shelf"]
+    ranked = with_preceding(placed, group, F.col("_range"), ["place"], sums={"rank": F.lit(1)})
     n_before = F.expr("IF(rank < 64, 0, shiftleft(1L, int((length(bin(rank)) - 1) DIV 3) * 3))")
     shelved = ranked.withColumn("shelf", F.col("shelf").withField("n_before", n_before))
-    return materialize(shelved.drop("rank", "_range"))
+    return materialize(shelved.select("shelf", "place", *columns))
 
 
-def shelf_facts() -> list[Column]:
-    """Aggregates of a shelf's items: its ``n_items`` and the ``first_place`` among them."""
-    return [F.count("*").alias("n_items"), F.min("place").alias("first_place")]
+def list_shelves(shelved: DataFrame) -> DataFrame:
+    """Each ``shelf``, also as plain columns, with its ``n_items`` and their ``first_place``."""
+    facts = F.count("*").alias("n_items"), F.min("place").alias("first_place")
+    return shelved.groupBy("shelf").agg(*facts).select("*", "shelf.*")
 
 
 class PageRequests:

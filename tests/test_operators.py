@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotcast.operators import admission, graphs, intervals, joins, ordering, search
-from slotcast.operators.paging import PageRequests, page_count, shelf_facts, shelve
+from slotcast.operators.paging import PageRequests, list_shelves, page_count, shelve
 from tests.one_by_one import Diary
 from tests.support import at, physical_plan, table, tuples
 
@@ -306,9 +306,9 @@ class TestPaging:
         ]
         requests = PageRequests(table(spark, "service_calls", calls), [F.col("text")])
         items = spark.range(1, 1402).selectExpr("id", "explode(array('deep', 'shallow')) AS text")
-        shelved = shelve(items, [F.desc("id"), "text"], ["text"])
-        shelves = shelved.groupBy("shelf", "text").agg(*shelf_facts())
+        shelved = shelve(items, ["id"], [F.desc("id"), "text"], ["text"])
+        shelves = list_shelves(shelved)
         visits = requests.searches.join(shelves, "text").withColumn("takes_all", F.lit(True))
         is_needed = "assert_true(depth > 64 OR id > 1401 - 64) IS NULL"
-        pages = requests.answer(visits, shelved.drop("text"), "id", lambda r: r.where(is_needed))
+        pages = requests.answer(visits, shelved, "id", lambda r: r.where(is_needed))
         assert tuples(pages) == [(1, 1, 1401, 1401), (2, 1401, 1, 1401), (3, 1400, 2, 1401)]
