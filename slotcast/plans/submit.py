@@ -165,7 +165,9 @@ class Submission:
         actions = actions.withColumns({"action_id": kind.action_id(), "is_ready": F.lit(True)})
         for column in columns:
             planned = self._store.read(_CREATED_BY[column].table, runs).select(column)
-            made = accepted.selectExpr(f"action_id AS {column}", "returned_id")
+            # What was accepted without an id keeps its planned one, which the service was given.
+            known_id = "coalesce(returned_id, action_id) AS returned_id"
+            made = accepted.selectExpr(f"action_id AS {column}", known_id)
             ids = made.join(planned, column, "full").selectExpr(column, "struct(returned_id) made")
             actions = (
                 lookup(actions, ids, column)
