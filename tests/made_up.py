@@ -397,9 +397,10 @@ class University:
             }
             for number in range(9)
         ]
+        of_course = {"kind": "group", "system_role": "None", "provider": "coursehub"}
         return [
             row | {"system_role": self._pick([*SYSTEM_ROLES, "Guest"])} for row in users + groups
-        ]
+        ] + [of_course | {"principal_id": f"c{n}", "external_id": f"x{n // 2}"} for n in range(9)]
 
     def service_responses(self) -> list[Record]:
         lists = [*LOGINS, *(f"{one}, {other}" for one in LOGINS for other in LOGINS)]

@@ -217,6 +217,82 @@ def synced_bookings(
     return sorted([*withdrawn, *((*event, *made, None, None) for event, made in standing.items())])
 
 
+def rebookings(stale: list[Record], events: list[Record], sessions, now: datetime) -> list[tuple]:
+    """What becomes of each stale booking when the moves are taken by their new start."""
+    by_name = {}
+    for event in sorted(events, key=lambda event: (event["set_id"], event["slot_id"])):
+        label = f"{event['module_ids']} - {event['room_id'] or ''}"
+        by_name.setdefault(f"{label} - {event['start_time']:%d/%m/%Y %H:%M:%S}", event)
+    standing = {session["session_id"]: session for session in sessions}
+    moves, results = [], []
+    for row in stale:
+        session = standing.pop(row["session_id"])
+        if row["action"] == "cancel":
+            results.append((row["session_id"], "cancelled", None, None, None))
+        else:
+            name = f"{session['name'].rpartition(' - ')[0]} - {row['new_start']:%d/%m/%Y %H:%M:%S}"
+            moves.append((by_name[name]["start_utc"], row["session_id"], name, session))
+
+    diary, names = Diary(standing.values()), {session["name"] for session in standing.values()}
+    for start, session_id, name, session in sorted(moves):
+        end = (by_name[name]["finish_utc"] or start) - timedelta(minutes=1)
+        request = (ids(session["recorder_ids"]), start, end)
+        if end <= start or start < now:
+            results.append((session_id, "invalid", None, None, None))
+        elif name in names or diary.holders(*request):
+            status = "duplicate" if name in names else "conflict"
+            results.append((session_id, status, None, None, None))
+        else:
+            diary.book(session_id, *request)
+            names.add(name)
+            results.append((session_id, "moved", name, start, (end - start) / SECOND))
+    return sorted(results)
+
+
+def answer(responses: list[Record], action: str, subject: str, start: datetime | None) -> tuple:
+    """The status and the returned id after up to four attempts at a request."""
+    asked = (action, key(subject), start)
+    replies = [r for r in responses if (r["action"], key(r["subject"]), r["start_utc"]) == asked]
+    for attempt in range(1, 5):
+        heard = sorted((r["response_id"], r) for r in replies if r["attempt"] == attempt)
+        if heard and heard[0][1]["outcome"] == "ok":
+            return "accepted", heard[0][1]["returned_id"]
+        if heard and heard[0][1]["outcome"] == "refused":
+            return "refused", None
+    return "failed", None
+
+
+def reconciled_runs(first: list[Record], later: tuple, responses, recorders, folders, sessions):
+    """Each event's receipt from the ``first`` outcomes, and its status in a ``later`` run."""
+    listed = {key(folder["name"]) for folder in folders}
+    asked = {row["folder_key"] for row in first if row["status"] in ("scheduled", "conflict")}
+    made = {
+        k for k in asked - listed if answer(responses, "create_folder", k, None)[0] == "accepted"
+    }
+    receipts, booked = {}, []
+    for row in first:
+        identity, start = (row["set_id"], row["slot_id"], row["start_time"]), row["start_utc"]
+        receipts[identity] = ("skipped" if row["status"] == "scheduled" else None, None)
+        if row["status"] == "scheduled" and row["folder_key"] in listed | made:
+            receipts[identity] = answer(responses, "book", row["recorder_id"], start)
+        if receipts[identity][0] == "accepted":
+            length = (row["end_utc"] - start) / SECOND
+            booked.append(row | {"recorder_ids": [row["recorder_id"]], "duration_s": length})
+
+    lists = {(e["set_id"], e["slot_id"], e["start_time"]): key(e["lecturer_ids"]) for e in later[1]}
+    statuses = {}
+    for outcome in import_runs([later], recorders, folders, sessions + booked):
+        identity, status = outcome[1:4], outcome[4]
+        if receipts.get(identity, [None])[0] == "accepted":
+            status = "already_scheduled"
+        is_missing = lists[identity] not in listed and lists[identity] not in made
+        statuses[identity] = (status, status in ("scheduled", "conflict") and is_missing)
+    return sorted(
+        (*event, *receipts.get(event, (None, None)), *statuses.get(event, (None, False)))
+        for event in receipts.keys() | statuses.keys()
+    )
+
+
 def created_row(call: Record) -> Record:
     """The columns that a creating call fills."""
     text, flag, provider = call["text"], call["flag"], call["provider"]
