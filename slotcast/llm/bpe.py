@@ -62,6 +62,20 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     return rows.withColumn("decoded", F.make_valid_utf8(decoded.cast("string")))
 
 
+def encode_and_decode(documents: DataFrame, tokenizer_path: str) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one visit to Python instead of two."""
+    definition = share_tokenizer(documents.sparkSession, tokenizer_path)
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = _to_ids(texts, definition.value)
+        return pa.StructArray.from_arrays([ids, _to_bytes(ids, definition.value)], ["ids", "bytes"])
+
+    both = map_texts(both_ways, "ids array<int>, bytes binary", TEXT_BYTES_AT_ONCE)
+    coded = documents.withColumn("token_ids", both)
+    decoded = F.make_valid_utf8(F.col("token_ids.bytes").cast("string"))
+    return coded.withColumns({"token_ids": F.col("token_ids.ids"), "decoded": decoded})
+
+
 class BacktrackingEncoder:
     """The tables for one tokenizer definition. Tokens are spelt in the byte-level alphabet."""
 

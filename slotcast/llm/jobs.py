@@ -92,10 +92,9 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded text."""
-    tokenizer = tokenizer or default_tokenizer()
-    encoded = bpe.encode(read_corpus_table(spark, data_dir, "documents"), tokenizer)
+    documents = read_corpus_table(spark, data_dir, "documents")
     ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
-    return bpe.decode(encoded, tokenizer).select(
+    return bpe.encode_and_decode(documents, tokenizer or default_tokenizer()).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(ids, 256).alias("ids_sha256"),
@@ -107,7 +106,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity. A quarter of the labels is held out to judge the model."""
     documents = read_corpus_table(spark, data_dir, "documents")
     is_held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    model = toxicity.fit(documents, read_corpus_table(spark, data_dir, "labels").where(~is_held_out))
+    labels = read_corpus_table(spark, data_dir, "labels")
+    model = toxicity.fit(documents, labels.where(~is_held_out))
     scored = documents.select("doc_id", is_held_out.alias("held_out"), model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.REJECT_FROM).cast("int"))
 

@@ -72,6 +72,7 @@ def test_odd_rows_are_encoded_and_decoded_without_a_shuffle(spark, tokenizer, to
 
     expected = [(id_, tokenizer.encode(text or "").ids, text or "") for id_, text in rows]
     assert tuples(result, "doc_id", "token_ids", "decoded") == in_order(expected)
+    assert tuples(bpe.encode_and_decode(documents(spark, rows), tokenizer_path)) == tuples(result)
     assert "Exchange" not in physical_plan(result)
 
 
