@@ -34,8 +34,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, and whether decoding them gives its text back."""
-    tokenizer = default_tokenizer()
-    return bpe.decode(bpe.encode(docs.select("doc_id", "text"), tokenizer), tokenizer).select(
+    return bpe.encode_and_decode(docs, default_tokenizer()).select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
