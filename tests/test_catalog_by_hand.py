@@ -347,3 +347,37 @@ def test_course_groups_get_their_folders_once(site):
     ]
     again = site.run(jobs.course_folder_access, folders=stored(site.out_dir, "folders"), **others)
     assert [is_new for *_, is_new in again] == [False] * 4
+
+
+def test_courses_get_or_create_a_folder(site):
+    folders = [folder("f2", "later", external_id="C1"), folder("f1", "first", external_id="C1")]
+    log = calls(
+        call("provision_course", external_id="c1", text="New"),
+        call("provision_course", external_id="c1", text="Renamed"),
+        call("set_course_folders", external_id="C1", text="Ignored", ids=["f2", "gone", "f2"]),
+    )
+    tables = {"folders": folders, "service_calls": log, "out_dir": site.out_dir}
+
+    existing, (*created, new_id) = site.run(jobs.provision_courses, **tables)
+
+    assert existing == ("C1", "existing", "f1", "first", ["f2"], None)
+    assert created == ["c1", "created", None, "New", None]
+    assert site.written("course_links.parquet") == [("C1", "f2")]
+    written = site.written("folders.parquet", "name", "folder_id")
+    assert written == [("New", new_id), ("first", "f1"), ("later", "f2")]
+
+
+def test_a_deletion_takes_what_depends_on_it(site):
+    log = calls(
+        call("delete_principals", ids=["g1", "gone"]),
+        call("delete_sessions", ids=["s1"]),
+        call("create_note", "n1", session_id="s1"),
+        call("create_note", "n2", session_id="s2"),
+    )
+    assert site.run(jobs.cascade_delete, **ACCESS, service_calls=log, out_dir=site.out_dir) == [
+        *[("folder_viewer", "f1", "g1"), ("membership", "g1", "u1"), ("note", "n1", None)],
+        *[("principal", "g1", None), ("session", "s1", None), ("session_viewer", "s1", "u2")],
+    ]
+    assert site.written("sessions.parquet", "session_id") == [("s2",)]
+    remaining = site.written("access_principals.parquet", "principal_id", "group_ids")
+    assert remaining == [("u1", ["gone"]), ("u2", [])]
