@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.times import timestamp_literal
 from slotcast.models import class_types, failure_risk, room_clusters
-from slotcast.sources.storage import output_folder
+from slotcast.sources.storage import output_folder, replacing
 from slotcast.sources.tables import read_tables
 from slotcast.timetable.events import teaching_events
 from slotcast.timetable.model import scan_timetable
@@ -30,7 +30,8 @@ def recording_failure_risk(
     described = failure_risk.describe_sessions(*tables)
     is_held_out = F.col("start_utc") >= timestamp_literal(hold_out_from)
     model = failure_risk.train(described.where(~is_held_out))
-    model.write().overwrite().save(f"{output_folder(spark, out_dir, 'models')}/{_FAILURE_MODEL}")
+    with replacing(spark, f"{output_folder(spark, out_dir, 'models')}/{_FAILURE_MODEL}") as path:
+        model.save(path)
 
     split = F.when(F.col("state") == "Scheduled", "upcoming").when(
         F.col("failed").isNotNull() & is_held_out, "test"

@@ -17,9 +17,20 @@ class Folder:
         """The folder's absolute address, with its file system."""
         return self._files.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        """Whether anything stands at this path."""
+        return self._files.exists(self._path)
+
+    def move_to(self, path: str) -> None:
+        """Give the folder another path on its file system, where nothing may stand yet."""
+        target = self._hadoop_path(path)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._path, target):
+            raise OSError(f"Cannot move {self.uri()} to {path}")
+
     def names(self) -> list[str]:
         """The names of the visible files, sorted; none if the folder does not exist."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith((".", "_")))

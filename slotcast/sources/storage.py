@@ -13,10 +13,12 @@ from uuid import uuid4
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from slotcast.sources.files import ScratchFolder
+from slotcast.sources.files import Folder, ScratchFolder
 
 T = TypeVar("T")
 
+_REPLACED = "_replaced"
+
 _log = logging.getLogger(__name__)
 _scratch_in_scope: ContextVar[list[ScratchFolder] | None] = ContextVar("scratch", default=None)
 
@@ -43,10 +45,35 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return folder
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Gives a free path to write to, whose content stands at ``path`` once the block succeeds.
+
+    Whatever stood there is never deleted. It stays in place while the new content is written, so a
+    failed write leaves it as it was, and is then kept as ``_replaced/<name>/<number>`` beside it,
+    where readers do not look. One writer at a time is assumed.
+    """
+    current = Folder(spark, path)
+    if not current.exists():
+        yield path
+        return
+    parent, _, name = current.uri().rpartition("/")
+    archive = f"{parent}/{_REPLACED}/{name}"
+    draft = ScratchFolder(spark, f"{parent}/{_REPLACED}")
+    try:
+        yield f"{draft.path}/{name}"
+        number = max(map(int, filter(str.isdecimal, Folder(spark, archive).names())), default=0) + 1
+        current.move_to(f"{archive}/{number}")
+        Folder(spark, f"{draft.path}/{name}").move_to(path)
+        _log.info("The earlier %s is kept in %s/%d", name, archive, number)
+    finally:
+        draft.discard()
+
+
 def write_files(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Replace the Parquet table at ``path``."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy(*partition_by).parquet(path)
+    """Write the Parquet table at ``path``, :func:`replacing` any earlier one."""
+    with replacing(rows.sparkSession, path) as free_path:
+        rows.write.partitionBy(*partition_by).parquet(free_path)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from slotcast.sources.keyed_table import KeyedTable
-from slotcast.sources.storage import materialize_all, scratch_scope, shared_folder
+from slotcast.sources.storage import materialize_all, scratch_scope, shared_folder, write_table
 from slotcast.sources.tables import save_snapshot
 from tests.support import table, tuples
 
@@ -37,6 +37,29 @@ def test_a_snapshot_cannot_overwrite_its_source(spark, tmp_path):
         save_snapshot(spark, str(tmp_path), f"file:{tmp_path}/", folders=spark.range(1))
 
 
+def test_a_table_is_replaced_and_nothing_is_deleted(spark, tmp_path):
+    (tmp_path / "run_id=1").mkdir()
+    (tmp_path / "run_id=1" / "notes.txt").write_text("someone else's")
+
+    first = write_table(spark.range(2), f"{tmp_path}/run_id=1")
+    second = write_table(first.selectExpr("id + 10 AS id"), f"{tmp_path}/run_id=1/")
+
+    assert tuples(second) == [(10,), (11,)]
+    assert tuples(spark.read.parquet(str(tmp_path))) == [(10, 1), (11, 1)]
+    (kept,) = (tmp_path / "_replaced").iterdir()
+    assert (kept / "1" / "notes.txt").read_text() == "someone else's"
+    assert sorted(pq.read_table(kept / "2")["id"].to_pylist()) == [0, 1]
+
+
+def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
+    write_table(spark.range(2), f"{tmp_path}/numbers")
+    failing = spark.range(4).selectExpr("IF(id = 3, raise_error('lost'), id) AS id")
+    with pytest.raises(PySparkException):
+        write_table(failing, f"{tmp_path}/numbers")
+    assert tuples(spark.read.parquet(f"{tmp_path}/numbers")) == [(0,), (1,)]
+    assert not any((tmp_path / "_replaced").iterdir())
+
+
 def test_merges_insert_replace_delete_and_compact(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], max_parts=2)
     assert tuples(stored.read()) == []
