@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from slotcast.functions.arrays import sorted_set
 from slotcast.functions.times import add_hours, floor_to_minutes, seconds_between
 from slotcast.operators.intervals import by_day
+from slotcast.operators.joins import lookup
 from slotcast.settings import LOOKAHEAD_HOURS
+from slotcast.sources.keyed_table import KeyedTable
 from slotcast.sources.schemas import EVENT_KEY, SLOT_KEY
 from slotcast.sources.storage import materialize
-from slotcast.streaming.base import HistoryJob, UpsertJob
+from slotcast.streaming.base import HistoryJob, StreamJob, UpsertJob
 from slotcast.timetable.changes import distinct_changes, normalise_changes
 
 # An edit more than this long after the one before begins a new burst.
@@ -86,10 +88,13 @@ class EditBursts(HistoryJob):
         )
 
 
-class LateChangeAlerts(UpsertJob):
-    """The events whose slot was edited when they were already within the import's look-ahead."""
+class LateChangeAlerts(StreamJob):
+    """The events whose slot was edited when they were already within the import's look-ahead.
+
+    The stream only drops repeated edits. Each batch is joined to the events as a table, so that a
+    slot with most of the edits is split, and what it finds is added to the stored alerts.
+    """
 
-    key = EVENT_KEY
     schema = """
         set_id string, slot_id bigint, start_time timestamp_ntz, recorder_id string,
         n_changes bigint, first_change timestamp_ntz, last_change timestamp_ntz"""
@@ -103,25 +108,44 @@ class LateChangeAlerts(UpsertJob):
     ) -> None:
         """``events`` are those to watch, with their ``recorder_id``. They are computed once."""
         super().__init__(spark, path)
-        self._events = materialize(events.select(*EVENT_KEY, "recorder_id"))
+        day = F.col("start_time").cast("date").alias("day")
+        self._events = materialize(events.select(*EVENT_KEY, "recorder_id", day))
+        self._alerts = KeyedTable(
+            spark, f"{path}/table", self.schema, EVENT_KEY, bucket_by=EVENT_KEY
+        )
         self._lookahead_hours = lookahead_hours
 
     def transform(self, source: DataFrame) -> DataFrame:
+        return distinct_changes(source.dropna(subset=[*SLOT_KEY, "changed_on"]))
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        new = materialize(self._add_up(self._hits(materialize(batch))))
+        known = self._alerts.read_matching(new.select(*EVENT_KEY))
+        self._alerts.merge(self._add_up(new.unionByName(known)), version=batch_id)
+
+    def result(self) -> DataFrame:
+        return self._alerts.read()
+
+    def _hits(self, edits: DataFrame) -> DataFrame:
+        """An alert for each edit and event."""
         horizon = add_hours("changed_on", self._lookahead_hours)
-        edits = distinct_changes(source.dropna(subset=[*SLOT_KEY, "changed_on"])).withColumn(
-            "beyond", F.timestamp_add("MICROSECOND", F.lit(1), horizon)
-        )
+        edits = edits.withColumn("beyond", F.timestamp_add("MICROSECOND", F.lit(1), horizon))
         # Joining on the day keeps an edit away from the rest of its slot's term.
-        events = self._events.withColumn("day", F.col("start_time").cast("date"))
-        return (
-            by_day(edits, ("changed_on", "beyond"))
-            .join(events, [*SLOT_KEY, "day"])
-            .where("start_time >= changed_on AND start_time < beyond")
-            .groupBy(*EVENT_KEY)
-            .agg(
-                F.max("recorder_id").alias("recorder_id"),
-                F.count("*").alias("n_changes"),
-                F.min("changed_on").alias("first_change"),
-                F.max("changed_on").alias("last_change"),
-            )
+        daily = by_day(edits, ("changed_on", "beyond"))
+        paired = lookup(daily, self._events, [*SLOT_KEY, "day"], "inner")
+        return paired.where("start_time >= changed_on AND start_time < beyond").selectExpr(
+            *EVENT_KEY,
+            "recorder_id",
+            "1L AS n_changes",
+            "changed_on AS first_change",
+            "changed_on AS last_change",
+        )
+
+    @staticmethod
+    def _add_up(alerts: DataFrame) -> DataFrame:
+        return alerts.groupBy(*EVENT_KEY).agg(
+            F.max("recorder_id").alias("recorder_id"),
+            F.sum("n_changes").alias("n_changes"),
+            F.min("first_change").alias("first_change"),
+            F.max("last_change").alias("last_change"),
         )
