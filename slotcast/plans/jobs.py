@@ -378,6 +378,15 @@ def room_move_plan(
     return room_moves.plan_moves(scan_timetable(spark, data_dir), recorders, sessions, settings)
 
 
+def building_move_plan(
+    spark: SparkSession, data_dir: str, settings: ImportSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Propose rooms with recorders for unrecorded slots, in the same building and no smaller."""
+    tables = read_tables(spark, data_dir, "recorders", "sessions", "room_register")
+    timetable = scan_timetable(spark, data_dir)
+    return room_moves.plan_moves_within_buildings(timetable, *tables, settings)
+
+
 def _open_store(spark: SparkSession, out_dir: str | None) -> ImportStore:
     return ImportStore(spark, output_folder(spark, out_dir, "import"))
 

@@ -16,13 +16,14 @@ from slotcast.functions.times import seconds_between, timestamp_literal
 from slotcast.operators.admission import admit_in_start_order
 from slotcast.operators.intervals import UTC_SPAN, count_overlaps
 from slotcast.operators.joins import lookup
+from slotcast.operators.ordering import first_per_group
 from slotcast.plans.recorders import match_recorder, recorders_by_room
 from slotcast.plans.requests import with_recording_end
 from slotcast.plans.seating import seat_slots
 from slotcast.settings import ImportSettings
 from slotcast.sources.feed import filter_lookahead
 from slotcast.sources.schemas import BY_EVENT, BY_SLOT, EVENT_KEY, SLOT_KEY
-from slotcast.sources.storage import materialize_all
+from slotcast.sources.storage import materialize, materialize_all
 from slotcast.timetable.events import teaching_events
 from slotcast.timetable.model import Timetable, only_dates
 
@@ -39,6 +40,41 @@ def plan_moves(
     ``move``, with ``to_room`` and its ``recorder_id``; or ``no_room_found``; or ``overlaps_itself``
     if no single room could record all of the slot's events.
     """
+    return _propose(*_take_stock(timetable, recorders, sessions, settings))
+
+
+def plan_moves_within_buildings(
+    timetable: Timetable,
+    recorders: DataFrame,
+    sessions: DataFrame,
+    register: DataFrame,
+    settings: ImportSettings,
+) -> DataFrame:
+    """Like :func:`plan_moves`, but a slot stays in its ``building`` and loses no seats.
+
+    Class sizes are not known, so ``seats_needed`` is the capacity of the room that a slot is in.
+    Its ``status`` is ``room_unknown`` if that room is none of the :func:`physical_rooms`.
+    """
+    slots, diaries, rooms = _take_stock(timetable, recorders, sessions, settings)
+    places = materialize(physical_rooms(register).withColumnRenamed("building", "zone"))
+    housed = lookup(slots.withColumn("room", filled_name_key("from_room")), places, "room")
+    housed, diaries = materialize_all(housed.drop("room"), diaries.join(places, "room"))
+    plan = _propose(housed, diaries, rooms, "zone AS building", "capacity AS seats_needed")
+    return plan.withColumn("status", F.expr("IF(building IS NULL, 'room_unknown', status)"))
+
+
+def physical_rooms(register: DataFrame) -> DataFrame:
+    """Each ``room`` whose newest entry is not virtual and gives a ``building`` and ``capacity``."""
+    keyed = register.withColumn("room", filled_name_key("room_id")).where("room IS NOT NULL")
+    newest = first_per_group(keyed, ["room"], [F.desc("register_id")])
+    known = newest.where("NOT is_virtual AND building IS NOT NULL AND capacity > 0")
+    return known.select("room", "building", "capacity")
+
+
+def _take_stock(
+    timetable: Timetable, recorders: DataFrame, sessions: DataFrame, settings: ImportSettings
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The slots that lose teaching, the diaries of the equipped rooms, and those rooms."""
     today = settings.local_bounds()[0].date()
     events = teaching_events(only_dates(timetable, today, None), settings.time_zone)
     coming = filter_lookahead(events, timestamp_literal(settings.as_of), hours=None)
@@ -60,6 +96,10 @@ def plan_moves(
     slots, diaries = materialize_all(
         _slots_losing_teaching(coming, sessions), _diaries(rooms, coming, sessions)
     )
+    return slots, diaries, rooms
+
+
+def _propose(slots: DataFrame, diaries: DataFrame, rooms: DataFrame, *more: str) -> DataFrame:
     seats = seat_slots(slots.where("NOT overlaps_itself"), diaries)
     return slots.join(seats.join(rooms, "room"), BY_SLOT, "left").selectExpr(
         *SLOT_KEY,
@@ -72,6 +112,7 @@ def plan_moves(
                 ELSE 'move' END AS status""",
         "to_room",
         "recorder_id",
+        *more,
     )
 
 

@@ -1,16 +1,14 @@
 """Seating slots in rooms that are free at all of their times.
 
-The best seating is a hard packing problem, and this is a greedy one. Rooms are dealt into pools,
-each of which seats its share of the slots, the most valuable first. The times of those left over
-are then held against every pool, and the slots are dealt to the vacancies found, until none is
-left. So a slot without a seat fits in no room at all.
+The best seating is a hard packing problem, and this is a greedy one. The rooms of a zone are dealt
+into pools, each of which seats its share of the slots, the most valuable first. The needs of those
+left over are then held against every pool of their zone, and the slots are dealt to the vacancies
+found, until none is left. So a slot without a seat fits in no room that is open to it.
 """
 
-from math import ceil
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.functions.naming import stable_id
@@ -24,29 +22,35 @@ from slotcast.sources.tables import empty_table
 _ROOMS_PER_POOL = 100
 _SLOTS_PER_TASK = 20_000
 
+_NEED = ("zone", "capacity", "starts", "ends")
+_NO_LIMITS = {"zone": "", "capacity": 0}
 _SEAT_SCHEMA = "set_id string, slot_id bigint, room string, pool bigint"
 
 
 def seat_slots(slots: DataFrame, diaries: DataFrame) -> DataFrame:
     """The ``room`` of each slot for which one is found.
 
+    Both tables may have a ``zone`` and a ``capacity``. A slot then takes only a room of its own
+    zone that has at least its capacity, and a slot whose zone is null takes none.
+
     Args:
         slots: Each slot's ``lost_minutes``, and its times as integer lists ``starts`` and ``ends``.
         diaries: The same lists for the times at which each ``room`` is taken.
     """
     spark = slots.sparkSession
     seated = empty_table(spark, _SEAT_SCHEMA)
-    times = stable_id("times", "starts", "ends").alias("times")
-    waiting = materialize(slots.select(*SLOT_KEY, "lost_minutes", "starts", "ends", times))
-    n_slots, n_rooms = waiting.count(), diaries.count()
-    if not n_rooms:
+    slots, diaries = _with_need(slots, *SLOT_KEY, "lost_minutes"), _with_need(diaries, "room")
+    zones = materialize(_count_pools(slots, diaries))
+    waiting = lookup(slots, zones, "zone", "inner").withColumn("need", stable_id("need", *_NEED))
+    waiting = materialize(waiting)
+    if waiting.isEmpty():
         return seated
-    n_pools = min(n_rooms, ceil(max(n_rooms / _ROOMS_PER_POOL, n_slots / _SLOTS_PER_TASK)))
-    shuffled = number_rows(diaries, [], [F.hash("room"), "room"])
-    pools = materialize(shuffled.selectExpr(*diaries.columns, f"position % {n_pools} AS pool"))
+    rooms = lookup(diaries, zones, "zone", "inner")
+    shuffled = number_rows(rooms, ["zone"], [F.hash("room"), "room"])
+    pools = materialize(shuffled.select(*diaries.columns, _pool(F.col("position")).alias("pool")))
 
     ship_package(spark)
-    offers = waiting.withColumn("pool", F.pmod(F.xxhash64(*SLOT_KEY), F.lit(n_pools)))
+    offers = waiting.withColumn("pool", _pool(F.xxhash64(*SLOT_KEY)))
     vacancies = None
     while True:
         cogrouped = offers.groupBy("pool").cogroup(pools.groupBy("pool"))
@@ -57,38 +61,58 @@ def seat_slots(slots: DataFrame, diaries: DataFrame) -> DataFrame:
         if waiting.isEmpty():
             return seated
         pools = materialize(pools)
-        vacancies = materialize(_find_vacancies(waiting, pools, n_pools, vacancies))
+        vacancies = materialize(_find_vacancies(waiting, pools, vacancies))
         if vacancies.isEmpty():
             return seated
         offers = _deal(waiting, vacancies)
 
 
-def _find_vacancies(
-    waiting: DataFrame, pools: DataFrame, n_pools: int, earlier: DataFrame | None
-) -> DataFrame:
-    """``n_free`` rooms by ``times`` and ``pool``. Only ``earlier`` vacancies can remain."""
-    wanted = first_per_group(waiting, ["times"], SLOT_KEY).select("times", "starts", "ends")
+def _with_need(rows: DataFrame, *columns: str) -> DataFrame:
+    missing = {name: F.lit(value) for name, value in _NO_LIMITS.items() if name not in rows.columns}
+    return rows.withColumns(missing).select(*columns, *_NEED)
+
+
+def _count_pools(slots: DataFrame, diaries: DataFrame) -> DataFrame:
+    """``n_pools`` for each ``zone`` that has both slots and rooms."""
+    sizes = slots.groupBy("zone").count().join(diaries.groupBy("zone").count(), "zone")
+    enough = f"ceil(greatest(n_rooms / {_ROOMS_PER_POOL}, n_slots / {_SLOTS_PER_TASK}))"
+    named = sizes.toDF("zone", "n_slots", "n_rooms")
+    return named.selectExpr("zone", f"least(n_rooms, {enough}) AS n_pools")
+
+
+def _pool(number: Column) -> Column:
+    """The id of the pool that a number falls into, among the ``n_pools`` of a ``zone``."""
+    return F.xxhash64("zone", F.pmod(number, "n_pools"))
+
+
+def _find_vacancies(waiting: DataFrame, pools: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    """``n_free`` rooms by ``need`` and ``pool``. Only ``earlier`` vacancies can remain."""
+    wanted = first_per_group(waiting, ["need"], SLOT_KEY).select("need", *_NEED, "n_pools")
     wanted = materialize(wanted)
+    n_tasks = F.ceil(F.count("*") / _SLOTS_PER_TASK).alias("n_tasks")
+    loads = materialize(wanted.groupBy("zone").agg(n_tasks))
+    wanted, pools = (lookup(rows, loads, "zone", "inner") for rows in (wanted, pools))
     if earlier is None:
-        asked = wanted.withColumn("pool", F.explode(F.expr(f"sequence(0L, {n_pools - 1})")))
+        asked = wanted.withColumn("pool", F.explode(F.expr("sequence(0L, n_pools - 1)")))
+        asked = asked.withColumn("pool", _pool(F.col("pool")))
     else:
-        asked = lookup(earlier.select("times", "pool"), wanted, "times", "inner")
-    n_tasks = ceil(wanted.count() / _SLOTS_PER_TASK)
-    asked = asked.withColumn("task", F.pmod(F.hash("times"), F.lit(n_tasks)))
-    copies = pools.withColumn("task", F.explode(F.expr(f"sequence(0, {n_tasks - 1})")))
-    cogrouped = asked.groupBy("pool", "task").cogroup(copies.groupBy("pool", "task"))
-    counts = cogrouped.applyInPandas(_count_free_rooms, "times string, pool bigint, n_free bigint")
+        asked = lookup(earlier.select("need", "pool"), wanted, "need", "inner")
+    asked = asked.withColumn("task", F.pmod(F.xxhash64("need"), "n_tasks"))
+    copies = pools.withColumn("task", F.explode(F.expr("sequence(0L, n_tasks - 1)")))
+    asked, copies = (rows.drop("n_tasks").groupBy("pool", "task") for rows in (asked, copies))
+    cogrouped = asked.cogroup(copies)
+    counts = cogrouped.applyInPandas(_count_free_rooms, "need string, pool bigint, n_free bigint")
     return counts.where("n_free > 0")
 
 
 def _deal(waiting: DataFrame, vacancies: DataFrame) -> DataFrame:
-    """Offer the most valuable slots of each ``times`` to one pool each, while rooms are free."""
-    queues = number_rows(waiting, ["times"], [F.desc("lost_minutes"), *SLOT_KEY])
-    shuffled = Window.partitionBy("times").orderBy(F.hash("times", "pool"), "pool")
+    """Offer the most valuable slots of each ``need`` to one pool each, while rooms are free."""
+    queues = number_rows(waiting, ["need"], [F.desc("lost_minutes"), *SLOT_KEY])
+    shuffled = Window.partitionBy("need").orderBy(F.hash("need", "pool"), "pool")
     counted = vacancies.withColumn("last", F.sum("n_free").over(shuffled))
-    needed = counted.join(waiting.groupBy("times").count(), "times").where("last - n_free < count")
+    needed = counted.join(waiting.groupBy("need").count(), "need").where("last - n_free < count")
     places = needed.withColumn("position", F.explode(F.expr("sequence(last - n_free + 1, last)")))
-    return queues.join(places, ["times", "position"]).select(*waiting.columns, "pool")
+    return queues.join(places, ["need", "position"]).select(*waiting.columns, "pool")
 
 
 class _Pool:
@@ -97,6 +121,8 @@ class _Pool:
     def __init__(self, slots: pd.DataFrame, diaries: pd.DataFrame) -> None:
         self._instants = np.unique(np.concatenate([*slots["starts"], *slots["ends"]]))
         self.rooms, room_of_row = np.unique(diaries["room"].to_numpy(), return_inverse=True)
+        # A room has a row for each slot seated in it too, and none of those needs more than it has.
+        self.capacities = diaries["capacity"].groupby(room_of_row).max().to_numpy()
         self.taken = np.zeros((len(self._instants) + 1, len(self.rooms)), dtype=bool)
         for room, starts, ends in zip(room_of_row, diaries["starts"], diaries["ends"], strict=True):
             self.taken[self.stretches(starts, ends), room] = True
@@ -107,21 +133,22 @@ class _Pool:
         counts = np.searchsorted(self._instants, ends, "left") + 1 - firsts
         return np.repeat(firsts + counts - counts.cumsum(), counts) + np.arange(counts.sum())
 
-    def free_rooms(self, stretches: np.ndarray) -> np.ndarray:
-        """The numbers of the rooms that are free in all of some stretches."""
-        return np.flatnonzero(~self.taken[stretches].any(axis=0))
+    def free_rooms(self, stretches: np.ndarray, capacity: int) -> np.ndarray:
+        """The numbers of the rooms that are large enough, and free in all of some stretches."""
+        return np.flatnonzero((self.capacities >= capacity) & ~self.taken[stretches].any(axis=0))
 
 
 def _count_free_rooms(asked: pd.DataFrame, diaries: pd.DataFrame) -> pd.DataFrame:
     if asked.empty:
         return pd.DataFrame()
     pool = _Pool(asked, diaries)
-    needs = map(pool.stretches, asked["starts"], asked["ends"])
-    return asked[["times", "pool"]].assign(n_free=[len(pool.free_rooms(need)) for need in needs])
+    stretches = map(pool.stretches, asked["starts"], asked["ends"])
+    free = map(pool.free_rooms, stretches, asked["capacity"])
+    return asked[["need", "pool"]].assign(n_free=list(map(len, free)))
 
 
 def _seat_in_pool(slots: pd.DataFrame, diaries: pd.DataFrame) -> pd.DataFrame:
-    """Put each slot, greatest loss first, into the fullest room of a pool that is free for it."""
+    """Put each slot, greatest loss first, into the smallest and then fullest room that suits it."""
     if slots.empty:
         return pd.DataFrame()
     pool, seats = _Pool(slots, diaries), []
@@ -129,9 +156,9 @@ def _seat_in_pool(slots: pd.DataFrame, diaries: pd.DataFrame) -> pd.DataFrame:
     by_loss = slots.sort_values(["lost_minutes", *SLOT_KEY], ascending=[False, True, True])
     for slot in by_loss.itertuples():
         needed = pool.stretches(slot.starts, slot.ends)
-        free = pool.free_rooms(needed)
+        free = pool.free_rooms(needed, slot.capacity)
         if free.size:
-            room = free[fullness[free].argmax()]
+            room = free[np.lexsort((-fullness[free], pool.capacities[free]))[0]]
             pool.taken[needed, room] = True
             fullness[room] += needed.size
             seats.append((slot.set_id, slot.slot_id, pool.rooms[room], slot.pool))

@@ -73,6 +73,8 @@ TABLES = {
         response_id bigint, action string, subject string, start_utc timestamp_ntz, attempt int,
         outcome string, returned_id string, message string""",
     "transcript_files": "file_id bigint, session_id string, file_name string, body string",
+    "room_register": """
+        register_id bigint, room_id string, building string, capacity int, is_virtual boolean""",
 }
 
 # The service's enumerations, in the order in which it sorts them.

@@ -77,6 +77,18 @@ class University:
         for name in TABLES:
             land(data_dir, name, getattr(self, name)())
 
+    def room_register(self) -> list[Record]:
+        return [
+            {
+                "register_id": number,
+                "room_id": self._code([room]),
+                "building": self._pick(["North", "South"], 0.1),
+                "capacity": self._pick([0, 20, 20, 50, 200], 0.1),
+                "is_virtual": room == "ONLINE",
+            }
+            for number, room in enumerate(ROOMS * 2)
+        ]
+
     def _pick(self, options, missing: float = 0.0):
         return None if self._random.random() < missing else self._random.choice(options)
 
