@@ -9,12 +9,13 @@ fetched in full, and only their possible links are recomputed in double precisio
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import isqrt
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.llm.tiles import Tile, compare_tiles, in_fixed_partitions, unite
@@ -25,8 +26,14 @@ from slotcast.sources.storage import materialize
 _MAX_CODE = 127
 # Covers the rounding of the bound itself, which is computed in single precision.
 _ROUNDING = 1e-6
+# A strip of rows times a panel of rows gives as many products as a processor cache holds.
 _STRIP_ROWS = 128
+_PANEL_ROWS = 4096
 _RECOMPUTED_VALUES = 1 << 17
+# Two tiles of this many values take about 100 MB in double precision.
+_MAX_TILE_VALUES = 6_000_000
+_MIN_TILE_ROWS = 2048
+_PAIRS_PER_CORE = 3
 
 _IS_COMPARABLE = """
     exists(embedding, x -> x <> 0)
@@ -34,7 +41,7 @@ _IS_COMPARABLE = """
 
 
 def near_duplicates(
-    embeddings: DataFrame, threshold: float = 0.95, tile_rows: int = 8192
+    embeddings: DataFrame, threshold: float = 0.95, tile_rows: int | None = None
 ) -> DataFrame:
     """One row for each ``vec_id``, with ``n_links``, ``component_id`` and ``kept``.
 
@@ -42,7 +49,8 @@ def near_duplicates(
     smallest id that links reach, and only that vector is kept. An ``embedding`` that is null, empty
     or zero, or that holds a null or non-finite value, links with nothing. Rows that share an id
     count once, with their smallest usable vector; rows without an id and other columns are ignored.
-    An empty table gives an empty result. ``tile_rows`` bounds a task's memory and nothing else.
+    An empty table gives an empty result. ``tile_rows`` changes no result; by default it follows
+    from the number of vectors, their length and the cluster's cores.
     """
     usable = F.min(F.when(F.expr(_IS_COMPARABLE), F.col("embedding"))).alias("vector")
     vectors = embeddings.where("vec_id IS NOT NULL").groupBy("vec_id").agg(usable)
@@ -84,10 +92,23 @@ class QuantisedVectors:
         return cls(codes, scales, np.linalg.norm(units - codes * scales[:, None], axis=1))
 
     def candidates(self, other: Self, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The pairs of rows whose cosine may reach ``threshold``, a strip of rows at a time.
+        """The pairs of rows whose cosine may reach ``threshold``, in bounded batches.
 
         If ``other`` is this very object, each pair of different rows comes once.
         """
+        for top in range(0, len(self.codes), _PANEL_ROWS):
+            panel = self._panel(top)
+            for left in range(top if other is self else 0, len(other.codes), _PANEL_ROWS):
+                facing = panel if other is self and left == top else other._panel(left)
+                for rows, columns in panel._candidates_by_strip(facing, threshold):
+                    yield top + rows, left + columns
+
+    def _panel(self, first: int) -> Self:
+        return type(self)(*(values[first : first + _PANEL_ROWS] for values in vars(self).values()))
+
+    def _candidates_by_strip(
+        self, other: Self, threshold: float
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         # BLAS has no integer product, but floats hold these sums of integers without loss.
         wide = np.float32 if self.codes.shape[1] * _MAX_CODE**2 < 1 << 24 else np.float64
         codes, other_codes = self.codes.astype(wide), other.codes.astype(wide).T
@@ -109,15 +130,27 @@ class QuantisedVectors:
             yield rows[is_new], columns[is_new]
 
 
-def _find_links(distinct: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+def fitting_tile_rows(n_vectors: Column, n_values: Column, n_cores: int) -> Column:
+    """The largest tiles that fit a task's memory and still give every core a few pairs.
+
+    Each code is sent once for each tile, so the traffic grows only in step with the vectors for as
+    long as the tiles can grow instead of their number.
+    """
+    n_tiles = isqrt(2 * _PAIRS_PER_CORE * n_cores)
+    even_share = F.greatest(F.ceil(n_vectors / n_tiles), F.lit(_MIN_TILE_ROWS))
+    return F.least(even_share, F.ceil(_MAX_TILE_VALUES / n_values))
+
+
+def _find_links(distinct: DataFrame, threshold: float, tile_rows: int | None) -> DataFrame:
     """For each pair of tiles, each ``node`` linked there with its ``n_similar`` and ``root``."""
 
     def link(key: tuple, suspects: pa.Table) -> pa.Table:
         return _link_suspects(suspects, threshold)
 
+    n_cores = distinct.sparkSession.sparkContext.defaultParallelism
     suspects = compare_tiles(
         distinct.withColumn("group", F.size("vector").cast("bigint")),
-        tile_rows,
+        tile_rows or fitting_tile_rows(F.count("*"), F.col("group"), n_cores),
         _quantise,
         partial(_name_suspects, threshold=threshold),
         "pair string, side bigint, node bigint",

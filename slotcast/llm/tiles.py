@@ -8,7 +8,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.operators.joins import lookup
@@ -20,7 +20,7 @@ Tile = dict[str, bytes]
 
 def compare_tiles(
     members: DataFrame,
-    tile_rows: int,
+    tile_rows: int | Column,
     pack: Callable[[pa.Table], Tile],
     compare: Callable[[list[Tile]], pa.Table],
     schema: str,
@@ -28,6 +28,7 @@ def compare_tiles(
     """Call ``compare`` with each tile alone, and with each two tiles of one ``group``.
 
     ``members`` are dealt to tiles of about ``tile_rows`` by their ``node``, and are read twice.
+    That size may be an aggregate over the group.
     """
     spark = members.sparkSession
     ship_package(spark)

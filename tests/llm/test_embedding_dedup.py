@@ -4,9 +4,10 @@ from math import inf, nan
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from slotcast.llm import jobs
-from slotcast.llm.embedding_dedup import QuantisedVectors, near_duplicates
+from slotcast.llm.embedding_dedup import QuantisedVectors, fitting_tile_rows, near_duplicates
 from tests.llm.support import smallest_reachable, with_clashes
 from tests.support import stored, table, tuples
 
@@ -44,6 +45,27 @@ def test_the_error_bound_loses_no_link_and_rules_out_distant_pairs(n_values):
     assert not is_candidate[cosines(vectors) < 0.75].any()
 
 
+def test_a_tile_of_several_panels_gives_each_pair_once():
+    rng = np.random.default_rng(3)
+    originals, places = rng.normal(size=(4500, 64)), rng.permutation(9000)
+    vectors = np.vstack([originals, originals + rng.normal(0, 0.1, originals.shape)])[places]
+    twins = sorted(map(sorted, np.argsort(places).reshape(2, -1).T.tolist()))
+    tile, same_rows = QuantisedVectors.of(vectors), QuantisedVectors.of(vectors)
+
+    def pairs(other: QuantisedVectors) -> list[list[int]]:
+        return sorted(np.vstack([*map(np.column_stack, tile.candidates(other, 0.95))]).tolist())
+
+    assert pairs(tile) == twins
+    assert [pair for pair in pairs(same_rows) if pair[0] < pair[1]] == twins
+
+
+def test_tiles_grow_with_the_vectors_until_they_fill_a_task(spark):
+    sizes = [(100, 64), (60_000, 64), (300_000, 64), (10**9, 64), (10**9, 4000)]
+    fitting = fitting_tile_rows(F.col("n_vectors"), F.col("n_values"), n_cores=6)
+    chosen = table(spark, "n_vectors bigint, n_values bigint", sizes).withColumn("rows", fitting)
+    assert [rows for *_, rows in tuples(chosen)] == [2048, 10_000, 50_000, 93_750, 1500]
+
+
 @pytest.mark.parametrize("tile_rows", [40, 8192])
 def test_links_and_groups_do_not_depend_on_the_tiles(spark, nothing_fits_broadcast, tile_rows):
     rng = np.random.default_rng(2)
