@@ -5,10 +5,10 @@ that are close by cosine are candidates, and a candidate is a leak if enough of
 stand around it in order. Fewer words will do if the item's answer stands there too.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +21,10 @@ from slotcast.llm.batches import from_bytes, map_texts, split_words, whole_text
 from slotcast.llm.latent_space import (
     PASSAGE_WORDS,
     TERM_TYPE,
+    Corpus,
     Passages,
+    Slice,
     fit_projection,
-    term_slices,
 )
 from slotcast.shipping import ship_package
 from slotcast.sources.storage import materialize, materialize_result
@@ -48,7 +49,8 @@ class LeakSettings:
 
     Items with fewer than ``min_words`` could stand anywhere by chance and match nothing. The
     benchmark is searched in blocks of ``block_words``, each with a latent space of its own, which
-    bounds what is broadcast and keeps ``rank`` dimensions enough to tell its passages apart.
+    bounds what is broadcast and keeps ``rank`` dimensions enough to tell its passages apart. Up to
+    ``blocks_per_read`` blocks share one reading of the texts, which changes no result.
     """
 
     rank: int = 256
@@ -57,6 +59,7 @@ class LeakSettings:
     paraphrase_share: float = 0.5
     min_words: int = 8
     block_words: int = 12_000
+    blocks_per_read: int = 64
 
 
 def find_leaks(
@@ -75,8 +78,10 @@ def find_leaks(
     """
     spark = documents.sparkSession
     ship_package(spark)
-    blocks = (_Benchmark(items, settings) for items in _blocks(benchmark, settings))
-    found = (materialize_result(partial(_search, documents, block)) for block in blocks)
+    found = (
+        materialize_result(partial(_search_blocks, documents, blocks, settings))
+        for blocks in _read_together(_blocks(benchmark, settings), settings.blocks_per_read)
+    )
     return reduce(DataFrame.union, found, empty_table(spark, from_arrow_schema(_LEAKS)))
 
 
@@ -145,12 +150,31 @@ def _items(row: Row, settings: LeakSettings) -> Iterator[_Item]:
         yield _Item(row["item_id"], words[start:end], answer)
 
 
+def _vocabulary(items: Iterable[_Item]) -> list[str]:
+    """The items' words by term number. Term 0 stands for all others."""
+    return ["", *sorted({word for item in items for word in item.words + item.answer})]
+
+
+def _read_together(blocks: Iterator[list[_Item]], max_blocks: int) -> Iterator[list[list[_Item]]]:
+    """Runs of blocks whose joint vocabulary still has 16-bit numbers."""
+    run, words = [], set()
+    for block in blocks:
+        own = set(_vocabulary(block))
+        if run and (len(run) >= max_blocks or len(words | own) > np.iinfo(TERM_TYPE).max):
+            yield run
+            run, words = [], set()
+        run.append(block)
+        words |= own
+    if run:
+        yield run
+
+
 class _Benchmark:
     """A block of items with their words as term numbers. Other words cannot add to any match."""
 
     def __init__(self, items: list[_Item], settings: LeakSettings) -> None:
         self.settings = settings
-        self.vocabulary = ["", *sorted({w for item in items for w in item.words + item.answer})]
+        self.vocabulary = _vocabulary(items)
         number = {word: term for term, word in enumerate(self.vocabulary)}
         self._ids = [item.item_id for item in items]
         self._terms = [[number[word] for word in item.words] for item in items]
@@ -159,12 +183,6 @@ class _Benchmark:
         lists = pa.array(self._terms)
         self.passages = Passages.of(lists.values.to_numpy(), lists.offsets.to_numpy())
 
-    def to_terms(self, texts: pa.Array) -> pa.Array:
-        """Each text as the term numbers of its words."""
-        words, offsets = split_words(texts)
-        terms = pc.index_in(words, pa.array(self.vocabulary)).fill_null(0).to_numpy()
-        return from_bytes(terms.astype(TERM_TYPE), offsets * TERM_TYPE.itemsize, pa.binary())
-
     def check(self, query: int, text: np.ndarray, near_word: int) -> dict | None:
         """The leak, if any, of the item with the passage ``query`` around a place in a text."""
         item, start = self.passages.text[query], int(self.passages.first_word[query])
@@ -198,17 +216,34 @@ def _contains(words: list[int], run: list[int]) -> bool:
     return any(words[at : at + len(run)] == run for at, word in enumerate(words) if word == run[0])
 
 
-def _search(documents: DataFrame, benchmark: _Benchmark) -> DataFrame:
-    """The leaks of one block. The texts are read once; all later scans read their term numbers."""
+def _search_blocks(
+    documents: DataFrame, blocks: list[list[_Item]], settings: LeakSettings
+) -> DataFrame:
+    """The leaks of some blocks. The texts are read once; later scans read their term numbers."""
+    vocabulary = pa.array(_vocabulary(chain.from_iterable(blocks)))
+
+    def to_terms(texts: pa.Array) -> pa.Array:
+        words, offsets = split_words(texts)
+        terms = pc.index_in(words, vocabulary).fill_null(0).to_numpy()
+        return from_bytes(terms.astype(TERM_TYPE), offsets * TERM_TYPE.itemsize, pa.binary())
+
+    terms = map_texts(to_terms, "binary").alias("terms")
+    rows = materialize(documents.select(F.col("doc_id").cast("bigint"), terms))
+    corpus, found = Corpus.of(rows, len(vocabulary)), []
+    for block in (_Benchmark(items, settings) for items in blocks):
+        own_terms = pc.index_in(pa.array(block.vocabulary), vocabulary).to_numpy()
+        found.append(materialize(_search(corpus.restricted_to(own_terms), block)))
+    return reduce(DataFrame.union, found)
+
+
+def _search(corpus: Corpus, benchmark: _Benchmark) -> DataFrame:
+    """The leaks of one block, in a corpus that has the block's term numbers."""
     settings = benchmark.settings
-    terms = map_texts(benchmark.to_terms, "binary").alias("terms")
-    corpus = materialize(documents.select(F.col("doc_id").cast("bigint"), terms))
-    n_terms = len(benchmark.vocabulary)
-    projection = fit_projection(corpus, benchmark.passages, n_terms, settings.rank)
+    projection = fit_projection(corpus, benchmark.passages, settings.rank)
     queries = np.vstack([vectors for _, vectors in benchmark.passages.embed(projection)])
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, terms, offsets in (each for batch in batches for each in term_slices(batch)):
+    def search(slices: Iterator[Slice]) -> Iterator[pa.RecordBatch]:
+        for rows, terms, offsets in slices:
             passages, ids, best = Passages.of(terms, offsets), rows["doc_id"].to_pylist(), {}
             vectors = passages.embed(projection)
             for passage, query, cosine in _close_pairs(vectors, queries, settings.min_cosine):
@@ -218,7 +253,7 @@ def _search(documents: DataFrame, benchmark: _Benchmark) -> DataFrame:
                     best[row, leak["item_id"]] = leak | {"doc_id": ids[row], "cosine": cosine}
             yield pa.RecordBatch.from_pylist(list(best.values()), _LEAKS)
 
-    return corpus.mapInArrow(search, from_arrow_schema(_LEAKS))
+    return corpus.map_slices(search, from_arrow_schema(_LEAKS))
 
 
 def _close_pairs(

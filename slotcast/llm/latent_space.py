@@ -6,7 +6,7 @@ term. It is never built: every task multiplies its own rows, and only sums over
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 from typing import Self
@@ -14,6 +14,7 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from slotcast.llm.batches import as_bytes, bounded_slices, offsets_of, ranges
 
@@ -26,7 +27,10 @@ _SLICE_WORDS = 400_000
 _OVERSAMPLING = 8
 _STEPS_ON_THE_GUESS = 3
 _CACHED_ROWS = 512
-_ROWS_PER_SUM = 8
+_VALUES_PER_SUM = 2048
+
+# Some rows of a corpus, their terms end to end, and each row's offset in those.
+Slice = tuple[pa.RecordBatch, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -114,23 +118,58 @@ class Passages:
             yield first, product
 
 
-def term_slices(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Bounded runs of a batch's rows, with their ``terms`` end to end and each row's offset."""
-    for rows in bounded_slices(batch["terms"], _SLICE_WORDS * TERM_TYPE.itemsize):
-        data, offsets = as_bytes(batch["terms"][rows])
-        yield batch[rows], data.view(TERM_TYPE), offsets // TERM_TYPE.itemsize
+@dataclass(frozen=True)
+class Corpus:
+    """Stored ``rows`` whose ``terms`` are read under other ``numbers``, and the terms' ``counts``.
 
+    One table and one count thus serve every vocabulary that is a part of the stored one.
+    """
 
-def fit_projection(corpus: DataFrame, queries: Passages, n_terms: int, rank: int) -> np.ndarray:
+    rows: DataFrame
+    numbers: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame, n_terms: int) -> Self:
+        """Count the terms of all passages, as :meth:`Passages.count_terms` does."""
+        blank = cls(rows, np.arange(n_terms).astype(TERM_TYPE), np.zeros((n_terms, 2)))
+        count_terms = partial(Passages.count_terms, n_terms=n_terms)
+        return replace(blank, counts=_sum_over_passages(blank, count_terms, blank.counts))
+
+    def restricted_to(self, terms: np.ndarray) -> Self:
+        """The corpus with only these terms, numbered in their order. Term 0 must come first."""
+        numbers = np.zeros(len(self.counts), TERM_TYPE)
+        numbers[terms] = np.arange(len(terms))
+        return replace(self, numbers=numbers[self.numbers], counts=self.counts[terms])
+
+    def map_slices(
+        self,
+        convert: Callable[[Iterator[Slice]], Iterator[pa.RecordBatch]],
+        schema: StructType | str,
+    ) -> DataFrame:
+        """What ``convert`` makes of each task's rows, given to it in bounded slices."""
+        numbers = self.numbers
+
+        def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[Slice]:
+            for batch in batches:
+                for rows in bounded_slices(batch["terms"], _SLICE_WORDS * TERM_TYPE.itemsize):
+                    data, offsets = as_bytes(batch["terms"][rows])
+                    terms = numbers.take(data.view(TERM_TYPE))
+                    yield batch[rows], terms, offsets // TERM_TYPE.itemsize
+
+        return self.rows.mapInArrow(lambda batches: convert(slices(batches)), schema)
+
+
+def fit_projection(corpus: Corpus, queries: Passages, rank: int) -> np.ndarray:
     """The matrix that takes term counts to the latent space: IDF times right singular vectors.
 
-    A holds all passages of the ``corpus`` (column ``terms``) and of the ``queries``, each scaled by
-    the weight of its words. The queries count as much as the whole corpus; otherwise their rare
-    words would be projected away. Random vectors are refined by power iteration. Its first steps
-    take the corpus from its term counts; one scan then gets further than two from a cold start.
+    A holds all passages of the ``corpus`` and of the ``queries``, each scaled by the weight of its
+    words. The queries count as much as the whole corpus; otherwise their rare words would be
+    projected away. Random vectors are refined by power iteration. Its first steps take the corpus
+    from its term counts; one scan then gets further than two from a cold start.
     """
-    in_queries = queries.count_terms(n_terms)
-    in_corpus = _sum_over_passages(corpus, lambda some: some.count_terms(n_terms), like=in_queries)
+    n_terms = len(corpus.counts)
+    in_corpus, in_queries = corpus.counts, queries.count_terms(n_terms)
     n_passages = max(1, in_corpus[0, 0])
     n_having = in_corpus[:, :1] + in_queries[:, :1]
     idf = (1 + np.log((1 + n_having[0]) / (1 + n_having))).astype(np.float32)
@@ -154,16 +193,16 @@ def fit_projection(corpus: DataFrame, queries: Passages, n_terms: int, rank: int
 
 
 def _sum_over_passages(
-    corpus: DataFrame, measure: Callable[[Passages], np.ndarray], like: np.ndarray
+    corpus: Corpus, measure: Callable[[Passages], np.ndarray], like: np.ndarray
 ) -> np.ndarray:
     """The sum of a matrix over the corpus: within each task first, then stripe by stripe."""
     shape, kind = like.shape, like.dtype
+    height = -(-_VALUES_PER_SUM // shape[1])
 
-    def sum_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (each for batch in batches for each in term_slices(batch))
+    def sum_in_task(slices: Iterator[Slice]) -> Iterator[pa.RecordBatch]:
         total = sum(measure(Passages.of(terms, offsets)) for _, terms, offsets in slices)
         if np.ndim(total):
-            firsts = np.arange(0, shape[0], _ROWS_PER_SUM)
+            firsts = np.arange(0, shape[0], height)
             stripes = [stripe.tobytes() for stripe in np.split(total.astype(kind), firsts[1:])]
             yield pa.record_batch({"first": firsts, "values": stripes})
 
@@ -173,8 +212,8 @@ def _sum_over_passages(
         yield pa.record_batch({"first": [key[0].as_py()], "values": [total.tobytes()]})
 
     schema = "first bigint, values binary"
-    partial_sums = corpus.select("terms").mapInArrow(sum_in_task, schema)
+    partial_sums = corpus.map_slices(sum_in_task, schema)
     total = np.zeros(shape)
     for first, values in partial_sums.groupBy("first").applyInArrow(sum_stripe, schema).collect():
-        total[first : first + _ROWS_PER_SUM] = np.frombuffer(values, kind).reshape(-1, shape[1])
+        total[first : first + height] = np.frombuffer(values, kind).reshape(-1, shape[1])
     return total
