@@ -1,12 +1,14 @@
 """Building small tables, and comparing results."""
 
+import json
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from contextlib import redirect_stdout
 from datetime import datetime
 from io import StringIO
 from pathlib import Path
-from typing import Any
+from tempfile import TemporaryDirectory
+from typing import Any, NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -81,6 +83,44 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+class Traffic(NamedTuple):
+    """What some work shuffled in all, and the most rows that one task read from a shuffle."""
+
+    rows: int
+    size: int
+    rows_of_a_task: int
+
+
+def traffic(spark: SparkSession, work: Callable[[], Any]) -> tuple[Any, Traffic]:
+    """The result of ``work`` and what it shuffled, by an event log kept only while it runs."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    conf = context.getConf()
+    for name in ("compress", "rolling.enabled"):
+        conf.set(f"spark.eventLog.{name}", "false")
+    with TemporaryDirectory() as folder:
+        uri = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+            "events", jvm.scala.Option.empty(), uri, conf, context.hadoopConfiguration()
+        )
+        context.listenerBus().waitUntilEmpty()
+        log.start()
+        context.addSparkListener(log)
+        try:
+            result = work()
+            context.listenerBus().waitUntilEmpty()
+        finally:
+            context.removeSparkListener(log)
+            log.stop()
+        with Path(folder, "events").open(encoding="utf-8") as lines:
+            tasks = [task for line in lines if (task := json.loads(line).get("Task Metrics"))]
+    written = [task["Shuffle Write Metrics"] for task in tasks]
+    return result, Traffic(
+        sum(task["Shuffle Records Written"] for task in written),
+        sum(task["Shuffle Bytes Written"] for task in written),
+        max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks),
+    )
+
+
 def run_sql(data_dir: str | Path, query: str) -> list[Record]:
     """Run a query in DuckDB over the tables of a data folder."""
     with duckdb.connect() as database:
