@@ -8,23 +8,23 @@ to others, so any subset of the proposals can be accepted.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.catalog.model import occupancy
+from slotcast.catalog.model import occupancy, occupancy_during
 from slotcast.functions.arrays import or_empty
 from slotcast.functions.naming import recording_name
 from slotcast.functions.text import filled_name_key, strip
 from slotcast.functions.times import seconds_between, timestamp_literal
 from slotcast.operators.admission import admit_in_start_order
-from slotcast.operators.intervals import UTC_SPAN, count_overlaps
-from slotcast.operators.joins import lookup
+from slotcast.operators.intervals import UTC_SPAN, overlapped_spans
+from slotcast.operators.joins import lookup, sparse_lookup
 from slotcast.operators.ordering import first_per_group
 from slotcast.plans.recorders import match_recorder, recorders_by_room
 from slotcast.plans.requests import with_recording_end
 from slotcast.plans.seating import seat_slots
 from slotcast.settings import ImportSettings
 from slotcast.sources.feed import filter_lookahead
-from slotcast.sources.schemas import BY_EVENT, BY_SLOT, EVENT_KEY, SLOT_KEY
+from slotcast.sources.schemas import BY_SLOT, EVENT_KEY, SLOT_KEY
 from slotcast.sources.storage import materialize, materialize_all
-from slotcast.timetable.events import teaching_events
+from slotcast.timetable.events import flag_events, teaching_events
 from slotcast.timetable.model import Timetable, only_dates
 
 
@@ -137,16 +137,15 @@ def _slots_losing_teaching(events: DataFrame, sessions: DataFrame) -> DataFrame:
     A slot has at most one event for each minute of the calendar, which bounds its list of times.
     """
     requests = events.where("n_candidates = 1")
-    taken = count_overlaps(requests, occupancy(sessions), ["recorder_id"]).where("n_overlaps > 0")
-    free = lookup(requests, taken, ["recorder_id", *UTC_SPAN], "anti")
+    taken = overlapped_spans(requests, occupancy_during(requests, sessions), ["recorder_id"])
+    free = sparse_lookup(requests, taken, ["recorder_id", *UTC_SPAN], "anti")
     bookable = admit_in_start_order(free, "recorder_id", EVENT_KEY)
 
-    named = events.withColumn("name", recording_name("module_ids", "room_id", "start_time"))
-    booked = sessions.select("name", F.lit(True).alias("is_booked")).distinct()
-    judged = lookup(named, booked, "name").join(
-        bookable.withColumn("is_bookable", F.lit(True)), BY_EVENT, "left"
-    )
-    reason = F.expr("""CASE WHEN is_booked OR is_bookable THEN NULL
+    name = recording_name("module_ids", "room_id", "start_time").alias("name")
+    names = sessions.select("name").distinct()
+    booked = sparse_lookup(events.select(*EVENT_KEY, name), names, "name", "semi").drop("name")
+    judged = flag_events(events, bookable.unionByName(booked), "is_recorded")
+    reason = F.expr("""CASE WHEN is_recorded THEN NULL
                             WHEN room IS NULL OR room = '' THEN 'no_room'
                             WHEN n_candidates = 0 THEN 'no_recorder'
                             WHEN n_candidates > 1 THEN 'ambiguous_recorder'

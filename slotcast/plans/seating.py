@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.functions.naming import stable_id
-from slotcast.operators.joins import lookup
+from slotcast.operators.joins import lookup, sparse_lookup
 from slotcast.operators.ordering import first_per_group, number_rows
 from slotcast.shipping import ship_package
 from slotcast.sources.schemas import BY_SLOT, SLOT_KEY
@@ -56,11 +56,12 @@ def seat_slots(slots: DataFrame, diaries: DataFrame) -> DataFrame:
         cogrouped = offers.groupBy("pool").cogroup(pools.groupBy("pool"))
         seats = materialize(cogrouped.applyInPandas(_seat_in_pool, _SEAT_SCHEMA))
         seated = seated.unionByName(seats)
-        pools = pools.unionByName(seats.join(waiting, BY_SLOT).select(*pools.columns))
-        waiting = materialize(waiting.join(seats, BY_SLOT, "anti"))
-        if waiting.isEmpty():
+        # Most slots find a seat, so the others are found by their keys, without moving any times.
+        unseated = materialize(waiting.select(*SLOT_KEY).join(seats, BY_SLOT, "anti"))
+        if unseated.isEmpty():
             return seated
-        pools = materialize(pools)
+        pools = materialize(pools.unionByName(seats.join(waiting, BY_SLOT).select(*pools.columns)))
+        waiting = materialize(sparse_lookup(waiting, unseated, BY_SLOT, "semi"))
         vacancies = materialize(_find_vacancies(waiting, pools, vacancies))
         if vacancies.isEmpty():
             return seated

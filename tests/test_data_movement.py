@@ -10,7 +10,7 @@ import pytest
 
 from slotcast.operators.intervals import overlapped_spans
 from slotcast.operators.joins import sparse_lookup
-from slotcast.plans.jobs import term_import
+from slotcast.plans.jobs import room_move_plan, term_import
 from slotcast.sources.storage import materialize
 from tests.by_hand import Site, session, slot
 from tests.support import at, table, traffic, tuples
@@ -90,3 +90,9 @@ def test_a_term_import_shuffles_each_event_a_few_times(spark, campus):
     statuses, moved = traffic(spark, lambda: tuples(term_import(spark, campus), "status"))
     assert statuses == [("no_recorder",)] + [("scheduled",)] * N_EVENTS
     assert moved.rows < 7 * N_EVENTS
+
+
+def test_a_move_plan_shuffles_each_event_a_few_times(spark, campus):
+    plan, moved = traffic(spark, lambda: tuples(room_move_plan(spark, campus), "slot_id", "status"))
+    assert plan == [(N_SLOTS, "move")]
+    assert moved.rows < 7 * N_EVENTS
