@@ -127,7 +127,8 @@ class Submission:
             return
         final = self._receipts.read().where("status IN ('accepted', 'refused')")
         calls = (self._calls(kind, runs, final.where("status = 'accepted'")) for kind in kinds)
-        due = reduce(DataFrame.unionByName, calls).join(final, ["run_id", "action_id"], "anti")
+        done = _of_kinds(final, *kinds)
+        due = reduce(DataFrame.unionByName, calls).join(done, ["run_id", "action_id"], "anti")
         due = materialize(due)
         n_chunks = ceil(due.count() / calls_per_commit)
         for number in range(n_chunks):
@@ -167,7 +168,8 @@ class Submission:
             planned = self._store.read(_CREATED_BY[column].table, runs).select(column)
             # What was accepted without an id keeps its planned one, which the service was given.
             known_id = "coalesce(returned_id, action_id) AS returned_id"
-            made = accepted.selectExpr(f"action_id AS {column}", known_id)
+            made = _of_kinds(accepted, _CREATED_BY[column])
+            made = made.selectExpr(f"action_id AS {column}", known_id)
             ids = made.join(planned, column, "full").selectExpr(column, "struct(returned_id) made")
             actions = (
                 lookup(actions, ids, column)
@@ -182,7 +184,7 @@ class Submission:
             return self._store.read(kind.table, runs)
         columns = [*kind.needs, *(kind.key if kind.creates else ())]
         actions = self._with_service_ids(kind, columns, runs, accepted).where("is_ready")
-        return actions.join(accepted, ["run_id", "action_id"], "semi")
+        return actions.join(_of_kinds(accepted, kind), ["run_id", "action_id"], "semi")
 
     def _accepted_ledger(
         self, runs: Sequence[int], bookings: DataFrame, moves: DataFrame
@@ -193,3 +195,7 @@ class Submission:
             entries = entries.join(self._store.read(table, runs), ["session_id", "run_id"], "anti")
         parts = (rows.select(*EVENT_KEY, "session_id") for rows in (entries, bookings, moves))
         return reduce(DataFrame.unionByName, parts)
+
+
+def _of_kinds(receipts: DataFrame, *kinds: _Kind) -> DataFrame:
+    return receipts.where(F.col("action").isin([kind.action for kind in kinds]))

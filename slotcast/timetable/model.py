@@ -9,10 +9,11 @@ from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotcast.functions.text import code_key
 from slotcast.functions.times import event_date
-from slotcast.operators.joins import lookup
+from slotcast.operators.joins import fits_broadcast, sparse_lookup
 from slotcast.sources.schemas import BY_SLOT
 from slotcast.sources.storage import materialize
 from slotcast.sources.tables import read_tables
@@ -90,9 +91,20 @@ def pattern_dates(timetable: Timetable) -> DataFrame:
     return dated.drop("week_num")
 
 
+def join_patterns(
+    slots: DataFrame, dates: DataFrame, timetable: Timetable, how: str = "inner"
+) -> DataFrame:
+    """Join slots to a form of :func:`pattern_dates`, without a shuffle if its sources are small.
+
+    Spark would take its size for the product of the two, though a week has only seven days.
+    """
+    is_small = fits_broadcast(timetable.calendar) and fits_broadcast(timetable.week_map)
+    return slots.join(F.broadcast(dates) if is_small else dates, PATTERN, how)
+
+
 def only_slots(timetable: Timetable, slots: DataFrame) -> Timetable:
     """The timetable of some distinct slots, copied in one pass for the steps that read it often."""
-    entries = lookup(of_slots(timetable.entries), slots, BY_SLOT, "semi")
+    entries = sparse_lookup(of_slots(timetable.entries), slots, BY_SLOT, "semi")
     return replace(timetable, entries=materialize(entries))
 
 
@@ -106,5 +118,5 @@ def only_dates(timetable: Timetable, first_day: date | None, last_day: date | No
 def only_running_slots(timetable: Timetable) -> Timetable:
     """The timetable of the slots that run on some date, which pays where the calendar is short."""
     firsts = filter_first_entry(of_slots(timetable.entries))
-    running = firsts.join(pattern_dates(timetable), PATTERN, "semi")
+    running = join_patterns(firsts, pattern_dates(timetable).distinct(), timetable, "semi")
     return only_slots(timetable, running.select(*BY_SLOT).distinct())

@@ -12,6 +12,7 @@ from slotcast.operators.intervals import overlapped_spans
 from slotcast.operators.joins import sparse_lookup
 from slotcast.plans.jobs import room_move_plan, term_import
 from slotcast.sources.storage import materialize
+from slotcast.timetable.model import only_dates, only_running_slots, scan_timetable
 from tests.by_hand import Site, session, slot
 from tests.support import at, table, traffic, tuples
 
@@ -96,3 +97,10 @@ def test_a_move_plan_shuffles_each_event_a_few_times(spark, campus):
     plan, moved = traffic(spark, lambda: tuples(room_move_plan(spark, campus), "slot_id", "status"))
     assert plan == [(N_SLOTS, "move")]
     assert moved.rows < 7 * N_EVENTS
+
+
+def test_the_slots_of_a_day_are_found_without_shuffling_the_others(spark, campus):
+    monday = only_dates(scan_timetable(spark, campus), None, date(2024, 4, 15))
+    running, moved = traffic(spark, lambda: tuples(only_running_slots(monday).entries, "slot_id"))
+    assert running == [(N_SLOTS,)]
+    assert moved.rows < N_SLOTS / 10
