@@ -60,6 +60,9 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrN
         (so_far - F.col("_size") - F.col("_first") + 1).alias("_offset"),
         F.sum("_size").over(whole).alias("total"),
     )
+    if not fits_broadcast(laid_out):
+        # Spark cannot tell that the runs are few, and would shuffle all rows again to meet them.
+        offsets = materialize(offsets)
     position = F.expr("place + _offset").alias("position")
     return laid_out.join(offsets, "_run").select(*rows.columns, position, "total")
 

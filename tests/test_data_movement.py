@@ -10,7 +10,7 @@ import pytest
 
 from slotcast.operators.intervals import overlapped_spans
 from slotcast.operators.joins import sparse_lookup
-from slotcast.plans.jobs import room_move_plan, term_import
+from slotcast.plans.jobs import building_move_plan, room_move_plan, term_import
 from slotcast.sources.storage import materialize
 from slotcast.timetable.model import only_dates, only_running_slots, scan_timetable
 from tests.by_hand import Site, session, slot
@@ -104,3 +104,10 @@ def test_the_slots_of_a_day_are_found_without_shuffling_the_others(spark, campus
     running, moved = traffic(spark, lambda: tuples(only_running_slots(monday).entries, "slot_id"))
     assert running == [(N_SLOTS,)]
     assert moved.rows < N_SLOTS / 10
+
+
+def test_a_move_plan_within_buildings_shuffles_each_event_a_few_times(spark, campus):
+    shown = "slot_id", "status", "building"
+    plan, moved = traffic(spark, lambda: tuples(building_move_plan(spark, campus), *shown))
+    assert plan == [(N_SLOTS, "move", "Main")]
+    assert moved.rows < 7 * N_EVENTS
