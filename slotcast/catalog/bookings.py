@@ -9,7 +9,7 @@ from slotcast.functions.naming import EMPTY_GUID, stable_id
 from slotcast.functions.times import seconds_between, to_local, to_utc
 from slotcast.operators.admission import admit_in_turn
 from slotcast.operators.intervals import UTC_SPAN, count_overlaps, overlap_join
-from slotcast.operators.joins import lookup
+from slotcast.operators.joins import lookup, sparse_lookup
 from slotcast.operators.ordering import first_per_group
 from slotcast.settings import TIME_ZONE
 from slotcast.sources.schemas import WEEKDAYS
@@ -240,7 +240,7 @@ def retime_sessions(sessions: DataFrame, moves: DataFrame, *also: str) -> DataFr
     changed = ["start_utc", "duration_s", *also]
     times = moves.select("session_id", F.struct(*changed).alias("moved"))
     retimed = {name: F.coalesce(f"moved.{name}", name) for name in changed}
-    return sessions.join(times, "session_id", "left").withColumns(retimed).drop("moved")
+    return sparse_lookup(sessions, times, "session_id").withColumns(retimed).drop("moved")
 
 
 def _claims(requests: DataFrame, *columns: str) -> DataFrame:

@@ -11,7 +11,7 @@ from slotcast.catalog.replay.order import ALWAYS, NEVER, with_greatest_before, w
 from slotcast.functions.arrays import id_set
 from slotcast.operators.admission import admit_in_turn
 from slotcast.operators.intervals import UTC_SPAN, by_day
-from slotcast.operators.joins import lookup, where_exists
+from slotcast.operators.joins import likely_matches, lookup, sparse_lookup, where_exists
 from slotcast.sources.storage import materialize, materialize_all
 
 _log = logging.getLogger(__name__)
@@ -64,7 +64,7 @@ def decide_bookings(
     rules = rules.withColumn("died", F.coalesce("died", F.lit(NEVER)))
     fixed, rules = materialize_all(
         requests.select(*_CLAIM).union(moves.select(*_CLAIM)),
-        lookup(rules, templates, "target_id", "inner"),
+        lookup(rules, likely_matches(templates, rules, "target_id"), "target_id", "inner"),
     )
 
     verdicts = _settle(fixed, rules, known.where("end_utc IS NOT NULL"), time_zone)
@@ -122,7 +122,7 @@ def _with_chains_settled(verdicts: DataFrame, changed: DataFrame, holds: DataFra
 def _judged(claims: DataFrame, chosen: DataFrame, is_admitted: bool) -> DataFrame:
     """The claims with one verdict for the ``chosen`` and the opposite for the others."""
     marks = chosen.select(*_CLAIM_KEY, F.lit(is_admitted).alias("is_admitted"))
-    return claims.join(marks, _CLAIM_KEY, "left").fillna(not is_admitted, ["is_admitted"])
+    return sparse_lookup(claims, marks, _CLAIM_KEY).fillna(not is_admitted, ["is_admitted"])
 
 
 def _recorders(claims: DataFrame) -> DataFrame:
@@ -134,7 +134,10 @@ def _on(rows: DataFrame, recorders: DataFrame | None) -> DataFrame:
     if recorders is None:
         return rows
     each = rows.withColumn("recorder_id", F.explode("recorder_ids"))
-    return lookup(each, recorders, "recorder_id", "semi").drop("recorder_id").distinct()
+    named = lookup(each, recorders, "recorder_id", "semi").drop("recorder_id")
+    # Only a row with several recorders can have been found twice.
+    has_several = F.size("recorder_ids") > 1
+    return named.where(~has_several).unionByName(named.where(has_several).distinct())
 
 
 def _deaths(lives: DataFrame, kind: str) -> DataFrame:
@@ -154,8 +157,9 @@ def _described_rules(calls: DataFrame, sessions: DataFrame) -> DataFrame:
         "call_id",
         *(f"IF(field = '{field}', struct(call_id, text), NULL) AS {field}" for field in fields),
     )
-    history = as_stored.unionByName(as_updated)
-    rules = with_greatest_before(recurrence_rules(calls), history, "target_id", *fields)
+    rules = recurrence_rules(calls)
+    history = likely_matches(as_stored.unionByName(as_updated), rules, "target_id")
+    rules = with_greatest_before(rules, history, "target_id", *fields)
     described = rules.withColumns({field: F.col(f"{field}.text") for field in fields})
     return described.withColumnRenamed("caller_id", "creator_id")
 
@@ -195,5 +199,6 @@ def _blocked(claims: DataFrame, holds: DataFrame) -> DataFrame:
         AND (other.call_id, other.start_utc) < (own.call_id, own.start_utc)
         AND own.call_id < other.until AND other.session_id <> own.session_id
     """)
-    blocked = where_exists(wanted, held, ["recorder_id", "day"], is_in_the_way)
+    cell = ["recorder_id", "day"]
+    blocked = where_exists(wanted, likely_matches(held, wanted, cell), cell, is_in_the_way)
     return blocked.select(*_CLAIM_KEY).distinct()

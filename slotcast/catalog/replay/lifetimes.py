@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from slotcast.catalog.folders import nearest_marked_ancestors
 from slotcast.catalog.model import calls_of
 from slotcast.catalog.replay.order import ALWAYS, NEVER, fixed_point, is_alive, with_until
-from slotcast.operators.joins import lookup
+from slotcast.operators.joins import lookup, sparse_lookup
 from slotcast.operators.ordering import first_per_group
 from slotcast.sources.storage import materialize
 
@@ -110,9 +110,14 @@ def session_lives(calls: DataFrame, sessions: DataFrame, folders: DataFrame) ->
     stored = sessions.selectExpr("session_id AS id", "folder_id AS home_id")
     firsts = _first_homes(calls, stored, "add_session")
     own = _with_deletion(firsts.selectExpr("id", "call_id AS born"), calls, "delete_sessions")
-    stays = lookup(firsts.union(_moves(calls, "update_session", "folder_id")), own, "id", "inner")
+    moves = _moves(calls, "update_session", "folder_id")
+    stays = lookup(firsts.union(moves), own, "id", "inner")
     placed = lookup(stays.where("call_id >= born"), life_as(folders, "home_id", "home"), "home_id")
-    stays = _effective(materialize(placed))
+    # Only a move ends a stay, and few sessions are ever moved.
+    moved = moves.select("id", F.lit(True).alias("is_moved")).distinct()
+    placed = materialize(sparse_lookup(placed, moved, "id"))
+    lasting = _possible(placed.where("is_moved IS NULL")).withColumn("until", F.lit(NEVER))
+    stays = _effective(placed.where("is_moved")).unionByName(lasting)
     lives = stays.groupBy("id", "born").agg(
         F.min(F.least("died", F.when(_outlasts_home(), F.col("home.died")))).alias("died"),
         F.min("call_id").alias("first_stay"),
@@ -162,9 +167,14 @@ def _moves(calls: DataFrame, op: str, field: str) -> DataFrame:
 
 
 def _effective(stays: DataFrame) -> DataFrame:
-    """The stays that are stored or whose ``home`` is there to move into, each with its end."""
+    """The possible stays, each with its end."""
+    return with_until(_possible(stays), "id")
+
+
+def _possible(stays: DataFrame) -> DataFrame:
+    """The stays that are stored or whose ``home`` is there to move into."""
     is_given = F.expr(f"call_id = {_STORED} OR home_id IS NULL")
-    return with_until(stays.where(is_given | is_alive("home")), "id")
+    return stays.where(is_given | is_alive("home"))
 
 
 def _outlasts_home() -> Column:

@@ -11,8 +11,8 @@ from slotcast.catalog.replay import lifetimes, tables
 from slotcast.catalog.replay.bookings import decide_bookings
 from slotcast.catalog.replay.order import ALWAYS, NEVER, is_alive
 from slotcast.catalog.replay.rules import DELETE_OPS, READ_OPS, RULES
-from slotcast.functions.arrays import id_set
-from slotcast.operators.joins import lookup
+from slotcast.functions.arrays import id_set, or_empty
+from slotcast.operators.joins import lookup, sparse_lookup
 from slotcast.settings import TIME_ZONE
 from slotcast.sources.storage import in_parallel, materialize
 
@@ -79,30 +79,32 @@ def _all_lives(calls: DataFrame, catalog: Catalog) -> DataFrame:
 
 def _check_against(calls: DataFrame, lives: DataFrame) -> DataFrame:
     """Refuse the calls that miss something or create nothing, and drop the ``ids`` not found."""
-    mentions = _mentions(calls)
-    found = is_alive("life")
-    findings = (
-        lookup(mentions, lives.selectExpr("kind", "id", "struct(born, died) life"), ["kind", "id"])
+    op = F.col("op")
+    creates = op.isin(*(name for name, rule in RULES.items() if rule.creates))
+    lists = op.isin(*(name for name, rule in RULES.items() if rule.lists))
+    known = lives.selectExpr("kind", "id", "struct(born, died) life")
+    missed = lookup(_mentions(calls), known, ["kind", "id"]).where(~is_alive("life"))
+    births = lives.where(F.col("born") > ALWAYS).selectExpr("born AS call_id")
+    barren = calls.where(creates).selectExpr("call_id", "true AS is_barren")
+    # Most calls have no fault, and stay where they are.
+    faults = (
+        missed.unionByName(barren.join(births, "call_id", "anti"), allowMissingColumns=True)
         .groupBy("call_id")
         .agg(
-            F.bool_or(~found & F.expr("NOT is_listed OR kind = 'recorder'")).alias("misses"),
-            F.collect_list(F.when(found & F.col("is_listed"), F.col("id"))).alias("found_ids"),
+            F.bool_or(F.expr("NOT is_listed OR kind = 'recorder'")).alias("misses"),
+            F.collect_list(F.when(F.col("is_listed"), F.col("id"))).alias("lost_ids"),
+            F.bool_or("is_barren").alias("is_barren"),
         )
     )
-    births = lives.where(F.col("born") > ALWAYS).selectExpr(
-        "born AS call_id", "true AS gives_birth"
-    )
-    op = F.col("op")
-    deletes_nothing = op.isin(*DELETE_OPS) & (F.size(id_set("found_ids")) == 0)
-    creates = op.isin(*(name for name, rule in RULES.items() if rule.creates))
-    lists = op.isin(*(name for name, rule in RULES.items() if rule.lists))
-    judged = calls.join(findings, "call_id", "left").join(births.distinct(), "call_id", "left")
+    found_ids = F.array_except(id_set("ids"), or_empty("lost_ids"))
+    deletes_nothing = op.isin(*DELETE_OPS) & (F.size(found_ids) == 0)
+    judged = sparse_lookup(calls, faults, "call_id")
     return judged.withColumns(
         {
             "status": F.when(F.col("misses") | deletes_nothing, "not_found").when(
-                creates & F.col("gives_birth").isNull(), "duplicate"
+                creates & F.col("is_barren"), "duplicate"
             ),
-            "ids": F.when(lists, id_set("found_ids")).otherwise(F.col("ids")),
+            "ids": F.when(lists, found_ids).otherwise(F.col("ids")),
         }
     ).select(*calls.columns)
 

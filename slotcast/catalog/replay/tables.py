@@ -17,7 +17,7 @@ from slotcast.catalog.model import Catalog, calls_of, groups_of
 from slotcast.catalog.replay.order import ALWAYS, NEVER, with_greatest_before, with_until
 from slotcast.functions.arrays import or_empty, sorted_set
 from slotcast.functions.times import seconds_between
-from slotcast.operators.joins import lookup
+from slotcast.operators.joins import lookup, sparse_lookup
 from slotcast.operators.ordering import first_per_group
 from slotcast.sources.storage import materialize, materialize_all
 
@@ -87,7 +87,7 @@ def complete(
 def _surviving(rows: DataFrame, id_column: str, lives: DataFrame) -> DataFrame:
     of_kind = lives.where(F.col("kind") == id_column.removesuffix("_id"))
     gone = of_kind.where(F.col("died") < NEVER).withColumnRenamed("id", id_column)
-    return rows.join(gone, id_column, "anti")
+    return sparse_lookup(rows, gone.select(id_column), id_column, "anti")
 
 
 def _with_list(table: DataFrame, column: str, entries: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def _with_list(table: DataFrame, column: str, entries: DataFrame) -> DataFrame:
     id_column = table.columns[0]
     pairs = entries.toDF(id_column, "entry")
     lists = pairs.groupBy(id_column).agg(sorted_set("entry").alias("list"))
-    return table.join(lists, id_column, "left").withColumn(column, or_empty("list")).drop("list")
+    return sparse_lookup(table, lists, id_column).withColumn(column, or_empty("list")).drop("list")
 
 
 def _with_bookings(sessions: DataFrame, slots: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from slotcast.catalog.model import calls_of
 from slotcast.functions.text import name_key
 from slotcast.functions.times import add_hours, timestamp_literal
 from slotcast.operators.admission import admit_in_turn
-from slotcast.operators.joins import lookup
+from slotcast.operators.joins import lookup, sparse_lookup
 from slotcast.operators.ordering import first_per_group
 
 
@@ -100,7 +100,7 @@ def apply_entity_updates(
                              {field}, new_{field}.value)""")
         for field in entity.fields
     }
-    merged = rows.join(updates, entity.id_column, "left").withColumns(values)
+    merged = sparse_lookup(rows, updates, entity.id_column).withColumns(values)
     return merged.select(*table.columns, F.greatest("call_id", "updated_at").alias("last_call_id"))
 
 

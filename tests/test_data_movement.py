@@ -8,12 +8,14 @@ from hashlib import md5
 
 import pytest
 
+from slotcast.catalog import updates
 from slotcast.operators.intervals import overlapped_spans
 from slotcast.operators.joins import sparse_lookup
 from slotcast.plans.jobs import building_move_plan, room_move_plan, term_import
 from slotcast.sources.storage import materialize
+from slotcast.sources.tables import read_table
 from slotcast.timetable.model import only_dates, only_running_slots, scan_timetable
-from tests.by_hand import Site, session, slot
+from tests.by_hand import Site, call, session, slot
 from tests.support import at, table, traffic, tuples
 
 N_SLOTS, N_WEEKS, N_ROOMS, N_SESSIONS = 2000, 10, 250, 5000
@@ -111,3 +113,13 @@ def test_a_move_plan_within_buildings_shuffles_each_event_a_few_times(spark, cam
     plan, moved = traffic(spark, lambda: tuples(building_move_plan(spark, campus), *shown))
     assert plan == [(N_SLOTS, "move", "Main")]
     assert moved.rows < 7 * N_EVENTS
+
+
+def test_rows_without_updates_are_not_shuffled(spark, campus, nothing_fits_broadcast):
+    renaming = call("update_session", "booked", call_id=1, field="name", text="Renamed")
+    calls, stored = table(spark, "service_calls", [renaming]), read_table(spark, campus, "sessions")
+    names, moved = traffic(
+        spark, lambda: tuples(updates.apply_entity_updates(stored, updates.SESSION, calls), "name")
+    )
+    assert names == sorted([("Renamed",), *((random_text(-n),) for n in range(1, N_SESSIONS))])
+    assert moved.rows < N_SESSIONS / 10
