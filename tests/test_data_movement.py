@@ -12,6 +12,7 @@ from slotcast.catalog import updates
 from slotcast.operators.intervals import overlapped_spans
 from slotcast.operators.joins import sparse_lookup
 from slotcast.plans.jobs import building_move_plan, room_move_plan, term_import
+from slotcast.sources.jobs import events_csv_export
 from slotcast.sources.storage import materialize
 from slotcast.sources.tables import read_table
 from slotcast.timetable.model import only_dates, only_running_slots, scan_timetable
@@ -123,3 +124,9 @@ def test_rows_without_updates_are_not_shuffled(spark, campus, nothing_fits_broad
     )
     assert names == sorted([("Renamed",), *((random_text(-n),) for n in range(1, N_SESSIONS))])
     assert moved.rows < N_SESSIONS / 10
+
+
+def test_exported_records_are_shuffled_in_a_fraction_of_their_size(spark, campus):
+    lines, moved = traffic(spark, lambda: tuples(events_csv_export(spark, campus)))
+    assert [copies for _, copies in lines] == [1] * (N_EVENTS + 1)
+    assert moved.size < 0.35 * sum(len(line) for line, _ in lines)
