@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from slotcast.functions.arrays import sorted_set
 from slotcast.functions.naming import NAME_SEPARATOR, recording_label, recording_name
 from slotcast.functions.times import add_hours, parse_day_first, seconds_between, week_start
-from slotcast.operators.joins import lookup
+from slotcast.operators.joins import lookup, sparse_lookup
 from slotcast.sources.schemas import EVENT_KEY
 from slotcast.sources.storage import materialize
 
@@ -22,7 +22,7 @@ def match_sessions(events: DataFrame, sessions: DataFrame) -> DataFrame:
     """
     name = recording_name("module_ids", "room_id", "start_time").alias("name")
     names = sessions.select("name").distinct()
-    booked = materialize(lookup(events.select(*EVENT_KEY, name), names, "name", "semi"))
+    booked = materialize(sparse_lookup(events.select(*EVENT_KEY, name), names, "name", "semi"))
     sharing = booked.groupBy("name").agg(F.count("*").alias("n_events_sharing"))
     # Only the ids that the result must list are gathered.
     bookings = (

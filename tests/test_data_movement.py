@@ -11,7 +11,7 @@ import pytest
 from slotcast.catalog import updates
 from slotcast.operators.intervals import overlapped_spans
 from slotcast.operators.joins import sparse_lookup
-from slotcast.plans.jobs import building_move_plan, room_move_plan, term_import
+from slotcast.plans.jobs import building_move_plan, ledger_rebuild, room_move_plan, term_import
 from slotcast.sources.jobs import events_csv_export
 from slotcast.sources.storage import materialize
 from slotcast.sources.tables import read_table
@@ -130,3 +130,9 @@ def test_exported_records_are_shuffled_in_a_fraction_of_their_size(spark, campus
     lines, moved = traffic(spark, lambda: tuples(events_csv_export(spark, campus)))
     assert [copies for _, copies in lines] == [1] * (N_EVENTS + 1)
     assert moved.size < 0.35 * sum(len(line) for line, _ in lines)
+
+
+def test_events_without_a_session_are_not_shuffled_for_the_ledger(spark, campus):
+    links, moved = traffic(spark, lambda: tuples(ledger_rebuild(spark, campus), "session_id"))
+    assert links == [("booked",)]
+    assert moved.rows < 1.5 * N_EVENTS
