@@ -33,8 +33,12 @@ def by_day(intervals: DataFrame, span: Span = UTC_SPAN) -> DataFrame:
 
 def cut_at_midnight(intervals: DataFrame, span: Span = UTC_SPAN) -> DataFrame:
     """One row for each interval and ``day``, with that day's ``piece_start`` and ``piece_end``."""
+    return _clipped(by_day(intervals, span), span)
+
+
+def _clipped(days: DataFrame, span: Span) -> DataFrame:
     start, end = span
-    return by_day(intervals, span).withColumns(
+    return days.withColumns(
         {
             "piece_start": F.greatest(start, midnight("day")),
             "piece_end": F.least(end, midnight(F.date_add("day", 1))),
@@ -42,14 +46,18 @@ def cut_at_midnight(intervals: DataFrame, span: Span = UTC_SPAN) -> DataFrame:
     )
 
 
-def depth_timeline(intervals: DataFrame, key: Sequence[str], span: Span = UTC_SPAN) -> DataFrame:
+def depth_timeline(
+    intervals: DataFrame, key: Sequence[str], span: Span = UTC_SPAN, *, sparse: bool = False
+) -> DataFrame:
     """One row for each key, ``day`` and ``instant`` at which an interval starts or ends.
 
     ``depth`` counts the intervals that run from that instant ``until`` the next one. ``n_started``
     counts those that start at it, and ``n_entered`` also those carried over from the day before.
-    Equal instants are summed before the shuffle.
+    Equal instants are summed before the shuffle. That gains nothing if most keys are ``sparse``,
+    with few intervals a day; each interval is then shuffled once, and not both of its edges twice.
     """
-    edges = day_edges(intervals, span)
+    days = by_day(intervals, span)
+    edges = _edges(_clipped(days.repartition(*key, "day") if sparse else days, span), span)
     instants = edges.groupBy(*key, "day", "instant").agg(
         F.count_if("enters").alias("n_entered"),
         F.count_if(F.col("enters") & F.col("is_first_day")).alias("n_started"),
@@ -176,7 +184,11 @@ def _overlap_begins_today(one: Span, other: Span) -> Column:
 
 def day_edges(intervals: DataFrame, span: Span) -> DataFrame:
     """Two rows for each day of an interval: the ``instant`` at which it ``enters`` and leaves."""
-    return cut_at_midnight(intervals, span).selectExpr(
+    return _edges(cut_at_midnight(intervals, span), span)
+
+
+def _edges(pieces: DataFrame, span: Span) -> DataFrame:
+    return pieces.selectExpr(
         "*",
         f"piece_start = {span[0]} AS is_first_day",
         "stack(2, piece_start, true, piece_end, false) AS (instant, enters)",

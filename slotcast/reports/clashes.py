@@ -33,7 +33,7 @@ def clash_days(
     )
     crowded = materialize(taught.groupBy(*BY_SLOT).count().where(F.col("count") >= crowded_from))
     own = fan_out(lookup(taught, crowded, BY_SLOT, "anti"), logins, BY_SLOT)
-    pairs = _pairs_within(depth_timeline(own, ["login"], WALL_CLOCK_SPAN), "login")
+    pairs = _pairs_within(depth_timeline(own, ["login"], WALL_CLOCK_SPAN, sparse=True), "login")
     if not crowded.isEmpty():
         teams, timelines = _team_timelines(taught, lookup(logins, crowded, BY_SLOT, "semi"))
         shared = fan_out(teams, _by_day(_pairs_within(timelines, "team"), "team"), "team")

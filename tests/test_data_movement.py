@@ -12,6 +12,7 @@ from slotcast.catalog import updates
 from slotcast.operators.intervals import overlapped_spans
 from slotcast.operators.joins import sparse_lookup
 from slotcast.plans.jobs import building_move_plan, ledger_rebuild, room_move_plan, term_import
+from slotcast.reports.jobs import lecturer_clashes
 from slotcast.sources.jobs import events_csv_export
 from slotcast.sources.storage import materialize
 from slotcast.sources.tables import read_table
@@ -136,3 +137,9 @@ def test_events_without_a_session_are_not_shuffled_for_the_ledger(spark, campus)
     links, moved = traffic(spark, lambda: tuples(ledger_rebuild(spark, campus), "session_id"))
     assert links == [("booked",)]
     assert moved.rows < 1.5 * N_EVENTS
+
+
+def test_clashes_are_counted_without_shuffling_the_edges_of_events(spark, campus):
+    pairs, moved = traffic(spark, lambda: tuples(lecturer_clashes(spark, campus), "n_pairs"))
+    assert pairs == [(1,)] * (N_EVENTS // 2)
+    assert moved.rows < 1.5 * N_EVENTS
