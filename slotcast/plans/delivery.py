@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.text import name_key
-from slotcast.operators.joins import lookup
+from slotcast.operators.joins import likely_matches, lookup
 from slotcast.operators.ordering import first_per_group
 from slotcast.shipping import ship_package
 
@@ -113,11 +113,13 @@ class LoggedReplies:
         request = F.struct("action", name_key("subject").alias("subject"), "start_utc")
         replies = self.responses.where(F.col("attempt").between(1, self.max_attempts))
         replies = replies.withColumn("request", request).drop("action", "subject", "start_utc")
+        calls = calls.withColumn("request", request)
+        replies = likely_matches(replies, calls, "request")
         heard = first_per_group(replies, ["request", "attempt"], ["response_id"])
         final = first_per_group(
             heard.where("outcome IN ('ok', 'refused')"), ["request"], ["attempt"]
         )
-        return lookup(calls.withColumn("request", request), final, "request").selectExpr(
+        return lookup(calls, final, "request").selectExpr(
             *CALL,
             "CASE outcome WHEN 'ok' THEN 'accepted' ELSE coalesce(outcome, 'failed') END AS status",
             f"coalesce(attempt, {self.max_attempts:d}) AS attempts",

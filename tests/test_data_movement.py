@@ -11,6 +11,7 @@ import pytest
 from slotcast.catalog import updates
 from slotcast.operators.intervals import overlapped_spans
 from slotcast.operators.joins import sparse_lookup
+from slotcast.plans.delivery import LoggedReplies
 from slotcast.plans.jobs import building_move_plan, ledger_rebuild, room_move_plan, term_import
 from slotcast.reports.jobs import lecturer_clashes
 from slotcast.sources.jobs import events_csv_export
@@ -143,3 +144,15 @@ def test_clashes_are_counted_without_shuffling_the_edges_of_events(spark, campus
     pairs, moved = traffic(spark, lambda: tuples(lecturer_clashes(spark, campus), "n_pairs"))
     assert pairs == [(1,)] * (N_EVENTS // 2)
     assert moved.rows < 1.5 * N_EVENTS
+
+
+def test_replies_to_other_requests_are_not_shuffled(spark):
+    reply = {"action": "create_user", "attempt": 1, "outcome": "ok"}
+    log = [reply | {"response_id": n, "subject": random_text(n)} for n in range(5000)]
+    deliver = LoggedReplies(materialize(table(spark, "service_responses", log)))
+    schema = "run_id long, action string, action_id string, subject string, start_utc timestamp_ntz"
+    subjects = {"a": f" {random_text(7).upper()}", "b": "nobody"}
+    calls = table(spark, schema, [(1, "create_user", *named) for named in subjects.items()])
+    receipts, moved = traffic(spark, lambda: tuples(deliver(calls), "action_id", "status"))
+    assert receipts == [("a", "accepted"), ("b", "failed")]
+    assert moved.rows < len(log) / 10
