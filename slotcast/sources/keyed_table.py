@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from slotcast.operators.joins import lookup
+from slotcast.operators.joins import lookup, sparse_lookup
 from slotcast.sources.files import Folder
 from slotcast.sources.storage import materialize, write_files
 from slotcast.sources.tables import empty_table
@@ -34,6 +34,9 @@ class KeyedTable:
     With ``bucket_by``, columns that the key determines, each part is cut by their hash into as many
     folders as it takes to keep them within ``bucket_rows``. :meth:`read_matching` then reads at
     most one folder of each part for each value, however large the table has grown.
+
+    ``gather_by`` is an SQL expression over ``partition_by``. Partitions that agree in it are
+    written by the same tasks, so that similar rows stay side by side and compress well on the way.
     """
 
     def __init__(
@@ -46,6 +49,7 @@ class KeyedTable:
         max_parts: int = 16,
         bucket_by: Sequence[str] = (),
         bucket_rows: int = 250_000,
+        gather_by: str | None = None,
     ) -> None:
         self._spark = spark
         self._path = path
@@ -55,6 +59,7 @@ class KeyedTable:
         self._max_parts = max_parts
         self._bucket_by = bucket_by
         self._bucket_rows = bucket_rows
+        self._gather_by = gather_by
         self._commits = Folder(spark, f"{path}/commits")
 
     def read(self) -> DataFrame:
@@ -136,8 +141,11 @@ class KeyedTable:
             n_buckets = 1 << (marked.count() // self._bucket_rows).bit_length()
             marked = marked.withColumn("_bucket", self._bucket(n_buckets))
             part, partition_by = f"{part}-{n_buckets}", ["_bucket", *partition_by]
-        if partition_by:
-            # Gives each partition value few files, yet splits a value that is too large for one.
+        # Gives each partition value few files, yet splits a value that is too large for one.
+        if partition_by and self._gather_by:
+            gathered = marked.withColumn("_gather", F.expr(self._gather_by))
+            marked = gathered.hint("rebalance", "_gather").drop("_gather")
+        elif partition_by:
             marked = marked.hint("rebalance", *partition_by)
         write_files(marked, f"{self._path}/parts/{part}", partition_by)
         return part
@@ -163,7 +171,7 @@ class KeyedTable:
         if len(stored) > 1:
             changes = reduce(DataFrame.unionByName, stored[1:])
             newest = changes.groupBy("_key").agg(F.max("_part").alias("_newest"))
-            rows = lookup(rows, newest, "_key").where("_newest IS NULL OR _part = _newest")
+            rows = sparse_lookup(rows, newest, "_key").where("_newest IS NULL OR _part = _newest")
         return rows.select(*nothing.columns)
 
 

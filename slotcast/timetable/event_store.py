@@ -33,7 +33,10 @@ class EventStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
-        self._table = KeyedTable(spark, path, _SCHEMA, SLOT_KEY, partition_by=["event_date"])
+        # A weekly slot's events differ only in their times, and share a weekday.
+        self._table = KeyedTable(
+            spark, path, _SCHEMA, SLOT_KEY, ["event_date"], gather_by="weekday(event_date)"
+        )
         self._applied = KeyedTable(spark, f"{path}/applied_edits", _APPLIED_SCHEMA, SLOT_KEY)
 
     def read(self) -> DataFrame:

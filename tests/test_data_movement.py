@@ -17,6 +17,7 @@ from slotcast.reports.jobs import lecturer_clashes
 from slotcast.sources.jobs import events_csv_export
 from slotcast.sources.storage import materialize
 from slotcast.sources.tables import read_table
+from slotcast.timetable.jobs import refresh_events, timetable_events
 from slotcast.timetable.model import only_dates, only_running_slots, scan_timetable
 from tests.by_hand import Site, call, session, slot
 from tests.support import at, table, traffic, tuples
@@ -156,3 +157,13 @@ def test_replies_to_other_requests_are_not_shuffled(spark):
     receipts, moved = traffic(spark, lambda: tuples(deliver(calls), "action_id", "status"))
     assert receipts == [("a", "accepted"), ("b", "failed")]
     assert moved.rows < len(log) / 10
+
+
+def test_a_refresh_does_not_shuffle_the_untouched_events(spark, campus, tmp_path, configure):
+    timetable_events(spark, campus, str(tmp_path))
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    flags, moved = traffic(
+        spark, lambda: tuples(refresh_events(spark, campus, str(tmp_path)), "refreshed")
+    )
+    assert flags == [(False,)] * (N_EVENTS + 1 - N_WEEKS) + [(True,)] * N_WEEKS
+    assert moved.rows < N_EVENTS / 10
