@@ -127,8 +127,10 @@ def _candidates(timetable: Timetable) -> DataFrame:
     )
     dates = F.collect_set(event_date("map_date")).alias("dates")
     calendar = pattern_dates(timetable).groupBy(*PATTERN).agg(dates)
-    best = first_per_group(entries, [*BY_SLOT, "start_minute", *PATTERN], _preference())
-    return best.join(calendar, PATTERN)
+    # Every later step groups within a slot, so this one shuffle serves them all.
+    dealt = entries.repartition(*BY_SLOT)
+    best = first_per_group(dealt, [*BY_SLOT, "start_minute", *PATTERN], _preference())
+    return join_patterns(best, calendar, timetable)
 
 
 def _preference(*tie_break: str) -> list[Column]:

@@ -28,9 +28,14 @@ _MAX_VISIBLE_VALUES = MAX_LIST_LENGTH // len(LIST_SEPARATOR) + 1
 
 
 def slot_lists(entries: DataFrame) -> DataFrame:
-    """``module_ids`` and ``lecturer_ids`` for each slot that has entries, from one scan."""
+    """``module_ids`` and ``lecturer_ids`` for each slot that has entries, from one scan.
+
+    One shuffle by slot serves both lists and the join that takes them. The values are sorted there,
+    and only the visible ones are gathered in memory.
+    """
     kinds = ", ".join(f"'{name}', {column}" for name, (column, _) in _LISTS.items())
-    values = _values(entries, f"stack({len(_LISTS)}, {kinds}) AS (kind, value)")
+    dealt = _values(entries, *(column for column, _ in _LISTS.values())).repartition(*BY_SLOT)
+    values = dealt.selectExpr("*", f"stack({len(_LISTS)}, {kinds}) AS (kind, value)")
     texts = (
         placeholder(F.max(F.when(F.col("kind") == name, F.col("text"))), missing).alias(name)
         for name, (_, missing) in _LISTS.items()
@@ -74,9 +79,9 @@ def register_list_functions(entries: DataFrame) -> None:
         """)
 
 
-def _values(entries: DataFrame, value: str) -> DataFrame:
+def _values(entries: DataFrame, *values: str) -> DataFrame:
     is_multi = "coalesce(slot_total > 1, false) AS is_multi"
-    return of_slots(entries).selectExpr(*SLOT_KEY, is_multi, value)
+    return of_slots(entries).selectExpr(*SLOT_KEY, is_multi, *values)
 
 
 def _listed_values(entries: DataFrame, column: str) -> DataFrame:

@@ -167,3 +167,9 @@ def test_a_refresh_does_not_shuffle_the_untouched_events(spark, campus, tmp_path
     )
     assert flags == [(False,)] * (N_EVENTS + 1 - N_WEEKS) + [(True,)] * N_WEEKS
     assert moved.rows < N_EVENTS / 10
+
+
+def test_storing_events_shuffles_them_once_and_their_entries_twice(spark, campus):
+    events, moved = traffic(spark, lambda: timetable_events(spark, campus))
+    assert events.count() == N_EVENTS + 1
+    assert moved.rows < N_EVENTS + 2.1 * N_SLOTS
