@@ -25,26 +25,34 @@ REQUIRED_KEYS = {
     "slot_changes": ("set_id", "slot_id"),
 }
 
+# How many distinct rows a task holds while repeats are counted.
+_ROWS_PER_TASK = 500_000
+
 # The tests that an entry must pass, in turn, to yield an event.
 _DROP_REASONS = ("no_first_entry", "no_class", "no_weeks", "no_dates", "bad_time")
 
 
-def load_table(rows: DataFrame, name: str, out_dir: str) -> DataFrame:
+def load_table(
+    rows: DataFrame, name: str, out_dir: str, rows_per_task: int = _ROWS_PER_TASK
+) -> DataFrame:
     """Load one timetable table and return one row of counts, taken from what was written.
 
     Sound rows go to ``loaded/<name>``, partitioned by ``set_key``; the others go to
-    ``quarantine/<name>`` with their ``reason``.
+    ``quarantine/<name>`` with their ``reason``. A split of a compressed file can hold millions of
+    rows, so they are dealt into tasks of a bounded size before they are sorted by set or compared.
     """
     has_keys = F.expr(" AND ".join(f"{key} IS NOT NULL" for key in REQUIRED_KEYS[name]))
     reason = F.when(~has_keys, "missing_key")
     if name == "timetable":
         reason = reason.when(minute_of_day("start_time").isNull(), "bad_time")
-    sound = rows.where(reason.isNull()).withColumn("set_key", code_key("set_id"))
+    sound = rows.where(reason.isNull()).hint("rebalance", *REQUIRED_KEYS[name])
+    sound = sound.withColumn("set_key", code_key("set_id"))
     faulty = rows.withColumn("reason", reason).where("reason IS NOT NULL")
 
     loaded = write_table(sound, f"{out_dir}/loaded/{name}", partition_by=["set_key"])
     rejected = write_table(faulty, f"{out_dir}/quarantine/{name}")
-    groups = loaded.groupBy(*rows.columns).count().selectExpr("'loaded' AS reason", "count")
+    dealt = loaded.repartition(loaded.count() // rows_per_task + 1, *rows.columns)
+    groups = dealt.groupBy(*rows.columns).count().selectExpr("'loaded' AS reason", "count")
     return groups.unionByName(rejected.groupBy("reason").count()).selectExpr(
         f"'{name}' AS table_name",
         "zeroifnull(sum(count)) AS n_rows",

@@ -19,6 +19,7 @@ from slotcast.sources.storage import materialize
 from slotcast.sources.tables import read_table
 from slotcast.timetable.jobs import refresh_events, timetable_events
 from slotcast.timetable.model import only_dates, only_running_slots, scan_timetable
+from slotcast.timetable.quality import load_table
 from tests.by_hand import Site, call, session, slot
 from tests.support import at, table, traffic, tuples
 
@@ -173,3 +174,12 @@ def test_storing_events_shuffles_them_once_and_their_entries_twice(spark, campus
     events, moved = traffic(spark, lambda: timetable_events(spark, campus))
     assert events.count() == N_EVENTS + 1
     assert moved.rows < N_EVENTS + 2.1 * N_SLOTS
+
+
+def test_repeats_are_counted_in_tasks_of_a_bounded_size(spark, campus, tmp_path):
+    entries = read_table(spark, campus, "timetable")
+    repeated = entries.union(entries.where("slot_id < 5"))
+    counted = load_table(repeated, "timetable", str(tmp_path), rows_per_task=100)
+    counts, moved = traffic(spark, lambda: tuples(counted, "n_loaded", "n_repeated"))
+    assert counts == [(N_SLOTS + 6, 5)]
+    assert moved.rows_of_a_task < 150
