@@ -1,18 +1,23 @@
 """Portable recorders for the teaching in rooms that have none."""
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.text import code_or_empty
 from slotcast.operators.graphs import climb
 from slotcast.operators.intervals import UTC_SPAN, depth_timeline
-from slotcast.operators.joins import lookup
+from slotcast.operators.joins import lookup, sparse_lookup
 from slotcast.operators.ordering import number_rows
 from slotcast.plans.recorders import match_recorder
 from slotcast.plans.requests import with_recording_end
+from slotcast.shipping import ship_package
 from slotcast.sources.schemas import EVENT_KEY
 from slotcast.sources.storage import materialize, materialize_all
 
+_LINKS_PER_TASK = 250_000
+
 
 def unequipped_bookings(events: DataFrame, recorders: DataFrame) -> DataFrame:
     """The recordings, by department, that are wanted in rooms without any recorder."""
@@ -21,13 +26,14 @@ def unequipped_bookings(events: DataFrame, recorders: DataFrame) -> DataFrame:
     return wanted.select(*EVENT_KEY, code_or_empty("dept_id").alias("dept_id"), *UTC_SPAN)
 
 
-def assign_units(bookings: DataFrame) -> DataFrame:
+def assign_units(bookings: DataFrame, links_per_task: int = _LINKS_PER_TASK) -> DataFrame:
     """Give each booking a ``unit``, using no more than its department's ``units_needed``.
 
     A department needs as many units as it ever has bookings at once, say k. If units are handed out
     in the order in which they come back, the booking that starts (i + k)-th gets the unit of the
     one that ends i-th, which is always free by then. So two sorts link the bookings into k chains,
     one for each unit, and nobody has to walk through a department's calendar.
+    ``links_per_task`` changes the plan, not the result.
     """
     bookings = materialize(bookings)
     edges = bookings.selectExpr(
@@ -50,6 +56,27 @@ def assign_units(bookings: DataFrame) -> DataFrame:
     handovers = ranked.where("end_rank + units_needed <= last").selectExpr(
         "end_rank + units_needed AS node", "node AS parent"
     )
-    return ranked.join(climb(handovers), "node", "left").selectExpr(
+    return ranked.join(_chain_tops(handovers, links_per_task), "node", "left").selectExpr(
         *bookings.columns, "units_needed", "coalesce(top, node) - first + 1 AS unit"
     )
+
+
+def _chain_tops(handovers: DataFrame, links_per_task: int) -> DataFrame:
+    """The ``top`` of each ``node``'s chain. Only links between stretches of nodes are climbed."""
+    ship_package(handovers.sparkSession)
+    stretches = handovers.withColumn("stretch", F.expr(f"node DIV {links_per_task:d}"))
+    shortcuts = materialize(
+        stretches.groupBy("stretch").applyInPandas(_skip_within, "node bigint, parent bigint")
+    )
+    exits = shortcuts.selectExpr("parent AS node").distinct()
+    tops = climb(sparse_lookup(shortcuts, exits, "node", "semi")).selectExpr("node parent", "top")
+    return lookup(shortcuts, tops, "parent").selectExpr("node", "coalesce(top, parent) AS top")
+
+
+def _skip_within(links: pd.DataFrame) -> pd.DataFrame:
+    """Point each node at its first ancestor that has no link here. Parents precede their nodes."""
+    nodes, parents = links.sort_values("node")[["node", "parent"]].to_numpy().T
+    for _ in range(len(nodes).bit_length()):
+        places = np.searchsorted(nodes, parents)
+        parents = np.where(nodes[places] == parents, parents[places], parents)
+    return pd.DataFrame({"node": nodes, "parent": parents})

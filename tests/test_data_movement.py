@@ -7,12 +7,14 @@ from datetime import date, timedelta
 from hashlib import md5
 
 import pytest
+from pyspark.sql import functions as F
 
 from slotcast.catalog import updates
 from slotcast.operators.intervals import overlapped_spans
 from slotcast.operators.joins import sparse_lookup
 from slotcast.plans.delivery import LoggedReplies
 from slotcast.plans.jobs import building_move_plan, ledger_rebuild, room_move_plan, term_import
+from slotcast.plans.portable import assign_units
 from slotcast.reports.jobs import lecturer_clashes
 from slotcast.sources.jobs import events_csv_export
 from slotcast.sources.storage import materialize
@@ -183,3 +185,16 @@ def test_repeats_are_counted_in_tasks_of_a_bounded_size(spark, campus, tmp_path)
     counts, moved = traffic(spark, lambda: tuples(counted, "n_loaded", "n_repeated"))
     assert counts == [(N_SLOTS + 6, 5)]
     assert moved.rows_of_a_task < 150
+
+
+@pytest.mark.parametrize("links_per_task", [500, 100_000])
+def test_long_chains_of_handovers_are_followed_in_few_shuffles(spark, links_per_task):
+    start = F.expr("TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, int(id DIV 3))")
+    bookings = spark.range(6000).selectExpr("*", "'S' set_id", "id slot_id", "'D' dept_id")
+    times = {"start_time": start, "start_utc": start, "end_utc": start + timedelta(hours=1)}
+    bookings = bookings.withColumns(times).drop("id")
+    units, moved = traffic(
+        spark, lambda: tuples(assign_units(bookings, links_per_task), "slot_id", "unit")
+    )
+    assert units == [(n, n % 3 + 1) for n in range(6000)]
+    assert moved.rows < 12 * 6000
