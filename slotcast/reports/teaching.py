@@ -20,10 +20,14 @@ def weekly_workload(events: DataFrame, entries: DataFrame) -> DataFrame:
         .groupBy(*BY_SLOT, week_start("start_time").alias("week_start"))
         .agg(F.count("*").alias("n_events"), F.sum("duration").alias("minutes"))
     )
-    logins = slot_logins(entries)
+    # A slot's weeks, which the calendar bounds, travel to its logins as one row.
+    week = F.struct("week_start", "n_events", "minutes")
+    slots = slot_weeks.groupBy(*BY_SLOT).agg(F.collect_list(week).alias("weeks"))
+    logins = materialize(slot_logins(entries))
     team_sizes = logins.groupBy(*BY_SLOT).agg(F.count("*").alias("n_logins"))
     weeks = (
-        fan_out(slot_weeks.join(team_sizes, BY_SLOT), logins, BY_SLOT)
+        fan_out(slots.join(team_sizes, BY_SLOT), logins, BY_SLOT)
+        .select("login", "n_logins", F.inline("weeks"))
         .groupBy("login", "week_start")
         .agg(
             F.sum("n_events").alias("n_events"),

@@ -15,7 +15,7 @@ from slotcast.operators.joins import sparse_lookup
 from slotcast.plans.delivery import LoggedReplies
 from slotcast.plans.jobs import building_move_plan, ledger_rebuild, room_move_plan, term_import
 from slotcast.plans.portable import assign_units
-from slotcast.reports.jobs import lecturer_clashes
+from slotcast.reports.jobs import lecturer_clashes, lecturer_workload
 from slotcast.sources.jobs import events_csv_export
 from slotcast.sources.storage import materialize
 from slotcast.sources.tables import read_table
@@ -198,3 +198,9 @@ def test_long_chains_of_handovers_are_followed_in_few_shuffles(spark, links_per_
     )
     assert units == [(n, n % 3 + 1) for n in range(6000)]
     assert moved.rows < 12 * 6000
+
+
+def test_a_slots_weeks_reach_its_lecturers_as_one_row(spark, campus):
+    minutes, moved = traffic(spark, lambda: tuples(lecturer_workload(spark, campus), "minutes"))
+    assert minutes == [(60,)] + [(120,)] * (N_EVENTS // 2)
+    assert moved.rows < 2 * N_EVENTS
