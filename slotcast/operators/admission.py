@@ -35,12 +35,12 @@ def admit_in_start_order(requests: DataFrame, resource: str, tie_break: Sequence
     other only through bookings that pass midnight. Those are settled first, from a summary of each
     day, and then all days are decided independently.
     """
+    day = F.col("start_utc").cast("date").alias("day")
+    dated = requests.select(resource, day, "start_utc", "end_utc", *tie_break)
     contenders = first_per_group(
-        requests.select(resource, "start_utc", "end_utc", *tie_break),
-        [resource, "start_utc"],
-        tie_break,
+        dated.repartition(resource, "day"), [resource, "day", "start_utc"], tie_break
     )
-    days = contenders.groupBy(resource, F.col("start_utc").cast("date").alias("day")).agg(
+    days = contenders.groupBy(resource, "day").agg(
         F.sort_array(F.collect_list(F.struct("start_utc", "end_utc", *tie_break))).alias("queue")
     )
     days = materialize(days)

@@ -101,11 +101,12 @@ def _take_stock(
 
 def _propose(slots: DataFrame, diaries: DataFrame, rooms: DataFrame, *more: str) -> DataFrame:
     seats = seat_slots(slots.where("NOT overlaps_itself"), diaries)
-    return slots.join(seats.join(rooms, "room"), BY_SLOT, "left").selectExpr(
+    counted = slots.withColumn("n_events", F.size("starts").cast("long"))
+    return counted.join(seats.join(rooms, "room"), BY_SLOT, "left").selectExpr(
         *SLOT_KEY,
         "reason",
         "from_room",
-        "CAST(size(starts) AS bigint) AS n_events",
+        "n_events",
         "lost_minutes",
         """CASE WHEN overlaps_itself THEN 'overlaps_itself'
                 WHEN room IS NULL THEN 'no_room_found'

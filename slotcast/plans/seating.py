@@ -51,9 +51,9 @@ def seat_slots(slots: DataFrame, diaries: DataFrame) -> DataFrame:
 
     ship_package(spark)
     offers = waiting.withColumn("pool", _pool(F.xxhash64(*SLOT_KEY)))
-    vacancies = None
+    vacancies, offered = None, pools
     while True:
-        cogrouped = offers.groupBy("pool").cogroup(pools.groupBy("pool"))
+        cogrouped = offers.groupBy("pool").cogroup(offered.groupBy("pool"))
         seats = materialize(cogrouped.applyInPandas(_seat_in_pool, _SEAT_SCHEMA))
         seated = seated.unionByName(seats)
         # Most slots find a seat, so the others are found by their keys, without moving any times.
@@ -65,7 +65,13 @@ def seat_slots(slots: DataFrame, diaries: DataFrame) -> DataFrame:
         vacancies = materialize(_find_vacancies(waiting, pools, vacancies))
         if vacancies.isEmpty():
             return seated
-        offers = _deal(waiting, vacancies)
+        offers = materialize(_deal(waiting, vacancies))
+        offered = _named_by(pools, offers)
+
+
+def _named_by(pools: DataFrame, rows: DataFrame) -> DataFrame:
+    """The diaries of only those pools that some rows name."""
+    return lookup(pools, materialize(rows.select("pool").distinct()), "pool", "semi")
 
 
 def _with_need(rows: DataFrame, *columns: str) -> DataFrame:
@@ -92,12 +98,14 @@ def _find_vacancies(waiting: DataFrame, pools: DataFrame, earlier: DataFrame | N
     wanted = materialize(wanted)
     n_tasks = F.ceil(F.count("*") / _SLOTS_PER_TASK).alias("n_tasks")
     loads = materialize(wanted.groupBy("zone").agg(n_tasks))
-    wanted, pools = (lookup(rows, loads, "zone", "inner") for rows in (wanted, pools))
+    wanted = lookup(wanted, loads, "zone", "inner")
     if earlier is None:
         asked = wanted.withColumn("pool", F.explode(F.expr("sequence(0L, n_pools - 1)")))
         asked = asked.withColumn("pool", _pool(F.col("pool")))
     else:
         asked = lookup(earlier.select("need", "pool"), wanted, "need", "inner")
+        pools = _named_by(pools, asked)
+    pools = lookup(pools, loads, "zone", "inner")
     asked = asked.withColumn("task", F.pmod(F.xxhash64("need"), "n_tasks"))
     copies = pools.withColumn("task", F.explode(F.expr("sequence(0L, n_tasks - 1)")))
     asked, copies = (rows.drop("n_tasks").groupBy("pool", "task") for rows in (asked, copies))

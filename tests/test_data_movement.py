@@ -105,7 +105,7 @@ def test_a_term_import_shuffles_each_event_a_few_times(spark, campus):
 def test_a_move_plan_shuffles_each_event_a_few_times(spark, campus):
     plan, moved = traffic(spark, lambda: tuples(room_move_plan(spark, campus), "slot_id", "status"))
     assert plan == [(N_SLOTS, "move")]
-    assert moved.rows < 7 * N_EVENTS
+    assert moved.rows < 5 * N_EVENTS
 
 
 def test_the_slots_of_a_day_are_found_without_shuffling_the_others(spark, campus):
